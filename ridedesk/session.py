@@ -1,0 +1,65 @@
+"""Starting a Spark session and using the whole of it."""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+# No result depends on these; they only make the jobs faster.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+MAX_CONCURRENT_ACTIONS = 8
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session with the recommended settings; ``master`` defaults to that of spark-submit."""
+    builder = SparkSession.builder.appName("ridedesk").config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is meant to be spread over."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the duration of a block, then restore the caller's."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Run one independent Spark action per item side by side, so small ones leave no cores idle.
+
+    The threads inherit the caller's job group, which keeps the actions cancellable with it.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        started = {
+            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+        }
+        return {item: future.result() for item, future in started.items()}

@@ -1,0 +1,33 @@
+"""The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
+
+import re
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def subfolders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
+    """The names of the folders directly under ``parent`` that hold a file of this name."""
+    literal_parent = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", parent)
+    filesystem, pattern = _resolve(spark, f"{literal_parent}/*/{file_name}")
+    return [found.getPath().getParent().getName() for found in filesystem.globStatus(pattern) or []]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    filesystem, target = _resolve(spark, path)
+    filesystem.create(target, False).close()
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with an unused name, which goes away when the application ends."""
+    path = f"{parent}/scratch-{uuid4().hex}"
+    filesystem, folder = _resolve(spark, path)
+    filesystem.mkdirs(folder)
+    filesystem.deleteOnExit(folder)
+    return path
+
+
+def _resolve(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

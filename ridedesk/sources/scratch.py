@@ -1,0 +1,37 @@
+"""Intermediate results in the cluster's shared folder, where losing an executor can't hurt them."""
+
+import tempfile
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from ridedesk.sources.filesystem import make_temporary_folder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    context = spark.sparkContext
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ridedesk-"))
+    return context.getCheckpointDir()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage; the result lasts until the application ends.
+
+    They are kept as Parquet, so later passes read only the columns they need and joins see their
+    true size.
+    """
+    spark = rows.sparkSession
+    path = f"{make_temporary_folder(spark, shared_folder(spark))}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
+    """Like :func:`materialize`, also taking one aggregate over the rows in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]
