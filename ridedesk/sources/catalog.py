@@ -20,10 +20,10 @@ def publish(
         f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION :folder",
         args={"folder": f"{store.root}/{schema}.db"},
     )
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {_quoted(schema)}.{_quoted(name)} "
-        f"AS SELECT * FROM parquet.{_quoted(path)}"
-    )
+    view, query = f"{_quoted(schema)}.{_quoted(name)}", f"SELECT * FROM parquet.{_quoted(path)}"
+    # CREATE OR REPLACE drops the view first, which would leave a moment without one.
+    verb = "ALTER VIEW" if spark.catalog.tableExists(view) else "CREATE VIEW IF NOT EXISTS"
+    spark.sql(f"{verb} {view} AS {query}")
     return read_published(spark, name, schema)
 
 

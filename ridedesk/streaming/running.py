@@ -4,6 +4,7 @@ No stream here has a watermark: rows arrive up to days late and every one of the
 """
 
 import os
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -23,6 +24,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings when it starts, so streams start one at a time.
+_STARTING = threading.Lock()
+
 Folder = str | os.PathLike
 
 
@@ -51,7 +55,7 @@ def run(writer: DataStreamWriter, store: TableStore, pace: Pace) -> None:
     """Run a stream to its end, going on from the checkpoint in the store if there is one."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{store.root}/checkpoint").trigger(**trigger)
-    with overridden(store.spark, _STATE_SETTINGS):
+    with _STARTING, overridden(store.spark, _STATE_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()
