@@ -17,13 +17,14 @@ from ridedesk.functions.arithmetic import as_column, or_zero
 from ridedesk.session import parallelism
 
 SLICES_PER_TASK = 4
-MAX_SLICES = 16_384
+MAX_CUTS = 16_384
 MIN_SLICE_ROWS = 1_024
 SAMPLES_PER_SLICE = 8
 
 _KEY = "_order_key"
 _GROUP = "_group"
 _SLICE = "_slice"
+_LAST_SLICE = "_last_slice"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -103,46 +104,33 @@ def in_order(
     ``order_by`` must be unique within a group; no ``group_by`` makes the table one group. The rows
     are read more than once, so materialize them first if they are costly to compute.
     """
-    group = _struct([F.lit(0), *group_by])
-    keyed = rows.withColumn(_KEY, F.struct(group.alias(_GROUP), _struct(order_by).alias("order")))
-    cuts = _cut_points(keyed.select(_KEY))
+    cuts = _find_cuts(rows, group_by, order_by)
     if cuts is None:
         window = Window.partitionBy(*group_by).orderBy(*order_by)
         return rows.withColumns(
             {name: m.combine(m.within(window), F.lit(None)) for name, m in measures.items()}
         )
 
-    keyed = keyed.withColumn(_GROUP, F.col(_KEY)[_GROUP])
-    slice_no = cuts.count_up_to(F.col(_KEY))
-    window = Window.partitionBy(*group_by, _SLICE).orderBy(*order_by)
-    inside = (
-        keyed.withColumn(_SLICE, slice_no)
-        .drop(_KEY, _GROUP)
-        .withColumns({f"_inside_{name}": m.within(window) for name, m in measures.items()})
-    )
-
-    # Both broadcasts are bounded: at most MAX_SLICES cuts, and twice as many slices in cut groups.
-    cut_groups = rows.sparkSession.range(1).select(
-        F.explode(F.array_distinct(cuts.keys[_GROUP])).alias(_GROUP)
-    )
-    across_slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
-    outside = (
-        keyed.join(F.broadcast(cut_groups), _GROUP, "left_semi")
-        .groupBy(_GROUP, slice_no.alias(_SLICE))
-        .agg(*(m.summary(F.col(_KEY)).alias(name) for name, m in measures.items()))
-        .select(
-            _GROUP,
-            _SLICE,
-            *(m.outside(F.col(n), across_slices).alias(f"_outside_{n}") for n, m in measures.items()),
-        )
-    )
-    combined = (
-        m.combine(F.col(f"_inside_{name}"), F.col(f"_outside_{name}")).alias(name)
-        for name, m in measures.items()
+    in_slice = Window.partitionBy(*group_by, _SLICE).orderBy(*order_by)
+    across_slices = Window.partitionBy(*group_by).orderBy(_SLICE)
+    inside, summaries, outside, combined = [], [], [], []
+    for name, measure in measures.items():
+        inside.append(measure.within(in_slice).alias(f"_in_{name}"))
+        summaries.append(measure.summary(_struct(order_by)).alias(name))
+        outside.append(measure.outside(F.col(name), across_slices).alias(f"_out_{name}"))
+        combined.append(measure.combine(F.col(f"_in_{name}"), F.col(f"_out_{name}")).alias(name))
+
+    # One row per slice of a cut group: at most twice MAX_CUTS, so it is safe to broadcast.
+    surroundings = (
+        cuts.with_slice(rows, how="inner")
+        .groupBy(*group_by, _SLICE)
+        .agg(*summaries)
+        .select(_SLICE, *outside)
     )
     return (
-        inside.withColumn(_GROUP, group)
-        .join(F.broadcast(outside), [_GROUP, _SLICE], "left")
+        cuts.with_slice(rows, how="left")
+        .select(*rows.columns, _SLICE, *inside)
+        .join(F.broadcast(surroundings), _SLICE, "left")
         .select(*rows.columns, *combined)
     )
 
@@ -171,45 +159,74 @@ def padded_id(prefix: str, number: Column | str, digits: int) -> Column:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """The sort keys at which a new slice starts, as a constant sorted array."""
-
-    keys: Column
-    count: int
+    """Where the slices of the large groups start.
 
-    def count_up_to(self, key: Column) -> Column:
-        """How many cuts lie at or before the key, by binary search."""
-        steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(self.count.bit_length()))))
-
-        def advance(found: Column, step: Column) -> Column:
-            passed = F.try_element_at(self.keys, found + step) <= key
-            return F.when(passed, found + step).otherwise(found)
+    ``slices`` is a constant array of ``(group, start)``, sorted, in which the first slice of each
+    group has no start. A slice's number is its place in that array, from 1.
+    """
 
-        return F.aggregate(steps, F.lit(0), advance)
+    group_by: Sequence[str]
+    order_by: Sequence[Column | str]
+    slices: Column
+    most_cuts_in_a_group: int
+
+    def with_slice(self, rows: DataFrame, how: str) -> DataFrame:
+        """Add each row's slice. Rows of uncut groups get null, or drop out if ``how`` is inner."""
+        rows = self._with_range(rows, how).withColumn(_KEY, _struct(self.order_by))
+        # A binary search, unrolled into projections because those compile and lambdas don't.
+        for bit in reversed(range(self.most_cuts_in_a_group.bit_length())):
+            further = F.col(_SLICE) + (1 << bit)
+            start = F.try_element_at(self.slices["start"], further)
+            reached = (further <= F.col(_LAST_SLICE)) & (start <= F.col(_KEY))
+            rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
+        return rows
+
+    def _with_range(self, rows: DataFrame, how: str) -> DataFrame:
+        """Add the numbers of the first and the last slice of the row's group."""
+        if not self.group_by:
+            return rows.withColumns({_SLICE: F.lit(1), _LAST_SLICE: F.size(self.slices)})
+        groups = self.slices["group"]
+        last = F.size(groups) + 1 - F.array_position(F.reverse(groups), F.col(_GROUP))
+        ranges = (
+            rows.sparkSession.range(0, 1, numPartitions=1)
+            .select(F.explode(F.array_distinct(groups)).alias(_GROUP))
+            .withColumn(_SLICE, F.array_position(groups, F.col(_GROUP)).cast("int"))
+            .withColumn(_LAST_SLICE, last)
+        )
+        return rows.withColumn(_GROUP, _struct(self.group_by)).join(F.broadcast(ranges), _GROUP, how)
 
 
-def _cut_points(keys: DataFrame) -> _Cuts | None:
+def _find_cuts(
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str]
+) -> _Cuts | None:
     """Every few sampled keys of a group make a cut, so that small groups get none."""
-    row_count = keys.count()
+    row_count = rows.count()
     if row_count <= MIN_SLICE_ROWS:
         return None
-    slices = min(SLICES_PER_TASK * parallelism(keys.sparkSession), MAX_SLICES // 2)
-    stride = max(1, max(row_count // slices, MIN_SLICE_ROWS) // SAMPLES_PER_SLICE)
-    sample = keys.where(F.pmod(F.xxhash64(_KEY), F.lit(stride)) == 0)
-    spaced = F.filter(
-        F.sort_array(F.collect_list(_KEY)), lambda key, index: (index + 1) % SAMPLES_PER_SLICE == 0
+    wanted = min(SLICES_PER_TASK * parallelism(rows.sparkSession), MAX_CUTS // 2)
+    slice_rows = max(row_count / wanted, MIN_SLICE_ROWS)
+    sample = (
+        rows.select(_struct(group_by or [F.lit(0)]).alias("group"), _struct(order_by).alias("start"))
+        .sample(SAMPLES_PER_SLICE / slice_rows, seed=0)
+        .limit(MAX_CUTS * SAMPLES_PER_SLICE)
+    )
+    starts = F.filter(
+        F.sort_array(F.collect_list("start")), lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0
+    )
+    group_slices = F.transform(
+        F.concat(F.array(F.lit(None)), "starts"), lambda start: F.struct("group", start.alias("start"))
     )
-    every_cut = F.flatten(F.collect_list("cuts"))
-    text, count = (
-        sample.limit(MAX_SLICES * SAMPLES_PER_SLICE)
-        .groupBy(F.col(_KEY)[_GROUP])
-        .agg(spaced.alias("cuts"))
-        .agg(F.to_json(every_cut, _JSON_OPTIONS), F.size(every_cut))
+    text, most_cuts = (
+        sample.groupBy("group")
+        .agg(starts.alias("starts"))
+        .where(F.size("starts") > 0)
+        .agg(F.to_json(F.flatten(F.collect_list(group_slices)), _JSON_OPTIONS), F.max(F.size("starts")))
         .first()
     )
-    if count == 0:
+    if not most_cuts:
         return None
-    parsed = F.from_json(F.lit(text), ArrayType(keys.schema[_KEY].dataType), _JSON_OPTIONS)
-    return _Cuts(F.sort_array(parsed), count)
+    slices = F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema), _JSON_OPTIONS))
+    return _Cuts(group_by, order_by, slices, most_cuts)
 
 
 def _neighbour(

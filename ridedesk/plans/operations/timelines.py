@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from ridedesk.functions.arithmetic import two_places
 from ridedesk.functions.times import minutes_between
-from ridedesk.operators.frames import named
-from ridedesk.operators.joins import lookup
-from ridedesk.operators.ordering import Measure, in_order, position, previous, running_sum
+from ridedesk.operators.frames import named, union_all
+from ridedesk.operators.ordering import (
+    Measure,
+    in_order,
+    position,
+    previous,
+    running_min,
+    running_sum,
+)
 from ridedesk.sources.tables import Source, Tables, open_tables
 
 
@@ -16,7 +22,7 @@ def ticket_event_timeline(spark: SparkSession, source: Source) -> DataFrame:
     steps = _steps(
         open_tables(spark, source),
         ticket_column="opened_at",
-        step_no=position(),
+        place=position(),
         before=previous("event_time"),
         handling=running_sum("handling_minutes"),
     )
@@ -25,8 +31,8 @@ def ticket_event_timeline(spark: SparkSession, source: Source) -> DataFrame:
         "ticket_id",
         "event_time",
         "event_type",
-        "step_no",
         *named(
+            step_no=F.col("place") - 1,
             gap_minutes=minutes_between(F.coalesce("before.event_time", "opened_at"), "event_time"),
             elapsed_minutes=minutes_between("opened_at", "event_time"),
             handling_to_date=two_places("handling"),
@@ -42,7 +48,7 @@ def event_transition_times(spark: SparkSession, source: Source) -> DataFrame:
         before=previous("event_time", "event_type", "agent_id"),
     )
     return (
-        steps.where(F.col("before").isNotNull())
+        steps.where(F.col("before.event_time").isNotNull())
         .withColumn("wait", minutes_between("before.event_time", "event_time"))
         .groupBy(
             "issue_type", *named(from_type=F.col("before.event_type"), to_type=F.col("event_type"))
@@ -60,8 +66,18 @@ def event_transition_times(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _steps(tables: Tables, ticket_column: str, **measures: Measure) -> DataFrame:
-    """The timed events of known tickets, with measures taken in each ticket's order of time."""
+    """The timed events of known tickets, with measures taken in each ticket's order of time.
+
+    The ticket itself heads its sequence, as a row without a time, and hands its column down to the
+    events. That saves joining the two, which would shuffle all events a second time.
+    """
+    heads = tables.support_tickets.select("ticket_id", F.struct(ticket_column).alias("head"))
     timed = tables.support_events.dropna(subset=["ticket_id", "event_time"])
-    steps = in_order(timed, ["ticket_id"], ["event_time", "event_id"], **measures)
-    tickets = tables.support_tickets.select("ticket_id", ticket_column)
-    return lookup(steps, tickets, "ticket_id", "inner", keys_like=timed)
+    steps = in_order(
+        union_all([timed, heads]),
+        ["ticket_id"],
+        ["event_time", "event_id"],
+        ticket=running_min("head"),
+        **measures,
+    )
+    return steps.dropna(subset=["ticket", "event_time"]).select("*", "ticket.*")
