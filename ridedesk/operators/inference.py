@@ -16,7 +16,7 @@ from ridedesk.functions.distributions import (
     student_critical_value,
     student_p_value,
 )
-from ridedesk.operators.frames import one_row_each
+from ridedesk.operators.frames import one_row_each, small_frame, union_all
 
 ALPHA = 0.05
 
@@ -45,8 +45,8 @@ def arm_moments(
     values = one_row_each({m: F.col(m).cast("double") for m in metrics}, "metric", "value")
     observed = units.select(*by, arms.column, values)
     if not by:
-        every_metric = units.sparkSession.range(1).select(F.explode(F.lit(list(metrics))).alias("metric"))
-        observed = observed.unionByName(every_metric, allowMissingColumns=True)
+        every_metric = small_frame(units.sparkSession, list(zip(metrics)), "metric string")
+        observed = union_all([observed, every_metric])
 
     moments = []
     for role, label in (("control", arms.control), ("treatment", arms.treatment)):

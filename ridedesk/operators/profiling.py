@@ -1,10 +1,10 @@
 """Profiles of whole tables: sizes, repeated keys, missing values and value counts."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ridedesk.functions.arithmetic import rounded_percent, total
 from ridedesk.operators.frames import named, one_row_each, union_labelled
@@ -68,30 +68,32 @@ def value_shares(columns: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def compare_copy(original: DataFrame, copy: DataFrame) -> DataFrame:
-    """One row: ``original_rows``, ``copy_rows`` and ``unmatched_rows``, originals the copy lacks.
+def fingerprint(rows: DataFrame) -> DataFrame:
+    """One row, ``row_count`` and a 128-bit ``checksum``, that doesn't depend on the rows' order."""
+    # Spark's hashes pass over nulls, so their places are hashed as well.
+    content = [*rows.columns, *(F.col(name).isNull() for name in rows.columns)]
+    halves = (total(F.xxhash64(F.lit(seed), *content).cast("decimal(28,0)")) for seed in (0, 1))
+    return rows.agg(*named(row_count=F.count("*"), checksum=F.array(*halves)))
 
-    Each row of the copy matches once. Nulls are equal, and empty text is taken for null.
+
+class Comparison(NamedTuple):
+    """The sizes of a table and its copy, and how many rows of the table the copy lacks."""
+
+    original_rows: int
+    copy_rows: int
+    unmatched_rows: int
+
+
+def compare_copy(original: DataFrame, copy: DataFrame) -> Comparison:
+    """Match each row of a copy to one original row. Nulls are equal, and so is empty text.
+
+    Equal fingerprints settle it without a shuffle; only a copy that differs is matched row by row.
     """
     columns = [
-        F.nullif(column.name, F.lit("")).alias(column.name)
-        if isinstance(column.dataType, StringType)
-        else F.col(column.name)
-        for column in original.schema
+        F.nullif(name, F.lit("")).alias(name) if data_type == "string" else name
+        for name, data_type in original.dtypes
     ]
-    in_original, in_copy = F.col("_in_original"), F.col("_in_copy")
-    return (
-        union_labelled({"original": original, "copy": copy}, "_side")
-        .groupBy(*columns)
-        .agg(
-            F.count_if(F.col("_side") == "original").alias("_in_original"),
-            F.count_if(F.col("_side") == "copy").alias("_in_copy"),
-        )
-        .agg(
-            *named(
-                original_rows=total(in_original),
-                copy_rows=total(in_copy),
-                unmatched_rows=total(in_original - in_copy, where=in_original > in_copy),
-            )
-        )
-    )
+    original, copy = original.select(columns), copy.select(columns)
+    expected, found = fingerprint(original).first(), fingerprint(copy).first()
+    unmatched = 0 if expected == found else original.exceptAll(copy).count()
+    return Comparison(expected.row_count, found.row_count, unmatched)

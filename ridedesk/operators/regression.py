@@ -23,6 +23,10 @@ from ridedesk.sources.scratch import materialize
 # More levels than this means that a factor is an id, not a category; the fit refuses to start.
 MAX_TERMS = 100_000
 
+# When the solver stops. Predictions settle long before overlapping effects have found their shares.
+EFFECT_TOLERANCE = 1e-10
+PREDICTION_TOLERANCE = 1e-5
+
 
 def term(factor: Column | str, level: Column | str) -> Column:
     """The name of the model term for one level of a factor. Null is a level of its own."""
@@ -81,12 +85,14 @@ def fit_ridge(cells: DataFrame, terms: Sequence[Column], penalty: float) -> Addi
     spread = (squares / row_count) ** 0.5
     examples = cells.withColumns({"_label": (label - mean) / spread, "_weight": weight})
     with _encoded(examples, terms) as (training, vocabulary):
-        fitted = LinearRegression(**_solver_settings(penalty / row_count)).fit(training)
+        fitted = LinearRegression(**_solver(penalty / row_count, EFFECT_TOLERANCE)).fit(training)
     effects = (fitted.coefficients.toArray() * spread).tolist()
     return AdditiveModel(terms, mean + fitted.intercept * spread, dict(zip(vocabulary, effects)))
 
 
-def fit_logistic(cells: DataFrame, terms: Sequence[Column], penalty: float) -> AdditiveModel | None:
+def fit_logistic(
+    cells: DataFrame, terms: Sequence[Column], penalty: float, tolerance: float = EFFECT_TOLERANCE
+) -> AdditiveModel | None:
     """Minimize the summed log loss plus half of ``penalty`` times the summed squared effects.
 
     The outcome is 0 or 1. Unless both occur there is no finite optimum, and the result is None.
@@ -98,14 +104,14 @@ def fit_logistic(cells: DataFrame, terms: Sequence[Column], penalty: float) -> A
     by_label = one_row_each({1.0: ones, 0.0: F.col("row_count") - ones}, "_label", "_weight")
     examples = cells.select("*", by_label).where(F.col("_weight") > 0)
     with _encoded(examples, terms) as (training, vocabulary):
-        fitted = LogisticRegression(**_solver_settings(penalty / row_count)).fit(training)
+        fitted = LogisticRegression(**_solver(penalty / row_count, tolerance)).fit(training)
     effects = fitted.coefficients.toArray().tolist()
     return AdditiveModel(terms, fitted.intercept, dict(zip(vocabulary, effects)))
 
 
 def fitted_probability(cells: DataFrame, terms: Sequence[Column], penalty: float) -> Column:
     """A row's chance of outcome 1; the smoothed overall rate where no model can be fitted."""
-    if model := fit_logistic(cells, terms, penalty):
+    if model := fit_logistic(cells, terms, penalty, PREDICTION_TOLERANCE):
         return model.probability()
     row_count, positives = _totals(cells)
     return F.lit((positives + 1) / (row_count + 2))
@@ -115,13 +121,13 @@ def _totals(cells: DataFrame) -> tuple[int, float]:
     return tuple(cells.agg(total("row_count"), total("outcome_sum").cast("double")).first())
 
 
-def _solver_settings(penalty_per_row: float) -> dict[str, object]:
+def _solver(penalty_per_row: float, tolerance: float) -> dict[str, object]:
     return {
         "labelCol": "_label",
         "weightCol": "_weight",
         "regParam": penalty_per_row,
         "standardization": False,
-        "tol": 1e-9,
+        "tol": tolerance,
         "maxIter": 500,
     }
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridedesk.operators.dedup import first_per_key
-from ridedesk.operators.frames import named
+from ridedesk.operators.profiling import fingerprint
 from ridedesk.plans.experiment.scorecard import store_scorecard
+from ridedesk.plans.facts import sharing_rollups
 from ridedesk.plans.finance.costs import support_cost_report
 from ridedesk.plans.marts.layouts import EXPERIMENT_MART
 from ridedesk.plans.marts.publishing import control_totals, publish_marts
@@ -32,9 +33,9 @@ def run_support_analytics(
 ) -> DataFrame:
     """Load, check, clean, report, publish and score; returns the control totals of the marts.
 
-    The output gets the folders ``raw``, ``quality``, ``clean``, ``reports``, ``marts`` and
-    ``experiment``. All tables of a run carry its number as their version. Started again on the same
-    input, an unfinished run keeps the tables that it has committed and writes only the others.
+    The output gets the folders ``raw``, ``quality``, ``clean``, ``rollups``, ``reports``, ``marts``
+    and ``experiment``. All tables of a run carry its number as their version. Started again on the
+    same input, an unfinished run keeps the tables that it has committed and writes only the others.
     """
     lines = open_tables(spark, source).csv_lines
     run = _start_or_resume(TableStore.open(spark, output), lines)
@@ -42,6 +43,7 @@ def run_support_analytics(
     raw = run.within("raw").write_all(split_into_tables(lines, keep_line_id=True))
     unique = {table: _one_row_per_key(table, raw[table]) for table in PRIMARY_KEYS}
     clean = open_tables(spark, run.within("clean").write_all(unique))
+    clean = sharing_rollups(clean, run.within("rollups"))
 
     marts = partial(_publish_and_score, clean, run, schema)
     checks = partial(store_validation, open_tables(spark, raw), run.within("quality"), clean)
@@ -52,13 +54,12 @@ def run_support_analytics(
 
 def _start_or_resume(store: TableStore, lines: DataFrame) -> TableStore:
     """The store pinned to the last run if that is unfinished and had this input, else a new run."""
-    fingerprint = lines.agg(*named(lines=F.count("*"), digest=F.bit_xor(F.xxhash64(*lines.columns))))
     last = max(store.versions(RUNS_STARTED), default=0)
     unfinished = last and last not in store.versions(RUNS_FINISHED)
-    if unfinished and store.read(RUNS_STARTED).first() == fingerprint.first():
+    if unfinished and store.read(RUNS_STARTED).first() == fingerprint(lines).first():
         return store.at(last)
     run = store.at(last + 1)
-    run.write(RUNS_STARTED, fingerprint)
+    run.write(RUNS_STARTED, fingerprint(lines))
     return run
 
 

@@ -8,7 +8,11 @@ from ridedesk.plans.experiment.hypotheses import (
     experiment_subgroup_holm,
     experiment_welch_tests,
 )
-from ridedesk.plans.experiment.scorecard import experiment_scorecard
+from ridedesk.plans.experiment.scorecard import (
+    experiment_per_protocol,
+    experiment_scorecard,
+    experiment_secondary_outcomes,
+)
 from ridedesk.plans.experiment.summaries import (
     experiment_arm_summary,
     experiment_metric_distribution,
@@ -24,9 +28,11 @@ __all__ = [
     "experiment_arm_summary",
     "experiment_bootstrap_cost_ci",
     "experiment_metric_distribution",
+    "experiment_per_protocol",
     "experiment_proportion_tests",
     "experiment_resolution_histogram",
     "experiment_scorecard",
+    "experiment_secondary_outcomes",
     "experiment_subgroup_holm",
     "experiment_survey_response",
     "experiment_treatment_effects",

@@ -1,23 +1,33 @@
 """The verdict on the guided workflow, computed end to end from the experiment mart."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridedesk import domain
+from ridedesk.functions.arithmetic import flag
 from ridedesk.functions.scoring import translate
+from ridedesk.functions.times import midnight
 from ridedesk.operators import inference, profiling
 from ridedesk.operators.bootstrap import bootstrap_mean_difference
 from ridedesk.operators.frames import named
+from ridedesk.plans import definitions as terms
 from ridedesk.plans.experiment import units
+from ridedesk.plans.experiment.assignment import eligible_tickets
 from ridedesk.plans.experiment.summaries import response_rates
 from ridedesk.plans.experiment.units import ARMS, GROUP
+from ridedesk.plans.marts.layouts import with_outcomes
 from ridedesk.plans.marts.publishing import mart_experiment_performance
 from ridedesk.sources.catalog import ANALYTICS_SCHEMA
 from ridedesk.sources.store import Output, TableStore
-from ridedesk.sources.tables import Source
+from ridedesk.sources.tables import Source, open_tables
 
 SCORECARD_TABLE = "experiment_scorecard"
 
+FIRST_CONTACT = "first_contact_resolution"
+COST_PARTS = ("agent_labor_cost", "refund_cost", "appeasement_cost")
+
 
 def experiment_scorecard(
     spark: SparkSession, source: Source, output: Output = None, schema: str = ANALYTICS_SCHEMA
@@ -31,6 +41,32 @@ def experiment_scorecard(
     return store_scorecard(mart, store)
 
 
+def experiment_per_protocol(spark: SparkSession, source: Source) -> DataFrame:
+    """Score the trial again on its flawless cases only, to see whether the verdict depends on dirt.
+
+    These are the tickets that meet the entry rules and were assigned exactly once, after the launch.
+    """
+    tables = open_tables(spark, source)
+    assigned_once = (
+        tables.experiment_assignments.groupBy("ticket_id")
+        .agg(F.count("*").alias("entries"), *(F.max(c).alias(c) for c in (GROUP, "assigned_at")))
+        .where((F.col("entries") == 1) & (F.col("assigned_at") >= midnight(domain.LAUNCH_DATE)))
+    )
+    return scorecard(with_outcomes(eligible_tickets(tables).join(assigned_once, "ticket_id"), tables))
+
+
+def experiment_secondary_outcomes(spark: SparkSession, source: Source) -> DataFrame:
+    """Score first-contact resolution and the parts of the cost, as a family of tests of their own.
+
+    First-contact resolution is taken over the resolved primary tickets among the units.
+    """
+    tables = open_tables(spark, source)
+    assigned = units.arm_units(tables, units.tickets_with_outcomes(tables)).withColumn(
+        FIRST_CONTACT, F.when(terms.is_resolved_case(), flag(terms.needed_one_contact()))
+    )
+    return scorecard(assigned, [FIRST_CONTACT], dict.fromkeys(COST_PARTS, units.COST_UNIT))
+
+
 def store_scorecard(mart: DataFrame, store: TableStore) -> DataFrame:
     """Store the scorecard of an experiment mart with its supporting reports, and return it."""
     reports = {
@@ -45,12 +81,16 @@ def store_scorecard(mart: DataFrame, store: TableStore) -> DataFrame:
     return store.write_all(reports)[SCORECARD_TABLE]
 
 
-def scorecard(mart: DataFrame) -> DataFrame:
+def scorecard(
+    mart: DataFrame,
+    rates: Sequence[str] = units.RATE_OUTCOMES,
+    amount_units: Mapping[str, str] = units.AMOUNT_UNITS,
+) -> DataFrame:
     """One row per outcome: a z-test in percentage points for rates, Welch's test for amounts.
 
     An outcome isn't tested if an arm has fewer than two values or there is no variation to go by.
     """
-    is_rate = F.col("metric").isin(*units.RATE_OUTCOMES)
+    is_rate = F.col("metric").isin(*rates)
     scale = F.when(is_rate, 100).otherwise(1)
     z_test, t_test = inference.proportion_test(), inference.welch_test()
 
@@ -62,10 +102,10 @@ def scorecard(mart: DataFrame) -> DataFrame:
     def tested(name: str) -> Column:
         return F.when(testable, either(name, name))
 
-    tests = inference.arm_moments(mart, ARMS, units.RATE_OUTCOMES + units.AMOUNT_OUTCOMES).select(
+    tests = inference.arm_moments(mart, ARMS, [*rates, *amount_units]).select(
         "metric",
         *named(
-            unit=translate("metric", units.AMOUNT_UNITS, units.RATE_UNIT),
+            unit=translate("metric", amount_units, units.RATE_UNIT),
             control=F.col("control_mean") * scale,
             treatment=F.col("treatment_mean") * scale,
             effect=F.col("effect") * scale,

@@ -11,6 +11,7 @@ from ridedesk.operators.inference import Arms
 from ridedesk.operators.joins import lookup
 from ridedesk.plans import definitions as terms
 from ridedesk.plans import facts
+from ridedesk.plans.marts.layouts import with_outcomes
 from ridedesk.sources.tables import Tables
 
 GROUP = "experiment_group"
@@ -19,10 +20,11 @@ ARMS = Arms(GROUP, domain.CONTROL, domain.TREATMENT)
 # The outcomes that are 0 or 1, and those that are amounts, with the unit of each.
 RATE_OUTCOMES = ("csat_satisfied", "was_escalated", "had_repeat_contact")
 RATE_UNIT = "percentage points"
+COST_UNIT = "USD per ticket"
 AMOUNT_UNITS = {
     "resolution_minutes": "minutes",
     "total_handling_minutes": "minutes",
-    "total_support_cost": "USD per ticket",
+    "total_support_cost": COST_UNIT,
 }
 AMOUNT_OUTCOMES = tuple(AMOUNT_UNITS)
 
@@ -41,7 +43,8 @@ def group_units(tables: Tables, tickets: DataFrame) -> DataFrame:
 
 def tickets_with_rates(tables: Tables) -> DataFrame:
     """Tickets with the ``RATE_OUTCOMES``."""
-    return _with_reactions(facts.with_escalation(tables.support_tickets, tables), tables)
+    tickets = facts.with_escalation(tables.support_tickets, tables)
+    return facts.with_csat(facts.with_repeats(tickets, tables), tables)
 
 
 def tickets_with_amounts(tables: Tables) -> DataFrame:
@@ -52,12 +55,8 @@ def tickets_with_amounts(tables: Tables) -> DataFrame:
 
 
 def tickets_with_outcomes(tables: Tables) -> DataFrame:
-    """Tickets with all outcomes."""
-    return _with_reactions(tickets_with_amounts(tables), tables)
-
-
-def _with_reactions(tickets: DataFrame, tables: Tables) -> DataFrame:
-    return facts.with_csat(facts.with_repeats(tickets, tables), tables)
+    """Tickets with all outcomes of the ticket mart."""
+    return with_outcomes(tables.support_tickets, tables)
 
 
 def _units(assignments: DataFrame, tickets: DataFrame) -> DataFrame:

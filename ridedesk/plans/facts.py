@@ -15,6 +15,7 @@ from ridedesk.operators.dedup import first_per_key
 from ridedesk.operators.frames import named
 from ridedesk.operators.joins import lookup
 from ridedesk.plans import definitions as terms
+from ridedesk.sources.store import TableStore
 from ridedesk.sources.tables import Tables
 
 
@@ -25,10 +26,10 @@ def counted_adjustments(adjustments: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(narrow, ["adjustment_id"], ["created_at"])
 
 
-def adjustments_per_ticket(adjustments: DataFrame) -> DataFrame:
+def adjustments_per_ticket(tables: Tables) -> DataFrame:
     """``refund_cost``, ``appeasement_cost`` and the all-type ``adjustment_cost`` per ticket id."""
     return (
-        counted_adjustments(adjustments, "ticket_id", "adjustment_type", "amount")
+        counted_adjustments(tables.financial_adjustments, "ticket_id", "adjustment_type", "amount")
         .groupBy("ticket_id")
         .agg(
             *named(
@@ -40,6 +41,19 @@ def adjustments_per_ticket(adjustments: DataFrame) -> DataFrame:
     )
 
 
+def effort_per_ticket(tables: Tables) -> DataFrame:
+    """``was_escalated``, ``total_handling_minutes`` and ``labor_60ths`` per ticket id."""
+    rated_events = with_agent(tables.support_events, tables, "cost_per_hour")
+    return _per_ticket(rated_events, **_handling(), labor_60ths=F.sum(terms.labor_60ths()))
+
+
+def sharing_rollups(tables: Tables, store: TableStore) -> Tables:
+    """Store the two costly roll-ups once, for all the jobs that are given the returned tables."""
+    builds = (effort_per_ticket, adjustments_per_ticket)
+    stored = store.write_all({build.__name__: build(tables) for build in builds})
+    return tables.reusing({build: stored[build.__name__] for build in builds})
+
+
 def with_agent(events: DataFrame, tables: Tables, *columns: str, how: str = "left") -> DataFrame:
     """Add columns of each event's agent; ``how="inner"`` drops events without a known agent."""
     return lookup(events, tables.agents.select("agent_id", *columns), "agent_id", how)
@@ -63,7 +77,7 @@ def with_handling(tickets: DataFrame, tables: Tables) -> DataFrame:
 
 def with_adjustments(tickets: DataFrame, tables: Tables) -> DataFrame:
     """Add the columns of :func:`adjustments_per_ticket`."""
-    return _with_totals(tickets, adjustments_per_ticket(tables.financial_adjustments))
+    return _with_totals(tickets, tables.derive(adjustments_per_ticket))
 
 
 def with_costs(tickets: DataFrame, tables: Tables) -> DataFrame:
@@ -72,8 +86,7 @@ def with_costs(tickets: DataFrame, tables: Tables) -> DataFrame:
     ``labor_60ths`` counts the events of known agents. ``cost_60ths`` adds adjustments of every
     type, as the reports do; ``mart_cost_60ths`` only refunds and credits, as the marts do.
     """
-    rated_events = with_agent(tables.support_events, tables, "cost_per_hour")
-    effort = _per_ticket(rated_events, **_handling(), labor_60ths=F.sum(terms.labor_60ths()))
+    effort = tables.derive(effort_per_ticket)
     labor = F.col("labor_60ths")
     paid_back = F.col("refund_cost") + F.col("appeasement_cost")
     return with_adjustments(_with_totals(tickets, effort), tables).withColumns(

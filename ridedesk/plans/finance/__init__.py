@@ -1,6 +1,7 @@
 """Support finance: labor, refunds, credits and their reconciliation."""
 
 from ridedesk.plans.finance.adjustments import (
+    adjustment_cost_by_reason,
     adjustment_cost_per_ticket,
     adjustment_totals_by_currency,
     dedupe_adjustments,
@@ -15,6 +16,7 @@ from ridedesk.plans.finance.costs import (
 )
 
 __all__ = [
+    "adjustment_cost_by_reason",
     "adjustment_cost_per_ticket",
     "adjustment_totals_by_currency",
     "cost_concentration",

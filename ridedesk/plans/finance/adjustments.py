@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridedesk.functions.arithmetic import or_zero, total, two_places
+from ridedesk.functions.arithmetic import or_zero, ratio, total, two_places
 from ridedesk.operators.frames import named, union_labelled
 from ridedesk.operators.joins import lookup
 from ridedesk.plans import definitions as terms
 from ridedesk.plans import facts
 from ridedesk.sources.tables import Source, open_tables
 
+# A reason of this form is a code; anything else that an agent typed is reported as free text.
+REASON_CODE = r"\A[a-z][a-z0-9_]{0,63}\z"
+
 
 def dedupe_adjustments(spark: SparkSession, source: Source) -> DataFrame:
     """Keep the first created row of each adjustment, so that no refund or credit counts twice."""
@@ -18,8 +21,7 @@ def dedupe_adjustments(spark: SparkSession, source: Source) -> DataFrame:
 
 def adjustment_cost_per_ticket(spark: SparkSession, source: Source) -> DataFrame:
     """Total each ticket id's adjustments: refunds, credits, those two together, and all types."""
-    per_ticket = facts.adjustments_per_ticket(open_tables(spark, source).financial_adjustments)
-    return per_ticket.select(
+    return facts.adjustments_per_ticket(open_tables(spark, source)).select(
         "ticket_id",
         *named(
             refund_cost=two_places("refund_cost"),
@@ -58,6 +60,24 @@ def adjustment_totals_by_currency(spark: SparkSession, source: Source) -> DataFr
     )
 
 
+def adjustment_cost_by_reason(spark: SparkSession, source: Source) -> DataFrame:
+    """Show why money is paid back: counted adjustments by reason and type, within each currency.
+
+    Reasons that are no codes are pooled as ``(free text)``, and empty ones as ``(none)``.
+    """
+    adjustments = open_tables(spark, source).financial_adjustments
+    text = F.col("reason")
+    reason = F.when(text.rlike(REASON_CODE), text).when(text != "", "(free text)").otherwise("(none)")
+    group = ["currency", "adjustment_type", "reason"]
+    currency_total = F.sum("total_amount").over(Window.partitionBy("currency"))
+    return (
+        facts.counted_adjustments(adjustments.withColumn("reason", reason), *group, "amount")
+        .groupBy(*group)
+        .agg(*named(adjustments=F.count("*"), total_amount=two_places(total("amount"))))
+        .withColumn("share_of_currency", ratio("total_amount", currency_total))
+    )
+
+
 def reconcile_support_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Account for all raw labor and adjustment money: attributed to a trip, or dropped and why.
 

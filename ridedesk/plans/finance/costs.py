@@ -25,14 +25,19 @@ def support_cost_report(
     """
     tables = open_tables(spark, source)
     costed = materialize(_costed_tickets(tables).drop("was_escalated", "total_handling_minutes"))
-    by_ride_type = rollups.totals_by_trip(
-        tables.trips, costed, ["ride_type"], cost_60ths=F.sum("cost_60ths")
-    ).select("ride_type", F.col("trips").alias("total_trips"), *rollups.cost_rates())
+    sums = {"cost_60ths": F.sum("cost_60ths"), "refund": F.sum("refund_cost")}
+    ride_types = materialize(rollups.totals_by_trip(tables.trips, costed, ["ride_type"], **sums))
     stored = TableStore.open(spark, output).write_all(
         {
-            "support_cost_by_ride_type": by_ride_type,
+            "support_cost_by_ride_type": ride_types.select(
+                "ride_type", F.col("trips").alias("total_trips"), *rollups.cost_rates()
+            ),
             "support_cost_per_ticket": _itemized(costed),
-            "refund_cost_per_ticket": refund_cost_per_ticket(spark, tables),
+            "refund_cost_per_ticket": _refund_report(
+                tables.support_tickets,
+                _refunds(tables, [domain.REFUND]),
+                ride_types.where(F.col("support_tickets") > 0),
+            ),
         }
     )
     return stored["support_cost_by_ride_type"]
@@ -68,30 +73,14 @@ def refund_cost_per_ticket(
     types that count as refunds.
     """
     tables = open_tables(spark, source)
-    tickets = tables.support_tickets
-    refunds = (
-        facts.counted_adjustments(tables.financial_adjustments, "ticket_id", "adjustment_type", "amount")
-        .where(F.col("adjustment_type").isin(*types))
-        .groupBy("ticket_id")
-        .agg(F.sum("amount").alias("refund"))
-    )
-    all_refunds = refunds.agg(total("refund")).scalar()
-    overall = tickets.agg(F.count("*").alias("support_tickets")).withColumn("refund", all_refunds)
-    by_ride_type = (
-        facts.with_trip(tickets, tables, "ride_type", how="inner")
-        .join(refunds, "ticket_id", "left")
+    refunds = _refunds(tables, types)
+    ride_types = (
+        facts.with_trip(tables.support_tickets, tables, "ride_type", how="inner")
+        .join(refunds.groupBy("ticket_id").agg(F.sum("amount").alias("refund")), "ticket_id", "left")
         .groupBy("ride_type")
         .agg(*named(support_tickets=F.count("*"), refund=total("refund")))
     )
-    return union_labelled({"overall": overall, "ride_type": by_ride_type}, "scope").select(
-        "scope",
-        "ride_type",
-        "support_tickets",
-        *named(
-            total_refund_cost=two_places("refund"),
-            refund_cost_per_ticket=rounded_ratio("refund", "support_tickets"),
-        ),
-    )
+    return _refund_report(tables.support_tickets, refunds, ride_types)
 
 
 def cost_concentration(spark: SparkSession, source: Source) -> DataFrame:
@@ -120,3 +109,23 @@ def _costed_tickets(tables: Tables) -> DataFrame:
 
 def _itemized(costed: DataFrame) -> DataFrame:
     return costed.select("ticket_id", "trip_id", *named(**facts.itemized_costs()))
+
+
+def _refunds(tables: Tables, types: Sequence[str]) -> DataFrame:
+    adjustments = tables.financial_adjustments
+    counted = facts.counted_adjustments(adjustments, "ticket_id", "adjustment_type", "amount")
+    return counted.where(F.col("adjustment_type").isin(*types))
+
+
+def _refund_report(tickets: DataFrame, refunds: DataFrame, ride_types: DataFrame) -> DataFrame:
+    all_refunds = refunds.agg(total("amount")).scalar()
+    overall = tickets.agg(F.count("*").alias("support_tickets")).withColumn("refund", all_refunds)
+    return union_labelled({"overall": overall, "ride_type": ride_types}, "scope").select(
+        "scope",
+        "ride_type",
+        "support_tickets",
+        *named(
+            total_refund_cost=two_places("refund"),
+            refund_cost_per_ticket=rounded_ratio("refund", "support_tickets"),
+        ),
+    )

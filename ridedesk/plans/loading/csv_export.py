@@ -4,8 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridedesk.operators.frames import union_labelled
-from ridedesk.operators.profiling import compare_copy
+from ridedesk.operators.frames import small_frame
+from ridedesk.operators.profiling import Comparison, compare_copy
 from ridedesk.session import concurrently
 from ridedesk.sources.csv_files import read_csv, write_csv
 from ridedesk.sources.store import Output, TableStore
@@ -22,10 +22,14 @@ def export_tables_csv(
     tables = open_tables(spark, source).business_tables()
     store = TableStore.open(spark, output)
 
-    def export(name: str) -> DataFrame:
+    def export(name: str) -> Comparison:
         rows = tables[name]
         folder = store.commit(f"csv/{name}", partial(write_csv, rows))
         return compare_copy(rows, read_csv(spark, folder, rows.schema, line_end="\n"))
 
-    comparisons = union_labelled(concurrently(spark, export, tables), "table_name")
-    return comparisons.toDF("table_name", "rows_written", "rows_read", "rows_changed")
+    comparisons = concurrently(spark, export, tables)
+    return small_frame(
+        spark,
+        [(name, *comparison) for name, comparison in comparisons.items()],
+        "table_name string, rows_written long, rows_read long, rows_changed long",
+    )

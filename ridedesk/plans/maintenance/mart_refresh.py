@@ -24,10 +24,7 @@ def refresh_ticket_mart(spark: SparkSession, source: Source, output: Output = No
     """
     tables = open_tables(spark, source)
     store = TableStore.open(spark, output)
-    initial = ticket_mart(tables)
-    mart = KeyedTable(store, CURRENT_TICKET_MART, initial.schema, ["ticket_id"])
-    if not mart.exists():
-        mart.upsert(initial)
+    mart = stored_ticket_mart(tables, store)
     old = mart.read()
 
     tickets = merge_updates(tables, store).select(TICKET_COLUMNS)
@@ -55,6 +52,11 @@ def refresh_ticket_mart(spark: SparkSession, source: Source, output: Output = No
     )
 
 
+def stored_ticket_mart(tables: Tables, store: TableStore) -> KeyedTable:
+    """The store's ticket mart, which is built in full the first time that it is asked for."""
+    return KeyedTable.open(store, CURRENT_TICKET_MART, ["ticket_id"], initial=ticket_mart(tables))
+
+
 def _affected_ids(updates: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """The updated tickets, and the parents whose repeat flag may depend on them."""
     link = ["ticket_id", "parent_ticket_id"]

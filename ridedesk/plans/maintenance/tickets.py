@@ -82,10 +82,7 @@ def append_ticket_versions(spark: SparkSession, source: Source, output: Output =
 def stored_tickets(tables: Tables, store: TableStore) -> KeyedTable:
     """The store's ticket table, which starts out as a copy of the loaded tickets."""
     loaded = tables.support_tickets.withColumn("last_update_id", F.lit(None).cast("long"))
-    stored = KeyedTable(store, CURRENT_TICKETS, loaded.schema, ["ticket_id"])
-    if not stored.exists():
-        stored.upsert(loaded)
-    return stored
+    return KeyedTable.open(store, CURRENT_TICKETS, ["ticket_id"], initial=loaded)
 
 
 def merge_updates(tables: Tables, store: TableStore) -> DataFrame:

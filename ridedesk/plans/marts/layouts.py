@@ -16,6 +16,30 @@ EXPERIMENT_MART = "mart_experiment_performance"
 
 _TRIP_CONTEXT = ("city", "ride_type", "trip_status", "fare_amount", "distance_km")
 _COSTS = ("agent_labor_cost", "refund_cost", "appeasement_cost", "total_support_cost")
+_MEASURES = (
+    "resolution_minutes",
+    "total_handling_minutes",
+    *_COSTS,
+    "csat_score",
+    "csat_satisfied",
+    "missing_trip_flag",
+    "invalid_resolution_time_flag",
+)
+
+
+def with_outcomes(tickets: DataFrame, tables: Tables) -> DataFrame:
+    """Add the ticket mart's flags, times, costs and satisfaction, none of which needs the trip."""
+    tickets = facts.with_csat(facts.with_repeats(facts.with_costs(tickets, tables), tables), tables)
+    return tickets.withColumns(
+        {
+            "is_repeat_ticket": flag(~terms.is_primary()),
+            "resolution_minutes": terms.resolution_minutes(),
+            "total_handling_minutes": two_places("total_handling_minutes"),
+            **facts.itemized_costs(),
+            "missing_trip_flag": flag(F.col("trip_id").isNull()),
+            "invalid_resolution_time_flag": flag(terms.resolved_before_opened()),
+        }
+    )
 
 
 def ticket_mart(tables: Tables, tickets: DataFrame | None = None) -> DataFrame:
@@ -23,10 +47,8 @@ def ticket_mart(tables: Tables, tickets: DataFrame | None = None) -> DataFrame:
 
     ``tickets`` limits the rows to build; their repeats are still sought among all tickets.
     """
-    rows = tables.support_tickets if tickets is None else tickets
-    rows = facts.with_trip(rows, tables, *_TRIP_CONTEXT)
-    rows = facts.with_csat(facts.with_repeats(facts.with_costs(rows, tables), tables), tables)
-    return rows.select(
+    tickets = tables.support_tickets if tickets is None else tickets
+    return with_outcomes(facts.with_trip(tickets, tables, *_TRIP_CONTEXT), tables).select(
         "ticket_id",
         "trip_id",
         "rider_id",
@@ -39,21 +61,15 @@ def ticket_mart(tables: Tables, tickets: DataFrame | None = None) -> DataFrame:
         "resolved_at",
         "priority",
         *_TRIP_CONTEXT,
-        flag(~terms.is_primary()).alias("is_repeat_ticket"),
+        "is_repeat_ticket",
         "had_repeat_contact",
         "was_escalated",
-        terms.resolution_minutes().alias("resolution_minutes"),
-        two_places("total_handling_minutes").alias("total_handling_minutes"),
-        *named(**facts.itemized_costs()),
-        "csat_score",
-        "csat_satisfied",
-        flag(F.col("trip_id").isNull()).alias("missing_trip_flag"),
-        flag(terms.resolved_before_opened()).alias("invalid_resolution_time_flag"),
+        *_MEASURES,
     )
 
 
 def trip_mart(trips: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Every trip with a roll-up of its rows in the ticket mart."""
+    """Every trip with a roll-up of its tickets, which have the columns of :func:`with_outcomes`."""
     rollup = {
         "had_support_contact": F.lit(1),
         "support_ticket_count": F.count("*"),
@@ -91,11 +107,5 @@ def experiment_mart(assignments: DataFrame, tickets: DataFrame) -> DataFrame:
         "priority",
         "was_escalated",
         "had_repeat_contact",
-        "resolution_minutes",
-        "total_handling_minutes",
-        *_COSTS,
-        "csat_score",
-        "csat_satisfied",
-        "missing_trip_flag",
-        "invalid_resolution_time_flag",
+        *_MEASURES,
     )

@@ -29,7 +29,7 @@ def mart_trip_support_performance(
 ) -> DataFrame:
     """Publish the trip mart: every trip with the counts, minutes, costs and scores of its tickets."""
     tables = open_tables(spark, source)
-    rows = layouts.trip_mart(tables.trips, layouts.ticket_mart(tables))
+    rows = layouts.trip_mart(tables.trips, layouts.with_outcomes(tables.support_tickets, tables))
     return publish(TableStore.open(spark, output), layouts.TRIP_MART, rows, schema)
 
 

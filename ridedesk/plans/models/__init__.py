@@ -1,10 +1,15 @@
 """Models learned from the tickets, to explain outcomes and to predict them."""
 
 from ridedesk.plans.models.explanations import learn_cost_drivers, learn_repeat_contact_drivers
-from ridedesk.plans.models.predictions import learn_csat_response_weights, learn_escalation_risk
+from ridedesk.plans.models.predictions import (
+    csat_corrected_for_response,
+    learn_csat_response_weights,
+    learn_escalation_risk,
+)
 from ridedesk.plans.models.uplift import learn_workflow_uplift
 
 __all__ = [
+    "csat_corrected_for_response",
     "learn_cost_drivers",
     "learn_csat_response_weights",
     "learn_escalation_risk",

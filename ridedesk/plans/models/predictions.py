@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridedesk.functions.arithmetic import clip, flag
+from ridedesk.functions.arithmetic import clip, flag, ratio
 from ridedesk.functions.times import midnight
 from ridedesk.operators import regression
+from ridedesk.operators.frames import named
 from ridedesk.operators.joins import lookup
 from ridedesk.plans import definitions as terms
 from ridedesk.plans import facts
@@ -94,3 +95,26 @@ def learn_csat_response_weights(spark: SparkSession, source: Source) -> DataFram
         .select("ticket_id", "channel", "was_escalated", "responded", "response_probability")
         .withColumn("weight", F.col("responded") / F.col("response_probability"))
     )
+
+
+def csat_corrected_for_response(spark: SparkSession, source: Source) -> DataFrame:
+    """Give each channel's satisfaction as answered, and as it would be if every rider answered.
+
+    The second weights each ticket's answer by :func:`learn_csat_response_weights`.
+    ``effective_responses`` is the number of equally weighted answers that would be as precise.
+    """
+    tables = open_tables(spark, source)
+    weight, satisfied = F.col("weight"), F.col("csat_satisfied")
+    return (
+        facts.with_csat(learn_csat_response_weights(spark, tables), tables)
+        .groupBy("channel")
+        .agg(
+            *named(
+                tickets=F.count("*"),
+                responses=F.count(satisfied),
+                csat_rate=F.avg(satisfied),
+                corrected_csat_rate=ratio(F.sum(weight * satisfied), F.sum(weight)),
+                effective_responses=ratio(F.sum(weight) ** 2, F.sum(weight**2)),
+            )
+        )
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridedesk.functions.arithmetic import holds, ratio
+from ridedesk.functions.scoring import translate
 from ridedesk.operators.frames import named
 from ridedesk.operators.inference import Z_95, arm_moments
 from ridedesk.operators.shrinkage import shrink_effects
@@ -14,6 +15,10 @@ from ridedesk.sources.tables import Source, open_tables
 
 SEGMENT_COLUMNS = ("issue_type", "priority")
 
+EXPAND = "expand"
+KEEP_TESTING = "keep_testing"
+HOLD = "hold"
+
 _COST = "total_support_cost"
 
 # The direction in which each guardrail gets worse.
@@ -25,13 +30,15 @@ def learn_workflow_uplift(
 ) -> DataFrame:
     """Rank kinds of tickets by what the guided workflow saves on each, to order its expansion.
 
-    There is one row per combination of the ``segment`` columns of the ticket that has units in both
+    There is one row per combination of the ticket's ``segment`` columns that has units in both
     arms, since the trial says nothing about the others. ``observed_saving`` is the plain difference
     in cost per ticket. ``expected_saving`` and its 95% interval shrink it towards the saving of all
     segments as far as it may be luck, so that a small segment doesn't come first by chance. The
-    effects on satisfaction, escalations and repeats are shrunk likewise, and ``guardrail_at_risk``
-    marks segments where one of them is clearly for the worse; these go last. Along ``rollout_rank``,
-    ``cumulative_ticket_share`` tells how much of the volume an expansion has covered.
+    effects on satisfaction, escalations and repeats are shrunk likewise.
+
+    The ``advice`` is to hold if one of these three is clearly for the worse, to expand if the
+    saving is clearly above 0, and otherwise to keep testing. ``rollout_rank`` goes by advice and
+    then by saving; ``cumulative_ticket_share`` is the volume that an expansion has covered by then.
     """
     tables = open_tables(spark, source)
     assigned = units.arm_units(tables, units.tickets_with_outcomes(tables))
@@ -44,6 +51,7 @@ def learn_workflow_uplift(
         return Z_95 * of(metric, "shrunk_error")
 
     harmed = (holds(of(metric) * sign > margin(metric)) for metric, sign in _HARM.items())
+    advice = F.when(F.greatest(*harmed), HOLD).when(-of(_COST) > margin(_COST), EXPAND)
     segments = effects.groupBy(*segment).agg(
         *named(
             control_n=of(_COST, "control_n"),
@@ -56,10 +64,11 @@ def learn_workflow_uplift(
             csat_effect=of("csat_satisfied"),
             escalation_effect=of("was_escalated"),
             repeat_effect=of("had_repeat_contact"),
-            guardrail_at_risk=F.greatest(*harmed),
+            advice=advice.otherwise(KEEP_TESTING),
         )
     )
-    best_first = Window.orderBy("guardrail_at_risk", F.round("expected_saving", 9).desc(), *segment)
+    phase = translate("advice", {EXPAND: 1, KEEP_TESTING: 2, HOLD: 3})
+    best_first = Window.orderBy(phase, F.round("expected_saving", 9).desc(), *segment)
     everything = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     tickets = F.sum(F.col("control_n") + F.col("treatment_n"))
     return segments.withColumns(

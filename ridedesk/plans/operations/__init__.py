@@ -4,6 +4,7 @@ from ridedesk.plans.operations.estimates import approx_resolution_percentiles, a
 from ridedesk.plans.operations.kpis import (
     first_contact_resolution,
     resolution_and_csat_by_issue,
+    satisfaction_by_topic,
     support_kpi_report,
     support_performance_by_ride_type,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "repeat_chain_roots",
     "resolution_and_csat_by_issue",
     "rider_repeat_contacts",
+    "satisfaction_by_topic",
     "support_kpi_report",
     "support_performance_by_ride_type",
     "ticket_event_timeline",

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridedesk.functions.arithmetic import ratio, rounded_percent, rounded_ratio, total
 from ridedesk.operators.frames import named, union_all
+from ridedesk.operators.joins import lookup
 from ridedesk.plans import definitions as terms
 from ridedesk.plans import facts, rollups
 from ridedesk.sources.store import Output, TableStore
@@ -110,3 +111,34 @@ def first_contact_resolution(
         )
         .withColumn("fcr_pct", ratio("first_contact_tickets", "eligible_tickets", 100))
     )
+
+
+def satisfaction_by_topic(spark: SparkSession, source: Source) -> DataFrame:
+    """Show what riders are unhappy about: valid answers by the topic they name and by ride type.
+
+    Answers without a known ticket or trip count under a null ride type. ``dissatisfied_share`` is
+    the topic's part of all answers of that ride type that are not satisfied.
+    """
+    tables = open_tables(spark, source)
+    rides = facts.with_trip(tables.support_tickets, tables, "ride_type").select("ticket_id", "ride_type")
+    answers = tables.customer_feedback.where(terms.has_valid_score())
+    dissatisfied = F.col("responses") - F.col("satisfied")
+    return (
+        lookup(answers, rides, "ticket_id")
+        .groupBy("ride_type", "feedback_category")
+        .agg(
+            *named(
+                responses=F.count("*"),
+                satisfied=F.count_if(terms.is_satisfied()),
+                avg_csat_score=F.avg("csat_score"),
+            )
+        )
+        .withColumns(
+            {
+                "csat_rate": ratio("satisfied", "responses"),
+                "dissatisfied_share": ratio(
+                    dissatisfied, F.sum(dissatisfied).over(Window.partitionBy("ride_type"))
+                ),
+            }
+        )
+    )

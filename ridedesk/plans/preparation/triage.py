@@ -74,9 +74,10 @@ def route_escalations(spark: SparkSession, source: Source, seed: int = domain.SE
     """
     tables = open_tables(spark, source)
     pools = {*SPECIALIST_TEAMS.values(), DEFAULT_TEAM, _EVERYONE}
+    own_pools = F.array_distinct(F.array("support_team", F.lit(_EVERYONE)))
     members = (
         tables.agents.where(F.col("active_flag"))
-        .select("agent_id", F.explode(F.array("support_team", F.lit(_EVERYONE))).alias("pool"))
+        .select("agent_id", F.explode(own_pools).alias("pool"))
         .where(F.col("pool").isin(*pools))
     )
     sizes = dict(members.groupBy("pool").count().take(len(pools)))

@@ -1,5 +1,7 @@
 """A first look at the tables: their sizes, keys, gaps, categories and links."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from ridedesk.operators import profiling
 from ridedesk.operators.checks import check_links
 from ridedesk.operators.frames import named, union_all, union_labelled
 from ridedesk.plans import definitions as terms
-from ridedesk.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS
+from ridedesk.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, ForeignKey
 from ridedesk.sources.tables import Source, Tables, open_tables
 
 
@@ -16,9 +18,9 @@ def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     return profiling.row_counts(open_tables(spark, source).business_tables())
 
 
-def key_profiles(tables: Tables) -> DataFrame:
-    """Rows, columns and repeated primary keys of each business table."""
-    profiles = {name: profiling.key_profile(tables[name], key) for name, key in PRIMARY_KEYS.items()}
+def key_profiles(tables: Tables, names: Iterable[str] = PRIMARY_KEYS) -> DataFrame:
+    """Rows, columns and repeated primary keys of each named table."""
+    profiles = {name: profiling.key_profile(tables[name], PRIMARY_KEYS[name]) for name in names}
     return union_labelled(profiles, "table_name")
 
 
@@ -63,12 +65,16 @@ def category_distributions(spark: SparkSession, source: Source) -> DataFrame:
 
 def referential_integrity_report(spark: SparkSession, source: Source) -> DataFrame:
     """Count the null and the dangling values of all twelve foreign keys."""
-    tables = open_tables(spark, source)
+    return link_profiles(open_tables(spark, source))
+
+
+def link_profiles(tables: Tables, links: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
+    """Null and dangling values of each foreign key, with one aggregation per parent table."""
 
     def links_to(parent: str) -> DataFrame:
         children = {
             f"{child}.{column}": tables[child].select(column)
-            for child, column, parent_table in FOREIGN_KEYS
+            for child, column, parent_table in links
             if parent_table == parent
         }
         found = check_links(children, tables[parent].select(PRIMARY_KEYS[parent]))
@@ -79,4 +85,4 @@ def referential_integrity_report(spark: SparkSession, source: Source) -> DataFra
         )
         return found.select(*names, "*").drop("link")
 
-    return union_all(map(links_to, dict.fromkeys(key.parent_table for key in FOREIGN_KEYS)))
+    return union_all(map(links_to, dict.fromkeys(key.parent_table for key in links)))

@@ -14,6 +14,7 @@ from ridedesk.operators.checks import count_violations
 from ridedesk.operators.frames import named, one_row_each, union_all, union_labelled
 from ridedesk.plans import definitions as terms
 from ridedesk.plans.quality import listings, profiles, rules
+from ridedesk.sources.schemas import FOREIGN_KEYS
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Source, Tables, open_tables
 
@@ -63,9 +64,7 @@ def quality_findings(spark: SparkSession, source: Source) -> DataFrame:
     """Count every key, link and rule check under its table and name, as one table to monitor."""
     tables = open_tables(spark, source)
     return combine_findings(
-        profiles.key_profiles(tables),
-        profiles.referential_integrity_report(spark, tables),
-        rule_findings(tables),
+        profiles.key_profiles(tables), profiles.link_profiles(tables), rule_findings(tables)
     )
 
 
@@ -86,9 +85,11 @@ def data_quality_audit(
     too_early = tickets.where(terms.resolved_before_opened()).withColumn(
         "resolution_minutes", minutes_between("opened_at", "resolved_at")
     )
+    audited = set().union(*AUDIT_CHECKS.values())
+    links = [k for k in FOREIGN_KEYS if f"{k.child_table}.unknown_{k.child_column}" in audited]
     findings = combine_findings(
-        profiles.key_profiles(tables).where(F.col("table_name") == "financial_adjustments"),
-        profiles.referential_integrity_report(spark, tables),
+        profiles.key_profiles(tables, ["financial_adjustments"]),
+        profiles.link_profiles(tables, links),
         rule_findings(tables),
     )
     stored = TableStore.open(spark, output).write_all(
@@ -106,12 +107,11 @@ def data_quality_audit(
 
 def store_validation(tables: Tables, store: TableStore, parents: Tables | None = None) -> DataFrame:
     """Store the profiles and all findings, and return the latter; see :func:`rule_findings`."""
-    spark = store.spark
     stored = store.write_all(
         {
             "table_profiles": profiles.key_profiles(tables),
-            "null_counts": profiles.profile_null_counts(spark, tables),
-            "foreign_keys": profiles.referential_integrity_report(spark, tables),
+            "null_counts": profiles.profile_null_counts(store.spark, tables),
+            "foreign_keys": profiles.link_profiles(tables),
             "rule_violations": rule_findings(tables, parents),
         }
     )

@@ -53,8 +53,9 @@ def issue_driver_report(
     )
     store = TableStore.open(spark, output)
     stored = store.write("issue_drivers", report)
-    costliest_first = F.desc("total_support_cost"), "issue_type"
-    store.write("av_issue_drivers", stored.where(terms.is_av()).orderBy(*costliest_first))
+    costliest_first = Window.partitionBy("ride_type").orderBy(F.desc("total_support_cost"))
+    ranked = stored.withColumn("cost_rank", F.rank().over(costliest_first))
+    store.write("av_issue_drivers", ranked.where(terms.is_av()).sortWithinPartitions("cost_rank"))
     return stored
 
 

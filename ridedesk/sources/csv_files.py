@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ridedesk.functions.csv_text import typed_value
+from ridedesk.operators.frames import named, union_labelled
+from ridedesk.operators.joins import lookup
+from ridedesk.operators.ordering import in_order, position
 from ridedesk.sources.schemas import SCHEMAS
+from ridedesk.sources.scratch import materialize
+from ridedesk.sources.tables import Tables
 
 # RFC 4180 quoting, with white space and backslashes as ordinary text.
 _DIALECT = {
@@ -49,6 +54,43 @@ def read_csv(
     )
 
 
-def read_csv_tables(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
-    """Read one CSV file or folder per table name; the result can be any batch job's source."""
-    return {table: read_csv(spark, str(path), SCHEMAS[table]) for table, path in paths.items()}
+def open_csv_tables(spark: SparkSession, paths: Mapping[str, str]) -> Tables:
+    """A CSV file or folder per table name as a source: typed tables, and ``csv_lines`` for loads."""
+
+    def read(name: str) -> DataFrame:
+        if name == "csv_lines":
+            return read_csv_lines(spark, paths)
+        return read_csv(spark, str(paths[name]), SCHEMAS[name])
+
+    return Tables(read)
+
+
+def read_csv_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """Turn CSV files of one-line records, a file or folder per table, into the ``csv_lines`` feed.
+
+    Large files are read by many tasks. Each notes where its part starts and the order of its lines,
+    and from these two the line numbers are worked out.
+    """
+    place = named(
+        file_name=F.col("_metadata.file_path"),
+        part_start=F.col("_metadata.file_block_start"),
+        place_in_task=F.monotonically_increasing_id(),
+        line=F.col("value"),
+    )
+    texts = {table: spark.read.text(str(path)).select(place) for table, path in paths.items()}
+    lines = materialize(union_labelled(texts, "source_table"))
+    file = ["source_table", "file_name"]
+    files = in_order(materialize(lines.select(file).distinct()), [], file, file_no=position())
+    file_key = F.concat_ws("/", *file).alias("file")
+    numbered = in_order(lines, file, ["part_start", "place_in_task"], line_no=position())
+    return lookup(
+        numbered.select("*", file_key),
+        files.select(file_key, "file_no"),
+        "file",
+        keys_like=lines.select(file_key),
+    ).select(
+        (F.shiftleft("file_no", 32) + F.col("line_no")).alias("line_id"),
+        *file,
+        F.col("line_no").cast("int"),
+        "line",
+    )

@@ -26,9 +26,15 @@ class KeyedTable:
     keys: Sequence[str]
     max_change_sets: int = 16
 
-    def exists(self) -> bool:
-        """Whether anything has been stored yet."""
-        return bool(self.store.versions(self._snapshots))
+    @classmethod
+    def open(
+        cls, store: TableStore, name: str, keys: Sequence[str], initial: DataFrame
+    ) -> "KeyedTable":
+        """The table of this name, which is filled with the ``initial`` rows if it is new."""
+        table = cls(store, name, initial.schema, keys)
+        if not store.versions(table._snapshots):
+            table.upsert(initial)
+        return table
 
     def read(self) -> DataFrame:
         """The current rows."""

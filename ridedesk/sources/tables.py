@@ -7,13 +7,17 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from ridedesk.sources.schemas import SCHEMAS, TABLE_SCHEMAS
+from ridedesk.sources.store import TableStore
 
 
 class Tables:
     """Tables as ``tables.trips`` or ``tables["trips"]``. Only those in use need to exist."""
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    def __init__(
+        self, read: Callable[[str], DataFrame], derived: Mapping[Callable, DataFrame] | None = None
+    ):
         self._read = cache(read)
+        self._derived = derived or {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name)
@@ -31,17 +35,30 @@ class Tables:
         """The same tables with some of them swapped out."""
         return Tables(lambda name: frames[name] if name in frames else self[name])
 
+    def derive(self, build: Callable[["Tables"], DataFrame]) -> DataFrame:
+        """``build(self)``, unless :meth:`reusing` has supplied its result already."""
+        return self._derived[build] if build in self._derived else build(self)
 
-Source = str | os.PathLike | Mapping[str, DataFrame] | Tables
+    def reusing(self, derived: Mapping[Callable, DataFrame]) -> "Tables":
+        """The same tables with results that several jobs would otherwise each derive anew."""
+        return Tables(self._read, derived)
+
+
+Source = str | os.PathLike | Mapping[str, DataFrame] | TableStore | Tables
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """Open a folder that holds ``<table>.parquet`` files or folders, or a mapping of DataFrames.
+    """Open a folder of ``<table>.parquet`` files or folders, a mapping of DataFrames, or a store.
 
-    Either way each table has exactly its declared columns, in their declared order.
+    Each table then has exactly its declared columns, in their declared order.
     """
     if isinstance(source, Tables):
         return source
-    if isinstance(source, Mapping):
-        return Tables(lambda name: source[name].to(SCHEMAS[name]))
-    return Tables(lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet"))
+
+    def read(name: str) -> DataFrame:
+        if isinstance(source, Mapping):
+            return source[name].to(SCHEMAS[name])
+        path = source.location(name) if isinstance(source, TableStore) else f"{source}/{name}.parquet"
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+    return Tables(read)

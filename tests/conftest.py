@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from ridedesk import build_session
+from ridedesk import TableStore, build_session
 from ridedesk.operators.joins import HOT_KEY_ROWS_SETTING
 from ridedesk.session import overridden
 from tests.awkward_tables import awkward_tables
@@ -39,6 +39,24 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def fail_once(monkeypatch):
+    """Call this with a table's name to make the next write of it fail just before its commit."""
+    doomed = set()
+    commit = TableStore.commit
+
+    def commit_unless_doomed(store, name, write):
+        def write_then_fail(path):
+            write(path)
+            doomed.remove(name)
+            raise OSError("storage is down")
+
+        return commit(store, name, write_then_fail if name in doomed else write)
+
+    monkeypatch.setattr(TableStore, "commit", commit_unless_doomed)
+    return doomed.add
+
+
 @pytest.fixture(scope="session")
 def sample() -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"

@@ -38,7 +38,9 @@ def add_file(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
     table_folder = folder / f"{table}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     number = len(list(table_folder.iterdir()))
-    pq.write_table(pa.Table.from_pylist(typed, schema), table_folder / f"part-{number}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(pa.Table.from_pylist(typed, schema), table_folder / "_unfinished")
+    (table_folder / "_unfinished").rename(table_folder / f"part-{number}.parquet")
 
 
 def write_tables(folder: Path, files: int = 1, **tables: Rows) -> Path:
