@@ -42,6 +42,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     )
     if arguments.output:
         result = TableStore(spark, arguments.output).within("results").write(arguments.job, result)
+    if arguments.sort:
+        result = result.orderBy(arguments.sort, ascending=not arguments.descending)
     result.show(arguments.rows, truncate=40)
 
 
@@ -58,6 +60,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for the job's tables, and its result under results/")
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, e.g. '1 minute'")
     run.add_argument("--rows", type=int, default=30, help="rows to show (default: %(default)s)")
+    run.add_argument("--sort", nargs="+", metavar="COLUMN", help="order of the rows shown")
+    run.add_argument("--descending", action="store_true", help="show the highest values first")
     run.add_argument("--master", help="Spark master (default: that of spark-submit, or local)")
     return parser
 

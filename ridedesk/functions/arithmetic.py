@@ -3,7 +3,7 @@
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 TWO_PLACES = "decimal(18,2)"
@@ -49,6 +49,12 @@ def ratio(numerator: Column | str, denominator: Column | str, scale: Fraction |
     )
 
 
+def cumulative_share(value: Column | str, order: WindowSpec) -> Column:
+    """The running sum as a fraction of the whole, over the few rows of a finished report."""
+    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return ratio(F.sum(value).over(order), F.sum(value).over(everything))
+
+
 def rounded_ratio(
     numerator: Column | str,
     denominator: Column | str,

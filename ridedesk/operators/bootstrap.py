@@ -57,14 +57,14 @@ def bootstrap_mean_difference(
     # The counted values are small but costly per row, so their tasks must not be merged by size.
     partial_sums = counted.repartition(parallelism(units.sparkSession), "steps").mapInArrow(
         partial(_resample, resamples=resamples, seed=seed),
-        "resample long, treated boolean, size long, steps long",
+        "resample long, treated boolean, size long, steps decimal(38,0)",
     )
 
     def size(side: Column) -> Column:
         return total("size", where=side)
 
     def mean(side: Column) -> Column:
-        return ratio(total(F.col("steps").cast("decimal(28,0)"), where=side), size(side))
+        return ratio(total("steps", where=side), size(side))
 
     treated = F.col("treated")
     effects = partial_sums.groupBy("resample").agg(
@@ -96,19 +96,23 @@ def _resample(
 ) -> Iterator[pa.RecordBatch]:
     """What one partition of counted values adds to the size and the sum of every resample."""
     sums = {}
+    headroom = np.iinfo(np.int64).max
     for batch in batches:
         for treated, steps, copies in zip(*(column.to_pylist() for column in batch.columns)):
             generator = np.random.default_rng([seed, treated, steps < 0, abs(steps)])
             times_drawn = generator.poisson(copies, resamples + 1)
             times_drawn[_OBSERVED] = copies
+            # Numpy would wrap around silently, so sums that may not fit go on as Python integers.
+            headroom -= int(times_drawn.max()) * abs(steps)
+            drawn_steps = (times_drawn if headroom > 0 else times_drawn.astype(object)) * steps
             size, value_sum = sums.get(treated, (0, 0))
-            sums[treated] = size + times_drawn, value_sum + times_drawn * steps
+            sums[treated] = size + times_drawn, value_sum + drawn_steps
     for treated, (size, value_sum) in sums.items():
         yield pa.record_batch(
             {
                 "resample": np.arange(resamples + 1),
                 "treated": np.full(resamples + 1, treated),
                 "size": size,
-                "steps": value_sum,
+                "steps": pa.array(value_sum.tolist(), pa.decimal128(38, 0)),
             }
         )

@@ -15,7 +15,7 @@ from ridedesk.operators.frames import named, one_row_each, union_labelled
 def count_violations(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """``check_name`` and ``issue_count`` for every rule, from one scan."""
     counts = rows.agg(*(F.count_if(broken).alias(name) for name, broken in rules.items()))
-    return counts.select(one_row_each({name: F.col(name) for name in rules}, "check_name", "issue_count"))
+    return counts.unpivot([], list(rules), "check_name", "issue_count")
 
 
 def list_violations(rows: DataFrame, rules: Mapping[str, Column], label: str) -> DataFrame:
@@ -51,5 +51,5 @@ def check_links(children: Mapping[str, DataFrame], parent_ids: DataFrame) -> Dat
 
     columns = {link: f"rows_{side}" for side, link in enumerate(children, start=1)}
     summary = per_key.agg(*(counts(F.col(column)).alias(column) for column in columns.values()))
-    by_link = one_row_each({link: F.col(column) for link, column in columns.items()}, "link", "found")
-    return summary.select(by_link).select("link", "found.*")
+    by_link = {link: F.col(column) for link, column in columns.items()}
+    return summary.select(one_row_each(by_link, "link", "found")).select("link", "found.*")

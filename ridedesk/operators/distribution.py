@@ -42,7 +42,8 @@ def describe(
         below, above = value_at(F.floor(place)), value_at(F.ceil(place))
         return below + (above - below) * F.max(place - F.floor(place))
 
-    squares = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.sum(copies * (value - mean) ** 2))
+    is_constant = F.min(value) == F.max(value)
+    squares = F.when(is_constant, 0.0).otherwise(F.sum(copies * (value - mean) ** 2))
     return ranked.groupBy(*group_by).agg(
         *named(
             n=F.max(n),

@@ -36,3 +36,12 @@ def one_row_each(values: Mapping[object, Column], label: str, value: str) -> Col
     """Generator: a ``(label, value)`` row for each entry. The values must share a type."""
     entries = (F.struct(F.lit(key).alias(label), v.alias(value)) for key, v in values.items())
     return F.inline(F.array(*entries))
+
+
+def computed_once(value: Column) -> Column:
+    """The value as a column whose definition the optimizer won't copy into filters and join keys.
+
+    Such copies repeat costly work, and grow exponentially along a chain of columns that each use
+    the one before several times. The output of a generator is opaque, so one row is generated.
+    """
+    return F.explode(F.array(value))

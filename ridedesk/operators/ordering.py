@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ridedesk.functions.arithmetic import as_column, or_zero
+from ridedesk.operators.frames import computed_once, named
 from ridedesk.session import parallelism
 
-SLICES_PER_TASK = 4
+# Slices reach their tasks by hashing, so it takes many per task for the load to even out.
+SLICES_PER_TASK = 16
 MAX_CUTS = 16_384
 MIN_SLICE_ROWS = 1_024
 SAMPLES_PER_SLICE = 8
@@ -161,8 +163,8 @@ def padded_id(prefix: str, number: Column | str, digits: int) -> Column:
 class _Cuts:
     """Where the slices of the large groups start.
 
-    ``slices`` is a constant array of ``(group, start)``, sorted, in which the first slice of each
-    group has no start. A slice's number is its place in that array, from 1.
+    ``slices`` is a constant, sorted array of ``(group, start)``, in which the first slice of each
+    group has no start. A slice's number is its place in that array, from 0.
     """
 
     group_by: Sequence[str]
@@ -173,27 +175,26 @@ class _Cuts:
     def with_slice(self, rows: DataFrame, how: str) -> DataFrame:
         """Add each row's slice. Rows of uncut groups get null, or drop out if ``how`` is inner."""
         rows = self._with_range(rows, how).withColumn(_KEY, _struct(self.order_by))
-        # A binary search, unrolled into projections because those compile and lambdas don't.
+        # A binary search, unrolled into projections because those are compiled and lambdas are not.
         for bit in reversed(range(self.most_cuts_in_a_group.bit_length())):
-            further = F.col(_SLICE) + (1 << bit)
-            start = F.try_element_at(self.slices["start"], further)
-            reached = (further <= F.col(_LAST_SLICE)) & (start <= F.col(_KEY))
+            further = F.least(F.col(_SLICE) + (1 << bit), F.col(_LAST_SLICE))
+            reached = F.get(self.slices["start"], further) <= F.col(_KEY)
             rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
-        return rows
+        return rows.withColumn(_SLICE, computed_once(F.col(_SLICE)))
 
     def _with_range(self, rows: DataFrame, how: str) -> DataFrame:
-        """Add the numbers of the first and the last slice of the row's group."""
+        """Start each row at the first slice of its group, and add the number of the last."""
         if not self.group_by:
-            return rows.withColumns({_SLICE: F.lit(1), _LAST_SLICE: F.size(self.slices)})
-        groups = self.slices["group"]
-        last = F.size(groups) + 1 - F.array_position(F.reverse(groups), F.col(_GROUP))
+            return rows.withColumns({_SLICE: F.lit(0), _LAST_SLICE: F.size(self.slices) - 1})
+        # One row per cut group, so at most MAX_CUTS.
         ranges = (
             rows.sparkSession.range(0, 1, numPartitions=1)
-            .select(F.explode(F.array_distinct(groups)).alias(_GROUP))
-            .withColumn(_SLICE, F.array_position(groups, F.col(_GROUP)).cast("int"))
-            .withColumn(_LAST_SLICE, last)
+            .select(F.posexplode(self.slices["group"]).alias(_SLICE, _GROUP))
+            .groupBy(_GROUP)
+            .agg(F.min(_SLICE).alias(_SLICE), F.max(_SLICE).alias(_LAST_SLICE))
         )
-        return rows.withColumn(_GROUP, _struct(self.group_by)).join(F.broadcast(ranges), _GROUP, how)
+        grouped = rows.withColumn(_GROUP, _struct(self.group_by))
+        return grouped.join(F.broadcast(ranges), _GROUP, how)
 
 
 def _find_cuts(
@@ -205,27 +206,23 @@ def _find_cuts(
         return None
     wanted = min(SLICES_PER_TASK * parallelism(rows.sparkSession), MAX_CUTS // 2)
     slice_rows = max(row_count / wanted, MIN_SLICE_ROWS)
-    sample = (
-        rows.select(_struct(group_by or [F.lit(0)]).alias("group"), _struct(order_by).alias("start"))
-        .sample(SAMPLES_PER_SLICE / slice_rows, seed=0)
-        .limit(MAX_CUTS * SAMPLES_PER_SLICE)
-    )
-    starts = F.filter(
-        F.sort_array(F.collect_list("start")), lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0
-    )
-    group_slices = F.transform(
-        F.concat(F.array(F.lit(None)), "starts"), lambda start: F.struct("group", start.alias("start"))
-    )
+    keys = rows.select(*named(group=_struct(group_by or [F.lit(0)]), start=_struct(order_by)))
+    sample = keys.sample(SAMPLES_PER_SLICE / slice_rows, seed=0).limit(MAX_CUTS * SAMPLES_PER_SLICE)
+
+    sampled = F.sort_array(F.collect_list("start"))
+    spaced = F.filter(sampled, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
+    as_text = F.to_json(F.collect_list(F.struct("group", "start")), _JSON_OPTIONS)
     text, most_cuts = (
         sample.groupBy("group")
-        .agg(starts.alias("starts"))
-        .where(F.size("starts") > 0)
-        .agg(F.to_json(F.flatten(F.collect_list(group_slices)), _JSON_OPTIONS), F.max(F.size("starts")))
+        .agg(spaced.alias("cuts"), F.size(spaced).alias("cut_count"))
+        .where(F.col("cut_count") > 0)
+        .withColumn("start", F.explode(F.concat(F.array(F.lit(None)), "cuts")))
+        .agg(as_text, F.max("cut_count"))
         .first()
     )
     if not most_cuts:
         return None
-    slices = F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema), _JSON_OPTIONS))
+    slices = F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema), _JSON_OPTIONS))
     return _Cuts(group_by, order_by, slices, most_cuts)
 
 

@@ -5,8 +5,7 @@ and the solver iterates over the cells instead of the rows. Only the model itsel
 factor level, leaves the executors.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from ridedesk.functions.arithmetic import as_column, or_zero, total
 from ridedesk.functions.literals import literal_map
 from ridedesk.operators.frames import named, one_row_each
-from ridedesk.sources.scratch import materialize
+from ridedesk.sources.scratch import cached, materialize
 
 # More levels than this means that a factor is an id, not a category; the fit refuses to start.
 MAX_TERMS = 100_000
@@ -27,6 +26,8 @@ MAX_TERMS = 100_000
 EFFECT_TOLERANCE = 1e-10
 PREDICTION_TOLERANCE = 1e-5
 
+_CELLS_PER_TASK = 100_000
+
 
 def term(factor: Column | str, level: Column | str) -> Column:
     """The name of the model term for one level of a factor. Null is a level of its own."""
@@ -74,7 +75,7 @@ def fit_ridge(cells: DataFrame, terms: Sequence[Column], penalty: float) -> Addi
     """Minimize the summed squared errors plus ``penalty`` times the summed squared effects."""
     weight = F.col("row_count")
     label = F.col("outcome_sum").cast("double") / weight
-    row_count, outcome_sum = _totals(cells)
+    cell_count, row_count, outcome_sum = _totals(cells)
     mean = outcome_sum / row_count if row_count else 0.0
     (squares,) = cells.agg(F.sum(weight * (label - mean) ** 2)).first()
     if not squares:
@@ -84,10 +85,10 @@ def fit_ridge(cells: DataFrame, terms: Sequence[Column], penalty: float) -> Addi
     # makes that spread 1.
     spread = (squares / row_count) ** 0.5
     examples = cells.withColumns({"_label": (label - mean) / spread, "_weight": weight})
-    with _encoded(examples, terms) as (training, vocabulary):
-        fitted = LinearRegression(**_solver(penalty / row_count, EFFECT_TOLERANCE)).fit(training)
-    effects = (fitted.coefficients.toArray() * spread).tolist()
-    return AdditiveModel(terms, mean + fitted.intercept * spread, dict(zip(vocabulary, effects)))
+    solver = LinearRegression(regParam=penalty / row_count, tol=EFFECT_TOLERANCE)
+    standardized = _fit(solver, examples, terms, cell_count)
+    effects = {name: effect * spread for name, effect in standardized.effects.items()}
+    return AdditiveModel(terms, mean + standardized.intercept * spread, effects)
 
 
 def fit_logistic(
@@ -97,52 +98,45 @@ def fit_logistic(
 
     The outcome is 0 or 1. Unless both occur there is no finite optimum, and the result is None.
     """
-    row_count, positives = _totals(cells)
+    cell_count, row_count, positives = _totals(cells)
     if not 0 < positives < row_count:
         return None
     ones = F.col("outcome_sum")
     by_label = one_row_each({1.0: ones, 0.0: F.col("row_count") - ones}, "_label", "_weight")
     examples = cells.select("*", by_label).where(F.col("_weight") > 0)
-    with _encoded(examples, terms) as (training, vocabulary):
-        fitted = LogisticRegression(**_solver(penalty / row_count, tolerance)).fit(training)
-    effects = fitted.coefficients.toArray().tolist()
-    return AdditiveModel(terms, fitted.intercept, dict(zip(vocabulary, effects)))
+    solver = LogisticRegression(regParam=penalty / row_count, tol=tolerance)
+    return _fit(solver, examples, terms, cell_count)
 
 
 def fitted_probability(cells: DataFrame, terms: Sequence[Column], penalty: float) -> Column:
     """A row's chance of outcome 1; the smoothed overall rate where no model can be fitted."""
     if model := fit_logistic(cells, terms, penalty, PREDICTION_TOLERANCE):
         return model.probability()
-    row_count, positives = _totals(cells)
+    _, row_count, positives = _totals(cells)
     return F.lit((positives + 1) / (row_count + 2))
 
 
-def _totals(cells: DataFrame) -> tuple[int, float]:
-    return tuple(cells.agg(total("row_count"), total("outcome_sum").cast("double")).first())
-
-
-def _solver(penalty_per_row: float, tolerance: float) -> dict[str, object]:
-    return {
-        "labelCol": "_label",
-        "weightCol": "_weight",
-        "regParam": penalty_per_row,
-        "standardization": False,
-        "tol": tolerance,
-        "maxIter": 500,
-    }
-
-
-@contextmanager
-def _encoded(examples: DataFrame, terms: Sequence[Column]) -> Iterator[tuple[DataFrame, list[str]]]:
-    """The examples with their terms as a sparse ``features`` vector, and the term of each index."""
-    listed = examples.select("_label", "_weight", F.array_compact(F.array(*terms)).alias("terms"))
-    found = listed.select(F.explode("terms")).distinct().take(MAX_TERMS + 1)
-    if len(found) > MAX_TERMS:
-        raise ValueError(f"the factors have more than {MAX_TERMS} levels")
-    vocabulary = sorted(name for (name,) in found) or [""]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    training = encoder.transform(listed).drop("terms").persist()
-    try:
-        yield training, vocabulary
-    finally:
-        training.unpersist()
+def _totals(cells: DataFrame) -> tuple[int, int, float]:
+    return cells.agg(F.count("*"), total("row_count"), total("outcome_sum").cast("double")).first()
+
+
+def _fit(
+    solver: LinearRegression | LogisticRegression,
+    examples: DataFrame,
+    terms: Sequence[Column],
+    cell_count: int,
+) -> AdditiveModel:
+    """Encode the terms of examples with ``_label`` and ``_weight`` as sparse vectors, and fit."""
+    listed = examples.select(F.array_compact(F.array(*terms)).alias("terms"), "_label", "_weight")
+    # A fixed order makes the solver's floating-point sums come out the same in every run.
+    arranged = listed.repartition(cell_count // _CELLS_PER_TASK + 1, "terms")
+    with cached(arranged.sortWithinPartitions("terms", "_label")) as training:
+        found = training.select(F.explode("terms")).distinct().take(MAX_TERMS + 1)
+        if len(found) > MAX_TERMS:
+            raise ValueError(f"the factors have more than {MAX_TERMS} levels")
+        vocabulary = sorted(name for (name,) in found) or [""]
+        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+        solver.setParams(labelCol="_label", weightCol="_weight", standardization=False, maxIter=500)
+        fitted = solver.fit(encoder.transform(training))
+    effects = dict(zip(vocabulary, fitted.coefficients.toArray().tolist()))
+    return AdditiveModel(terms, fitted.intercept, effects)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridedesk.functions.arithmetic import or_zero
 from ridedesk.functions.draws import random_bits, random_position, uniform, weighted_choice
 from ridedesk.functions.scoring import translate
-from ridedesk.operators.frames import named
+from ridedesk.operators.frames import computed_once, named
 from ridedesk.operators.ordering import in_order, position
 
 
@@ -35,15 +35,13 @@ def resample_by_stratum(
     drawn_stratum = weighted_choice(uniform(id_column, "stratum", seed), masses)
     drawn_place = random_position(id_column, "place", seed, translate(stratum, sizes))
     draws = (
-        population.withColumn(stratum, drawn_stratum)
+        population.withColumn(stratum, computed_once(drawn_stratum))
         .groupBy(stratum, drawn_place.alias("_place"))
         .agg(F.count("*").alias("_draws"))
     )
+    weight = translate(stratum, weights).cast("double")
     return (
         in_order(population, [stratum], [id_column], _place=position())
         .join(draws, [stratum, "_place"], "left")
-        .select(
-            *rows.columns,
-            *named(weight=translate(stratum, weights).cast("double"), times_drawn=or_zero("_draws")),
-        )
+        .select(*rows.columns, *named(weight=weight, times_drawn=or_zero("_draws")))
     )

@@ -17,7 +17,7 @@ from ridedesk.plans.quality.suites import store_validation
 from ridedesk.plans.root_cause.breakdowns import city_driver_report, issue_driver_report
 from ridedesk.session import concurrently
 from ridedesk.sources.catalog import ANALYTICS_SCHEMA
-from ridedesk.sources.csv_lines import split_into_tables
+from ridedesk.sources.csv_lines import QUARANTINE_TABLE, split_into_tables, stage_lines
 from ridedesk.sources.schemas import PRIMARY_KEYS
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Source, Tables, open_tables
@@ -40,7 +40,7 @@ def run_support_analytics(
     lines = open_tables(spark, source).csv_lines
     run = _start_or_resume(TableStore.open(spark, output), lines)
 
-    raw = run.within("raw").write_all(split_into_tables(lines, keep_line_id=True))
+    raw = _load(lines, run.within("raw"))
     unique = {table: _one_row_per_key(table, raw[table]) for table in PRIMARY_KEYS}
     clean = open_tables(spark, run.within("clean").write_all(unique))
     clean = sharing_rollups(clean, run.within("rollups"))
@@ -63,6 +63,14 @@ def _start_or_resume(store: TableStore, lines: DataFrame) -> TableStore:
     return run
 
 
+def _load(lines: DataFrame, store: TableStore) -> dict[str, DataFrame]:
+    """The typed tables. A resumed run that has all of them doesn't parse the lines again."""
+    names = [*PRIMARY_KEYS, QUARANTINE_TABLE]
+    if all(map(store.has_committed, names)):
+        return {name: store.read(name) for name in names}
+    return store.write_all(split_into_tables(stage_lines(lines), keep_line_id=True))
+
+
 def _one_row_per_key(table: str, rows: DataFrame) -> DataFrame:
     """Drop rows without a key and keep the first exported; of adjustments, the first created."""
     key = PRIMARY_KEYS[table]

@@ -22,7 +22,8 @@ def assign_experiment_arms(
 
     The arm depends on the ticket id alone, so a ticket keeps it as other tickets come and go.
     """
-    eligible = materialize(eligible_tickets(open_tables(spark, source)).select("ticket_id", "opened_at"))
+    tables = open_tables(spark, source)
+    eligible = materialize(eligible_tickets(tables).select("ticket_id", "opened_at"))
     draw = uniform("ticket_id", domain.EXPERIMENT_NAME, seed)
     assignments = in_order(eligible, [], ["ticket_id"], number=position()).select(
         padded_id("EXP", "number", digits=6).alias("assignment_id"),

@@ -44,7 +44,7 @@ def experiment_scorecard(
 def experiment_per_protocol(spark: SparkSession, source: Source) -> DataFrame:
     """Score the trial again on its flawless cases only, to see whether the verdict depends on dirt.
 
-    These are the tickets that meet the entry rules and were assigned exactly once, after the launch.
+    These are the tickets that meet the entry rules and were assigned just once, after the launch.
     """
     tables = open_tables(spark, source)
     assigned_once = (
@@ -52,7 +52,8 @@ def experiment_per_protocol(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("entries"), *(F.max(c).alias(c) for c in (GROUP, "assigned_at")))
         .where((F.col("entries") == 1) & (F.col("assigned_at") >= midnight(domain.LAUNCH_DATE)))
     )
-    return scorecard(with_outcomes(eligible_tickets(tables).join(assigned_once, "ticket_id"), tables))
+    flawless = eligible_tickets(tables).join(assigned_once, "ticket_id")
+    return scorecard(with_outcomes(flawless, tables))
 
 
 def experiment_secondary_outcomes(spark: SparkSession, source: Source) -> DataFrame:

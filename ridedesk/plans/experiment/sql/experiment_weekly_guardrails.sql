@@ -3,7 +3,8 @@ SELECT
     assigned_at::DATE - (isodow(assigned_at) - 1)::INT AS week_start,
     experiment_group,
     count(*) AS tickets,
-    sum(count(*)) OVER (PARTITION BY experiment_group ORDER BY week_start)::BIGINT AS tickets_to_date,
+    sum(count(*)) OVER (PARTITION BY experiment_group ORDER BY week_start)::BIGINT
+        AS tickets_to_date,
     avg(csat_satisfied) AS csat_rate,
     avg(had_repeat_contact) AS repeat_contact_rate,
     avg(was_escalated) AS escalation_rate,

@@ -82,7 +82,8 @@ def experiment_treatment_effects(spark: SparkSession, source: Source) -> DataFra
 def experiment_survey_response(spark: SparkSession, source: Source) -> DataFrame:
     """Check for non-response imbalance: each group's response rate and its respondents' CSAT."""
     tables = open_tables(spark, source)
-    return response_rates(units.group_units(tables, facts.with_csat(tables.support_tickets, tables)))
+    tickets = facts.with_csat(tables.support_tickets, tables)
+    return response_rates(units.group_units(tables, tickets))
 
 
 def response_rates(assigned: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ def adjustment_cost_by_reason(spark: SparkSession, source: Source) -> DataFrame:
     """
     adjustments = open_tables(spark, source).financial_adjustments
     text = F.col("reason")
-    reason = F.when(text.rlike(REASON_CODE), text).when(text != "", "(free text)").otherwise("(none)")
+    pooled = F.when(text != "", "(free text)").otherwise("(none)")
+    reason = F.when(text.rlike(REASON_CODE), text).otherwise(pooled)
     group = ["currency", "adjustment_type", "reason"]
     currency_total = F.sum("total_amount").over(Window.partitionBy("currency"))
     return (
@@ -87,8 +88,9 @@ def reconcile_support_cost(spark: SparkSession, source: Source) -> DataFrame:
     labor = facts.with_agent(tables.support_events, tables, "cost_per_hour", how="inner").select(
         "ticket_id", *named(duplicate=F.lit(False), rows=F.lit(1), worth_60ths=terms.labor_60ths())
     )
+    sources = {"labor": labor, "adjustment": _deliveries(tables.financial_adjustments)}
     money = (
-        union_labelled({"labor": labor, "adjustment": _deliveries(tables.financial_adjustments)}, "source")
+        union_labelled(sources, "source")
         .groupBy("ticket_id", "source", "duplicate")
         .agg(*named(rows=F.sum("rows"), worth_60ths=F.sum("worth_60ths")))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridedesk import domain
-from ridedesk.functions.arithmetic import ratio, rounded_ratio, total, two_places
+from ridedesk.functions.arithmetic import cumulative_share, rounded_ratio, total, two_places
 from ridedesk.operators.distribution import top_down_tiers
 from ridedesk.operators.frames import named, union_labelled
 from ridedesk.plans import definitions as terms
@@ -74,9 +74,10 @@ def refund_cost_per_ticket(
     """
     tables = open_tables(spark, source)
     refunds = _refunds(tables, types)
+    per_ticket = refunds.groupBy("ticket_id").agg(F.sum("amount").alias("refund"))
     ride_types = (
         facts.with_trip(tables.support_tickets, tables, "ride_type", how="inner")
-        .join(refunds.groupBy("ticket_id").agg(F.sum("amount").alias("refund")), "ticket_id", "left")
+        .join(per_ticket, "ticket_id", "left")
         .groupBy("ride_type")
         .agg(*named(support_tickets=F.count("*"), refund=total("refund")))
     )
@@ -89,8 +90,6 @@ def cost_concentration(spark: SparkSession, source: Source) -> DataFrame:
     percentiles = top_down_tiers(
         costed.select(terms.rounded_dollars("cost_60ths").alias("cost")), "cost", tiers=100
     )
-    so_far = Window.orderBy("tier")
-    everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return percentiles.select(
         *named(
             cost_percentile=F.col("tier"),
@@ -98,7 +97,7 @@ def cost_concentration(spark: SparkSession, source: Source) -> DataFrame:
             min_cost=F.col("minimum"),
             max_cost=F.col("maximum"),
             total_cost=two_places("total"),
-            cumulative_cost_share=ratio(F.sum("total").over(so_far), F.sum("total").over(everything)),
+            cumulative_cost_share=cumulative_share("total", Window.orderBy("tier")),
         )
     )
 

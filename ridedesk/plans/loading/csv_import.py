@@ -17,7 +17,7 @@ def load_raw_tables(spark: SparkSession, source: Source, output: Output = None)
     Repeats and orphans load, since finding them is the quality checks' work. Rejected lines are
     stored with their file and line number. A rerun replaces the tables rather than adding to them.
     """
-    lines = open_tables(spark, source).csv_lines
+    lines = csv_lines.stage_lines(open_tables(spark, source).csv_lines)
     stored = TableStore.open(spark, output).write_all(csv_lines.split_into_tables(lines))
     rejected = stored.pop(csv_lines.QUARANTINE_TABLE).select(
         *named(table_name=F.col("source_table"), rejected_lines=F.lit(1))
@@ -32,13 +32,14 @@ def load_raw_tables(spark: SparkSession, source: Source, output: Output = None)
 def load_tickets_typed(spark: SparkSession, source: Source) -> DataFrame:
     """Read the ticket exports into typed rows, counting each line's unreadable timestamps."""
     table = "support_tickets"
-    accepted = csv_lines.accepted_lines(open_tables(spark, source).csv_lines, table)
+    judged = csv_lines.judge_lines(open_tables(spark, source).csv_lines, [table])
     unreadable = (
         flag((csv_lines.raw_field(table, time) != "") & F.col(time).isNull())
         for time in ("opened_at", "resolved_at")
     )
     return (
-        accepted.select("line_id", *csv_lines.typed_columns(table), "fields")
+        judged.where(F.col("verdict") == csv_lines.LOADED)
+        .select("line_id", *csv_lines.typed_columns(table), "fields")
         .withColumn("unreadable_times", sum(unreadable))
         .drop("fields")
     )
@@ -48,5 +49,9 @@ def quarantine_csv_lines(
     spark: SparkSession, source: Source, output: Output = None
 ) -> DataFrame:
     """Set aside every CSV line that doesn't fit its table, with its place and the reason."""
-    rejected = csv_lines.rejected_lines(open_tables(spark, source).csv_lines)
+    rejected = (
+        csv_lines.judge_lines(open_tables(spark, source).csv_lines)
+        .where(F.col("verdict").isin(*csv_lines.REJECTED))
+        .select(csv_lines.quarantine_columns())
+    )
     return TableStore.open(spark, output).write(csv_lines.QUARANTINE_TABLE, rejected)

@@ -1,4 +1,4 @@
--- One letter per column of each table: integer, decimal, boolean, or - for a type that never misfits.
+-- One letter per column: integer, decimal, boolean, or - for a type that never misfits.
 SELECT * FROM (VALUES
     ('riders', '----', []),
     ('agents', '--id-b', ['tenure_months', 'cost_per_hour', 'active_flag']),

@@ -31,11 +31,12 @@ def refresh_ticket_mart(spark: SparkSession, source: Source, output: Output = No
     affected = materialize(_affected_ids(tables.ticket_updates, old, tickets))
     whole_row = F.struct(*old.columns)
     before = narrowed_to(old, affected).select("ticket_id", whole_row.alias("before"))
+    change_type = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
     changes = materialize(
         _rebuild(tables.replacing(support_tickets=tickets), affected)
         .join(before, "ticket_id", "left")
         .where(~whole_row.eqNullSafe(F.col("before")))
-        .withColumn("change_type", F.when(F.col("before").isNull(), "inserted").otherwise("updated"))
+        .withColumn("change_type", change_type)
         .drop("before")
     )
     mart.upsert(changes)

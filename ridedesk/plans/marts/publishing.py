@@ -27,7 +27,7 @@ def mart_ticket_performance(
 def mart_trip_support_performance(
     spark: SparkSession, source: Source, output: Output = None, schema: str = ANALYTICS_SCHEMA
 ) -> DataFrame:
-    """Publish the trip mart: every trip with the counts, minutes, costs and scores of its tickets."""
+    """Publish the trip mart: every trip with its tickets' counts, minutes, costs and scores."""
     tables = open_tables(spark, source)
     rows = layouts.trip_mart(tables.trips, layouts.with_outcomes(tables.support_tickets, tables))
     return publish(TableStore.open(spark, output), layouts.TRIP_MART, rows, schema)

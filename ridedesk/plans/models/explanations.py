@@ -23,7 +23,8 @@ def learn_cost_drivers(spark: SparkSession, source: Source) -> DataFrame:
     """Separate what city, ride type, issue, channel and priority each add to a ticket's cost."""
     tables = open_tables(spark, source)
     on_trips = facts.with_trip(tables.support_tickets, tables, "city", "ride_type", how="inner")
-    cells = regression.summarize_cells(facts.with_costs(on_trips, tables), COST_FACTORS, "cost_60ths")
+    costed = facts.with_costs(on_trips, tables)
+    cells = regression.summarize_cells(costed, COST_FACTORS, "cost_60ths")
     model = regression.fit_ridge(cells, regression.level_terms(COST_FACTORS), PENALTY)
 
     levels = {INTERCEPT: F.lit(None).cast("string")} | {name: F.col(name) for name in COST_FACTORS}
@@ -67,11 +68,12 @@ def learn_repeat_contact_drivers(spark: SparkSession, source: Source) -> DataFra
         log_odds = F.when(term == INTERCEPT, model.intercept).otherwise(model.effect(term))
     has_term = {INTERCEPT: F.lit(True)} | {name: F.col(name) for name in factors}
     counts = {
-        name: F.struct(*named(cases=total("row_count", has), repeated_cases=total("outcome_sum", has)))
+        name: F.array(total("row_count", where=has), total("outcome_sum", where=has))
         for name, has in has_term.items()
     }
+    both = F.col("counts")
     return (
         cells.agg(*named(**counts))
-        .select(one_row_each({name: F.col(name) for name in counts}, "term", "counts"))
-        .select("term", "counts.*", F.exp(log_odds).alias("odds_ratio"))
+        .unpivot([], list(counts), "term", "counts")
+        .select("term", *named(cases=both[0], repeated_cases=both[1], odds_ratio=F.exp(log_odds)))
     )

@@ -82,10 +82,10 @@ def learn_csat_response_weights(spark: SparkSession, source: Source) -> DataFram
         )
     )
     cells = regression.summarize_cells(tickets, RESPONSE_FACTORS, "responded")
-    modelled = regression.fitted_probability(cells, regression.level_terms(RESPONSE_FACTORS), PENALTY)
-    blended = (F.col("outcome_sum") + modelled * RESPONSE_PRIOR_TICKETS) / (
-        F.col("row_count") + RESPONSE_PRIOR_TICKETS
-    )
+    levels = regression.level_terms(RESPONSE_FACTORS)
+    prior_responses = regression.fitted_probability(cells, levels, PENALTY) * RESPONSE_PRIOR_TICKETS
+    responses = F.col("outcome_sum") + prior_responses
+    blended = responses / (F.col("row_count") + RESPONSE_PRIOR_TICKETS)
     cell = F.to_json(F.struct(*RESPONSE_FACTORS)).alias("cell")
     chances = cells.select(
         cell, clip(blended, MIN_RESPONSE_PROBABILITY, 1.0).alias("response_probability")

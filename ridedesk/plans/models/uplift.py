@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridedesk.functions.arithmetic import holds, ratio
+from ridedesk.functions.arithmetic import cumulative_share, holds
 from ridedesk.functions.scoring import translate
 from ridedesk.operators.frames import named
 from ridedesk.operators.inference import Z_95, arm_moments
@@ -69,11 +69,10 @@ def learn_workflow_uplift(
     )
     phase = translate("advice", {EXPAND: 1, KEEP_TESTING: 2, HOLD: 3})
     best_first = Window.orderBy(phase, F.round("expected_saving", 9).desc(), *segment)
-    everything = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    tickets = F.sum(F.col("control_n") + F.col("treatment_n"))
+    tickets = F.col("control_n") + F.col("treatment_n")
     return segments.withColumns(
         {
             "rollout_rank": F.row_number().over(best_first),
-            "cumulative_ticket_share": ratio(tickets.over(best_first), tickets.over(everything)),
+            "cumulative_ticket_share": cumulative_share(tickets, best_first),
         }
     )

@@ -70,7 +70,9 @@ def support_performance_by_ride_type(spark: SparkSession, source: Source) -> Dat
     """Compare ride types on contact rate, escalations, loose repeats and resolution time."""
     tables = open_tables(spark, source)
     tickets = facts.with_loose_repeat(facts.with_escalation(tables.support_tickets, tables), tables)
-    totals = rollups.totals_by_trip(tables.trips, tickets, ["ride_type"], **rollups.difficulty_totals())
+    totals = rollups.totals_by_trip(
+        tables.trips, tickets, ["ride_type"], **rollups.difficulty_totals()
+    )
     return totals.select(
         "ride_type", "trips", "support_tickets", rollups.contact_rate(), *rollups.difficulty_rates()
     )
@@ -120,11 +122,11 @@ def satisfaction_by_topic(spark: SparkSession, source: Source) -> DataFrame:
     the topic's part of all answers of that ride type that are not satisfied.
     """
     tables = open_tables(spark, source)
-    rides = facts.with_trip(tables.support_tickets, tables, "ride_type").select("ticket_id", "ride_type")
+    rides = facts.with_trip(tables.support_tickets, tables, "ride_type")
     answers = tables.customer_feedback.where(terms.has_valid_score())
     dissatisfied = F.col("responses") - F.col("satisfied")
     return (
-        lookup(answers, rides, "ticket_id")
+        lookup(answers, rides.select("ticket_id", "ride_type"), "ticket_id")
         .groupBy("ride_type", "feedback_category")
         .agg(
             *named(

@@ -42,7 +42,8 @@ def rider_repeat_contacts(
     mentions = tickets.select(
         "ticket_id", "rider_id", epoch_micros("opened_at").alias("opened"), topics
     ).dropna()
-    followed = with_next_later(mentions, ["rider_id", "kind", "topic"], "opened", "ticket_id", "next")
+    sequence = ["rider_id", "kind", "topic"]
+    followed = with_next_later(mentions, sequence, "opened", "ticket_id", "next")
 
     wait = F.col("next.opened") - F.col("opened")
     follow_ups = (

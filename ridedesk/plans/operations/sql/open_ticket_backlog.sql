@@ -13,6 +13,7 @@ SELECT
     report_date,
     count(*) FILTER (opened = report_date) AS opened_tickets,
     count(*) FILTER (resolved = report_date) AS resolved_tickets,
-    count(*) FILTER (opened <= report_date AND (resolved IS NULL OR resolved > report_date)) AS backlog
+    count(*) FILTER (opened <= report_date AND (resolved IS NULL OR resolved > report_date))
+        AS backlog
 FROM ticket_days
 GROUP BY ALL

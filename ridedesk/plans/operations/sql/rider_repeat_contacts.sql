@@ -1,10 +1,14 @@
 WITH contacts AS (
-    SELECT ticket_id, rider_id, opened_at, unnest(['trip ' || trip_id, 'issue ' || issue_type]) AS topic
+    SELECT
+        ticket_id, rider_id, opened_at,
+        unnest(['trip ' || trip_id, 'issue ' || issue_type]) AS topic
     FROM support_tickets
     WHERE opened_at IS NOT NULL
 ),
 follow_ups AS (
-    SELECT t.ticket_id, n.ticket_id AS next_id, epoch_us(n.opened_at) - epoch_us(t.opened_at) AS wait
+    SELECT
+        t.ticket_id, n.ticket_id AS next_id,
+        epoch_us(n.opened_at) - epoch_us(t.opened_at) AS wait
     FROM contacts t
     ASOF JOIN (SELECT * REPLACE (min(ticket_id) AS ticket_id) FROM contacts GROUP BY ALL) n
         ON n.rider_id = t.rider_id AND n.topic = t.topic AND t.opened_at < n.opened_at

@@ -22,7 +22,6 @@ def agent_workload(spark: SparkSession, source: Source) -> DataFrame:
     owned = tickets.groupBy(F.col("initial_agent_id").alias("agent_id")).agg(
         F.count("*").alias("owned_tickets")
     )
-    # Reduced to a row per agent and day, even the busiest ticket is small by the time of the join.
     daily = (
         tables.support_events.where(F.col("agent_id").isNotNull())
         .groupBy("ticket_id", "agent_id", day_of("event_time").alias("day"))
@@ -41,7 +40,8 @@ def agent_workload(spark: SparkSession, source: Source) -> DataFrame:
         "escalation_events": F.sum("escalations"),
         "handling_minutes": two_places(F.sum("minutes")),
     }
-    work = daily.join(tickets.select("ticket_id"), "ticket_id").groupBy("agent_id").agg(*named(**totals))
+    known = lookup(daily, tickets.select("ticket_id"), "ticket_id", "inner", tables.support_events)
+    work = known.groupBy("agent_id").agg(*named(**totals))
     return (
         tables.agents.join(owned, "agent_id", "left")
         .join(work, "agent_id", "left")
@@ -83,19 +83,21 @@ def open_ticket_backlog(
     last_day: date = domain.PERIOD_END,
 ) -> DataFrame:
     """Give each issue type's inflow, outflow and open backlog for every day of the period."""
-    tickets = open_tables(spark, source).support_tickets.where(
-        F.col("opened_at").isNotNull() & (F.col("resolved_at").isNull() | terms.has_valid_resolution())
-    )
+    still_open = F.col("opened_at").isNotNull() & F.col("resolved_at").isNull()
+    tickets = open_tables(spark, source).support_tickets
     # Whatever happened before the period is booked on its eve, and later things on no day at all.
     eve, day = F.lit(first_day - timedelta(days=1)), F.col("day")
     moves = {"opened": day_of("opened_at"), "resolved": day_of("resolved_at")}
     flows = (
-        tickets.select("issue_type", one_row_each(moves, "move", "day"))
+        tickets.where(still_open | terms.has_valid_resolution())
+        .select("issue_type", one_row_each(moves, "move", "day"))
         .groupBy("issue_type", F.when(day <= last_day, F.greatest(day, eve)).alias("day"))
         .agg(F.struct(*(F.count_if(F.col("move") == m).alias(m) for m in moves)).alias("flow"))
     )
+    # One entry per day of the period at most.
     flow_by_day = F.map_from_entries(F.collect_list(F.when(day.isNotNull(), F.struct(day, "flow"))))
     flow = F.col("flow_by_day")[F.col("report_date")]
+    growth = F.col("opened_tickets") - F.col("resolved_tickets")
     so_far = Window.partitionBy("issue_type").orderBy("report_date")
     return (
         flows.groupBy("issue_type")
@@ -106,6 +108,6 @@ def open_ticket_backlog(
             "report_date",
             *named(opened_tickets=or_zero(flow.opened), resolved_tickets=or_zero(flow.resolved)),
         )
-        .withColumn("backlog", F.sum(F.col("opened_tickets") - F.col("resolved_tickets")).over(so_far))
+        .withColumn("backlog", F.sum(growth).over(so_far))
         .where(F.col("report_date") >= first_day)
     )

@@ -11,11 +11,10 @@ from ridedesk.functions.times import round_to_second
 from ridedesk.operators.frames import named
 from ridedesk.operators.joins import lookup
 from ridedesk.operators.ordering import in_order, padded_id, position
+from ridedesk.sources.schemas import TRIP_TIMES
 from ridedesk.sources.scratch import materialize
 from ridedesk.sources.tables import Source, open_tables
 
-TRIP_TIMES = ("requested_at", "started_at", "completed_at", "cancelled_at")
-
 SENTIMENT_BY_SCORE = {1: "negative", 2: "negative", 3: "neutral", 4: "positive", 5: "positive"}
 
 # Each valid channel, the column that reports its chance, and its chance where nothing is known.
@@ -73,10 +72,11 @@ def impute_missing_channel(
             )
         )
     )
+    draw = uniform("ticket_id", "channel", seed)
     chances = {name: F.col(column) for name, (column, _) in CHANNELS.items()}
     return (
         lookup(tickets.where(channel.isNull()), materialize(mixes), "issue")
         .fillna(dict(CHANNELS.values()))
         .select("ticket_id", "issue_type", *chances.values())
-        .withColumn("drawn_channel", weighted_choice(uniform("ticket_id", "channel", seed), chances))
+        .withColumn("drawn_channel", weighted_choice(draw, chances))
     )

@@ -84,6 +84,7 @@ def route_escalations(spark: SparkSession, source: Source, seed: int = domain.SE
     seats = in_order(members, ["pool"], ["agent_id"], seat=position())
 
     team = F.col("target_team")
+    drawn_seat = random_position("ticket_id", "routing", seed, F.col("candidate_agents"))
     return (
         facts.with_escalation(tables.support_tickets, tables)
         .where(F.col("was_escalated") == 1)
@@ -91,7 +92,7 @@ def route_escalations(spark: SparkSession, source: Source, seed: int = domain.SE
         .withColumn("used_fallback", ~team.isin(list(sizes)))
         .withColumn("pool", F.when(F.col("used_fallback"), _EVERYONE).otherwise(team))
         .withColumn("candidate_agents", translate("pool", sizes, 0).cast("long"))
-        .withColumn("seat", random_position("ticket_id", "routing", seed, F.col("candidate_agents")))
+        .withColumn("seat", drawn_seat)
         .join(seats, ["pool", "seat"], "left")
         .select("ticket_id", "target_team", "used_fallback", "candidate_agents", "agent_id")
     )

@@ -105,7 +105,7 @@ def _spoil(tables: Tables, picks: Mapping[str, list[str]]) -> dict[str, DataFram
 
 
 def _unused_id(table: DataFrame, key: str) -> Column:
-    """An id of its own for each event. It sorts after the table's greatest, so it can't be taken."""
+    """A new id for each event. It sorts after the table's greatest, so it can't be taken."""
     greatest = table.agg(F.max(key)).scalar()
     return F.concat_ws("-", greatest, F.lit("orphan"), "event_id")
 
@@ -114,9 +114,10 @@ def _issue_counts(tables: Tables) -> dict[str, DataFrame]:
     """For each fault, a single value: how often the quality checks find it."""
     tickets = tables.support_tickets
     linked_events = tables.support_events.select("ticket_id").dropna()
+    orphans = lookup(linked_events, tickets.select("ticket_id"), "ticket_id", "left_anti")
     offenders = {
         "missing_trip": tickets.where(F.col("trip_id").isNull()),
-        "orphan_event": lookup(linked_events, tickets.select("ticket_id"), "ticket_id", "left_anti"),
+        "orphan_event": orphans,
         "resolved_before_opened": tickets.where(terms.resolved_before_opened()),
         "invalid_csat": tables.customer_feedback.where(~terms.has_valid_score()),
     }

@@ -9,6 +9,7 @@ from ridedesk.operators.checks import list_violations
 from ridedesk.operators.frames import named
 from ridedesk.operators.joins import lookup
 from ridedesk.plans.quality import rules
+from ridedesk.sources.schemas import TRIP_TIMES
 from ridedesk.sources.tables import Source, open_tables
 
 
@@ -69,9 +70,8 @@ def orphan_support_events(spark: SparkSession, source: Source) -> DataFrame:
 
 def inconsistent_trips(spark: SparkSession, source: Source) -> DataFrame:
     """List each trip once per way in which its timestamps contradict its status or each other."""
-    return list_violations(open_tables(spark, source).trips, rules.trip_rules(), "rule").select(
-        "trip_id", "rule", "trip_status", "requested_at", "started_at", "completed_at", "cancelled_at"
-    )
+    broken = list_violations(open_tables(spark, source).trips, rules.trip_rules(), "rule")
+    return broken.select("trip_id", "rule", "trip_status", *TRIP_TIMES)
 
 
 def suspect_adjustments(spark: SparkSession, source: Source) -> DataFrame:

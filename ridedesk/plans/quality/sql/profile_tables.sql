@@ -12,13 +12,15 @@ WITH distinct_counts (table_name, key_column, keys, whole_rows) AS (
     SELECT 'support_events', 'event_id', count(DISTINCT event_id), count(DISTINCT t)
     FROM support_events t
     UNION ALL
-    SELECT 'financial_adjustments', 'adjustment_id', count(DISTINCT adjustment_id), count(DISTINCT t)
+    SELECT 'financial_adjustments', 'adjustment_id',
+        count(DISTINCT adjustment_id), count(DISTINCT t)
     FROM financial_adjustments t
     UNION ALL
     SELECT 'customer_feedback', 'feedback_id', count(DISTINCT feedback_id), count(DISTINCT t)
     FROM customer_feedback t
     UNION ALL
-    SELECT 'experiment_assignments', 'assignment_id', count(DISTINCT assignment_id), count(DISTINCT t)
+    SELECT 'experiment_assignments', 'assignment_id',
+        count(DISTINCT assignment_id), count(DISTINCT t)
     FROM experiment_assignments t
 )
 SELECT

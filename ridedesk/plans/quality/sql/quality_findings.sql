@@ -23,6 +23,7 @@ violations (rule) AS (
 )
 SELECT *, (SELECT count(*) FROM violations WHERE rule = check_name) AS issue_count FROM rules
 UNION ALL SELECT table_name, 'duplicate_keys', duplicate_keys FROM profile_tables
-UNION ALL SELECT child_table, 'missing_' || child_column, null_rows FROM referential_integrity_report
+UNION ALL
+SELECT child_table, 'missing_' || child_column, null_rows FROM referential_integrity_report
 UNION ALL
 SELECT child_table, 'unknown_' || child_column, orphan_rows FROM referential_integrity_report

@@ -2,8 +2,8 @@ WITH links (child_table, child_column, parent_table, child_keys) AS (
     SELECT 'trips', 'rider_id', 'riders', list(rider_id) FROM trips
     UNION ALL SELECT 'support_tickets', 'trip_id', 'trips', list(trip_id) FROM support_tickets
     UNION ALL SELECT 'support_tickets', 'rider_id', 'riders', list(rider_id) FROM support_tickets
-    UNION ALL SELECT 'support_tickets', 'parent_ticket_id', 'support_tickets', list(parent_ticket_id)
-        FROM support_tickets
+    UNION ALL SELECT 'support_tickets', 'parent_ticket_id', 'support_tickets',
+        list(parent_ticket_id) FROM support_tickets
     UNION ALL SELECT 'support_tickets', 'initial_agent_id', 'agents', list(initial_agent_id)
         FROM support_tickets
     UNION ALL SELECT 'support_events', 'ticket_id', 'support_tickets', list(ticket_id)
@@ -15,7 +15,8 @@ WITH links (child_table, child_column, parent_table, child_keys) AS (
         FROM financial_adjustments
     UNION ALL SELECT 'customer_feedback', 'ticket_id', 'support_tickets', list(ticket_id)
         FROM customer_feedback
-    UNION ALL SELECT 'customer_feedback', 'rider_id', 'riders', list(rider_id) FROM customer_feedback
+    UNION ALL SELECT 'customer_feedback', 'rider_id', 'riders', list(rider_id)
+        FROM customer_feedback
     UNION ALL SELECT 'experiment_assignments', 'ticket_id', 'support_tickets', list(ticket_id)
         FROM experiment_assignments
 ),

@@ -25,7 +25,10 @@ SUMMARY_LINES = {
     "duplicate_adjustment_ids": ["financial_adjustments.duplicate_keys"],
     "tickets_missing_trip_id": ["support_tickets.missing_trip_id"],
     "tickets_unknown_trip": ["support_tickets.unknown_trip_id"],
-    "orphan_support_events": ["support_events.missing_ticket_id", "support_events.unknown_ticket_id"],
+    "orphan_support_events": [
+        "support_events.missing_ticket_id",
+        "support_events.unknown_ticket_id",
+    ],
     "tickets_resolved_before_opened": ["support_tickets.resolved_before_opened"],
     "invalid_csat_scores": ["customer_feedback.missing_score", "customer_feedback.score_off_scale"],
 }
@@ -143,12 +146,11 @@ def rule_findings(tables: Tables, parents: Tables | None = None) -> DataFrame:
 
 def combine_findings(keys: DataFrame, links: DataFrame, violations: DataFrame) -> DataFrame:
     """The key, link and rule reports in one shape: table, check and ``issue_count``."""
-    duplicates = keys.select(
-        "table_name", *named(check_name=F.lit("duplicate_keys"), issue_count=F.col("duplicate_keys"))
-    )
+    duplicates = keys.unpivot("table_name", "duplicate_keys", "check_name", "issue_count")
     faults = {"missing": F.col("null_rows"), "unknown": F.col("orphan_rows")}
     broken_links = links.select("*", one_row_each(faults, "fault", "issue_count")).select(
-        *named(table_name=F.col("child_table"), check_name=F.concat_ws("_", "fault", "child_column")),
+        F.col("child_table").alias("table_name"),
+        F.concat_ws("_", "fault", "child_column").alias("check_name"),
         "issue_count",
     )
     return union_all([duplicates, broken_links, violations])

@@ -16,4 +16,6 @@ SELECT
     (sum(support_contacts) OVER last_week)::BIGINT AS contacts_7d,
     1000 * contacts_7d / trips_7d AS contacts_per_1000_trips_7d
 FROM days
-WINDOW last_week AS (PARTITION BY city, ride_type ORDER BY trip_date RANGE INTERVAL 6 DAYS PRECEDING)
+WINDOW last_week AS (
+    PARTITION BY city, ride_type ORDER BY trip_date RANGE INTERVAL 6 DAYS PRECEDING
+)

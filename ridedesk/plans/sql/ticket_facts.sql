@@ -5,13 +5,17 @@ SELECT
     t.*,
     r.trip_id IS NOT NULL AS on_trip,
     r.city, r.ride_type, r.requested_at, r.trip_status, r.fare_amount, r.distance_km,
-    if(t.resolved_at >= t.opened_at, epoch_us(t.resolved_at) - epoch_us(t.opened_at), NULL) AS micros,
+    if(t.resolved_at >= t.opened_at, epoch_us(t.resolved_at) - epoch_us(t.opened_at), NULL)
+        AS micros,
     EXISTS (FROM support_events e WHERE e.ticket_id = t.ticket_id AND escalation_flag)::INT
         AS escalated,
     EXISTS (FROM support_tickets c WHERE c.parent_ticket_id = t.ticket_id)::INT AS has_child,
     EXISTS (FROM strict_repeats c WHERE c.parent_ticket_id = t.ticket_id)::INT AS repeated,
-    (SELECT coalesce(sum(handling_minutes), 0) FROM support_events e WHERE e.ticket_id = t.ticket_id)
-        AS handling,
+    (
+        SELECT coalesce(sum(handling_minutes), 0)
+        FROM support_events e
+        WHERE e.ticket_id = t.ticket_id
+    ) AS handling,
     labor_units,
     a.refunds,
     a.credits,

@@ -55,7 +55,7 @@ def read_csv(
 
 
 def open_csv_tables(spark: SparkSession, paths: Mapping[str, str]) -> Tables:
-    """A CSV file or folder per table name as a source: typed tables, and ``csv_lines`` for loads."""
+    """A CSV file or folder per table as a source: typed tables, and ``csv_lines`` for loads."""
 
     def read(name: str) -> DataFrame:
         if name == "csv_lines":

@@ -3,6 +3,8 @@
 Every line is judged on its own, so none of this shuffles, and it works on streams as well.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,7 +12,9 @@ from pyspark.sql.types import StructType
 from ridedesk.functions.arithmetic import holds
 from ridedesk.functions.csv_text import VALUE_PATTERNS, misfits, split_record, typed_value
 from ridedesk.functions.scoring import translate
+from ridedesk.operators.frames import computed_once
 from ridedesk.sources.schemas import SCHEMAS, TABLE_SCHEMAS
+from ridedesk.sources.scratch import materialize
 
 # What becomes of a line.
 LOADED = "loaded"
@@ -20,20 +24,47 @@ BAD_VALUE = "bad_value"
 REJECTED = (BAD_STRUCTURE, BAD_VALUE)
 
 QUARANTINE_TABLE = "rejected_lines"
+DESTINATION = "destination"
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """The lines of all business tables with their ``fields``, ``verdict`` and ``bad_column``.
+def judge_lines(lines: DataFrame, tables: Iterable[str] = TABLE_SCHEMAS) -> DataFrame:
+    """The lines of the given tables with their ``fields``, ``verdict`` and ``bad_column``.
 
     Headers and null or empty lines are skipped. Broken quoting or a wrong field count is a bad
     structure. Otherwise the leftmost value that misfits its type makes a bad value.
     """
-    return _judge(lines, TABLE_SCHEMAS)
+    schemas = {table: TABLE_SCHEMAS[table] for table in tables}
+    line = F.col("line")
+    width = translate("source_table", {table: len(schema) for table, schema in schemas.items()})
+    well_formed = holds(F.array_size("fields") == width)
+    misfit = translate("source_table", {t: _first_misfit(s) for t, s in schemas.items()})
+    verdict = (
+        F.when((F.col("line_no") == 1) | ~holds(line != ""), SKIPPED)
+        .when(~well_formed, BAD_STRUCTURE)
+        .when(F.col("bad_column").isNotNull(), BAD_VALUE)
+        .otherwise(LOADED)
+    )
+    return (
+        lines.where(F.col("source_table").isin(*schemas))
+        .withColumn("fields", computed_once(split_record(line)))
+        .withColumn("bad_column", computed_once(F.when(well_formed, misfit)))
+        .withColumn("verdict", verdict)
+    )
 
 
-def accepted_lines(lines: DataFrame, table: str) -> DataFrame:
-    """The lines that load into one table, with their ``fields``."""
-    return _judge(lines, {table: TABLE_SCHEMAS[table]}).where(F.col("verdict") == LOADED)
+def route_lines(lines: DataFrame) -> DataFrame:
+    """Judged lines with their ``destination``: a table, the quarantine, or null if skipped.
+
+    Only what the destination needs is kept, so that the result is cheap to store and read again.
+    """
+    loaded, rejected = F.col("verdict") == LOADED, F.col("verdict").isin(*REJECTED)
+    return judge_lines(lines).withColumns(
+        {
+            "fields": F.when(loaded, F.col("fields")),
+            "line": F.when(rejected, F.col("line")),
+            DESTINATION: F.when(loaded, F.col("source_table")).when(rejected, QUARANTINE_TABLE),
+        }
+    )
 
 
 def raw_field(table: str, column: str) -> Column:
@@ -49,44 +80,23 @@ def typed_columns(table: str) -> list[Column]:
     ]
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that don't fit their table, unchanged, with ``reason`` and ``bad_column``."""
-    return (
-        judge_lines(lines)
-        .where(F.col("verdict").isin(*REJECTED))
-        .select(*SCHEMAS["csv_lines"].names, F.col("verdict").alias("reason"), "bad_column")
-    )
+def quarantine_columns() -> list[Column | str]:
+    """A rejected line unchanged, with its ``reason`` and ``bad_column``."""
+    return [*SCHEMAS["csv_lines"].names, F.col("verdict").alias("reason"), "bad_column"]
 
 
-def split_into_tables(lines: DataFrame, keep_line_id: bool = False) -> dict[str, DataFrame]:
-    """The eight typed tables and the quarantine that a set of lines turns into."""
+def split_into_tables(routed: DataFrame, keep_line_id: bool = False) -> dict[str, DataFrame]:
+    """The eight typed tables and the quarantine, from the result of :func:`route_lines`."""
     origin = ["line_id"] if keep_line_id else []
-    tables = {
-        table: accepted_lines(lines, table).select(*typed_columns(table), *origin)
-        for table in TABLE_SCHEMAS
-    }
-    return tables | {QUARANTINE_TABLE: rejected_lines(lines)}
+    columns = {table: typed_columns(table) + origin for table in TABLE_SCHEMAS}
+    columns[QUARANTINE_TABLE] = quarantine_columns()
+    destination = F.col(DESTINATION)
+    return {name: routed.where(destination == name).select(columns[name]) for name in columns}
 
 
-def _judge(lines: DataFrame, schemas: dict[str, StructType]) -> DataFrame:
-    line = F.col("line")
-    # Exploding a single element keeps later filters from splitting the line again per condition.
-    fields = F.explode(F.array(split_record(line)))
-    width = translate("source_table", {table: len(schema) for table, schema in schemas.items()})
-    well_formed = holds(F.array_size("fields") == width)
-    misfit = translate("source_table", {t: _first_misfit(s) for t, s in schemas.items()})
-    verdict = (
-        F.when((F.col("line_no") == 1) | ~holds(line != ""), SKIPPED)
-        .when(~well_formed, BAD_STRUCTURE)
-        .when(F.col("bad_column").isNotNull(), BAD_VALUE)
-        .otherwise(LOADED)
-    )
-    return (
-        lines.where(F.col("source_table").isin(*schemas))
-        .withColumn("fields", fields)
-        .withColumn("bad_column", F.when(well_formed, misfit))
-        .withColumn("verdict", verdict)
-    )
+def stage_lines(lines: DataFrame) -> DataFrame:
+    """Route lines in one pass and store them by destination, so each table reads only its own."""
+    return materialize(route_lines(lines), partition_by=DESTINATION)
 
 
 def _first_misfit(schema: StructType) -> Column:

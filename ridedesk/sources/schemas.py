@@ -104,6 +104,7 @@ FEED_SCHEMAS = {
 SCHEMAS = TABLE_SCHEMAS | FEED_SCHEMAS
 PRIMARY_KEYS = {table: schema.names[0] for table, schema in TABLE_SCHEMAS.items()}
 TICKET_COLUMNS = TABLE_SCHEMAS["support_tickets"].names
+TRIP_TIMES = [column.name for column in TABLE_SCHEMAS["trips"] if column.dataType == _TIME]
 
 
 class ForeignKey(NamedTuple):

@@ -1,6 +1,8 @@
 """Intermediate results in the cluster's shared folder, where losing an executor can't hurt them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -18,15 +20,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once and cut their lineage; the result lasts until the application ends.
 
-    They are kept as Parquet, so later passes read only the columns they need and joins see their
-    true size.
+    They are kept as Parquet, so later passes read only the columns and partitions that they need,
+    and joins see their true size.
     """
     spark = rows.sparkSession
     path = f"{make_temporary_folder(spark, shared_folder(spark))}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -35,3 +37,12 @@ def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame
     observation = Observation()
     stored = materialize(rows.observe(observation, aggregate.alias("value")))
     return stored, observation.get["value"]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors during a block. Their lineage stays, so lost parts are redone."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -58,6 +58,10 @@ class TableStore:
         numbered = sorted((int(folder.partition("-")[0]), folder) for folder in folders)
         return {version: f"{self.root}/{name}/{folder}" for version, folder in numbered}
 
+    def has_committed(self, name: str) -> bool:
+        """Whether a table already has the pinned version."""
+        return self.pinned_version in self.versions(name)
+
     def location(self, name: str) -> str:
         """The folder of a table's newest version."""
         versions = self.versions(name)

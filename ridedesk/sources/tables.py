@@ -58,7 +58,9 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     def read(name: str) -> DataFrame:
         if isinstance(source, Mapping):
             return source[name].to(SCHEMAS[name])
-        path = source.location(name) if isinstance(source, TableStore) else f"{source}/{name}.parquet"
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
+        reader = spark.read.schema(SCHEMAS[name])
+        if isinstance(source, TableStore):
+            return reader.parquet(source.location(name))
+        return reader.parquet(f"{source}/{name}.parquet")
 
     return Tables(read)

@@ -7,6 +7,7 @@ from ridedesk.operators.frames import named
 from ridedesk.operators.joins import lookup
 from ridedesk.plans.quality.rules import known
 from ridedesk.sources import csv_lines
+from ridedesk.sources.scratch import cached
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Tables, open_tables
 from ridedesk.streaming.running import Folder, Pace, read_feed, run_batches
@@ -21,7 +22,7 @@ _VERDICT_COUNTS_SCHEMA = "event_date date, verdict string, event_count long"
 def stream_load_csv_files(
     spark: SparkSession, source: Folder, output: Output = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append arriving CSV lines to the eight tables or the quarantine, and keep a ledger per file."""
+    """Append arriving CSV lines to the eight tables or the quarantine, with a ledger per file."""
     store = TableStore.open(spark, output).within("csv_load")
     verdict = F.col("verdict")
     file = ["source_table", "file_name"]
@@ -32,8 +33,9 @@ def stream_load_csv_files(
     }
 
     def load(lines: DataFrame, batch_store: TableStore) -> None:
-        ledger = csv_lines.judge_lines(lines).groupBy(*file).agg(*named(**counts))
-        batch_store.write_all({"ledger": ledger, **csv_lines.split_into_tables(lines)})
+        with cached(csv_lines.route_lines(lines)) as routed:
+            batch_store.write_all(csv_lines.split_into_tables(routed))
+            batch_store.write("ledger", routed.groupBy(*file).agg(*named(**counts)))
 
     run_batches(read_feed(spark, source, "csv_lines", pace), load, store, pace)
     entries = store.read_appended("ledger", _LEDGER_SCHEMA)
@@ -52,8 +54,7 @@ def stream_event_validation(
     group = [F.col("event_time").cast("date").alias("event_date"), "verdict"]
 
     def check(events: DataFrame, batch_store: TableStore) -> None:
-        judged = _with_verdict(events, open_tables(spark, source)).persist()
-        try:
+        with cached(_with_verdict(events, open_tables(spark, source))) as judged:
             batch_store.write_all(
                 {
                     "clean_events": judged.where(is_ok).drop("verdict"),
@@ -61,8 +62,6 @@ def stream_event_validation(
                     "verdict_counts": judged.groupBy(*group).agg(F.count("*").alias("event_count")),
                 }
             )
-        finally:
-            judged.unpersist()
 
     run_batches(read_feed(spark, source, "support_events", pace), check, store, pace)
     counts = store.read_appended("verdict_counts", _VERDICT_COUNTS_SCHEMA)

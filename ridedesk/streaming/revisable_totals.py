@@ -45,7 +45,7 @@ class RevisableTotals:
 
     def _apply(self, batch: DataFrame, store: TableStore) -> None:
         number = store.pinned_version
-        if number in store.versions(TOTALS):
+        if store.has_committed(TOTALS):
             return
         new = store.write(SUMMARIES, self.summarize(batch))
         if number == 0:

@@ -17,7 +17,7 @@ CITIES = ["Ashby", "Ashby", "Søby, East", "Søby, East", "ashby ", "", "🚗",
 ISSUES = [*domain.TRIAL_ISSUES[:2] * 3, "payment_issue", "safety_concern", "PICKUP_ISSUE", ""]
 EVENT_TYPES = ["assigned", "agent_reply", "escalated", "resolved", "reopened", "Resolved"]
 REASONS = ["late", "", ' a, "b" \\ ', "two\nlines", "cr\r\nlf\r", "#1 返金", '"', "x" * 7000]
-DAYS = ["2025-12-30", "2026-03-01", "2026-03-08", "2026-04-01", "2026-04-08", "2026-06-30", "2026-07-07"]
+DAYS = "2025-12-30 2026-03-01 2026-03-08 2026-04-01 2026-04-08 2026-06-30 2026-07-07".split()
 
 # Ways in which a CSV line is deliberately corrupted.
 DAMAGE = [
@@ -190,7 +190,7 @@ def _export(dice: _Dice, records: dict[str, list[tuple]]) -> list[tuple]:
     for table, schema in TABLE_SCHEMAS.items():
         rows = records[table][:1000]
         resent = [(dice.choice([row[0], None]), *dice.choice(rows)[1:]) for row in rows[:12]]
-        lines.append((table, f"{table}.csv", 1, "﻿" + ",".join(schema.names)))
+        lines.append((table, f"{table}.csv", 1, "\ufeff" + ",".join(schema.names)))
         for number, row in enumerate(rows + resent, start=2):
             line = ",".join(map(field, row))
             line = dice.choice(DAMAGE)(line) if dice.random() < 0.1 else line

@@ -57,7 +57,8 @@ def run_sql(folder: Path, query: str) -> Rows:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = folder / f"{table}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(table)
         result = connection.sql(query)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

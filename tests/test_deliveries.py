@@ -48,9 +48,10 @@ def test_av_issues_are_listed_costliest_first(spark, awkward, tmp_path):
 
 
 def test_marts_can_be_queried_by_name_and_published_again(spark, awkward, tmp_path, capsys):
-    first = JOBS["publish_analytics_marts"](spark, awkward, tmp_path, "marts_test").collect()
+    publish = JOBS["publish_analytics_marts"]
+    first = publish(spark, awkward, tmp_path, "marts_test").collect()
     assert "only showing top 2 rows" in capsys.readouterr().out
-    assert JOBS["publish_analytics_marts"](spark, awkward, tmp_path, "marts_test").collect() == first
+    assert publish(spark, awkward, tmp_path, "marts_test").collect() == first
     for row in first:
         mart = spark.sql(f"SELECT * FROM marts_test.{row.mart_name}")
         assert_same_rows(mart, stated_rows(awkward, row.mart_name))
@@ -63,22 +64,25 @@ def test_the_command_line_lists_every_job(capsys):
 
 
 def test_the_command_line_goes_from_csv_files_to_a_report(spark, tmp_path):
-    (tmp_path / "riders.csv").write_text('id,since,city,segment\nR1,01/27/2021,"Søby, East",\nR2,,\n')
+    # Made-up riders; the last line is deliberately one field short.
+    riders = tmp_path / "riders.csv"
+    riders.write_text('id,since,city,segment\nR1,01/27/2021,"Søby, East",\nR2,,\n')
     output = str(tmp_path / "out")
     for _ in range(2):
-        main(["run", "load_raw_tables", "--csv", f"riders={tmp_path}/riders.csv", "--output", output])
+        main(["run", "load_raw_tables", "--csv", f"riders={riders}", "--output", output])
     main(["run", "table_row_counts", "--stored", output, "--output", output])
     store = TableStore.open(spark, output)
     counts = keyed(store.read("results/table_row_counts"), "table_name", value="row_count")
     assert (counts["riders"], counts["trips"]) == (1, 0)
-    assert store.read("rejected_lines").select("line_no", "reason").collect() == [(3, "bad_structure")]
+    assert keyed(store.read("rejected_lines"), "line_no", value="reason") == {3: "bad_structure"}
 
 
 def test_a_new_export_replaces_the_earlier_one(spark, awkward, empty, tmp_path):
     store = TableStore.open(spark, tmp_path)
     for source in (empty, awkward):
         JOBS["export_tables_csv"](spark, source, store)
-    exported = f"FROM read_csv('{store.location('csv/financial_adjustments')}/*.csv', header = true)"
+    folder = store.location("csv/financial_adjustments")
+    exported = f"FROM read_csv('{folder}/*.csv', header = true)"
     columns = "SELECT adjustment_id, nullif(reason, '') AS reason, created_at"
     assert_same_rows(
         run_sql(awkward, f"{columns} {exported}"),

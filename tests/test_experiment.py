@@ -57,7 +57,9 @@ def t_test(control, treatment):
 
 
 def assert_close(row, expected):
-    assert {name: row[name] for name in expected} == pytest.approx(expected, rel=1e-8, abs=1e-14)
+    for name, value in expected.items():
+        wanted = None if value is None else pytest.approx(value, rel=1e-8, abs=1e-14)
+        assert row[name] == wanted, name
 
 
 def assert_holm_corrected(rows):
@@ -67,7 +69,7 @@ def assert_holm_corrected(rows):
         if (own := row["raw_p_value"]) is not None:
             steps = ((len(ascending) - j) * p for j, p in enumerate(ascending) if p <= own)
             expected = min(1, max(steps))
-        assert row["holm_p_value"] == pytest.approx(expected, abs=0, rel=1e-12)
+        assert row["holm_p_value"] == expected
         assert row["significant"] is (expected is not None and expected < 0.05)
 
 
@@ -77,7 +79,8 @@ def assert_scorecard(frame, units, rates, amounts):
     for metric, row in found.items():
         test, scale = (z_test, 100) if metric in rates else (t_test, 1)
         control, treatment = arms(units, metric)
-        expected = test(control, treatment) | {"control": fmean(control), "treatment": fmean(treatment)}
+        expected = test(control, treatment)
+        expected |= {"control": fmean(control), "treatment": fmean(treatment)}
         assert_close(row, {"raw_p_value": expected.pop("p_value")})
         assert_close(row, {name: scale * value for name, value in expected.items()})
         assert (row["unit"] == "percentage points") is (metric in rates)
@@ -171,7 +174,8 @@ def test_arm_balance(spark, folder, units):
         control, treatment = (counts[key][arm] for arm in domain.ARMS)
         z = (treatment - control) / math.sqrt(control + treatment)
         assert_close(row, dict(control_n=control, treatment_n=treatment, z=z, p_value=two_sided(z)))
-        assert row["treatment_share_pct"] == round(Decimal(100 * treatment) / counts[key].total(), 2)
+        share = Decimal(100 * treatment) / (control + treatment)
+        assert row["treatment_share_pct"] == round(share, 2)
 
 
 def test_without_units_every_metric_keeps_an_untested_row(spark, empty):
@@ -232,3 +236,10 @@ def test_bootstrap_is_the_same_for_any_partitioning(spark):
         return bootstrap_mean_difference(frame, ARMS, "cost", 500, seed).first()
 
     assert interval(units.coalesce(1)) == interval(units.repartition(7)) != interval(units, seed=2)
+
+
+def test_bootstrap_sums_beyond_64_bits_stay_exact(spark):
+    rows = [("Control", Decimal(0))] * 1000 + [("Treatment", Decimal(10**15))] * 1000
+    units = small_frame(spark, rows, "experiment_group string, cost decimal(18,2)")
+    found = bootstrap_mean_difference(units, ARMS, "cost", 100, seed=1).first()
+    assert [found.effect, found.ci_lower, found.ci_upper] == pytest.approx([1e15] * 3)

@@ -18,9 +18,8 @@ SETTINGS = {"sample": {}, "awkward": AS_IF_LARGE, "empty": {}}
 def outcomes(request, spark):
     """The selected jobs' rows. Jobs this small mostly wait for planning, so they run together."""
     folder = request.getfixturevalue(request.param)
-    selected = {
-        item.callspec.params["name"] for item in request.session.items if item.module is request.module
-    }
+    own_tests = (item for item in request.session.items if item.module is request.module)
+    selected = {item.callspec.params["name"] for item in own_tests}
     with overridden(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
         return folder, {
             name: pool.submit(lambda job: rows_of(job(spark, folder)), JOBS[name])

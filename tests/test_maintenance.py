@@ -54,7 +54,8 @@ def test_a_child_that_changes_parents_flips_both_of_their_flags(spark, tmp_path)
         ],
     )
     changes = maintenance.refresh_ticket_mart(spark, folder)
-    assert keyed(changes, "ticket_id", value="had_repeat_contact") == {"old": 0, "new": 1, "child": 0}
+    flags = keyed(changes, "ticket_id", value="had_repeat_contact")
+    assert flags == {"old": 0, "new": 1, "child": 0}
 
 
 def test_repairs_reach_the_stored_table_and_leave_nothing_to_repair(spark, tmp_path):

@@ -111,7 +111,8 @@ def test_models_without_anything_to_learn_from(spark, tmp_path):
     ticket = {"ticket_id": "K", "opened_at": "2026-06-02", "resolved_at": "2026-06-03"}
     folder = write_tables(tmp_path, support_tickets=[ticket])
     assert models.learn_escalation_risk(spark, folder).collect() == [("K", 0, 0.5)]
-    assert {row.odds_ratio for row in models.learn_repeat_contact_drivers(spark, folder).collect()} == {None}
+    terms = models.learn_repeat_contact_drivers(spark, folder).collect()
+    assert [row.odds_ratio for row in terms] == [None] * 6
     (row,) = models.learn_csat_response_weights(spark, folder).collect()
     assert 0.01 <= row.response_probability <= 1 and row.weight == 0
     assert models.learn_cost_drivers(spark, folder).collect() == []
@@ -120,7 +121,8 @@ def test_models_without_anything_to_learn_from(spark, tmp_path):
 
 def test_response_weights_restore_the_size_of_each_stratum(spark, sample):
     found = rows_of(models.learn_csat_response_weights(spark, sample))
-    tickets = keyed([t for t in stated_rows(sample, "ticket_facts") if t["micros"] is not None], "ticket_id")
+    resolved = [t for t in stated_rows(sample, "ticket_facts") if t["micros"] is not None]
+    tickets = keyed(resolved, "ticket_id")
     answered = {name: int(ticket["last_score"] is not None) for name, ticket in tickets.items()}
     assert keyed(found, "ticket_id", value="responded") == answered
     strata, chances = defaultdict(list), defaultdict(set)
@@ -146,7 +148,8 @@ def test_weighting_removes_a_planted_response_bias(spark, tmp_path):
         tmp_path,
         support_tickets=[{"ticket_id": f"K{n}", **times} for n in range(4000)],
         support_events=[
-            {"event_id": f"E{n}", "ticket_id": f"K{n}", "escalation_flag": True} for n in range(2000)
+            {"event_id": f"E{n}", "ticket_id": f"K{n}", "escalation_flag": True}
+            for n in range(2000)
         ],
         customer_feedback=[
             {"feedback_id": f"F{n}", "ticket_id": f"K{n}", "csat_score": 1 if n < 2000 else 5}
@@ -161,8 +164,8 @@ def test_weighting_removes_a_planted_response_bias(spark, tmp_path):
 
 def test_uplift_recovers_planted_savings_and_distrusts_luck(spark, tmp_path):
     dice = random.Random(8)
-    segments = {"strong": (1500, 12), "mild": (1500, 6), "useless": (1500, 0), "harmful": (1500, 15)}
-    segments |= {f"tiny {n}": (4, 6) for n in range(20)}
+    segments = {"strong": (1500, 12), "mild": (1500, 6), "useless": (1500, 0)}
+    segments |= {"harmful": (1500, 15)} | {f"tiny {n}": (4, 6) for n in range(20)}
     tables = defaultdict(list)
     for issue, (size, saving) in segments.items():
         for n in range(size):
@@ -171,7 +174,9 @@ def test_uplift_recovers_planted_savings_and_distrusts_luck(spark, tmp_path):
             cost = f"{dice.gauss(60 - saving * treated, 15):.2f}"
             escalated = dice.random() < (0.6 if treated and issue == "harmful" else 0.2)
             tables["support_tickets"].append(ticket | {"issue_type": issue})
-            tables["support_events"].append(ticket | {"event_id": name, "escalation_flag": escalated})
+            tables["support_events"].append(
+                ticket | {"event_id": name, "escalation_flag": escalated}
+            )
             tables["experiment_assignments"].append(
                 ticket | {"assignment_id": name, "experiment_group": domain.ARMS[treated]}
             )
@@ -180,10 +185,11 @@ def test_uplift_recovers_planted_savings_and_distrusts_luck(spark, tmp_path):
                 | {"adjustment_id": name, "adjustment_type": "refund", "created_at": "2026-05-01"}
                 | {"amount": cost}
             )
-    found = keyed(models.learn_workflow_uplift(spark, write_tables(tmp_path, **tables)), "issue_type")
+    folder = write_tables(tmp_path, **tables)
+    found = keyed(models.learn_workflow_uplift(spark, folder), "issue_type")
 
     def error(column):
-        return fmean((found[issue][column] - saving) ** 2 for issue, (_, saving) in segments.items())
+        return fmean((found[name][column] - saving) ** 2 for name, (_, saving) in segments.items())
 
     assert error("expected_saving") < error("observed_saving") / 5
     advice = [found[issue]["advice"] for issue in ("strong", "mild", "useless", "harmful")]

@@ -104,7 +104,8 @@ def test_descriptions_match_numpy(frame, rows):
 def test_histograms_match_numpy_on_edges_and_for_equal_values(spark):
     groups = {"edges": list(range(41)), "equal": [7, 7], "gaps": [-3, 0, 0, 77]}
     pairs = [(group, value) for group, values in groups.items() for value in values]
-    found = keyed(histogram(small_frame(spark, pairs, "g string, x long"), "g", "x", 40), "g", "bin_no")
+    values = small_frame(spark, pairs, "g string, x long")
+    found = keyed(histogram(values, "g", "x", 40), "g", "bin_no")
     assert len(found) == 120
     for group, values in groups.items():
         counts, edges = np.histogram(values, 40)

@@ -57,7 +57,8 @@ def test_eligible_tickets_are_numbered_and_split_evenly(spark, large_sample):
     tables = open_tables(spark, large_sample)
     by_phone = tables.support_tickets.where(F.col("channel") == "phone")
     fewer = experiment.assign_experiment_arms(spark, tables.replacing(support_tickets=by_phone))
-    assert all(r.experiment_group == found[r.ticket_id]["experiment_group"] for r in fewer.collect())
+    for row in fewer.collect():
+        assert row.experiment_group == found[row.ticket_id]["experiment_group"]
 
 
 def test_missing_channels_follow_the_mix_of_their_issue(spark, tmp_path):
@@ -74,7 +75,8 @@ def test_missing_channels_follow_the_mix_of_their_issue(spark, tmp_path):
     ]
     folder = write_tables(tmp_path, support_tickets=tickets)
     found = preparation.impute_missing_channel(spark, folder).collect()
-    chances = {"mixed": (0, 0.75, 0.25), None: (1, 0, 0), "": (0, 0, 1), "unheard of": (0.65, 0.2, 0.15)}
+    chances = {"mixed": (0, 0.75, 0.25), None: (1, 0, 0), "": (0, 0, 1)}
+    chances["unheard of"] = (0.65, 0.2, 0.15)
     assert len(found) == 4000
     assert all((row.p_chat, row.p_phone, row.p_email) == chances[row.issue_type] for row in found)
     drawn = Counter((row.issue_type, row.drawn_channel) for row in found)
@@ -110,7 +112,8 @@ def test_escalations_are_shared_evenly_within_the_right_team(spark, large_sample
     }
     for team in {row["target_team"] for row in found}:
         routed = [row for row in found if row["target_team"] == team]
-        assert {(r["used_fallback"], r["candidate_agents"]) for r in routed} == {(0, len(teams[team]))}
+        assert not any(row["used_fallback"] for row in routed)
+        assert {row["candidate_agents"] for row in routed} == {len(teams[team])}
         load = Counter(row["agent_id"] for row in routed)
         assert load.keys() <= teams[team]
         for agent in teams[team]:
@@ -128,7 +131,8 @@ def test_escalations_fall_back_to_any_active_agent(spark, tmp_path, active, expe
             {"agent_id": "A2", "support_team": None, "active_flag": active},
         ],
     )
-    assert preparation.route_escalations(spark, folder).collect() == [("K1", "Safety", True, *expected)]
+    routed = preparation.route_escalations(spark, folder).collect()
+    assert routed == [("K1", "Safety", True, *expected)]
 
 
 def test_planted_faults_are_found_and_nothing_else_changes(spark, awkward, tmp_path):

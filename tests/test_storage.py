@@ -83,7 +83,7 @@ def test_frames_are_brought_into_the_declared_shape(spark):
 
 
 def test_any_short_text_survives_csv(spark, tmp_path):
-    alphabet = 'a,"\\\n\r \t#\x00﻿'
+    alphabet = 'a,"\\\n\r \t#\x00\ufeff'
     texts = ["".join(text) for n in (1, 2, 3, 4) for text in itertools.product(alphabet, repeat=n)]
     rows = small_frame(spark, [(t, n, t) for n, t in enumerate(texts)], "a string, n int, b string")
     path = str(tmp_path / "out")

@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ridedesk import TableStore, open_tables, streaming
-from ridedesk.sources.csv_lines import split_into_tables
+from ridedesk.sources.csv_lines import route_lines, split_into_tables
 from ridedesk.sources.schemas import SCHEMAS
 from ridedesk.streaming.running import Pace
 from tests.awkward_tables import awkward_tables
-from tests.helpers import add_file, assert_same_rows, stated_rows, write_tables
+from tests.helpers import add_file, assert_same_rows, at, stated_rows, write_tables
 
 FILE_BY_FILE = Pace(max_batch_bytes=1)
 
@@ -36,7 +36,8 @@ def forget_that_the_last_batch_finished(output):
 
 
 def assert_lines_loaded_once(spark, folder, store):
-    for table, rows in split_into_tables(open_tables(spark, folder).csv_lines).items():
+    lines = route_lines(open_tables(spark, folder).csv_lines)
+    for table, rows in split_into_tables(lines).items():
         assert_same_rows(store.read_appended(f"csv_load/{table}", rows.schema), rows)
 
 
@@ -45,7 +46,8 @@ def assert_events_sorted_once(spark, folder, store):
         store.read_appended(f"event_validation/{table}", SCHEMAS["support_events"]).collect()
         for table in ("clean_events", "quarantined_events")
     )
-    assert Counter(clean + quarantined) == Counter(open_tables(spark, folder).support_events.collect())
+    events = open_tables(spark, folder).support_events.collect()
+    assert Counter(clean + quarantined) == Counter(events)
     verdicts = stated_rows(folder, "stream_event_validation")
     assert len(clean) == sum(row["event_count"] for row in verdicts if row["verdict"] == "ok")
 

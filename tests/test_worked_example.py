@@ -44,7 +44,10 @@ def tables(spark, tmp_path_factory):
             ("J3", "too late", "appeasement_credit", "5", "2026-01-09"),
         ),
         customer_feedback=table(
-            "feedback_id ticket_id csat_score", ("F1", "first", 2), ("F2", "first", 5), ("F3", "first", 6)
+            "feedback_id ticket_id csat_score",
+            ("F1", "first", 2),
+            ("F2", "first", 5),
+            ("F3", "first", 6),
         ),
     )
     return open_tables(spark, folder)
@@ -89,7 +92,11 @@ def test_credits_can_be_counted_as_refunds(spark, tables):
 
 @pytest.mark.parametrize(
     ("options", "repeated"),
-    [({}, {"first"}), ({"window_hours": 169}, {"first", "second"}), ({"anchor": "opened_at"}, set())],
+    [
+        ({}, {"first"}),
+        ({"window_hours": 169}, {"first", "second"}),
+        ({"anchor": "opened_at"}, set()),
+    ],
 )
 def test_the_repeat_window_can_be_moved(tables, options, repeated):
     flagged = facts.with_repeats(tables.support_tickets, tables, **options)
