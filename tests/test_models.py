@@ -54,7 +54,8 @@ def test_cost_model_with_constant_factors(spark, tmp_path, amounts, spread):
         ],
     )
     found = keyed(models.learn_cost_drivers(spark, folder), "factor", "level", value="effect")
-    expected = {("intercept", None): 10, ("channel", "email"): -spread, ("channel", "phone"): spread}
+    expected = {("intercept", None): 10}
+    expected |= {("channel", "email"): -spread, ("channel", "phone"): spread}
     assert found == pytest.approx(dict.fromkeys(found, 0) | expected, abs=1e-4)
 
 
