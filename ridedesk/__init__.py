@@ -1,6 +1,6 @@
 """Customer-support analytics for a ride service, as Spark jobs."""
 
-from ridedesk.session import build_session
+from ridedesk.runtime.session import build_session
 from ridedesk.sources.store import TableStore
 from ridedesk.sources.tables import Tables, open_tables
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from ridedesk.jobs import JOBS, SUBJECTS
-from ridedesk.session import build_session
+from ridedesk.runtime.session import build_session
 from ridedesk.sources.csv_files import open_csv_tables
 from ridedesk.sources.schemas import SCHEMAS
 from ridedesk.sources.store import TableStore

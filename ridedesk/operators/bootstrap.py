@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ridedesk.functions.arithmetic import or_zero, ratio, total
 from ridedesk.operators.frames import named
 from ridedesk.operators.inference import ALPHA, Arms
-from ridedesk.session import parallelism
+from ridedesk.runtime.session import parallelism
 
 # Send the resampling along with its tasks, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

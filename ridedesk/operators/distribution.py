@@ -14,7 +14,7 @@ from ridedesk.functions.arithmetic import or_zero
 from ridedesk.operators.frames import named, union_all
 from ridedesk.operators.joins import lookup
 from ridedesk.operators.ordering import Measure, group_sum, in_order, running_sum
-from ridedesk.sources.scratch import materialize
+from ridedesk.runtime.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ridedesk.operators.frames import named, union_all
 from ridedesk.operators.joins import lookup
-from ridedesk.sources.scratch import materialize_measuring
+from ridedesk.runtime.scratch import materialize_measuring
 
 # How a walk along the parent links ends.
 ROOTED = "rooted"

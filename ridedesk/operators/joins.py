@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridedesk.functions.arithmetic import holds
-from ridedesk.session import parallelism
+from ridedesk.runtime.session import parallelism
 
 # A key with about this many rows is spread over all tasks. The session setting overrides it.
 HOT_KEY_ROWS_SETTING = "spark.ridedesk.hotKeyRows"

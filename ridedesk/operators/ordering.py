@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType
 
 from ridedesk.functions.arithmetic import as_column, or_zero
 from ridedesk.operators.frames import computed_once, named
-from ridedesk.session import parallelism
+from ridedesk.runtime.session import parallelism
 
 # Slices reach their tasks by hashing, so it takes many per task for the load to even out.
 SLICES_PER_TASK = 16

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ridedesk.functions.arithmetic import as_column, or_zero, total
 from ridedesk.functions.literals import literal_map
 from ridedesk.operators.frames import named, one_row_each
-from ridedesk.sources.scratch import cached, materialize
+from ridedesk.runtime.scratch import cached, materialize
 
 # More levels than this means that a factor is an id, not a category; the fit refuses to start.
 MAX_TERMS = 100_000

@@ -15,7 +15,7 @@ from ridedesk.plans.marts.publishing import control_totals, publish_marts
 from ridedesk.plans.operations.kpis import support_kpi_report
 from ridedesk.plans.quality.suites import store_validation
 from ridedesk.plans.root_cause.breakdowns import city_driver_report, issue_driver_report
-from ridedesk.session import concurrently
+from ridedesk.runtime.session import concurrently
 from ridedesk.sources.catalog import ANALYTICS_SCHEMA
 from ridedesk.sources.csv_lines import QUARANTINE_TABLE, split_into_tables, stage_lines
 from ridedesk.sources.schemas import PRIMARY_KEYS

@@ -10,7 +10,7 @@ from ridedesk.operators.frames import named
 from ridedesk.operators.ordering import in_order, padded_id, position
 from ridedesk.plans import definitions as terms
 from ridedesk.plans import facts
-from ridedesk.sources.scratch import materialize
+from ridedesk.runtime.scratch import materialize
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Source, Tables, open_tables
 

@@ -11,7 +11,7 @@ from ridedesk.operators.distribution import top_down_tiers
 from ridedesk.operators.frames import named, union_labelled
 from ridedesk.plans import definitions as terms
 from ridedesk.plans import facts, rollups
-from ridedesk.sources.scratch import materialize
+from ridedesk.runtime.scratch import materialize
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Source, Tables, open_tables
 

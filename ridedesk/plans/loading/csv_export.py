@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridedesk.operators.frames import small_frame
 from ridedesk.operators.profiling import Comparison, compare_copy
-from ridedesk.session import concurrently
+from ridedesk.runtime.session import concurrently
 from ridedesk.sources.csv_files import read_csv, write_csv
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Source, open_tables

@@ -7,9 +7,9 @@ from ridedesk.operators.frames import union_all
 from ridedesk.operators.joins import narrowed_to
 from ridedesk.plans.maintenance.tickets import merge_updates
 from ridedesk.plans.marts.layouts import ticket_mart
+from ridedesk.runtime.scratch import materialize
 from ridedesk.sources.keyed_table import KeyedTable
 from ridedesk.sources.schemas import TICKET_COLUMNS
-from ridedesk.sources.scratch import materialize
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Source, Tables, open_tables
 

@@ -9,9 +9,9 @@ from ridedesk.operators.dedup import last_per_key
 from ridedesk.operators.frames import named, union_all
 from ridedesk.operators.ordering import following, in_order, position
 from ridedesk.plans import definitions as terms
+from ridedesk.runtime.scratch import materialize
 from ridedesk.sources.keyed_table import KeyedTable
 from ridedesk.sources.schemas import TICKET_COLUMNS
-from ridedesk.sources.scratch import materialize
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Source, Tables, open_tables
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridedesk.functions.arithmetic import total, two_places
 from ridedesk.operators.frames import named, union_labelled
 from ridedesk.plans.marts import layouts
-from ridedesk.session import concurrently
+from ridedesk.runtime.session import concurrently
 from ridedesk.sources.catalog import ANALYTICS_SCHEMA, publish
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Source, Tables, open_tables

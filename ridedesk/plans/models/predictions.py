@@ -12,7 +12,7 @@ from ridedesk.operators.frames import named
 from ridedesk.operators.joins import lookup
 from ridedesk.plans import definitions as terms
 from ridedesk.plans import facts
-from ridedesk.sources.scratch import materialize
+from ridedesk.runtime.scratch import materialize
 from ridedesk.sources.tables import Source, open_tables
 
 # Escalation risk is learned from earlier tickets and given to those opened from this day on.

@@ -11,8 +11,8 @@ from ridedesk.functions.times import round_to_second
 from ridedesk.operators.frames import named
 from ridedesk.operators.joins import lookup
 from ridedesk.operators.ordering import in_order, padded_id, position
+from ridedesk.runtime.scratch import materialize
 from ridedesk.sources.schemas import TRIP_TIMES
-from ridedesk.sources.scratch import materialize
 from ridedesk.sources.tables import Source, open_tables
 
 SENTIMENT_BY_SCORE = {1: "negative", 2: "negative", 3: "neutral", 4: "positive", 5: "positive"}

@@ -13,7 +13,7 @@ from ridedesk.operators.profiling import key_profile
 from ridedesk.operators.sampling import pick_ids
 from ridedesk.plans import definitions as terms
 from ridedesk.plans.facts import counted_adjustments
-from ridedesk.session import concurrently
+from ridedesk.runtime.session import concurrently
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Source, Tables, open_tables
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from ridedesk.sources.filesystem import make_temporary_folder
+from ridedesk.runtime.filesystem import make_temporary_folder
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -10,8 +10,8 @@ from ridedesk.functions.csv_text import typed_value
 from ridedesk.operators.frames import named, union_labelled
 from ridedesk.operators.joins import lookup
 from ridedesk.operators.ordering import in_order, position
+from ridedesk.runtime.scratch import materialize
 from ridedesk.sources.schemas import SCHEMAS
-from ridedesk.sources.scratch import materialize
 from ridedesk.sources.tables import Tables
 
 # RFC 4180 quoting, with white space and backslashes as ordinary text.

@@ -13,8 +13,8 @@ from ridedesk.functions.arithmetic import holds
 from ridedesk.functions.csv_text import VALUE_PATTERNS, misfits, split_record, typed_value
 from ridedesk.functions.scoring import translate
 from ridedesk.operators.frames import computed_once
+from ridedesk.runtime.scratch import materialize
 from ridedesk.sources.schemas import SCHEMAS, TABLE_SCHEMAS
-from ridedesk.sources.scratch import materialize
 
 # What becomes of a line.
 LOADED = "loaded"

@@ -14,9 +14,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ridedesk.session import concurrently
-from ridedesk.sources.filesystem import subfolders_holding, touch
-from ridedesk.sources.scratch import shared_folder
+from ridedesk.runtime.filesystem import subfolders_holding, touch
+from ridedesk.runtime.scratch import shared_folder
+from ridedesk.runtime.session import concurrently
 
 COMMIT_MARKER = "_COMMITTED"
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ridedesk.operators.frames import named
 from ridedesk.operators.joins import lookup
 from ridedesk.plans.quality.rules import known
+from ridedesk.runtime.scratch import cached
 from ridedesk.sources import csv_lines
-from ridedesk.sources.scratch import cached
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Tables, open_tables
 from ridedesk.streaming.running import Folder, Pace, read_feed, run_batches

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ridedesk.session import overridden
+from ridedesk.runtime.session import overridden
 from ridedesk.sources.keyed_table import KeyedTable
 from ridedesk.sources.schemas import SCHEMAS
 from ridedesk.sources.store import TableStore

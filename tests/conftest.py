@@ -5,7 +5,7 @@ import pytest
 
 from ridedesk import TableStore, build_session
 from ridedesk.operators.joins import HOT_KEY_ROWS_SETTING
-from ridedesk.session import overridden
+from ridedesk.runtime.session import overridden
 from tests.awkward_tables import awkward_tables
 from tests.helpers import write_tables
 

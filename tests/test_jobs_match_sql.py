@@ -6,7 +6,7 @@ import pytest
 
 from ridedesk.jobs import JOBS
 from ridedesk.plain_sql import statement_names
-from ridedesk.session import overridden
+from ridedesk.runtime.session import overridden
 from tests.conftest import AS_IF_LARGE
 from tests.helpers import assert_same_rows, rows_of, stated_rows
 

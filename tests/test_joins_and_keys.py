@@ -10,7 +10,7 @@ from ridedesk.operators.dedup import first_per_key, last_per_key
 from ridedesk.operators.frames import small_frame
 from ridedesk.operators.hierarchy import trace_roots
 from ridedesk.operators.profiling import compare_copy
-from ridedesk.session import overridden
+from ridedesk.runtime.session import overridden
 from tests.helpers import assert_same_rows, keyed
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridedesk.operators import ordering
 from ridedesk.operators.distribution import describe, histogram, top_down_tiers
 from ridedesk.operators.frames import small_frame
-from ridedesk.session import overridden
+from ridedesk.runtime.session import overridden
 from tests.helpers import assert_same_rows, keyed
 
 

@@ -9,7 +9,7 @@ from ridedesk import open_tables
 from ridedesk.operators import ordering
 from ridedesk.plans import facts, finance, operations, preparation
 from ridedesk.plans.marts.layouts import ticket_mart
-from ridedesk.session import overridden
+from ridedesk.runtime.session import overridden
 
 
 @pytest.fixture

@@ -6,11 +6,11 @@ import pytest
 
 from ridedesk import TableStore, open_tables
 from ridedesk.operators.frames import small_frame
-from ridedesk.session import overridden
+from ridedesk.runtime.scratch import materialize, shared_folder
+from ridedesk.runtime.session import overridden
 from ridedesk.sources import csv_files
 from ridedesk.sources.catalog import publish, read_published
 from ridedesk.sources.keyed_table import KeyedTable
-from ridedesk.sources.scratch import materialize, shared_folder
 from tests.helpers import assert_same_rows, at, keyed, rows_of
 
 
