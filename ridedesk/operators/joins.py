@@ -22,6 +22,7 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 500
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+_SALTS_PER_TASK = 4
 _SALT = "_salt"
 
 
@@ -60,10 +61,13 @@ def lookup(
     if not hot:
         return rows.join(table, key, how)
 
-    # The input partition is a salt that a retried task reproduces and that parts exact copies.
-    salts = parallelism(rows.sparkSession)
+    # A row's salt comes from its first other column, usually its id, and from its input partition,
+    # which parts exact copies too. Unlike a random number, a retried task reproduces it.
+    identity = [name for name in rows.columns if name != key][:1]
+    salts = _SALTS_PER_TASK * parallelism(rows.sparkSession)
     is_hot = _is_among(key, hot)
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    scattered = F.pmod(F.hash(*identity, F.spark_partition_id()), F.lit(salts))
+    own_salt = F.when(is_hot, scattered).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = rows.withColumn(_SALT, own_salt)
     return salted.join(table.withColumn(_SALT, every_salt), [key, _SALT], how).drop(_SALT)

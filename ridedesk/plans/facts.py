@@ -61,7 +61,8 @@ def with_agent(events: DataFrame, tables: Tables, *columns: str, how: str = "lef
 
 def with_trip(tickets: DataFrame, tables: Tables, *columns: str, how: str = "left") -> DataFrame:
     """Add columns of each ticket's trip; ``how="inner"`` drops tickets without a known trip."""
-    return lookup(tickets, tables.trips.select("trip_id", *columns), "trip_id", how)
+    trips = tables.trips.select("trip_id", *columns)
+    return lookup(tickets, trips, "trip_id", how, keys_like=tables.support_tickets)
 
 
 def with_escalation(tickets: DataFrame, tables: Tables) -> DataFrame:

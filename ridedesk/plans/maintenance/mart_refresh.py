@@ -27,7 +27,8 @@ def refresh_ticket_mart(spark: SparkSession, source: Source, output: Output = No
     mart = stored_ticket_mart(tables, store)
     old = mart.read()
 
-    tickets = merge_updates(tables, store).select(TICKET_COLUMNS)
+    # The mart has its own copy of the tickets, so that no other job can move them on unnoticed.
+    tickets = merge_updates(tables, store.within(CURRENT_TICKET_MART)).select(TICKET_COLUMNS)
     affected = materialize(_affected_ids(tables.ticket_updates, old, tickets))
     whole_row = F.struct(*old.columns)
     before = narrowed_to(old, affected).select("ticket_id", whole_row.alias("before"))

@@ -68,6 +68,13 @@ def ticket_mart(tables: Tables, tickets: DataFrame | None = None) -> DataFrame:
     )
 
 
+def assigned_tickets(tables: Tables) -> DataFrame:
+    """What the experiment mart needs of the ticket mart, for when that isn't built anyway."""
+    assigned = tables.experiment_assignments.select("ticket_id").distinct()
+    tickets = with_outcomes(tables.support_tickets.join(assigned, "ticket_id"), tables)
+    return facts.with_trip(tickets, tables, "city", "ride_type")
+
+
 def trip_mart(trips: DataFrame, tickets: DataFrame) -> DataFrame:
     """Every trip with a roll-up of its tickets, which have the columns of :func:`with_outcomes`."""
     rollup = {

@@ -38,7 +38,7 @@ def mart_experiment_performance(
 ) -> DataFrame:
     """Publish the experiment mart: each assignment with the context and outcomes of its ticket."""
     tables = open_tables(spark, source)
-    rows = layouts.experiment_mart(tables.experiment_assignments, layouts.ticket_mart(tables))
+    rows = layouts.experiment_mart(tables.experiment_assignments, layouts.assigned_tickets(tables))
     return publish(TableStore.open(spark, output), layouts.EXPERIMENT_MART, rows, schema)
 
 

@@ -7,7 +7,7 @@ Superseded versions stay for their readers; expiring them is left to the storage
 
 import logging
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Container, Mapping
 from dataclasses import dataclass, replace
 from uuid import uuid4
 
@@ -95,11 +95,11 @@ class TableStore:
         return self.spark.read.parquet(self.location(name))
 
     def read_appended(
-        self, name: str, schema: StructType | str, before: int | None = None
+        self, name: str, schema: StructType | str, only: Container[int] | None = None
     ) -> DataFrame:
-        """All versions of a table that grows by appending, or those below ``before``, together."""
+        """All versions of a table that grows by appending, or ``only`` some of them, together."""
         versions = self.versions(name).items()
-        paths = [path for version, path in versions if before is None or version < before]
+        paths = [path for version, path in versions if only is None or version in only]
         return self.spark.read.schema(schema).parquet(*paths)
 
 

@@ -71,11 +71,13 @@ def stream_experiment_escalations(
         .where(F.col("experiment_group").isin(*domain.ARMS))
         .select("ticket_id", day_of("assigned_at").alias("assigned_date"), "experiment_group")
         .dropna()
+        .withColumn("assignments", F.lit(1))
     )
     events = (
         read_feed(spark, source, "support_events", pace)
         .where(F.col("ticket_id").isNotNull())
-        .select("ticket_id", "escalation_flag", "handling_minutes")
+        .select("ticket_id", flag("escalation_flag").alias("was_escalated"), "handling_minutes")
+        .withColumnRenamed("handling_minutes", "minutes")
     )
     totals = RevisableTotals(
         key="ticket_id",
@@ -113,9 +115,9 @@ def _ticket_activity(rows: DataFrame) -> DataFrame:
     """Per ticket, a row for each day and arm of assignment, and one without them for its events."""
     return rows.groupBy("ticket_id", "assigned_date", "experiment_group").agg(
         *named(
-            assignments=F.count("experiment_group"),
-            was_escalated=F.max(flag("escalation_flag")),
-            minutes=two_places(F.sum("handling_minutes")),
+            assignments=total("assignments"),
+            was_escalated=F.max("was_escalated"),
+            minutes=two_places(F.sum("minutes")),
         )
     )
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridedesk.functions.arithmetic import total
 from ridedesk.operators.frames import union_all
@@ -17,16 +18,20 @@ from ridedesk.sources.store import TableStore
 from ridedesk.streaming.running import Pace, run_batches
 
 SUMMARIES = "batch_summaries"
+HISTORY = "merged_summaries"
 TOTALS = "totals"
 
+# This many batches' summaries are merged into one table, so that few files have to be read.
+BATCHES_PER_MERGE = 64
+
 
 @dataclass(frozen=True)
 class RevisableTotals:
     """How a feed turns into totals.
 
-    ``summarize`` reduces the rows of a batch to a few per ``key``. ``contribute`` turns summaries
-    from any number of batches into rows of ``groups`` and additive ``measures``, treating each key
-    on its own. The first measure counts what a group holds; a group whose count drops to 0 goes.
+    ``summarize`` reduces rows to a few per ``key``, and must accept its own results. ``contribute``
+    turns summaries into rows of ``groups`` and additive ``measures``, treating each key on its own.
+    The first measure counts what a group holds; a group whose count drops to 0 goes.
     """
 
     key: str
@@ -44,19 +49,28 @@ class RevisableTotals:
         return self._add_up([self.contribute(self.summarize(nothing))])
 
     def _apply(self, batch: DataFrame, store: TableStore) -> None:
-        number = store.pinned_version
         if store.has_committed(TOTALS):
             return
         new = store.write(SUMMARIES, self.summarize(batch))
-        if number == 0:
+        if store.pinned_version == 0:
             parts = [self.contribute(new)]
         else:
-            history = store.read_appended(SUMMARIES, new.schema, before=number)
+            history = self._history(store, new.schema)
             old = history.join(new.select(self.key).distinct(), self.key, "left_semi")
             withdrawn = self.contribute(old).withColumns({m: -F.col(m) for m in self.measures})
             parts = [store.read(TOTALS), withdrawn, self.contribute(old.unionByName(new))]
         store.write(TOTALS, self._add_up(parts))
 
+    def _history(self, store: TableStore, schema: StructType) -> DataFrame:
+        """The summaries of all batches before this one."""
+        number = store.pinned_version
+        merged_at = max(store.versions(HISTORY), default=0)
+        recent = store.read_appended(SUMMARIES, schema, only=range(merged_at, number))
+        history = store.read_appended(HISTORY, schema, only=[merged_at]).unionByName(recent)
+        if number - merged_at >= BATCHES_PER_MERGE:
+            return store.write(HISTORY, self.summarize(history))
+        return history
+
     def _add_up(self, parts: Sequence[DataFrame]) -> DataFrame:
         sums = (total(measure).alias(measure) for measure in self.measures)
         return union_all(parts).groupBy(*self.groups).agg(*sums).where(F.col(self.measures[0]) > 0)

@@ -36,7 +36,7 @@ def test_a_pinned_version_is_written_once(spark, store):
     for version, count in [(0, 3), (1, 4), (1, 99)]:
         store.at(version).write("log", spark.range(count))
     assert store.read_appended("log", "id long").count() == 7
-    assert store.read_appended("log", "id long", before=1).count() == 3
+    assert store.read_appended("log", "id long", only=[0]).count() == 3
     assert store.read_appended("unwritten", "id long").count() == 0
     with pytest.raises(FileNotFoundError):
         store.read("unwritten")

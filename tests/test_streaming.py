@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from ridedesk import TableStore, open_tables, streaming
 from ridedesk.sources.csv_lines import route_lines, split_into_tables
 from ridedesk.sources.schemas import SCHEMAS
+from ridedesk.streaming import revisable_totals
 from ridedesk.streaming.running import Pace
 from tests.awkward_tables import awkward_tables
 from tests.helpers import add_file, assert_same_rows, at, stated_rows, write_tables
@@ -84,6 +85,15 @@ def test_batching_and_restarts_lose_and_double_nothing(spark, tmp_path, fail_onc
         STORED_ROW_CHECKS[name](spark, folder, TableStore.open(spark, output))
 
 
+@pytest.mark.parametrize("name", [name for name in STREAMS if STREAMS[name][1] == "totals"])
+def test_totals_stay_right_when_summaries_are_merged(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(revisable_totals, "BATCHES_PER_MERGE", 2)
+    folder = write_tables(tmp_path / "in", files=6, **awkward_tables())
+    totals = getattr(streaming, name)(spark, folder, tmp_path / "out", FILE_BY_FILE)
+    assert_same_rows(totals, stated_rows(folder, name))
+    assert len(list(tmp_path.glob("out/*/merged_summaries/*"))) == 2
+
+
 def test_a_running_stream_moves_an_adjustment_when_its_earlier_version_arrives(spark, tmp_path):
     def version(day, amount):
         return [{"adjustment_id": "J", "created_at": day, "amount": amount, "currency": "USD"}]
