@@ -74,6 +74,7 @@ def top_down_tiers(rows: DataFrame, column: str, tiers: int) -> DataFrame:
         _ranked_values(rows, [], column, descending=True)
         .withColumn("tier", F.explode(touched))
         .select((tier + 1).cast("int").alias("tier"), value, in_tier.alias("row_count"))
+        .where(F.col("row_count") > 0)
         .groupBy("tier")
         .agg(
             *named(

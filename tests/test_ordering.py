@@ -114,12 +114,14 @@ def test_histograms_match_numpy_on_edges_and_for_equal_values(spark):
         assert [row["bin_from"] for row in bins] + [bins[-1]["bin_to"]] == pytest.approx(edges)
 
 
-@pytest.mark.parametrize("count", [3, 1000])
-def test_tiers_share_out_ties_like_a_sorted_list(spark, count):
-    values = sorted((Decimal(max(n % 7, n - 900)) for n in range(count)), reverse=True)
+@pytest.mark.parametrize(
+    "numbers", [[0, 1, 2], [5, 5, 5, 1], [max(n % 7, n - 900) for n in range(1000)]]
+)
+def test_tiers_share_out_ties_like_a_sorted_list(spark, numbers):
+    values = sorted(map(Decimal, numbers), reverse=True)
     tiers = defaultdict(list)
     for rank, value in enumerate(values):
-        tiers[rank * 10 // count + 1].append(value)
+        tiers[rank * 10 // len(values) + 1].append(value)
     found = top_down_tiers(small_frame(spark, list(zip(values)), "x decimal(9,2)"), "x", 10)
     expected = [(tier, len(part), min(part), max(part), sum(part)) for tier, part in tiers.items()]
     assert sorted(map(tuple, found.collect())) == expected
