@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,6 @@ from ridedesk.sources.csv_files import open_csv_tables
 from ridedesk.sources.schemas import SCHEMAS
 from ridedesk.sources.store import TableStore
 from ridedesk.sources.tables import Source
-from ridedesk.streaming.running import Pace
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -30,16 +30,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("a stream reads its feed from --input")
     if arguments.every and not is_stream:
         parser.error("--every is for streams only")
-    options = {"output": arguments.output, "pace": Pace(interval=arguments.every)}
+    options = {"output": arguments.output} if "output" in parameters else {}
+    if is_stream:
+        options["pace"] = replace(parameters["pace"].default, interval=arguments.every)
 
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("ridedesk").setLevel(logging.INFO)
     spark = build_session(arguments.master)
-    result = JOBS[arguments.job](
-        spark,
-        _source(spark, arguments),
-        **{name: value for name, value in options.items() if name in parameters},
-    )
+    result = JOBS[arguments.job](spark, _source(spark, arguments), **options)
     if arguments.output:
         result = TableStore(spark, arguments.output).within("results").write(arguments.job, result)
     if arguments.sort:

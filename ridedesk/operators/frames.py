@@ -45,3 +45,8 @@ def computed_once(value: Column) -> Column:
     the one before several times. The output of a generator is opaque, so one row is generated.
     """
     return F.explode(F.array(value))
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """Regroup what a selective filter has left, so it isn't written as a tiny file per task."""
+    return rows.hint("rebalance")

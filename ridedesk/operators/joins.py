@@ -73,6 +73,11 @@ def lookup(
     return salted.join(table.withColumn(_SALT, every_salt), [key, _SALT], how).drop(_SALT)
 
 
+def combined_key(*columns: str) -> Column:
+    """One text key for :func:`lookup` from any columns; a null in them matches another null."""
+    return F.to_json(F.struct(*columns))
+
+
 def with_membership(
     rows: DataFrame, key: str, ids: DataFrame, name: str, keys_like: DataFrame | None = None
 ) -> DataFrame:

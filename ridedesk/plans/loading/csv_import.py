@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridedesk.functions.arithmetic import flag, total
-from ridedesk.operators.frames import named, union_all
+from ridedesk.operators.frames import gathered, named, union_all
 from ridedesk.operators.profiling import row_counts
 from ridedesk.sources import csv_lines
 from ridedesk.sources.store import Output, TableStore
@@ -54,4 +54,4 @@ def quarantine_csv_lines(
         .where(F.col("verdict").isin(*csv_lines.REJECTED))
         .select(csv_lines.quarantine_columns())
     )
-    return TableStore.open(spark, output).write(csv_lines.QUARANTINE_TABLE, rejected)
+    return TableStore.open(spark, output).write(csv_lines.QUARANTINE_TABLE, gathered(rejected))

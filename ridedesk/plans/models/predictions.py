@@ -9,7 +9,7 @@ from ridedesk.functions.arithmetic import clip, flag, ratio
 from ridedesk.functions.times import midnight
 from ridedesk.operators import regression
 from ridedesk.operators.frames import named
-from ridedesk.operators.joins import lookup
+from ridedesk.operators.joins import combined_key, lookup
 from ridedesk.plans import definitions as terms
 from ridedesk.plans import facts
 from ridedesk.runtime.scratch import materialize
@@ -86,7 +86,7 @@ def learn_csat_response_weights(spark: SparkSession, source: Source) -> DataFram
     prior_responses = regression.fitted_probability(cells, levels, PENALTY) * RESPONSE_PRIOR_TICKETS
     responses = F.col("outcome_sum") + prior_responses
     blended = responses / (F.col("row_count") + RESPONSE_PRIOR_TICKETS)
-    cell = F.to_json(F.struct(*RESPONSE_FACTORS)).alias("cell")
+    cell = combined_key(*RESPONSE_FACTORS).alias("cell")
     chances = cells.select(
         cell, clip(blended, MIN_RESPONSE_PROBABILITY, 1.0).alias("response_probability")
     )

@@ -9,7 +9,7 @@ from ridedesk.functions.draws import uniform, weighted_choice
 from ridedesk.functions.scoring import translate
 from ridedesk.functions.times import round_to_second
 from ridedesk.operators.frames import named
-from ridedesk.operators.joins import lookup
+from ridedesk.operators.joins import combined_key, lookup
 from ridedesk.operators.ordering import in_order, padded_id, position
 from ridedesk.runtime.scratch import materialize
 from ridedesk.sources.schemas import TRIP_TIMES
@@ -58,24 +58,17 @@ def impute_missing_channel(
 ) -> DataFrame:
     """Draw a channel for each ticket without one, from the channel mix of its issue type."""
     channel = F.col("channel")
-    # As JSON text, the null issue type joins like any other.
-    tickets = open_tables(spark, source).support_tickets.withColumn(
-        "issue", F.to_json(F.struct("issue_type"))
-    )
-    mixes = (
-        tickets.where(channel.isin(*CHANNELS))
-        .groupBy("issue")
-        .agg(
-            *(
-                ratio(F.count_if(channel == name), F.count("*")).alias(column)
-                for name, (column, _) in CHANNELS.items()
-            )
-        )
-    )
-    draw = uniform("ticket_id", "channel", seed)
+    tickets = open_tables(spark, source).support_tickets
+    issue = combined_key("issue_type").alias("issue")
+    shares = {
+        column: ratio(F.count_if(channel == name), F.count("*"))
+        for name, (column, _) in CHANNELS.items()
+    }
+    mixes = tickets.where(channel.isin(*CHANNELS)).groupBy("issue_type").agg(*named(**shares))
+    missing = tickets.where(channel.isNull()).select("ticket_id", "issue_type", issue)
     chances = {name: F.col(column) for name, (column, _) in CHANNELS.items()}
     return (
-        lookup(tickets.where(channel.isNull()), materialize(mixes), "issue")
+        lookup(missing, materialize(mixes.select(issue, *shares)), "issue")
         .fillna(dict(CHANNELS.values()))
         .select("ticket_id", "issue_type", *chances.values())
         .withColumn("drawn_channel", weighted_choice(draw, chances))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ridedesk.functions.arithmetic import total
 from ridedesk.functions.times import minutes_between
 from ridedesk.operators.checks import count_violations
-from ridedesk.operators.frames import one_row_each, union_all, union_labelled
+from ridedesk.operators.frames import gathered, one_row_each, union_all, union_labelled
 from ridedesk.plans import definitions as terms
 from ridedesk.plans.quality import listings, profiles, rules
 from ridedesk.sources.schemas import FOREIGN_KEYS
@@ -99,9 +99,9 @@ def data_quality_audit(
         {
             "audit_counts": _summarize(findings, AUDIT_CHECKS, "check_no"),
             "duplicate_adjustment_ids": listings.duplicate_adjustment_ids(spark, tables),
-            "tickets_without_trip": tickets.where(F.col("trip_id").isNull()),
+            "tickets_without_trip": gathered(tickets.where(F.col("trip_id").isNull())),
             "orphan_support_events": listings.orphan_support_events(spark, tables),
-            "tickets_resolved_before_opened": too_early,
+            "tickets_resolved_before_opened": gathered(too_early),
             "category_distributions": profiles.category_distributions(spark, tables),
         }
     )

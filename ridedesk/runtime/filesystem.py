@@ -13,6 +13,12 @@ def subfolders_holding(spark: SparkSession, parent: str, file_name: str) -> list
     return [found.getPath().getParent().getName() for found in filesystem.globStatus(pattern) or []]
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that it means the same to any session."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.makeQualified(target).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     filesystem, target = _resolve(spark, path)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridedesk.runtime.filesystem import absolute
 from ridedesk.sources.store import TableStore
 
 ANALYTICS_SCHEMA = "analytics"
@@ -15,10 +16,10 @@ def publish(
     The view is switched only after the write has finished, so readers never see half a table.
     """
     spark = store.spark
-    path = store.commit(name, rows.write.parquet)
+    path = absolute(spark, store.commit(name, rows.write.parquet))
     spark.sql(
         f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION :folder",
-        args={"folder": f"{store.root}/{schema}.db"},
+        args={"folder": absolute(spark, f"{store.root}/{schema}.db")},
     )
     view, query = f"{_quoted(schema)}.{_quoted(name)}", f"SELECT * FROM parquet.{_quoted(path)}"
     # CREATE OR REPLACE drops the view first, which would leave a moment without one.

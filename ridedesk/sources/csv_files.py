@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ridedesk.functions.csv_text import typed_value
 from ridedesk.operators.frames import named, union_labelled
-from ridedesk.operators.joins import lookup
+from ridedesk.operators.joins import combined_key, lookup
 from ridedesk.operators.ordering import in_order, position
 from ridedesk.runtime.scratch import materialize
 from ridedesk.sources.schemas import SCHEMAS
@@ -60,6 +60,8 @@ def open_csv_tables(spark: SparkSession, paths: Mapping[str, str]) -> Tables:
     def read(name: str) -> DataFrame:
         if name == "csv_lines":
             return read_csv_lines(spark, paths)
+        if name not in paths:
+            raise FileNotFoundError(f"the job needs the table {name!r}, but no CSV path was given")
         return read_csv(spark, str(paths[name]), SCHEMAS[name])
 
     return Tables(read)
@@ -81,7 +83,7 @@ def read_csv_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     lines = materialize(union_labelled(texts, "source_table"))
     file = ["source_table", "file_name"]
     files = in_order(materialize(lines.select(file).distinct()), [], file, file_no=position())
-    file_key = F.concat_ws("/", *file).alias("file")
+    file_key = combined_key(*file).alias("file")
     numbered = in_order(lines, file, ["part_start", "place_in_task"], line_no=position())
     return lookup(
         numbered.select("*", file_key),

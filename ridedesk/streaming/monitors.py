@@ -12,7 +12,7 @@ from ridedesk.plans.facts import counted_adjustments
 from ridedesk.sources.keyed_table import KeyedTable
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import open_tables
-from ridedesk.streaming.revisable_totals import RevisableTotals
+from ridedesk.streaming.revisable_totals import LARGE_BATCHES, RevisableTotals
 from ridedesk.streaming.running import Folder, Pace, read_feed, run_upserts
 
 
@@ -40,7 +40,7 @@ def stream_hourly_team_workload(
 
 
 def stream_daily_adjustment_totals(
-    spark: SparkSession, source: Folder, output: Output = None, pace: Pace = Pace()
+    spark: SparkSession, source: Folder, output: Output = None, pace: Pace = LARGE_BATCHES
 ) -> DataFrame:
     """Keep daily refund and credit totals per currency current, counting each adjustment once.
 
@@ -60,7 +60,7 @@ def stream_daily_adjustment_totals(
 
 
 def stream_experiment_escalations(
-    spark: SparkSession, source: Folder, output: Output = None, pace: Pace = Pace()
+    spark: SparkSession, source: Folder, output: Output = None, pace: Pace = LARGE_BATCHES
 ) -> DataFrame:
     """Watch both arms' escalation rate and handling time by day of assignment, from two feeds.
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from ridedesk.functions.arithmetic import total
 from ridedesk.operators.frames import union_all
+from ridedesk.runtime.scratch import cached
 from ridedesk.sources.store import TableStore
 from ridedesk.streaming.running import Pace, run_batches
 
@@ -24,6 +25,9 @@ TOTALS = "totals"
 # This many batches' summaries are merged into one table, so that few files have to be read.
 BATCHES_PER_MERGE = 64
 
+# Every batch scans the summaries, so a backlog is best worked off in few, large batches.
+LARGE_BATCHES = Pace(max_batch_bytes=8 * 1024**4)
+
 
 @dataclass(frozen=True)
 class RevisableTotals:
@@ -53,13 +57,13 @@ class RevisableTotals:
             return
         new = store.write(SUMMARIES, self.summarize(batch))
         if store.pinned_version == 0:
-            parts = [self.contribute(new)]
-        else:
-            history = self._history(store, new.schema)
-            old = history.join(new.select(self.key).distinct(), self.key, "left_semi")
+            store.write(TOTALS, self._add_up([self.contribute(new)]))
+            return
+        touched = new.select(self.key).distinct()
+        with cached(self._history(store, new.schema).join(touched, self.key, "left_semi")) as old:
             withdrawn = self.contribute(old).withColumns({m: -F.col(m) for m in self.measures})
-            parts = [store.read(TOTALS), withdrawn, self.contribute(old.unionByName(new))]
-        store.write(TOTALS, self._add_up(parts))
+            renewed = self.contribute(old.unionByName(new))
+            store.write(TOTALS, self._add_up([store.read(TOTALS), withdrawn, renewed]))
 
     def _history(self, store: TableStore, schema: StructType) -> DataFrame:
         """The summaries of all batches before this one."""

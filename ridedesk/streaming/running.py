@@ -48,8 +48,9 @@ def read_feed(spark: SparkSession, folder: Folder, table: str, pace: Pace) -> Da
     """Stream ``<folder>/<table>.parquet``, a file or a growing folder, by its declared schema."""
     # The file source accepts a single file only by way of a pattern.
     pattern = f"{folder}/{{{table}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxBytesPerTrigger", pace.max_batch_bytes).parquet(pattern)
+    # By default it would also skip a file that is a week older than the newest one.
+    options = {"maxBytesPerTrigger": pace.max_batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(pattern)
 
 
 def run(writer: DataStreamWriter, store: TableStore, pace: Pace) -> None:

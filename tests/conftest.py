@@ -4,13 +4,9 @@ from pathlib import Path
 import pytest
 
 from ridedesk import TableStore, build_session
-from ridedesk.operators.joins import HOT_KEY_ROWS_SETTING
 from ridedesk.runtime.session import overridden
 from tests.awkward_tables import awkward_tables
-from tests.helpers import write_tables
-
-# Settings under which small tables take the paths of large ones: shuffle joins and salted keys.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "20"}
+from tests.helpers import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")

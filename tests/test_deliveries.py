@@ -1,5 +1,7 @@
 """The tables that jobs store besides the result that they return, and the command line."""
 
+from pathlib import Path
+
 import pytest
 
 from ridedesk import TableStore
@@ -63,6 +65,11 @@ def test_the_command_line_lists_every_job(capsys):
     assert all(name in listed for name in JOBS)
 
 
+def test_every_job_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in documented] == []
+
+
 def test_the_command_line_goes_from_csv_files_to_a_report(spark, tmp_path):
     # Made-up riders; the last line is deliberately one field short.
     riders = tmp_path / "riders.csv"

@@ -7,8 +7,7 @@ import pytest
 from ridedesk.jobs import JOBS
 from ridedesk.plain_sql import statement_names
 from ridedesk.runtime.session import overridden
-from tests.conftest import AS_IF_LARGE
-from tests.helpers import assert_same_rows, rows_of, stated_rows
+from tests.helpers import AS_IF_LARGE, assert_same_rows, rows_of, stated_rows
 
 STATED_JOBS = sorted(JOBS.keys() & statement_names())
 SETTINGS = {"sample": {}, "awkward": AS_IF_LARGE, "empty": {}}

@@ -1,5 +1,6 @@
 """Streams fed in several micro-batches, stopped in the middle of one and started again."""
 
+import os
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from time import monotonic, sleep
@@ -94,6 +95,15 @@ def test_totals_stay_right_when_summaries_are_merged(spark, tmp_path, monkeypatc
     assert len(list(tmp_path.glob("out/*/merged_summaries/*"))) == 2
 
 
+def test_a_file_with_an_old_modification_time_still_counts(spark, tmp_path):
+    event = {"ticket_id": "K", "event_time": "2026-01-01"}
+    folder = write_tables(tmp_path / "in", support_events=[event | {"event_id": "E1"}])
+    streaming.stream_ticket_state(spark, folder, tmp_path / "out")
+    add_file(folder, "support_events", [event | {"event_id": "E2"}])
+    os.utime(folder / "support_events.parquet" / "part-1.parquet", (1, 1))
+    assert streaming.stream_ticket_state(spark, folder, tmp_path / "out").first().event_count == 2
+
+
 def test_a_running_stream_moves_an_adjustment_when_its_earlier_version_arrives(spark, tmp_path):
     def version(day, amount):
         return [{"adjustment_id": "J", "created_at": day, "amount": amount, "currency": "USD"}]
