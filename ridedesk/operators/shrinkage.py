@@ -5,22 +5,24 @@ scatter normally around a common one, with a variance estimated from the subgrou
 (DerSimonian and Laird, 1986), and each gets the mean and spread of its posterior.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridedesk.functions.arithmetic import or_zero
 
 
-def shrink_effects(moments: DataFrame) -> DataFrame:
+def shrink_effects(moments: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add ``shrunk_effect`` and its ``shrunk_error`` to the subgroups that have both arms.
 
-    ``moments`` comes from :func:`ridedesk.operators.inference.arm_moments`, and each metric is
-    shrunk on its own. A metric without any variation inside the arms keeps its raw effects.
+    ``moments`` comes from :func:`ridedesk.operators.inference.arm_moments`. Each metric, and each
+    value of ``within``, is shrunk on its own. Without any variation inside the arms, effects stay.
     """
     n0, n1, effect = F.col("control_n"), F.col("treatment_n"), F.col("effect")
 
     def overall(value: Column) -> Column:
-        return F.sum(value).over(Window.partitionBy("metric"))
+        return F.sum(value).over(Window.partitionBy("metric", *within))
 
     # One variance for all subgroups, since a small subgroup's own is too unsteady to weight by.
     squares = or_zero(F.col("control_variance") * (n0 - 1)) + or_zero(

@@ -6,7 +6,7 @@ from ridedesk.plans.models.predictions import (
     learn_csat_response_weights,
     learn_escalation_risk,
 )
-from ridedesk.plans.models.uplift import learn_workflow_uplift
+from ridedesk.plans.models.uplift import learn_workflow_uplift, workflow_uplift_holdout
 
 __all__ = [
     "csat_corrected_for_response",
@@ -15,4 +15,5 @@ __all__ = [
     "learn_escalation_risk",
     "learn_repeat_contact_drivers",
     "learn_workflow_uplift",
+    "workflow_uplift_holdout",
 ]

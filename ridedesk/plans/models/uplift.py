@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridedesk import domain
 from ridedesk.functions.arithmetic import cumulative_share, holds
+from ridedesk.functions.draws import uniform
 from ridedesk.functions.scoring import translate
 from ridedesk.operators.frames import named
 from ridedesk.operators.inference import Z_95, arm_moments
@@ -14,6 +16,7 @@ from ridedesk.plans.experiment import units
 from ridedesk.sources.tables import Source, open_tables
 
 SEGMENT_COLUMNS = ("issue_type", "priority")
+HOLDOUT_TIERS = 3
 
 EXPAND = "expand"
 KEEP_TESTING = "keep_testing"
@@ -76,3 +79,47 @@ def learn_workflow_uplift(
             "cumulative_ticket_share": cumulative_share(tickets, best_first),
         }
     )
+
+
+def workflow_uplift_holdout(
+    spark: SparkSession,
+    source: Source,
+    segment: Sequence[str] = SEGMENT_COLUMNS,
+    seed: int = domain.SEED,
+) -> DataFrame:
+    """Check on held-out tickets whether the segments expected to save most really do.
+
+    Tickets are split into two halves at random. Each half predicts the savings of the other's
+    segments, which are then cut by that prediction into three ``tier``s of about equal volume, the
+    best first. The order of :func:`learn_workflow_uplift` is worth following only if
+    ``held_out_saving`` falls from tier to tier by more than its ``standard_error`` explains.
+    """
+    tables = open_tables(spark, source)
+    assigned = units.arm_units(tables, units.tickets_with_amounts(tables)).withColumn(
+        "half", uniform("ticket_id", "uplift holdout", seed) < 0.5
+    )
+    moments = arm_moments(assigned, units.ARMS, [_COST], ["half", *segment])
+    effects = shrink_effects(moments, within=["half"])
+
+    halves = Window.partitionBy(*segment).orderBy("half")
+    other_half = F.coalesce(*(shift("shrunk_effect").over(halves) for shift in (F.lag, F.lead)))
+    n0, n1, predicted = F.col("control_n"), F.col("treatment_n"), F.col("predicted")
+    size = n0 + n1
+    variance = F.col("control_variance") / n0 + F.col("treatment_variance") / n1
+    best_first = Window.partitionBy("half").orderBy(F.round(predicted, 9).desc(), *segment)
+    half_size = F.sum(size).over(Window.partitionBy("half"))
+    midpoint = (F.sum(size).over(best_first) - size / 2) / half_size
+    return (
+        effects.withColumn("predicted", -other_half)
+        .where(predicted.isNotNull() & variance.isNotNull())
+        .withColumn("tier", F.floor(midpoint * HOLDOUT_TIERS).cast("int") + 1)
+        .groupBy("tier")
+        .agg(
+            *named(
+                tickets=F.sum(size),
+                predicted_saving=F.sum(size * predicted) / F.sum(size),
+                held_out_saving=-F.sum(size * F.col("effect")) / F.sum(size),
+                standard_error=F.sqrt(F.sum(size**2 * variance)) / F.sum(size),
+            )
+        )
+    )

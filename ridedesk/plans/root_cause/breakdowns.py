@@ -1,6 +1,6 @@
 """Where support demand, difficulty and cost come from: issues, cities, trips and riders."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridedesk import domain
@@ -129,6 +129,39 @@ def av_excess_cost_hotspots(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def avoidable_cost_by_issue(spark: SparkSession, source: Source) -> DataFrame:
+    """Show by issue type how much cost goes to cases that weren't settled at the first attempt.
+
+    ``repeat_cost`` is all that repeat tickets cost. ``escalation_premium`` is what escalated
+    primary tickets cost beyond as many unescalated ones, null if there are none to compare with.
+    Hard cases also escalate more, so ``avoidable_share`` is a ceiling on savings, not a forecast.
+    """
+    tables = open_tables(spark, source)
+    escalated = terms.is_primary() & (F.col("was_escalated") == 1)
+    smooth = terms.is_primary() & (F.col("was_escalated") == 0)
+
+    def cost(tickets: Column | None = None) -> Column:
+        return terms.dollars(total("cost_60ths", where=tickets))
+
+    usual_cost = ratio(cost(smooth), F.count_if(smooth))
+    avoidable = F.col("repeat_cost") + F.col("escalation_premium")
+    return (
+        facts.with_costs(tables.support_tickets, tables)
+        .groupBy("issue_type")
+        .agg(
+            *named(
+                support_tickets=F.count("*"),
+                support_cost=cost(),
+                repeat_tickets=F.count_if(~terms.is_primary()),
+                repeat_cost=cost(~terms.is_primary()),
+                escalated_tickets=F.count_if(escalated),
+                escalation_premium=cost(escalated) - usual_cost * F.count_if(escalated),
+            )
+        )
+        .withColumn("avoidable_share", ratio(avoidable, "support_cost"))
+    )
+
+
 def trip_profile_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Show how the stage at which a trip ended, and its distance, bear on contacts and refunds."""
     tables = open_tables(spark, source)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridedesk import domain
-from ridedesk.functions.arithmetic import ratio
+from ridedesk.functions.arithmetic import or_zero, ratio
 from ridedesk.functions.times import day_of, midnight
 from ridedesk.operators.frames import named
 from ridedesk.plans import definitions as terms
@@ -18,32 +18,46 @@ TRAILING_DAYS = 7
 
 def monthly_cost_decomposition(spark: SparkSession, source: Source) -> DataFrame:
     """Split each month's change in support cost into trip growth and change in cost per trip."""
-    tables = open_tables(spark, source)
-    months = rollups.totals_by_trip(
-        _dated_trips(tables),
-        facts.with_costs(tables.support_tickets, tables),
-        ["ride_type", F.trunc(day_of("requested_at"), "month").alias("month_start")],
-        cost_60ths=F.sum("cost_60ths"),
-    ).withColumn("cost_per_trip", ratio("cost_60ths", "trips", terms.DOLLARS_PER_60TH))
-    by_month = Window.partitionBy("ride_type").orderBy("month_start")
+    return _months(open_tables(spark, source)).select(
+        "ride_type",
+        "month_start",
+        "trips",
+        terms.dollars("cost_60ths").alias("support_cost"),
+        "cost_per_trip",
+        *named(
+            cost_change=terms.dollars(_change("cost_60ths")),
+            volume_effect=_change("trips") * _last_month("cost_per_trip"),
+            unit_cost_effect=_change("cost_per_trip") * F.col("trips"),
+        ),
+    )
+
 
-    def last_month(column: str) -> Column:
-        adjacent = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
-        return F.when(adjacent, F.lag(column).over(by_month))
+def monthly_unit_cost_decomposition(spark: SparkSession, source: Source) -> DataFrame:
+    """Split each month's change in cost per trip into contact rate, labor and money paid back.
 
-    def change(column: str) -> Column:
-        return F.col(column) - last_month(column)
+    The three effects add up to ``cost_per_trip_change``. In a month without tickets, the cost per
+    ticket counts as 0.
+    """
 
+    def per_ticket(sixtieths: Column) -> Column:
+        return or_zero(ratio(sixtieths, "support_tickets", terms.DOLLARS_PER_60TH))
+
+    rates = {
+        "tickets_per_trip": ratio("support_tickets", "trips"),
+        "labor_per_ticket": per_ticket(F.col("labor_60ths")),
+        "adjustments_per_ticket": per_ticket(F.col("cost_60ths") - F.col("labor_60ths")),
+    }
+    former_ticket_cost = _last_month("labor_per_ticket") + _last_month("adjustments_per_ticket")
+    months = _months(open_tables(spark, source)).withColumns(rates)
     return months.select(
         "ride_type",
         "month_start",
-        "trips",
-        terms.dollars("cost_60ths").alias("support_cost"),
-        "cost_per_trip",
+        *rates,
         *named(
-            cost_change=terms.dollars(change("cost_60ths")),
-            volume_effect=change("trips") * last_month("cost_per_trip"),
-            unit_cost_effect=change("cost_per_trip") * F.col("trips"),
+            cost_per_trip_change=_change("cost_per_trip"),
+            contact_effect=_change("tickets_per_trip") * former_ticket_cost,
+            labor_effect=_change("labor_per_ticket") * F.col("tickets_per_trip"),
+            adjustment_effect=_change("adjustments_per_ticket") * F.col("tickets_per_trip"),
         ),
     )
 
@@ -107,3 +121,24 @@ def daily_contact_rate_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 def _dated_trips(tables: Tables) -> DataFrame:
     return tables.trips.where(F.col("requested_at").isNotNull())
+
+
+def _months(tables: Tables) -> DataFrame:
+    return rollups.totals_by_trip(
+        _dated_trips(tables),
+        facts.with_costs(tables.support_tickets, tables),
+        ["ride_type", F.trunc(day_of("requested_at"), "month").alias("month_start")],
+        cost_60ths=F.sum("cost_60ths"),
+        labor_60ths=F.sum("labor_60ths"),
+    ).withColumn("cost_per_trip", ratio("cost_60ths", "trips", terms.DOLLARS_PER_60TH))
+
+
+def _last_month(column: str) -> Column:
+    """The ride type's value in the previous calendar month; null if that month had no trips."""
+    by_month = Window.partitionBy("ride_type").orderBy("month_start")
+    adjacent = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
+    return F.when(adjacent, F.lag(column).over(by_month))
+
+
+def _change(column: str) -> Column:
+    return F.col(column) - _last_month(column)

@@ -163,10 +163,9 @@ def test_weighting_removes_a_planted_response_bias(spark, tmp_path):
     assert row.effective_responses == pytest.approx(1280, rel=0.01)
 
 
-def test_uplift_recovers_planted_savings_and_distrusts_luck(spark, tmp_path):
+def planted_trial(folder, segments):
+    """A made-up trial with a size and a true saving per issue type; "harmful" ones escalate."""
     dice = random.Random(8)
-    segments = {"strong": (1500, 12), "mild": (1500, 6), "useless": (1500, 0)}
-    segments |= {"harmful": (1500, 15)} | {f"tiny {n}": (4, 6) for n in range(20)}
     tables = defaultdict(list)
     for issue, (size, saving) in segments.items():
         for n in range(size):
@@ -186,7 +185,13 @@ def test_uplift_recovers_planted_savings_and_distrusts_luck(spark, tmp_path):
                 | {"adjustment_id": name, "adjustment_type": "refund", "created_at": "2026-05-01"}
                 | {"amount": cost}
             )
-    folder = write_tables(tmp_path, **tables)
+    return write_tables(folder, **tables)
+
+
+def test_uplift_recovers_planted_savings_and_distrusts_luck(spark, tmp_path):
+    segments = {"strong": (1500, 12), "mild": (1500, 6), "useless": (1500, 0)}
+    segments |= {"harmful": (1500, 15)} | {f"tiny {n}": (4, 6) for n in range(20)}
+    folder = planted_trial(tmp_path, segments)
     found = keyed(models.learn_workflow_uplift(spark, folder), "issue_type")
 
     def error(column):
@@ -198,3 +203,13 @@ def test_uplift_recovers_planted_savings_and_distrusts_luck(spark, tmp_path):
     order = sorted(found, key=lambda issue: found[issue]["rollout_rank"])
     assert (order[0], order[-1]) == ("strong", "harmful")
     assert found["harmful"]["cumulative_ticket_share"] == 1
+
+
+@pytest.mark.parametrize("savings", [(30, 15, 0), (6, 6, 6)])
+def test_held_out_savings_differ_only_if_the_true_ones_do(spark, tmp_path, savings):
+    folder = planted_trial(tmp_path, {f"issue {n}": (400, savings[n % 3]) for n in range(30)})
+    tiers = models.workflow_uplift_holdout(spark, folder).orderBy("tier").collect()
+    assert sum(tier.tickets for tier in tiers) == 12_000
+    for tier, saving in zip(tiers, savings, strict=True):
+        assert tier.standard_error == pytest.approx(2 * 15 / tier.tickets**0.5, rel=0.1)
+        assert tier.held_out_saving == pytest.approx(saving, abs=3 * tier.standard_error)
