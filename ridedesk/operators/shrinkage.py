@@ -7,7 +7,7 @@ scatter normally around a common one, with a variance estimated from the subgrou
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridedesk.functions.arithmetic import or_zero
@@ -20,38 +20,47 @@ def shrink_effects(moments: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     value of ``within``, is shrunk on its own. Without any variation inside the arms, effects stay.
     """
     n0, n1, effect = F.col("control_n"), F.col("treatment_n"), F.col("effect")
+    noise, scatter = F.col("_noise"), F.col("_scatter")
+    family = Window.partitionBy("metric", *within)
 
-    def overall(value: Column) -> Column:
-        return F.sum(value).over(Window.partitionBy("metric", *within))
-
-    # One variance for all subgroups, since a small subgroup's own is too unsteady to weight by.
-    squares = or_zero(F.col("control_variance") * (n0 - 1)) + or_zero(
-        F.col("treatment_variance") * (n1 - 1)
-    )
-    unit_variance = F.nullif(F.try_divide(overall(squares), overall(n0 + n1 - 2)), F.lit(0.0))
-    noise, between, common = F.col("_noise"), F.col("_between"), F.col("_common")
-    precision = 1 / noise
-
-    # The estimate of the scatter is often 0 by chance. It is kept at or above the uncertainty of
-    # the common effect, which no data could tell apart from 0, so that subgroups stay ordered.
-    excess = overall(precision * (effect - common) ** 2) - (overall(F.lit(1)) - 1)
-    leverage = overall(precision) - overall(precision**2) / overall(precision)
-    scatter = F.when(overall(F.lit(1)) > 1, F.try_divide(excess, leverage))
-    scatter = F.greatest(scatter, 1 / overall(precision))
-
-    weight = 1 / (noise + between)
-    pull = noise * weight
+    weight = 1 / (noise + scatter)
+    total_weight = F.sum(weight).over(family)
+    common_effect = F.sum(weight * effect).over(family) / total_weight
+    pull = noise / (noise + scatter)
+    posterior = {
+        "shrunk_effect": F.coalesce(effect + pull * (common_effect - effect), effect),
+        "shrunk_error": F.sqrt(pull * scatter + pull**2 / total_weight),
+    }
     return (
         moments.where((n0 > 0) & (n1 > 0))
-        .withColumn("_noise", unit_variance * (1 / n0 + 1 / n1))
-        .withColumn("_common", overall(precision * effect) / overall(precision))
-        .withColumn("_between", scatter)
-        .withColumn("_common", overall(weight * effect) / overall(weight))
-        .withColumns(
-            {
-                "shrunk_effect": F.coalesce(effect + pull * (common - effect), effect),
-                "shrunk_error": F.sqrt(pull * between + pull**2 / overall(weight)),
-            }
-        )
-        .drop("_noise", "_between", "_common")
+        .withColumn("_noise", _unit_variance(family) * (1 / n0 + 1 / n1))
+        .withColumn("_scatter", _variance_of_true_effects(effect, noise, family))
+        .withColumns(posterior)
+        .drop("_noise", "_scatter")
     )
+
+
+def _unit_variance(family: WindowSpec) -> Column:
+    """One variance for all subgroups, since a small subgroup's own is too unsteady to weight by."""
+    arms = ("control", "treatment")
+    squares = sum(or_zero(F.col(f"{arm}_variance") * (F.col(f"{arm}_n") - 1)) for arm in arms)
+    freedom = sum(F.col(f"{arm}_n") - 1 for arm in arms)
+    pooled = F.try_divide(F.sum(squares).over(family), F.sum(freedom).over(family))
+    return F.nullif(pooled, F.lit(0.0))
+
+
+def _variance_of_true_effects(effect: Column, noise: Column, family: WindowSpec) -> Column:
+    """How much more the effects differ than their noise explains.
+
+    That estimate is often 0 by chance. It is kept at or above the uncertainty of the common effect,
+    which no data could tell apart from 0, so that the subgroups stay ordered.
+    """
+
+    def weighted(value: Column | int) -> Column:
+        return F.sum(value / noise).over(family)
+
+    subgroups = F.count("*").over(family)
+    heterogeneity = weighted(effect**2) - weighted(effect) ** 2 / weighted(1)
+    leverage = weighted(1) - weighted(1 / noise) / weighted(1)
+    estimate = F.when(subgroups > 1, F.try_divide(heterogeneity - (subgroups - 1), leverage))
+    return F.greatest(estimate, 1 / weighted(1))

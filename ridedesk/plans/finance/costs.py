@@ -16,9 +16,7 @@ from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Source, Tables, open_tables
 
 
-def support_cost_report(
-    spark: SparkSession, source: Source, output: Output = None
-) -> DataFrame:
+def support_cost_report(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Store the financial report and return each ride type's support cost per 1,000 trips.
 
     The report also holds the cost of every ticket and the refund cost per ticket.

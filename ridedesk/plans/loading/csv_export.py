@@ -12,9 +12,7 @@ from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Source, open_tables
 
 
-def export_tables_csv(
-    spark: SparkSession, source: Source, output: Output = None
-) -> DataFrame:
+def export_tables_csv(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Export the eight tables as CSV folders, read them back and count the rows that changed.
 
     Each export is a new version under ``csv/<table>``, which replaces the earlier one as a whole.

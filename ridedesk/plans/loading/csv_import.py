@@ -45,9 +45,7 @@ def load_tickets_typed(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def quarantine_csv_lines(
-    spark: SparkSession, source: Source, output: Output = None
-) -> DataFrame:
+def quarantine_csv_lines(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Set aside every CSV line that doesn't fit its table, with its place and the reason."""
     rejected = (
         csv_lines.judge_lines(open_tables(spark, source).csv_lines)

@@ -14,9 +14,7 @@ from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Source, open_tables
 
 
-def support_kpi_report(
-    spark: SparkSession, source: Source, output: Output = None
-) -> DataFrame:
+def support_kpi_report(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Store the operations report and return its headline: contacts, repeats, escalations, CSAT.
 
     The report also holds performance by ride type, and resolution time and satisfaction by issue.

@@ -36,7 +36,7 @@ def agent_workload(spark: SparkSession, source: Source) -> DataFrame:
     totals = {
         "event_count": F.sum("events"),
         "handled_tickets": F.count_distinct("ticket_id"),
-        "active_days": F.size(F.collect_set("day")).cast("long"),
+        "active_days": F.count_distinct("day"),
         "escalation_events": F.sum("escalations"),
         "handling_minutes": two_places(F.sum("minutes")),
     }

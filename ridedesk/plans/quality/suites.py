@@ -71,17 +71,13 @@ def quality_findings(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def validate_raw_data(
-    spark: SparkSession, source: Source, output: Output = None
-) -> DataFrame:
+def validate_raw_data(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Profile and check the raw tables, store the reports and return the six-line issue summary."""
     findings = store_validation(open_tables(spark, source), TableStore.open(spark, output))
     return _summarize(findings, SUMMARY_LINES, "check_name")
 
 
-def data_quality_audit(
-    spark: SparkSession, source: Source, output: Output = None
-) -> DataFrame:
+def data_quality_audit(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Run the 25 numbered checks, and store the rows and categories behind the main ones."""
     tables = open_tables(spark, source)
     tickets = tables.support_tickets

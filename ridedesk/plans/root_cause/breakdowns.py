@@ -14,9 +14,7 @@ from ridedesk.sources.tables import Source, Tables, open_tables
 DISTANCE_BAND_KM = 5
 
 
-def issue_driver_report(
-    spark: SparkSession, source: Source, output: Output = None
-) -> DataFrame:
+def issue_driver_report(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Store and return each issue type's demand, difficulty and cost within each ride type.
 
     The AV rows are also stored as a list of their own, costliest issue first.
@@ -59,9 +57,7 @@ def issue_driver_report(
     return stored
 
 
-def city_driver_report(
-    spark: SparkSession, source: Source, output: Output = None
-) -> DataFrame:
+def city_driver_report(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Store and return the demand, difficulty and cost of each city and ride type.
 
     The AV ticket counts by city and issue type are stored with it.

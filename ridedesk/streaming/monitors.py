@@ -76,8 +76,10 @@ def stream_experiment_escalations(
     events = (
         read_feed(spark, source, "support_events", pace)
         .where(F.col("ticket_id").isNotNull())
-        .select("ticket_id", flag("escalation_flag").alias("was_escalated"), "handling_minutes")
-        .withColumnRenamed("handling_minutes", "minutes")
+        .select(
+            "ticket_id",
+            *named(was_escalated=flag("escalation_flag"), minutes=F.col("handling_minutes")),
+        )
     )
     totals = RevisableTotals(
         key="ticket_id",
