@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ridedesk import domain
 from ridedesk.functions.times import hours
+from ridedesk.operators.checks import check_links
 from ridedesk.operators.frames import named, union_labelled
-from ridedesk.operators.joins import lookup
 from ridedesk.operators.profiling import key_profile
 from ridedesk.operators.sampling import pick_ids
 from ridedesk.plans import definitions as terms
@@ -113,14 +113,12 @@ def _unused_id(table: DataFrame, key: str) -> Column:
 def _issue_counts(tables: Tables) -> dict[str, DataFrame]:
     """For each fault, a single value: how often the quality checks find it."""
     tickets = tables.support_tickets
-    linked_events = tables.support_events.select("ticket_id").dropna()
-    orphans = lookup(linked_events, tickets.select("ticket_id"), "ticket_id", "left_anti")
-    offenders = {
-        "missing_trip": tickets.where(F.col("trip_id").isNull()),
-        "orphan_event": orphans,
-        "resolved_before_opened": tickets.where(terms.resolved_before_opened()),
-        "invalid_csat": tables.customer_feedback.where(~terms.has_valid_score()),
+    links = {"events": tables.support_events.select("ticket_id")}
+    keys = key_profile(tables.financial_adjustments, "adjustment_id")
+    return {
+        "duplicate_adjustment": keys.select("duplicate_keys"),
+        "missing_trip": tickets.agg(F.count_if(F.col("trip_id").isNull())),
+        "orphan_event": check_links(links, tickets.select("ticket_id")).select("orphan_rows"),
+        "resolved_before_opened": tickets.agg(F.count_if(terms.resolved_before_opened())),
+        "invalid_csat": tables.customer_feedback.agg(F.count_if(~terms.has_valid_score())),
     }
-    duplicates = key_profile(tables.financial_adjustments, "adjustment_id").select("duplicate_keys")
-    counts = {fault: rows.agg(F.count("*")) for fault, rows in offenders.items()}
-    return {"duplicate_adjustment": duplicates, **counts}

@@ -60,13 +60,9 @@ class KeyedTable:
         if version is not None and version <= newest:
             return False
         store = self.store.at(newest + 1 if version is None else version)
-        rows = rows.select(self.schema.names)
-        if not snapshot:
-            store.write(self._snapshots, rows)
-        elif len(change_sets) >= self.max_change_sets:
-            store.write(self._snapshots, self._overlay(self.read(), rows))
-        else:
-            store.write(self._changes, rows)
+        store.write(self._changes if snapshot else self._snapshots, rows.select(self.schema.names))
+        if len(change_sets) >= self.max_change_sets:
+            store.write(self._snapshots, self.read())
         return True
 
     @property

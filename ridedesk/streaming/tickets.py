@@ -54,24 +54,25 @@ def stream_repeat_contacts(
     """Raise one alert for each ticket that repeats a resolved one within seven days.
 
     The feed is joined to itself, so parent and repeat may arrive in either order. Time is cut into
-    stretches as long as the repeat window, and these are part of the join key: a parent waits in
-    the two that its window touches, which spreads a much-repeated parent over several tasks.
+    stretches as long as the repeat window, and these are part of the join key, which spreads a
+    much-repeated parent over several tasks. A repeat looks for a parent that was resolved in its
+    own stretch or in the one before.
     """
+    window_micros = domain.REPEAT_WINDOW_HOURS * MICROS_PER_HOUR
 
     def stretch(moment: str) -> Column:
         micros = epoch_micros(moment)
         return micros - F.pmod(micros, F.lit(window_micros))
 
-    window_micros = domain.REPEAT_WINDOW_HOURS * MICROS_PER_HOUR
     tickets = read_feed(spark, source, "support_tickets", pace)
     same_case = ["parent_ticket_id", "rider_id", "issue_type"]
     repeats = tickets.select("ticket_id", *same_case, "opened_at").dropna()
     parents = tickets.select("ticket_id", "rider_id", "issue_type", "resolved_at").dropna()
-    touched = F.array(stretch("resolved_at"), stretch("resolved_at") + window_micros)
-    waiting = parents.toDF(*same_case, "resolved_at").withColumn("stretch", F.explode(touched))
+    parents = parents.toDF(*same_case, "resolved_at").withColumn("stretch", stretch("resolved_at"))
+    searched = F.array(stretch("opened_at"), stretch("opened_at") - window_micros)
     alerts = (
-        repeats.withColumn("stretch", stretch("opened_at"))
-        .join(waiting, [*same_case, "stretch"])
+        repeats.withColumn("stretch", F.explode(searched))
+        .join(parents, [*same_case, "stretch"])
         .where(terms.in_repeat_window("opened_at", "resolved_at"))
         .withColumn("hours_after_resolution", hours_between("resolved_at", "opened_at"))
         .select(*repeats.columns, "hours_after_resolution")

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from ridedesk import TableStore, open_tables, streaming
 from ridedesk.sources.csv_lines import route_lines, split_into_tables
+from ridedesk.sources.keyed_table import KeyedTable
 from ridedesk.sources.schemas import SCHEMAS
 from ridedesk.streaming import revisable_totals
 from ridedesk.streaming.running import Pace
@@ -95,6 +96,14 @@ def test_totals_stay_right_when_summaries_are_merged(spark, tmp_path, monkeypatc
     assert len(list(tmp_path.glob("out/*/merged_summaries/*"))) == 2
 
 
+def test_ticket_states_stay_right_when_their_table_is_compacted(spark, tmp_path):
+    events = awkward_tables()["support_events"]
+    folder = write_tables(tmp_path / "in", KeyedTable.max_change_sets + 3, support_events=events)
+    states = streaming.stream_ticket_state(spark, folder, tmp_path / "out", FILE_BY_FILE)
+    assert_same_rows(states, stated_rows(folder, "stream_ticket_state"))
+    assert len(list(tmp_path.glob("out/*/tickets/snapshots/*"))) == 2
+
+
 def test_a_file_with_an_old_modification_time_still_counts(spark, tmp_path):
     event = {"ticket_id": "K", "event_time": "2026-01-01"}
     folder = write_tables(tmp_path / "in", support_events=[event | {"event_id": "E1"}])
