@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -24,15 +25,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         _list_jobs()
         return
 
-    parameters = inspect.signature(JOBS[arguments.job]).parameters
-    is_stream = "pace" in parameters
-    if is_stream and not arguments.input:
-        parser.error("a stream reads its feed from --input")
-    if arguments.every and not is_stream:
-        parser.error("--every is for streams only")
-    options = {"output": arguments.output} if "output" in parameters else {}
-    if is_stream:
-        options["pace"] = replace(parameters["pace"].default, interval=arguments.every)
+    try:
+        options = _job_options(arguments)
+    except ValueError as error:
+        parser.error(str(error))
 
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("ridedesk").setLevel(logging.INFO)
@@ -56,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--stored", help="output folder in which an earlier load stored the tables")
     source.add_argument("--csv", nargs="+", type=_table_and_path, metavar="TABLE=PATH")
     run.add_argument("--output", help="folder for the job's tables, and its result under results/")
+    run.add_argument("--set", nargs="+", default=[], metavar="OPTION=VALUE", help="job options")
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, e.g. '1 minute'")
     run.add_argument("--rows", type=int, default=30, help="rows to show (default: %(default)s)")
     run.add_argument("--sort", nargs="+", metavar="COLUMN", help="order of the rows shown")
@@ -71,6 +68,34 @@ def _table_and_path(text: str) -> tuple[str, str]:
     return table, path
 
 
+def _job_options(arguments: argparse.Namespace) -> dict[str, object]:
+    parameters = list(inspect.signature(JOBS[arguments.job]).parameters.values())
+    defaults = {parameter.name: parameter.default for parameter in parameters[2:]}
+    options = {"output": arguments.output} if "output" in defaults else {}
+    if "pace" in defaults:
+        if not arguments.input:
+            raise ValueError("a stream reads its feed from --input")
+        options["pace"] = replace(defaults["pace"], interval=arguments.every)
+    elif arguments.every:
+        raise ValueError("--every is for streams only")
+
+    settable = [name for name in defaults if name not in options]
+    for name, _, text in (setting.partition("=") for setting in arguments.set):
+        if name not in settable:
+            raise ValueError(f"{arguments.job} has no option {name!r}, only {settable}")
+        options[name] = _like(defaults[name], text)
+    return options
+
+
+def _like(default: object, text: str) -> object:
+    """Text as a value of the default's type; lists are separated by commas."""
+    if isinstance(default, date):
+        return date.fromisoformat(text)
+    if isinstance(default, tuple):
+        return tuple(text.split(","))
+    return int(text) if isinstance(default, int) else text
+
+
 def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
     if arguments.input:
         return arguments.input

@@ -7,6 +7,7 @@ from ridedesk.operators.frames import union_all
 from ridedesk.operators.joins import narrowed_to
 from ridedesk.plans.maintenance.tickets import merge_updates
 from ridedesk.plans.marts.layouts import ticket_mart
+from ridedesk.plans.marts.publishing import publish_marts
 from ridedesk.runtime.scratch import materialize
 from ridedesk.sources.keyed_table import KeyedTable
 from ridedesk.sources.schemas import TICKET_COLUMNS
@@ -16,11 +17,14 @@ from ridedesk.sources.tables import Source, Tables, open_tables
 CURRENT_TICKET_MART = "current_ticket_mart"
 
 
-def refresh_ticket_mart(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def refresh_ticket_mart(
+    spark: SparkSession, source: Source, output: Output = None, schema: str | None = None
+) -> DataFrame:
     """Apply ticket changes to the stored ticket mart and list its inserted and updated rows.
 
     Only the changed tickets and their former and present parents are rebuilt, and only rows that
     differ are written. The mart ends up equal to a full rebuild, also after an interrupted refresh.
+    Given a ``schema``, all three marts are then published there from the refreshed rows.
     """
     tables = open_tables(spark, source)
     store = TableStore.open(spark, output)
@@ -41,6 +45,8 @@ def refresh_ticket_mart(spark: SparkSession, source: Source, output: Output = No
         .drop("before")
     )
     mart.upsert(changes)
+    if schema:
+        publish_marts(tables, store, schema, mart.read())
     return changes.select(
         "ticket_id",
         "change_type",

@@ -51,9 +51,15 @@ def publish_analytics_marts(
     return control_totals(marts)
 
 
-def publish_marts(tables: Tables, store: TableStore, schema: str) -> dict[str, DataFrame]:
-    """Publish the ticket mart, then the two others on top of it, and read each back by name."""
-    tickets = publish(store, layouts.TICKET_MART, layouts.ticket_mart(tables), schema)
+def publish_marts(
+    tables: Tables, store: TableStore, schema: str, tickets: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Publish the ticket mart, then the two others on top of it, and read each back by name.
+
+    ``tickets`` are the rows of the ticket mart, if they needn't be built from the tables.
+    """
+    tickets = layouts.ticket_mart(tables) if tickets is None else tickets
+    tickets = publish(store, layouts.TICKET_MART, tickets, schema)
     dependents = {
         layouts.TRIP_MART: layouts.trip_mart(tables.trips, tickets),
         layouts.EXPERIMENT_MART: layouts.experiment_mart(tables.experiment_assignments, tickets),

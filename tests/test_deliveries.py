@@ -84,6 +84,18 @@ def test_the_command_line_goes_from_csv_files_to_a_report(spark, tmp_path):
     assert keyed(store.read("rejected_lines"), "line_no", value="reason") == {3: "bad_structure"}
 
 
+def test_the_command_line_passes_options_to_the_job(spark, awkward, tmp_path):
+    command = ["run", "open_ticket_backlog", "--input", str(awkward), "--output", str(tmp_path)]
+    main([*command, "--set", "first_day=2026-03-07", "last_day=2026-03-08"])
+    backlog = TableStore.open(spark, tmp_path).read("results/open_ticket_backlog")
+    whole_period = stated_rows(awkward, "open_ticket_backlog")
+    days = {"2026-03-07", "2026-03-08"}
+    assert_same_rows(backlog, [row for row in whole_period if str(row["report_date"]) in days])
+    for mistake in (["--set", "colour=red"], ["--set", "last_day=soon"], ["--every", "1 minute"]):
+        with pytest.raises(SystemExit):
+            main([*command, *mistake])
+
+
 def test_a_new_export_replaces_the_earlier_one(spark, awkward, empty, tmp_path):
     store = TableStore.open(spark, tmp_path)
     for source in (empty, awkward):

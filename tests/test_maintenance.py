@@ -53,9 +53,11 @@ def test_a_child_that_changes_parents_flips_both_of_their_flags(spark, tmp_path)
             parent | {"update_id": 2, "ticket_id": "same"},
         ],
     )
-    changes = maintenance.refresh_ticket_mart(spark, folder)
+    changes = maintenance.refresh_ticket_mart(spark, folder, schema="refresh_test")
     flags = keyed(changes, "ticket_id", value="had_repeat_contact")
     assert flags == {"old": 0, "new": 1, "child": 0}
+    published = spark.table("refresh_test.mart_ticket_performance")
+    assert keyed(published, "ticket_id", value="had_repeat_contact") == flags | {"same": 0}
 
 
 def test_repairs_reach_the_stored_table_and_leave_nothing_to_repair(spark, tmp_path):
