@@ -74,6 +74,12 @@ def awkward_reordered(tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("reordered"), files=2, **backwards)
 
 
+@pytest.fixture(scope="session")
+def tiny(tmp_path_factory) -> Path:
+    three_rows = {table: rows[:3] for table, rows in awkward_tables(seed=2).items()}
+    return write_tables(tmp_path_factory.mktemp("tiny"), **three_rows)
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("empty"))

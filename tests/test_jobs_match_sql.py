@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state is compared with that statement, on three sets of tables."""
+"""Every job whose result SQL can state is compared with that statement, on four sets of tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -10,7 +10,7 @@ from ridedesk.runtime.session import overridden
 from tests.helpers import AS_IF_LARGE, assert_same_rows, rows_of, stated_rows
 
 STATED_JOBS = sorted(JOBS.keys() & statement_names())
-SETTINGS = {"sample": {}, "awkward": AS_IF_LARGE, "empty": {}}
+SETTINGS = {"sample": {}, "awkward": AS_IF_LARGE, "tiny": {}, "empty": {}}
 
 
 @pytest.fixture(scope="module", params=SETTINGS)
