@@ -19,7 +19,7 @@ SELECT
     m.contacts * (m.labor + m.paid) - p.contacts * (p.labor + p.paid) AS cost_per_trip_change,
     (m.contacts - p.contacts) * (p.labor + p.paid) AS contact_effect,
     (m.labor - p.labor) * m.contacts AS labor_effect,
-    cost_per_trip_change - contact_effect - labor_effect AS adjustment_effect
+    (m.paid - p.paid) * m.contacts AS adjustment_effect
 FROM months m
 LEFT JOIN months p
     ON p.ride_type IS NOT DISTINCT FROM m.ride_type
