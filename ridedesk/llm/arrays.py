@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -74,6 +75,11 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[offsets[:-1]], np.diff(offsets)
 
 
+def among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Whether each value is one of the members, by hashing."""
+    return pc.is_in(values, pa.array(members)).to_numpy(zero_copy_only=False)
+
+
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable argsort of non-negative integers; several times faster if an index fits in too."""
     index_bits = len(keys).bit_length()

@@ -8,12 +8,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridedesk.llm.embedding_dedup import Search, near_duplicate_vectors
+from ridedesk.llm.jaccard_join import similar_documents
 from ridedesk.llm.language import identify_language, train_language_model
 from ridedesk.llm.packing import pack, token_pieces
 from ridedesk.llm.quality import score_quality, train_quality_model
 from ridedesk.llm.secret_examples import starter_findings
 from ridedesk.llm.secrets import scan_secrets, train_secret_forest
 from ridedesk.llm.sentence_pieces import PieceModel, encode_pieces
+from ridedesk.llm.substring_dedup import remove_repeated_passages
+from ridedesk.llm.suffix_array_dedup import remove_repeated_bytes
 from ridedesk.llm.token_ids import TokenizerFile
 
 SEQUENCE_TOKENS = 2048
@@ -32,6 +36,37 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.98 within its label, and whether it is the one to keep."""
+    linked = near_duplicate_vectors(read_table(spark, folder, "embeddings"), Search(threshold=0.98))
+    return linked.select("vec_id", "n_links", "component_id", "kept", "audited_recall")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when all strings of 200 bytes that occur twice are removed."""
+    return remove_repeated_bytes(read_table(spark, folder), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when runs of 13 words that an earlier one has are removed."""
+    spaced = F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\t-\r]\s*| \s+", " ")
+    return remove_repeated_passages(read_table(spark, folder), min_words=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+    )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's family of near copies, linked where 90% of their 3-word shingles agree."""
+    linked = similar_documents(read_table(spark, folder), shingle_words=3, threshold=0.9)
+    return linked.select("doc_id", "n_shingles", "component_id")
+
+
 def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as byte-level BPE pieces of sequence length at most, each with a checksum."""
     tokenizer = TokenizerFile.read(tokenizer_path(BYTE_BPE_FILE, tokenizer_dir))

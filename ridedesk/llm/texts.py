@@ -43,6 +43,22 @@ class Texts:
         data = self.data.tobytes()
         return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
+    def joined(self, starts: np.ndarray, ends: np.ndarray) -> bytes:
+        """Stretches of the data, end to end."""
+        data = memoryview(self.data)
+        return b"".join([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
+
+    def without(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
+        """The texts after cutting out sorted, disjoint stretches that each lie within one text."""
+        kept = np.ones(len(self.data), bool)
+        kept[ranges(starts, ends - starts)] = False
+        cut_before = offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)]
+        return Texts(self.data[kept], self.offsets - cut_before)
+
+    def hashes(self) -> np.ndarray:
+        """The bytes themselves, so that a text can be read by bytes just as by :class:`Words`."""
+        return self.data
+
     def words(self) -> "Words":
         """The runs of bytes other than ASCII white space."""
         solid = np.zeros(len(self.data) + 2, bool)
@@ -67,6 +83,10 @@ class Words:
         """The words in each text."""
         return np.diff(self.offsets)
 
+    def slices(self, firsts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """Copies of stretches of words, with the white space between them."""
+        return Texts(self.data, self.offsets).slices(self.starts[firsts], self.ends[ends - 1])
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, read eight bytes at a time."""
         padded = np.append(self.data, np.zeros(8, np.uint8))
