@@ -50,6 +50,10 @@ LABELLERS = {
     "commonest_word": Labeller(good=0.15, bad=0.25, min_words=30),
 }
 
+# Each rule sees one kind of defect. Unbounded, the rules that overlap on the commonest kind would
+# seem to find all junk, and their silence would then outvote the rules for every other kind.
+_MAX_ON_BAD = 0.5
+
 _PLACES = 3 ** np.arange(len(LABELLERS))
 _EM_ROUNDS = 200
 _SHAPE_BYTES = 4
@@ -72,8 +76,11 @@ class LabelModel:
     accuracy_on_bad: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray) -> "LabelModel":
-        """Expectation-maximisation over distinct rows of votes and how often each occurs."""
+    def fit(cls, votes: np.ndarray, counts: np.ndarray, max_on_bad: float = 1.0) -> "LabelModel":
+        """Expectation-maximisation over distinct rows of votes and how often each occurs.
+
+        No labeller is credited with finding more than ``max_on_bad`` of the bad documents.
+        """
         says_good, says_bad = votes == GOOD, votes == BAD
         voted = says_good | says_bad
         posterior = 0.3 ** says_bad.sum(axis=1)
@@ -83,7 +90,7 @@ class LabelModel:
             model = cls(
                 (good.sum() + 2) / (counts.sum() + 3),
                 (good @ says_good + 9.9) / (good @ voted + 10),
-                (bad @ says_bad + 1) / (bad @ voted + 3),
+                np.minimum((bad @ says_bad + 1) / (bad @ voted + 3), max_on_bad),
             )
             posterior = model.posterior(votes)
         return model
@@ -112,7 +119,7 @@ def train_quality_model(docs: DataFrame, max_training_rows: int = 10_000) -> Qua
     pattern = text_function(lambda: lambda text: _Profile(text).pattern(), "long")
     seen = docs.select(pattern("text").alias("pattern")).groupBy("pattern").count()
     seen = seen.toArrow().sort_by("pattern")
-    labels = LabelModel.fit(_votes(seen["pattern"]), seen["count"].to_numpy())
+    labels = LabelModel.fit(_votes(seen["pattern"]), seen["count"].to_numpy(), _MAX_ON_BAD)
 
     example = text_function(
         lambda: lambda text: _Profile(text).example(),
