@@ -6,24 +6,37 @@ here instead.
 """
 
 import re
-from collections.abc import Sequence
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridedesk.functions.arithmetic import holds
+from ridedesk.runtime.scratch import materialize_measuring
 from ridedesk.runtime.session import parallelism
 
-# A key with about this many rows is spread over all tasks. The session setting overrides it.
+# A key with about this many rows is spread over several tasks. The session setting overrides it.
 HOT_KEY_ROWS_SETTING = "spark.ridedesk.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# A key beyond the hottest 500 holds at most 0.2% of the rows and takes the ordinary join.
-MAX_HOT_KEYS = 500
+# More hot keys than this are joined by a plain shuffle, which adaptive execution can split.
+MAX_BROADCAST_HOT_KEYS = 500_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+_SALTS_PER_HOT_KEY_ROWS = 4
 _SALTS_PER_TASK = 4
-_SALT = "_salt"
+_SALT, _SALTS = "_salt", "_salts"
+
+
+class HotKeys(NamedTuple):
+    """A stored table of ``key`` and the number of ``salts`` to spread it over, and its size."""
+
+    table: DataFrame
+    size: int
+
+
+_found_in: WeakKeyDictionary[DataFrame, dict[tuple[str, int], HotKeys]] = WeakKeyDictionary()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -34,13 +47,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent values of a column, null included, found on a sample of that column."""
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    counts = rows.select(F.col(key).alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    hottest = counts.where(F.col("count") >= fraction * threshold).orderBy(F.desc("count"))
-    return [row.key for row in hottest.take(MAX_HOT_KEYS)]
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """All frequent values of a column, null included, with salts in proportion to their rows.
+
+    They are found on a sample of that column, once for each frame and column.
+    """
+    spark = rows.sparkSession
+    threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    found = _found_in.setdefault(rows, {})
+    if (key, threshold) not in found:
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
+        sample = rows.select(F.col(key).alias("key")).sample(fraction, seed=0)
+        heat = F.col("count") / (fraction * threshold)
+        most = F.lit(_SALTS_PER_TASK * parallelism(spark))
+        salts = F.least(F.ceil(heat * _SALTS_PER_HOT_KEY_ROWS), most).alias("salts")
+        hot = sample.groupBy("key").count().where(heat >= 1).select("key", salts)
+        found[key, threshold] = HotKeys(*materialize_measuring(hot, F.count("*")))
+    return found[key, threshold]
 
 
 def lookup(
@@ -49,28 +72,33 @@ def lookup(
     key: str,
     how: str = "left",
     keys_like: DataFrame | None = None,
+    row_id: str | None = None,
 ) -> DataFrame:
-    """Join rows to a table that holds each key at most once, spreading hot keys over all tasks.
+    """Join rows to a table that holds each key at most once, spreading hot keys over the tasks.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``, and the result is always that
     of the plain join. If ``rows`` are costly to compute, ``keys_like`` names a cheaper frame with
-    the same mix of keys to search for the hot ones.
+    the same mix of keys to search for the hot ones. ``row_id`` tells the rows of a key apart. It
+    defaults to the first other column, which is wrong after a join has moved its key to the front.
     """
     sampled = rows if keys_like is None else keys_like
-    hot = [] if fits_broadcast(sampled) or fits_broadcast(table) else hot_keys(sampled, key)
-    if not hot:
+    if fits_broadcast(sampled) or fits_broadcast(table) or not hot_keys(sampled, key).size:
         return rows.join(table, key, how)
 
-    # A row's salt comes from its first other column, usually its id, and from its input partition,
-    # which parts exact copies too. Unlike a random number, a retried task reproduces it.
-    identity = [name for name in rows.columns if name != key][:1]
-    salts = _SALTS_PER_TASK * parallelism(rows.sparkSession)
-    is_hot = _is_among(key, hot)
-    scattered = F.pmod(F.hash(*identity, F.spark_partition_id()), F.lit(salts))
-    own_salt = F.when(is_hot, scattered).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn(_SALT, own_salt)
-    return salted.join(table.withColumn(_SALT, every_salt), [key, _SALT], how).drop(_SALT)
+    hot, size = hot_keys(sampled, key)
+    hot = hot.toDF("_hot_key", _SALTS)
+    hot = F.broadcast(hot) if size <= MAX_BROADCAST_HOT_KEYS else hot
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return marked.withColumn(_SALT, salt).drop(*hot.columns)
+
+    # The input partition parts exact copies too. Unlike a random number, a retry reproduces it.
+    identity = [row_id] if row_id else rows.drop(key).columns[:1]
+    salts = F.coalesce(_SALTS, F.lit(1))
+    own_salt = F.pmod(F.hash(*identity, F.spark_partition_id()), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return salted(rows, own_salt).join(salted(table, every_salt), [key, _SALT], how).drop(_SALT)
 
 
 def combined_key(*columns: str) -> Column:
@@ -87,13 +115,5 @@ def with_membership(
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop rows with other keys early if that needs no shuffle; otherwise keep them all.
-
-    This only saves work ahead of an aggregation whose result is joined to the same keys anyway.
-    """
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
-
-
-def _is_among(key: str, values: Sequence) -> Column:
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return listed | F.col(key).isNull() if None in values else listed
+    """The rows whose key is in ``keys``, a single column of distinct values named like the key."""
+    return lookup(rows, keys, *keys.columns, how="left_semi").select(rows.columns)

@@ -19,8 +19,8 @@ from ridedesk.runtime.session import parallelism
 
 # Slices reach their tasks by hashing, so it takes many per task for the load to even out.
 SLICES_PER_TASK = 16
-MAX_CUTS = 16_384
 MIN_SLICE_ROWS = 1_024
+MAX_SLICE_ROWS = 8_000_000
 SAMPLES_PER_SLICE = 8
 
 _KEY = "_order_key"
@@ -122,7 +122,7 @@ def in_order(
         outside.append(measure.outside(F.col(name), across_slices).alias(f"_out_{name}"))
         combined.append(measure.combine(F.col(f"_in_{name}"), F.col(f"_out_{name}")).alias(name))
 
-    # One row per slice of a cut group: at most twice MAX_CUTS, so it is safe to broadcast.
+    # One row per slice: a few for each task or input split, so it is safe to broadcast.
     surroundings = (
         cuts.with_slice(rows, how="inner")
         .groupBy(*group_by, _SLICE)
@@ -186,7 +186,7 @@ class _Cuts:
         """Start each row at the first slice of its group, and add the number of the last."""
         if not self.group_by:
             return rows.withColumns({_SLICE: F.lit(0), _LAST_SLICE: F.size(self.slices) - 1})
-        # One row per cut group, so at most MAX_CUTS.
+        # One row per cut group, so fewer than there are slices.
         ranges = (
             rows.sparkSession.range(0, 1, numPartitions=1)
             .select(F.posexplode(self.slices["group"]).alias(_SLICE, _GROUP))
@@ -204,10 +204,10 @@ def _find_cuts(
     row_count = rows.count()
     if row_count <= MIN_SLICE_ROWS:
         return None
-    wanted = min(SLICES_PER_TASK * parallelism(rows.sparkSession), MAX_CUTS // 2)
-    slice_rows = max(row_count / wanted, MIN_SLICE_ROWS)
+    even_share = row_count / (SLICES_PER_TASK * parallelism(rows.sparkSession))
+    slice_rows = min(max(even_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
     keys = rows.select(*named(group=_struct(group_by or [F.lit(0)]), start=_struct(order_by)))
-    sample = keys.sample(SAMPLES_PER_SLICE / slice_rows, seed=0).limit(MAX_CUTS * SAMPLES_PER_SLICE)
+    sample = keys.sample(SAMPLES_PER_SLICE / slice_rows, seed=0)
 
     sampled = F.sort_array(F.collect_list("start"))
     spaced = F.filter(sampled, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)

@@ -40,7 +40,8 @@ def faulty_tickets(spark: SparkSession, source: Source) -> DataFrame:
         ("parent_ticket_id", tickets, "parent_known"),
         ("initial_agent_id", tables.agents, "agent_known"),
     ):
-        linked = lookup(linked, rules.known(parent, column, marker), column, keys_like=tickets)
+        known = rules.known(parent, column, marker)
+        linked = lookup(linked, known, column, keys_like=tickets, row_id="ticket_id")
     ticket_rules = rules.ticket_rules() | {
         "missing_trip": F.col("trip_id").isNull(),
         "unknown_trip": F.col("trip_id").isNotNull() & F.col("trip_known").isNull(),
@@ -82,6 +83,7 @@ def suspect_adjustments(spark: SparkSession, source: Source) -> DataFrame:
         rules.known(tables.support_tickets, "ticket_id", "ticket_known"),
         "ticket_id",
         keys_like=tables.financial_adjustments,
+        row_id="adjustment_id",
     )
     suspicions = rules.adjustment_rules() | {
         "invalid_ticket": F.col("ticket_known").isNull(),

@@ -72,7 +72,8 @@ def _with_verdict(events: DataFrame, tables: Tables) -> DataFrame:
     """Events with the first fault that applies to each as ``verdict``, or ``ok``."""
     agents = known(tables.agents, "agent_id", "agent_known")
     tickets = known(tables.support_tickets, "ticket_id", "ticket_known")
-    linked = lookup(lookup(events, agents, "agent_id"), tickets, "ticket_id", keys_like=events)
+    linked = lookup(events, agents, "agent_id")
+    linked = lookup(linked, tickets, "ticket_id", keys_like=events, row_id="event_id")
     verdict = (
         F.when(F.col("ticket_id").isNull(), "missing_ticket")
         .when(F.col("ticket_known").isNull(), "unknown_ticket")
