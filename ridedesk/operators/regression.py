@@ -1,8 +1,8 @@
-"""Ridge and logistic regression on categorical factors, fitted with MLlib.
+"""Logistic regression on categorical factors, fitted with MLlib.
 
 Rows that agree in all factors are first merged into one weighted cell. That gives the same optimum,
-and the solver iterates over the cells instead of the rows. Only the model itself, one number per
-factor level, leaves the executors.
+and the solver iterates over the cells instead of the rows. Only the model leaves the executors, and
+its terms are indicators or hashed levels, so its size is bounded whatever the data hold.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +18,8 @@ from ridedesk.functions.literals import literal_map
 from ridedesk.operators.frames import named, one_row_each
 from ridedesk.runtime.scratch import cached, materialize
 
-# More levels than this means that a factor is an id, not a category; the fit refuses to start.
-MAX_TERMS = 100_000
+# Levels are hashed to this many terms. Among a few hundred levels, two rarely share one.
+HASHED_TERMS = 2**17
 
 # When the solver stops. Predictions settle long before overlapping effects have found their shares.
 EFFECT_TOLERANCE = 1e-10
@@ -34,9 +33,9 @@ def term(factor: Column | str, level: Column | str) -> Column:
     return F.concat_ws("=", F.lit(factor), as_column(level).cast("string"))
 
 
-def level_terms(factors: Sequence[str]) -> list[Column]:
-    """A term for every level of each factor, none being dropped."""
-    return [term(factor, factor) for factor in factors]
+def hashed_terms(factors: Sequence[str]) -> list[Column]:
+    """For each factor, the one of ``HASHED_TERMS`` terms that the row's level falls on."""
+    return [F.pmod(F.hash(term(name, name)), HASHED_TERMS).cast("string") for name in factors]
 
 
 def indicator_terms(factors: Sequence[str]) -> list[Column]:
@@ -71,32 +70,13 @@ class AdditiveModel:
         return 1 / (1 + F.exp(-self.prediction()))
 
 
-def fit_ridge(cells: DataFrame, terms: Sequence[Column], penalty: float) -> AdditiveModel:
-    """Minimize the summed squared errors plus ``penalty`` times the summed squared effects."""
-    weight = F.col("row_count")
-    label = F.col("outcome_sum").cast("double") / weight
-    cell_count, row_count, outcome_sum = _totals(cells)
-    mean = outcome_sum / row_count if row_count else 0.0
-    (squares,) = cells.agg(F.sum(weight * (label - mean) ** 2)).first()
-    if not squares:
-        return AdditiveModel(terms, mean, {})
-
-    # MLlib averages the loss and divides the penalty by the label's spread; a standardized label
-    # makes that spread 1.
-    spread = (squares / row_count) ** 0.5
-    examples = cells.withColumns({"_label": (label - mean) / spread, "_weight": weight})
-    solver = LinearRegression(regParam=penalty / row_count, tol=EFFECT_TOLERANCE)
-    standardized = _fit(solver, examples, terms, cell_count)
-    effects = {name: effect * spread for name, effect in standardized.effects.items()}
-    return AdditiveModel(terms, mean + standardized.intercept * spread, effects)
-
-
 def fit_logistic(
     cells: DataFrame, terms: Sequence[Column], penalty: float, tolerance: float = EFFECT_TOLERANCE
 ) -> AdditiveModel | None:
     """Minimize the summed log loss plus half of ``penalty`` times the summed squared effects.
 
-    The outcome is 0 or 1. Unless both occur there is no finite optimum, and the result is None.
+    ``terms`` come from :func:`hashed_terms` or :func:`indicator_terms`. The outcome is 0 or 1.
+    Unless both occur there is no finite optimum, and the result is None.
     """
     cell_count, row_count, positives = _totals(cells)
     if not 0 < positives < row_count:
@@ -121,7 +101,7 @@ def _totals(cells: DataFrame) -> tuple[int, int, float]:
 
 
 def _fit(
-    solver: LinearRegression | LogisticRegression,
+    solver: LogisticRegression,
     examples: DataFrame,
     terms: Sequence[Column],
     cell_count: int,
@@ -131,9 +111,7 @@ def _fit(
     # A fixed order makes the solver's floating-point sums come out the same in every run.
     arranged = listed.repartition(cell_count // _CELLS_PER_TASK + 1, "terms")
     with cached(arranged.sortWithinPartitions("terms", "_label")) as training:
-        found = training.select(F.explode("terms")).distinct().take(MAX_TERMS + 1)
-        if len(found) > MAX_TERMS:
-            raise ValueError(f"the factors have more than {MAX_TERMS} levels")
+        found = training.select(F.explode("terms")).distinct().collect()
         vocabulary = sorted(name for (name,) in found) or [""]
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
         solver.setParams(labelCol="_label", weightCol="_weight", standardization=False, maxIter=500)

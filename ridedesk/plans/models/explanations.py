@@ -8,11 +8,11 @@ from ridedesk.functions.arithmetic import holds, ratio, total
 from ridedesk.operators import regression
 from ridedesk.operators.frames import named, one_row_each
 from ridedesk.operators.joins import with_membership
+from ridedesk.operators.ridge import INTERCEPT, fit_ridge
 from ridedesk.plans import definitions as terms
 from ridedesk.plans import facts
 from ridedesk.sources.tables import Source, open_tables
 
-INTERCEPT = "intercept"
 COST_FACTORS = ("city", "ride_type", "issue_type", "channel", "priority")
 
 # A light ridge penalty: it makes the fit unique and tames rare levels, and hardly moves the rest.
@@ -25,11 +25,9 @@ def learn_cost_drivers(spark: SparkSession, source: Source) -> DataFrame:
     on_trips = facts.with_trip(tables.support_tickets, tables, "city", "ride_type", how="inner")
     costed = facts.with_costs(on_trips, tables)
     cells = regression.summarize_cells(costed, COST_FACTORS, "cost_60ths")
-    model = regression.fit_ridge(cells, regression.level_terms(COST_FACTORS), PENALTY)
+    effects = fit_ridge(cells, COST_FACTORS, PENALTY)
 
     levels = {INTERCEPT: F.lit(None).cast("string")} | {name: F.col(name) for name in COST_FACTORS}
-    level_effect = model.effect(regression.term(F.col("factor"), "level"))
-    effect = F.when(F.col("factor") == INTERCEPT, model.intercept).otherwise(level_effect)
     return (
         cells.select("row_count", "outcome_sum", one_row_each(levels, "factor", "level"))
         .groupBy("factor", "level")
@@ -39,7 +37,10 @@ def learn_cost_drivers(spark: SparkSession, source: Source) -> DataFrame:
                 avg_cost=ratio(F.sum("outcome_sum"), F.sum("row_count"), terms.DOLLARS_PER_60TH),
             )
         )
-        .withColumn("effect", terms.dollars(effect))
+        .withColumn("term", regression.term(F.col("factor"), "level"))
+        .join(effects, "term")
+        .withColumn("effect", terms.dollars("effect"))
+        .drop("term")
     )
 
 

@@ -55,7 +55,9 @@ def learn_escalation_risk(
     )
     dated = tables.support_tickets.where(F.col("opened_at").isNotNull())
     in_context = facts.with_trip(dated, tables, "ride_type", "trip_status")
-    in_context = lookup(in_context, first_agents, "initial_agent_id", keys_like=dated)
+    in_context = lookup(
+        in_context, first_agents, "initial_agent_id", keys_like=dated, row_id="ticket_id"
+    )
     tickets = materialize(
         facts.with_escalation(in_context, tables)
         .withColumn("is_repeat", ~terms.is_primary())
@@ -63,7 +65,7 @@ def learn_escalation_risk(
         .select("ticket_id", "is_past", "was_escalated", *RISK_FACTORS)
     )
     cells = regression.summarize_cells(tickets.where("is_past"), RISK_FACTORS, "was_escalated")
-    risk = regression.fitted_probability(cells, regression.level_terms(RISK_FACTORS), PENALTY)
+    risk = regression.fitted_probability(cells, regression.hashed_terms(RISK_FACTORS), PENALTY)
     scored = tickets.where(~F.col("is_past"))
     return scored.select("ticket_id", "was_escalated", risk.alias("escalation_risk"))
 
@@ -82,7 +84,7 @@ def learn_csat_response_weights(spark: SparkSession, source: Source) -> DataFram
         )
     )
     cells = regression.summarize_cells(tickets, RESPONSE_FACTORS, "responded")
-    levels = regression.level_terms(RESPONSE_FACTORS)
+    levels = regression.hashed_terms(RESPONSE_FACTORS)
     prior_responses = regression.fitted_probability(cells, levels, PENALTY) * RESPONSE_PRIOR_TICKETS
     responses = F.col("outcome_sum") + prior_responses
     blended = responses / (F.col("row_count") + RESPONSE_PRIOR_TICKETS)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridedesk import domain, open_tables
+from ridedesk.operators import ridge
 from ridedesk.plans import models
 from ridedesk.plans.models.explanations import COST_FACTORS
 from tests.helpers import at, keyed, rows_of, run_sql, stated_rows, write_tables
@@ -59,6 +60,24 @@ def test_cost_model_with_constant_factors(spark, tmp_path, amounts, spread):
     assert found == pytest.approx(dict.fromkeys(found, 0) | expected, abs=1e-4)
 
 
+def test_ridge_gives_each_of_150_000_levels_its_effect(spark):
+    count = 150_000
+    cells = spark.range(count).selectExpr(
+        "id AS issue", "id % 2 AS channel", "1 + id % 3 AS row_count", "id % 7 + id % 2 AS outcome_sum"
+    )
+    effects = dict(ridge.fit_ridge(cells, ["issue", "channel"], penalty=1.0).collect())
+    assert len(effects) == count + 3
+
+    # At the optimum, the errors of a level add up to its effect, and all errors to 0.
+    ids = np.arange(count)
+    issues = np.array([effects[f"issue={i}"] for i in ids])
+    channels = np.array([effects["channel=0"], effects["channel=1"]])
+    errors = ids % 7 + ids % 2 - (1 + ids % 3) * (effects["intercept"] + issues + channels[ids % 2])
+    assert np.abs(errors - issues).max() < 1e-4
+    assert np.bincount(ids % 2, errors) == pytest.approx(channels, abs=1e-2)
+    assert errors.sum() == pytest.approx(0, abs=1e-2)
+
+
 def test_repeat_odds_match_newtons_method(spark, folder):
     assigned = run_sql(folder, "FROM experiment_assignments WHERE experiment_group = 'Treatment'")
     guided = {row["ticket_id"] for row in assigned}
