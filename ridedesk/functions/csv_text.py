@@ -1,4 +1,4 @@
-"""Strict reading of one-line CSV records (RFC 4180) and of the values in them.
+"""Strict reading of CSV records (RFC 4180) and of the values in them.
 
 ``from_csv`` quietly mends unclosed quotes and reads ``1e3`` or ``1.005`` as money. A load that has
 to reject such lines states the grammar itself.

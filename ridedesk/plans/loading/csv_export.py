@@ -1,13 +1,15 @@
 """Exporting the tables as CSV, with proof that nothing was lost on the way."""
 
-from functools import partial
+from datetime import datetime, timezone
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridedesk.operators.frames import small_frame
 from ridedesk.operators.profiling import Comparison, compare_copy
+from ridedesk.runtime.filesystem import exists, move
 from ridedesk.runtime.session import concurrently
-from ridedesk.sources.csv_files import read_csv, write_csv
+from ridedesk.sources.csv_files import read_written_csv, write_csv
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Source, open_tables
 
@@ -15,15 +17,20 @@ from ridedesk.sources.tables import Source, open_tables
 def export_tables_csv(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Export the eight tables as CSV folders, read them back and count the rows that changed.
 
-    Each export is a new version under ``csv/<table>``, which replaces the earlier one as a whole.
+    ``csv/<table>`` always holds just the newest export, for any reader. It is written elsewhere and
+    moved there when complete; the export that it replaces is kept under ``csv_replaced``.
     """
     tables = open_tables(spark, source).business_tables()
-    store = TableStore.open(spark, output)
+    root = TableStore.open(spark, output).root
+    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
 
     def export(name: str) -> Comparison:
-        rows = tables[name]
-        folder = store.commit(f"csv/{name}", partial(write_csv, rows))
-        return compare_copy(rows, read_csv(spark, folder, rows.schema, line_end="\n"))
+        rows, folder, staged = tables[name], f"{root}/csv/{name}", f"{root}/_csv/{name}-{run}"
+        write_csv(rows, staged)
+        if exists(spark, folder):
+            move(spark, folder, f"{root}/csv_replaced/{run}/{name}")
+        move(spark, staged, folder)
+        return compare_copy(rows, read_written_csv(spark, folder, rows.schema))
 
     comparisons = concurrently(spark, export, tables)
     return small_frame(

@@ -1,15 +1,20 @@
 """Loading the lines of CSV exports into typed tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridedesk.functions.arithmetic import flag, total
-from ridedesk.operators.frames import gathered, named, union_all
+from ridedesk.operators.frames import gathered, named, union_all, union_labelled
 from ridedesk.operators.profiling import row_counts
 from ridedesk.sources import csv_lines
+from ridedesk.sources.csv_files import open_csv_tables
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Source, open_tables
 
+_CONTROL_TOTAL = "decimal(28,2)"
+
 
 def load_raw_tables(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Load the CSV exports into the eight typed tables and count loaded and rejected lines.
@@ -17,8 +22,7 @@ def load_raw_tables(spark: SparkSession, source: Source, output: Output = None)
     Repeats and orphans load, since finding them is the quality checks' work. Rejected lines are
     stored with their file and line number. A rerun replaces the tables rather than adding to them.
     """
-    lines = csv_lines.stage_lines(open_tables(spark, source).csv_lines)
-    stored = TableStore.open(spark, output).write_all(csv_lines.split_into_tables(lines))
+    stored = _store_tables(spark, source, output)
     rejected = stored.pop(csv_lines.QUARANTINE_TABLE).select(
         *named(table_name=F.col("source_table"), rejected_lines=F.lit(1))
     )
@@ -29,6 +33,41 @@ def load_raw_tables(spark: SparkSession, source: Source, output: Output = None)
     )
 
 
+def load_csv_files(
+    spark: SparkSession, paths: Mapping[str, str], output: Output = None
+) -> DataFrame:
+    """Load a CSV file or folder per table, and return control totals of what has been stored.
+
+    Per table these are its rows, its rejected records, the rows that hold a line break, the sum of
+    all decimal columns and the characters in all text columns.
+    """
+
+    def control_totals(rows: DataFrame) -> DataFrame:
+        text = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
+        decimals = (total(name) for name, kind in rows.dtypes if kind.startswith("decimal"))
+        return rows.agg(
+            *named(
+                row_count=F.count("*"),
+                rejected_records=F.lit(0),
+                multiline_rows=F.count_if(text.contains("\n")),
+                decimal_total=sum(decimals, F.lit(0)).cast(_CONTROL_TOTAL),
+                text_chars=total(F.length(text)),
+            )
+        )
+
+    stored = _store_tables(spark, open_csv_tables(spark, paths), output)
+    rejected = stored.pop(csv_lines.QUARANTINE_TABLE).select(
+        *named(table_name=F.col("source_table"), rejected_records=F.lit(1))
+    )
+    totals = union_labelled({t: control_totals(rows) for t, rows in stored.items()}, "table_name")
+    return (
+        union_all([totals, rejected])
+        .groupBy("table_name")
+        .agg(*(total(name).alias(name) for name in totals.columns[1:]))
+        .withColumn("decimal_total", F.col("decimal_total").cast(_CONTROL_TOTAL))
+    )
+
+
 def load_tickets_typed(spark: SparkSession, source: Source) -> DataFrame:
     """Read the ticket exports into typed rows, counting each line's unreadable timestamps."""
     table = "support_tickets"
@@ -53,3 +92,8 @@ def quarantine_csv_lines(spark: SparkSession, source: Source, output: Output = N
         .select(csv_lines.quarantine_columns())
     )
     return TableStore.open(spark, output).write(csv_lines.QUARANTINE_TABLE, gathered(rejected))
+
+
+def _store_tables(spark: SparkSession, source: Source, output: Output) -> dict[str, DataFrame]:
+    lines = csv_lines.stage_lines(open_tables(spark, source).csv_lines)
+    return TableStore.open(spark, output).write_all(csv_lines.split_into_tables(lines))

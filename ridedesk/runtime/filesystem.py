@@ -6,11 +6,28 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def subfolders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """The names of the folders directly under ``parent`` that hold a file of this name."""
+def paths_below(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The paths under ``parent`` that match a glob pattern, relative to it and sorted."""
     literal_parent = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", parent)
-    filesystem, pattern = _resolve(spark, f"{literal_parent}/*/{file_name}")
-    return [found.getPath().getParent().getName() for found in filesystem.globStatus(pattern) or []]
+    filesystem, glob = _resolve(spark, f"{literal_parent}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = (status.getPath().toString() for status in filesystem.globStatus(glob) or [])
+    return sorted("/".join(path.split("/")[-depth:]) for path in found)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.exists(target)
+
+
+def move(spark: SparkSession, path: str, unused_path: str) -> None:
+    """Give a file or folder another path, at which there must be nothing yet."""
+    filesystem, source = _resolve(spark, path)
+    _, target = _resolve(spark, unused_path)
+    filesystem.mkdirs(target.getParent())
+    if filesystem.exists(target) or not filesystem.rename(source, target):
+        raise OSError(f"could not move {path} to {unused_path}")
 
 
 def absolute(spark: SparkSession, path: str) -> str:

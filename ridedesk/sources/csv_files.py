@@ -1,5 +1,6 @@
 """Whole CSV files: writing them losslessly and reading them under a declared schema."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ridedesk.functions.csv_text import typed_value
 from ridedesk.operators.frames import named, union_labelled
 from ridedesk.operators.joins import combined_key, lookup
-from ridedesk.operators.ordering import in_order, position
-from ridedesk.runtime.scratch import materialize
+from ridedesk.operators.ordering import in_order, position, running_sum
+from ridedesk.runtime.scratch import materialize, materialize_measuring
+from ridedesk.sources.csv_lines import LOADED, REJECTED, judge_lines, typed_columns
+from ridedesk.sources.csv_records import FILE, assemble_records, has_odd_quotes, without_line_end
 from ridedesk.sources.schemas import SCHEMAS
 from ridedesk.sources.tables import Tables
 
@@ -24,9 +27,11 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose records may span lines is read by one task, so files have to stay small.
+# Most readers take a file whose records may span lines in one task, so files have to stay small.
 MAX_RECORDS_PER_FILE = 1_000_000
 
+_log = logging.getLogger(__name__)
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files with headers. Nulls are empty and times keep microseconds."""
@@ -39,39 +44,44 @@ def write_csv(rows: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, line_end: str | None = None
-) -> DataFrame:
-    """Read a CSV file or folder by column position; unreadable values become null.
-
-    Times may be in any of the export formats. Line ends are detected unless ``line_end`` names
-    them, which also keeps carriage returns inside values as they are.
-    """
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back what :func:`write_csv` wrote. Other files need :func:`open_csv_tables`."""
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
     reader = spark.read.schema(as_text).options(**_DIALECT, multiLine=True)
-    return reader.csv(path, lineSep=line_end).select(
+    return reader.csv(path, lineSep="\n").select(
         [typed_value(F.col(column.name), column.dataType).alias(column.name) for column in schema]
     )
 
 
 def open_csv_tables(spark: SparkSession, paths: Mapping[str, str]) -> Tables:
-    """A CSV file or folder per table as a source: typed tables, and ``csv_lines`` for loads."""
+    """A CSV file or folder per table as a source: typed tables, and ``csv_lines`` for loads.
+
+    The typed tables hold exactly the rows that a load would store; rejected records are counted in
+    a warning.
+    """
 
     def read(name: str) -> DataFrame:
         if name == "csv_lines":
             return read_csv_lines(spark, paths)
         if name not in paths:
             raise FileNotFoundError(f"the job needs the table {name!r}, but no CSV path was given")
-        return read_csv(spark, str(paths[name]), SCHEMAS[name])
+        judged = judge_lines(read_csv_lines(spark, {name: paths[name]}), [name])
+        rows, rejected = materialize_measuring(
+            judged.select(*typed_columns(name), "verdict"),
+            F.count_if(F.col("verdict").isin(*REJECTED)),
+        )
+        if rejected:
+            _log.warning("%s: rejected %d records; see quarantine_csv_lines", name, rejected)
+        return rows.where(F.col("verdict") == LOADED).drop("verdict")
 
     return Tables(read)
 
 
 def read_csv_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Turn CSV files of one-line records, a file or folder per table, into the ``csv_lines`` feed.
+    """Turn CSV files, a file or folder per table, into the ``csv_lines`` feed: a row per record.
 
-    Large files are read by many tasks. Each notes where its part starts and the order of its lines,
-    and from these two the line numbers are worked out.
+    Lines end in LF or CRLF. Large files are read by many tasks. Each notes where its part starts
+    and the order of its lines, and from these two the line numbers are worked out.
     """
     place = named(
         file_name=F.col("_metadata.file_path"),
@@ -79,20 +89,29 @@ def read_csv_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         place_in_task=F.monotonically_increasing_id(),
         line=F.col("value"),
     )
-    texts = {table: spark.read.text(str(path)).select(place) for table, path in paths.items()}
+    texts = {t: spark.read.text(str(path), lineSep="\n").select(place) for t, path in paths.items()}
     lines = materialize(union_labelled(texts, "source_table"))
-    file = ["source_table", "file_name"]
-    files = in_order(materialize(lines.select(file).distinct()), [], file, file_no=position())
-    file_key = combined_key(*file).alias("file")
-    numbered = in_order(lines, file, ["part_start", "place_in_task"], line_no=position())
-    return lookup(
-        numbered.select("*", file_key),
+    files = in_order(materialize(lines.select(*FILE).distinct()), [], FILE, file_no=position())
+    file_key = combined_key(*FILE).alias("file")
+    ordered = in_order(
+        lines,
+        FILE,
+        ["part_start", "place_in_task"],
+        line_no=position(),
+        span=running_sum(has_odd_quotes().cast("int")),
+    )
+    numbered = lookup(
+        ordered.select("*", file_key),
         files.select(file_key, "file_no"),
         "file",
         keys_like=lines.select(file_key),
+        row_id="line_no",
     ).select(
         (F.shiftleft("file_no", 32) + F.col("line_no")).alias("line_id"),
-        *file,
+        *FILE,
         F.col("line_no").cast("int"),
         "line",
+        "file_no",
+        "span",
     )
+    return assemble_records(materialize(numbered)).withColumn("line", without_line_end())

@@ -33,7 +33,7 @@ def judge_lines(lines: DataFrame, tables: Iterable[str] = TABLE_SCHEMAS) -> Data
     Headers and null or empty lines are skipped. Broken quoting or a wrong field count is a bad
     structure. Otherwise the leftmost value that misfits its type makes a bad value.
     """
-    schemas = {table: TABLE_SCHEMAS[table] for table in tables}
+    schemas = {table: SCHEMAS[table] for table in tables}
     line = F.col("line")
     width = translate("source_table", {table: len(schema) for table, schema in schemas.items()})
     well_formed = holds(F.array_size("fields") == width)
@@ -69,14 +69,14 @@ def route_lines(lines: DataFrame) -> DataFrame:
 
 def raw_field(table: str, column: str) -> Column:
     """The text of one column in an accepted line."""
-    return F.get("fields", TABLE_SCHEMAS[table].names.index(column))
+    return F.get("fields", SCHEMAS[table].names.index(column))
 
 
 def typed_columns(table: str) -> list[Column]:
     """The columns of a table, read from an accepted line."""
     return [
         typed_value(raw_field(table, column.name), column.dataType).alias(column.name)
-        for column in TABLE_SCHEMAS[table]
+        for column in SCHEMAS[table]
     ]
 
 

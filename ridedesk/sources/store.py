@@ -1,6 +1,6 @@
 """Job outputs as numbered Parquet folders that appear all at once and are never rewritten.
 
-A table lives in ``<root>/<table>/<version>-<attempt>/``. A folder counts once its marker file is
+A table lives in ``<root>/<table>/<version>/<attempt>/``. A folder counts once its marker file is
 there, so a write that fails half-way is invisible and leaves the previous version in force.
 Superseded versions stay for their readers; expiring them is left to the storage's retention rules.
 """
@@ -14,11 +14,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ridedesk.runtime.filesystem import subfolders_holding, touch
+from ridedesk.runtime.filesystem import paths_below, touch
 from ridedesk.runtime.scratch import shared_folder
 from ridedesk.runtime.session import concurrently
 
 COMMIT_MARKER = "_COMMITTED"
+SCRATCH_OUTPUT_PREFIX = "unnamed-output-"
 
 _log = logging.getLogger(__name__)
 
@@ -37,7 +38,7 @@ class TableStore:
         if isinstance(root, TableStore):
             return root
         if root is None:
-            root = f"{shared_folder(spark)}/output-{uuid4().hex}"
+            root = f"{shared_folder(spark)}/{SCRATCH_OUTPUT_PREFIX}{uuid4().hex}"
             _log.info("no output folder given, writing to %s", root)
         return cls(spark, str(root))
 
@@ -53,31 +54,29 @@ class TableStore:
         return replace(self, pinned_version=version)
 
     def versions(self, name: str) -> dict[int, str]:
-        """The folder of each committed version of a table, oldest first."""
-        folders = subfolders_holding(self.spark, f"{self.root}/{name}", COMMIT_MARKER)
-        numbered = sorted((int(folder.partition("-")[0]), folder) for folder in folders)
-        return {version: f"{self.root}/{name}/{folder}" for version, folder in numbered}
+        """The folder of each committed version of a table, oldest first. This lists them all."""
+        return self._committed(name, "[0-9]*")
 
     def has_committed(self, name: str) -> bool:
         """Whether a table already has the pinned version."""
-        return self.pinned_version in self.versions(name)
+        return self.pinned_version is not None and bool(self._visible(name))
 
     def location(self, name: str) -> str:
-        """The folder of a table's newest version."""
-        versions = self.versions(name)
+        """The folder of a table's pinned version, or else of its newest."""
+        versions = self._visible(name)
         if not versions:
             raise FileNotFoundError(f"{self.root} holds no table {name!r}")
         return versions[max(versions)]
 
     def commit(self, name: str, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a new folder, make it a version of the table and return its path."""
-        versions = self.versions(name)
+        versions = self._visible(name)
         version = self.pinned_version
         if version is None:
             version = max(versions, default=0) + 1
         if version in versions:
             return versions[version]
-        path = f"{self.root}/{name}/{version:08d}-{uuid4().hex[:12]}"
+        path = f"{self.root}/{name}/{version:08d}/{uuid4().hex[:12]}"
         write(path)
         touch(self.spark, f"{path}/{COMMIT_MARKER}")
         return path
@@ -91,7 +90,7 @@ class TableStore:
         return concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
 
     def read(self, name: str) -> DataFrame:
-        """The newest version of a table."""
+        """The pinned version of a table, or else its newest."""
         return self.spark.read.parquet(self.location(name))
 
     def read_appended(
@@ -102,6 +101,18 @@ class TableStore:
         paths = [path for version, path in versions if only is None or version in only]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _visible(self, name: str) -> dict[int, str]:
+        """A pinned store looks at one folder only, so a stream's history costs its batches nothing."""
+        if self.pinned_version is None:
+            return self.versions(name)
+        return self._committed(name, f"{self.pinned_version:08d}")
+
+    def _committed(self, name: str, versions: str) -> dict[int, str]:
+        table = f"{self.root}/{name}"
+        markers = paths_below(self.spark, table, f"{versions}/*/{COMMIT_MARKER}")
+        parts = sorted((int(v), v, attempt) for v, attempt, _ in (m.split("/") for m in markers))
+        return {number: f"{table}/{version}/{attempt}" for number, version, attempt in parts}
+
 
 # Where a job stores its tables: a folder, an open store, or None for a new shared folder.
 Output = str | os.PathLike | TableStore | None

@@ -96,12 +96,10 @@ def test_the_command_line_passes_options_to_the_job(spark, awkward, tmp_path):
             main([*command, *mistake])
 
 
-def test_a_new_export_replaces_the_earlier_one(spark, awkward, empty, tmp_path):
-    store = TableStore.open(spark, tmp_path)
-    for source in (empty, awkward):
-        JOBS["export_tables_csv"](spark, source, store)
-    folder = store.location("csv/financial_adjustments")
-    exported = f"FROM read_csv('{folder}/*.csv', header = true)"
+def test_a_new_export_replaces_the_earlier_one(spark, awkward, tiny, tmp_path):
+    for source in (tiny, awkward):
+        JOBS["export_tables_csv"](spark, source, tmp_path)
+    exported = f"FROM read_csv('{tmp_path}/csv/financial_adjustments/**/*.csv', header = true)"
     columns = "SELECT adjustment_id, nullif(reason, '') AS reason, created_at"
     assert_same_rows(
         run_sql(awkward, f"{columns} {exported}"),
