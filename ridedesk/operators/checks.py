@@ -3,13 +3,16 @@
 A rule is a condition that is true for a bad row. As in SQL, a null condition finds nothing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridedesk.functions.arithmetic import total
-from ridedesk.operators.frames import named, one_row_each, union_labelled
+from ridedesk.operators.frames import named, one_row_each, small_frame, union_all
+
+# The names of a table and of a column in it.
+KeyColumn = tuple[str, str]
 
 
 def count_violations(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
@@ -24,32 +27,45 @@ def list_violations(rows: DataFrame, rules: Mapping[str, Column], label: str) ->
     return rows.withColumn(label, F.explode(broken)).where(F.col(label).isNotNull())
 
 
-def check_links(children: Mapping[str, DataFrame], parent_ids: DataFrame) -> DataFrame:
-    """Check several single-column frames of foreign keys against the ids of one parent table.
+def check_keys(tables: Mapping[str, DataFrame], keys: Sequence[Sequence[KeyColumn]]) -> DataFrame:
+    """Check primary keys and the columns that refer to them, with one scan of each table.
 
-    Gives ``link``, ``child_rows``, ``null_rows``, ``orphan_rows`` and ``orphan_keys`` for each.
-    Children and parent meet in a single aggregation by key rather than in joins: the parent is read
-    once, it may repeat ids, and a hot key is reduced to a count before it is shuffled.
+    Each entry of ``keys`` is a primary key followed by its foreign keys. Every column gets a row:
+    ``table_name``, ``column_name``, ``row_count``, ``null_rows``, ``distinct_keys``, and the
+    ``orphan_rows`` and ``orphan_keys`` that the primary key lacks. All meet in one aggregation
+    rather than in joins, so ids may repeat, and a hot key is reduced to a count before the shuffle.
     """
-    sides = {index: rows.toDF("key") for index, rows in enumerate([parent_ids, *children.values()])}
+    values: dict[str, list[Column]] = {}
+    for family, columns in enumerate(keys):
+        for side, (table, column) in enumerate(columns):
+            value = F.struct(*named(family=F.lit(family), side=F.lit(side), key=F.col(column)))
+            values.setdefault(table, []).append(value)
+    sides = range(max(map(len, keys)))
     per_key = (
-        union_labelled(sides, "side")
-        .groupBy("key")
+        union_all(tables[table].select(F.inline(F.array(*own))) for table, own in values.items())
+        .groupBy("family", "key")
         .agg(*(F.count_if(F.col("side") == side).alias(f"rows_{side}") for side in sides))
+        .withColumn("is_orphan", F.col("key").isNotNull() & (F.col("rows_0") == 0))
+        .select("*", one_row_each({side: F.col(f"rows_{side}") for side in sides}, "side", "rows"))
+        .where(F.col("rows") > 0)
     )
-    is_orphan = F.col("key").isNotNull() & (F.col("rows_0") == 0)
-
-    def counts(child_rows: Column) -> Column:
-        return F.struct(
+    names = small_frame(
+        per_key.sparkSession,
+        [(n, side, *column) for n, columns in enumerate(keys) for side, column in enumerate(columns)],
+        "family int, side int, table_name string, column_name string",
+    )
+    return (
+        union_all([per_key, names])
+        .groupBy("family", "side")
+        .agg(
             *named(
-                child_rows=total(child_rows),
-                null_rows=total(child_rows, where=F.col("key").isNull()),
-                orphan_rows=total(child_rows, where=is_orphan),
-                orphan_keys=F.count_if(is_orphan & (child_rows > 0)),
+                row_count=total("rows"),
+                null_rows=total("rows", where=F.col("key").isNull()),
+                distinct_keys=F.count("key"),
+                orphan_rows=total("rows", where=F.col("is_orphan")),
+                orphan_keys=F.count_if("is_orphan"),
             )
         )
-
-    columns = {link: f"rows_{side}" for side, link in enumerate(children, start=1)}
-    summary = per_key.agg(*(counts(F.col(column)).alias(column) for column in columns.values()))
-    by_link = {link: F.col(column) for link, column in columns.items()}
-    return summary.select(one_row_each(by_link, "link", "found")).select("link", "found.*")
+        .join(F.broadcast(names), ["family", "side"])
+        .drop("family", "side")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridedesk import domain
 from ridedesk.functions.times import hours
-from ridedesk.operators.checks import check_links
+from ridedesk.operators.checks import check_keys
 from ridedesk.operators.frames import named, union_labelled
 from ridedesk.operators.profiling import key_profile
 from ridedesk.operators.sampling import pick_ids
@@ -113,12 +113,12 @@ def _unused_id(table: DataFrame, key: str) -> Column:
 def _issue_counts(tables: Tables) -> dict[str, DataFrame]:
     """For each fault, a single value: how often the quality checks find it."""
     tickets = tables.support_tickets
-    links = {"events": tables.support_events.select("ticket_id")}
+    links = check_keys(tables, [[("support_tickets", "ticket_id"), ("support_events", "ticket_id")]])
     keys = key_profile(tables.financial_adjustments, "adjustment_id")
     return {
         "duplicate_adjustment": keys.select("duplicate_keys"),
         "missing_trip": tickets.agg(F.count_if(F.col("trip_id").isNull())),
-        "orphan_event": check_links(links, tickets.select("ticket_id")).select("orphan_rows"),
+        "orphan_event": links.agg(F.sum("orphan_rows")),
         "resolved_before_opened": tickets.agg(F.count_if(terms.resolved_before_opened())),
         "invalid_csat": tables.customer_feedback.agg(F.count_if(~terms.has_valid_score())),
     }

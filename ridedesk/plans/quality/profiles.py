@@ -5,9 +5,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridedesk.functions.scoring import translate
 from ridedesk.operators import profiling
-from ridedesk.operators.checks import check_links
-from ridedesk.operators.frames import named, union_all, union_labelled
+from ridedesk.operators.checks import check_keys
+from ridedesk.operators.frames import union_labelled
 from ridedesk.plans import definitions as terms
 from ridedesk.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, ForeignKey
 from ridedesk.sources.tables import Source, Tables, open_tables
@@ -18,19 +19,14 @@ def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     return profiling.row_counts(open_tables(spark, source).business_tables())
 
 
-def key_profiles(tables: Tables, names: Iterable[str] = PRIMARY_KEYS) -> DataFrame:
-    """Rows, columns and repeated primary keys of each named table."""
-    profiles = {name: profiling.key_profile(tables[name], PRIMARY_KEYS[name]) for name in names}
-    return union_labelled(profiles, "table_name")
-
-
 def profile_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Report each table's shape, its repeated primary keys and its repeated whole rows.
 
     Rows can only repeat where keys do, so only such tables are shuffled at their full width.
     """
     tables = open_tables(spark, source)
-    keys = key_profiles(tables).toArrow()
+    profiles = {name: profiling.key_profile(tables[name], key) for name, key in PRIMARY_KEYS.items()}
+    keys = union_labelled(profiles, "table_name").toArrow()
     suspects = [row["table_name"] for row in keys.to_pylist() if row["duplicate_keys"]]
     duplicate_rows = (
         F.when(F.col("table_name") == name, profiling.duplicate_row_count(tables[name]).scalar())
@@ -65,24 +61,33 @@ def category_distributions(spark: SparkSession, source: Source) -> DataFrame:
 
 def referential_integrity_report(spark: SparkSession, source: Source) -> DataFrame:
     """Count the null and the dangling values of all twelve foreign keys."""
-    return link_profiles(open_tables(spark, source))
-
-
-def link_profiles(tables: Tables, links: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
-    """Null and dangling values of each foreign key, with one aggregation per parent table."""
-
-    def links_to(parent: str) -> DataFrame:
-        children = {
-            f"{child}.{column}": tables[child].select(column)
-            for child, column, parent_table in links
-            if parent_table == parent
-        }
-        found = check_links(children, tables[parent].select(PRIMARY_KEYS[parent]))
-        names = named(
-            child_table=F.substring_index("link", ".", 1),
-            child_column=F.substring_index("link", ".", -1),
-            parent_table=F.lit(parent),
-        )
-        return found.select(*names, "*").drop("link")
-
-    return union_all(map(links_to, dict.fromkeys(key.parent_table for key in links)))
+    tables = open_tables(spark, source)
+    return link_profiles(key_checks(tables, primary_keys=()))
+
+
+def key_checks(
+    tables: Tables,
+    primary_keys: Iterable[str] = PRIMARY_KEYS,
+    links: Sequence[ForeignKey] = FOREIGN_KEYS,
+) -> DataFrame:
+    """:func:`check_keys` of the links, their parents, and the primary keys of the named tables."""
+    keys = [
+        [(table, PRIMARY_KEYS[table]), *(link[:2] for link in links if link.parent_table == table)]
+        for table in dict.fromkeys([*primary_keys, *(link.parent_table for link in links)])
+    ]
+    parents = {f"{child}.{column}": parent for child, column, parent in links}
+    parent = translate(F.concat_ws(".", "table_name", "column_name"), parents)
+    return check_keys(tables, keys).withColumn("parent_table", parent)
+
+
+def link_profiles(checks: DataFrame) -> DataFrame:
+    """Null and dangling values of each foreign key, from :func:`key_checks`."""
+    return checks.dropna(subset="parent_table").select(
+        F.col("table_name").alias("child_table"),
+        F.col("column_name").alias("child_column"),
+        "parent_table",
+        F.col("row_count").alias("child_rows"),
+        "null_rows",
+        "orphan_rows",
+        "orphan_keys",
+    )

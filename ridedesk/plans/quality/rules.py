@@ -7,6 +7,7 @@ from ridedesk import domain
 from ridedesk.functions.times import midnight
 from ridedesk.operators.joins import lookup
 from ridedesk.plans import definitions as terms
+from ridedesk.runtime.scratch import materialize
 from ridedesk.sources.tables import Tables
 
 
@@ -64,7 +65,9 @@ def assignments_in_context(tables: Tables) -> DataFrame:
     """Every assignment with what its ticket and that ticket's trip say about its eligibility."""
     tickets = known(tables.support_tickets, "ticket_id", "ticket_known", "trip_id", "issue_type")
     trips = known(tables.trips, "trip_id", "trip_known", "ride_type")
-    return lookup(tables.experiment_assignments, lookup(tickets, trips, "trip_id"), "ticket_id")
+    # Stored, because a hot ticket makes its trip hot, which shows only after the first join.
+    with_ticket = materialize(lookup(tables.experiment_assignments, tickets, "ticket_id"))
+    return lookup(with_ticket, trips, "trip_id", row_id="assignment_id")
 
 
 def assignment_rules() -> dict[str, Column]:

@@ -5,21 +5,25 @@ Findings are reported, never acted on: no suite stops a run or changes its input
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridedesk.functions.arithmetic import total
+from ridedesk.functions.scoring import translate
 from ridedesk.functions.times import minutes_between
 from ridedesk.operators.checks import count_violations
-from ridedesk.operators.frames import gathered, one_row_each, union_all, union_labelled
+from ridedesk.operators.frames import gathered, named, one_row_each, union_all, union_labelled
 from ridedesk.plans import definitions as terms
 from ridedesk.plans.quality import listings, profiles, rules
-from ridedesk.sources.schemas import FOREIGN_KEYS
+from ridedesk.runtime.session import concurrently
+from ridedesk.sources.schemas import FOREIGN_KEYS, TABLE_SCHEMAS
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Source, Tables, open_tables
 
 FINDINGS_TABLE = "quality_findings"
 
+_NULL_CHECK = "null "
+
 # The lines of the validation summary, each with the findings (table.check) that it adds up.
 SUMMARY_LINES = {
     "duplicate_adjustment_ids": ["financial_adjustments.duplicate_keys"],
@@ -66,9 +70,7 @@ AUDIT_CHECKS = {
 def quality_findings(spark: SparkSession, source: Source) -> DataFrame:
     """Count every key, link and rule check under its table and name, as one table to monitor."""
     tables = open_tables(spark, source)
-    return combine_findings(
-        profiles.key_profiles(tables), profiles.link_profiles(tables), rule_findings(tables)
-    )
+    return combine_findings(profiles.key_checks(tables), rule_findings(tables))
 
 
 def validate_raw_data(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -86,11 +88,8 @@ def data_quality_audit(spark: SparkSession, source: Source, output: Output = Non
     )
     audited = set().union(*AUDIT_CHECKS.values())
     links = [k for k in FOREIGN_KEYS if f"{k.child_table}.unknown_{k.child_column}" in audited]
-    findings = combine_findings(
-        profiles.key_profiles(tables, ["financial_adjustments"]),
-        profiles.link_profiles(tables, links),
-        rule_findings(tables),
-    )
+    keys = profiles.key_checks(tables, ["financial_adjustments"], links)
+    findings = combine_findings(keys, rule_findings(tables))
     stored = TableStore.open(spark, output).write_all(
         {
             "audit_counts": _summarize(findings, AUDIT_CHECKS, "check_no"),
@@ -106,23 +105,46 @@ def data_quality_audit(spark: SparkSession, source: Source, output: Output = Non
 
 def store_validation(tables: Tables, store: TableStore, parents: Tables | None = None) -> DataFrame:
     """Store the profiles and all findings, and return the latter; see :func:`rule_findings`."""
-    stored = store.write_all(
-        {
-            "table_profiles": profiles.key_profiles(tables),
-            "null_counts": profiles.profile_null_counts(store.spark, tables),
-            "foreign_keys": profiles.link_profiles(tables),
-            "rule_violations": rule_findings(tables, parents),
-        }
-    )
-    parts = stored["table_profiles"], stored["foreign_keys"], stored["rule_violations"]
-    return store.write(FINDINGS_TABLE, combine_findings(*parts))
+    spark = store.spark
+    scans = {
+        "keys": lambda: profiles.key_checks(tables),
+        "rows": lambda: rule_findings(tables, parents, with_nulls=True),
+    }
+    # Both results have a row per column or rule, and all reports are cut from them.
+    counted = concurrently(spark, lambda name: scans[name]().toArrow(), scans)
+    keys, rows = (spark.createDataFrame(counted[name]).coalesce(1) for name in scans)
+
+    sizes = {row["table_name"]: row["row_count"] for row in counted["keys"].to_pylist()}
+    widths = {name: len(tables[name].columns) for name in sizes}
+    is_null_check = F.col("check_name").startswith(_NULL_CHECK)
+    reports = {
+        "table_profiles": keys.where(F.col("parent_table").isNull()).select(
+            "table_name",
+            F.col("column_name").alias("key_column"),
+            "row_count",
+            *named(column_count=translate("table_name", widths), duplicate_keys=_duplicate_keys()),
+        ),
+        "null_counts": rows.where(is_null_check & (F.col("issue_count") > 0)).select(
+            "table_name",
+            F.substring_index("check_name", _NULL_CHECK, -1).alias("column_name"),
+            F.col("issue_count").alias("null_count"),
+            translate("table_name", sizes).cast("long").alias("row_count"),
+        ),
+        "foreign_keys": profiles.link_profiles(keys),
+        "rule_violations": rows.where(~is_null_check),
+        FINDINGS_TABLE: combine_findings(keys, rows.where(~is_null_check)),
+    }
+    return store.write_all(reports)[FINDINGS_TABLE]
 
 
-def rule_findings(tables: Tables, parents: Tables | None = None) -> DataFrame:
+def rule_findings(
+    tables: Tables, parents: Tables | None = None, with_nulls: bool = False
+) -> DataFrame:
     """Count the rows that break each rule, with one pass per table.
 
     Freshly loaded tables may repeat trips and tickets. ``parents`` then gives the deduplicated ones
-    to look up, so that no row is counted twice.
+    to look up, so that no row is counted twice. ``with_nulls`` adds a check ``null <column>`` for
+    every column of every table to the same pass.
     """
     linked = (parents or tables).replacing(
         financial_adjustments=tables.financial_adjustments,
@@ -136,20 +158,30 @@ def rule_findings(tables: Tables, parents: Tables | None = None) -> DataFrame:
         "financial_adjustments": (rules.adjustments_with_fare(linked), rules.adjustment_rules()),
         "experiment_assignments": (rules.assignments_in_context(linked), rules.assignment_rules()),
     }
+    for table, schema in TABLE_SCHEMAS.items() if with_nulls else ():
+        rows, own = checks.get(table, (tables[table], {}))
+        checks[table] = rows, own | {_NULL_CHECK + c: F.col(c).isNull() for c in schema.names}
     counts = {table: count_violations(*check) for table, check in checks.items()}
     return union_labelled(counts, "table_name")
 
 
-def combine_findings(keys: DataFrame, links: DataFrame, violations: DataFrame) -> DataFrame:
-    """The key, link and rule reports in one shape: table, check and ``issue_count``."""
-    duplicates = keys.unpivot("table_name", "duplicate_keys", "check_name", "issue_count")
-    faults = {"missing": F.col("null_rows"), "unknown": F.col("orphan_rows")}
-    broken_links = links.select("*", one_row_each(faults, "fault", "issue_count")).select(
-        F.col("child_table").alias("table_name"),
-        F.concat_ws("_", "fault", "child_column").alias("check_name"),
-        "issue_count",
+def combine_findings(keys: DataFrame, violations: DataFrame) -> DataFrame:
+    """The key checks and the rule counts in one shape: table, check and ``issue_count``."""
+    is_link = F.col("parent_table").isNotNull()
+    faults = {
+        "duplicate": F.when(~is_link, _duplicate_keys()),
+        "missing": F.when(is_link, F.col("null_rows")),
+        "unknown": F.when(is_link, F.col("orphan_rows")),
+    }
+    subject = F.when(is_link, F.col("column_name")).otherwise("keys")
+    bad_keys = keys.select("*", one_row_each(faults, "fault", "issue_count")).select(
+        "table_name", F.concat_ws("_", "fault", subject).alias("check_name"), "issue_count"
     )
-    return union_all([duplicates, broken_links, violations])
+    return union_all([bad_keys.dropna(subset="issue_count"), violations])
+
+
+def _duplicate_keys() -> Column:
+    return F.col("row_count") - F.col("distinct_keys")
 
 
 def _summarize(findings: DataFrame, lines: Mapping[object, Sequence[str]], label: str) -> DataFrame:

@@ -9,6 +9,7 @@ from ridedesk import open_tables
 from ridedesk.operators import ordering
 from ridedesk.plans import facts, finance, operations, preparation
 from ridedesk.plans.marts.layouts import ticket_mart
+from ridedesk.plans.quality import profiles, suites
 from ridedesk.runtime.session import overridden
 
 
@@ -60,3 +61,16 @@ def test_planning_copes_with_the_slice_count_of_a_large_cluster(spark, monkeypat
     monkeypatch.setattr(ordering, "parallelism", lambda spark: 10_000)
     numbered = ordering.in_order(spark.range(200_000), [], ["id"], place=ordering.position())
     assert numbered.where(F.col("place") == F.col("id") + 1).count() == 200_000
+
+
+def test_slices_do_not_grow_with_the_data(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 8)
+    monkeypatch.setattr(ordering, "MAX_SLICE_ROWS", 10)
+    cuts = ordering._find_cuts(spark.range(300_000), [], ["id"])
+    assert cuts.most_cuts_in_a_group == pytest.approx(30_000, rel=0.05)
+
+
+def test_all_keys_and_links_are_checked_in_one_scan_per_table(spark, sample, plan_of):
+    tables = open_tables(spark, sample)
+    assert plan_of(profiles.key_checks(tables)).count("FileScan") == 8
+    assert plan_of(suites.rule_findings(tables, with_nulls=True)).count("FileScan") == 10
