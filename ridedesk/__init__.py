@@ -1,7 +1,8 @@
 """Customer-support analytics for a ride service, as Spark jobs."""
 
+from ridedesk.plans.marts.publishing import attach_marts
 from ridedesk.runtime.session import build_session
 from ridedesk.sources.store import TableStore
 from ridedesk.sources.tables import Tables, open_tables
 
-__all__ = ["TableStore", "Tables", "build_session", "open_tables"]
+__all__ = ["TableStore", "Tables", "attach_marts", "build_session", "open_tables"]

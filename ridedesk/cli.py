@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
 
@@ -83,17 +84,21 @@ def _job_options(arguments: argparse.Namespace) -> dict[str, object]:
     for name, _, text in (setting.partition("=") for setting in arguments.set):
         if name not in settable:
             raise ValueError(f"{arguments.job} has no option {name!r}, only {settable}")
-        options[name] = _like(defaults[name], text)
+        options[name] = _parsed(text, get_type_hints(JOBS[arguments.job])[name])
     return options
 
 
-def _like(default: object, text: str) -> object:
-    """Text as a value of the default's type; lists are separated by commas."""
-    if isinstance(default, date):
+def _parsed(text: str, hint: object) -> object:
+    """Text as a value of an option's type; lists are separated by commas."""
+    if date in (hint, *get_args(hint)):
         return date.fromisoformat(text)
-    if isinstance(default, tuple):
-        return tuple(text.split(","))
-    return int(text) if isinstance(default, int) else text
+    if get_origin(hint) is Sequence:
+        return tuple(filter(None, text.split(",")))
+    if hint is bool:
+        if text.lower() not in ("true", "false"):
+            raise ValueError(f"expected true or false, not {text!r}")
+        return text.lower() == "true"
+    return int(text) if hint is int else text
 
 
 def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:

@@ -32,32 +32,37 @@ class Arms(NamedTuple):
     treatment: str
 
 
+def sample_variance(value: Column) -> Column:
+    """Aggregate: exactly 0 for equal values, where merging partial variances leaves rounding dust."""
+    is_constant = (F.min(value) == F.max(value)) & (F.count(value) > 1)
+    return F.when(is_constant, 0.0).otherwise(F.var_samp(value))
+
+
 def arm_moments(
     units: DataFrame, arms: Arms, metrics: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per subgroup and ``metric``: each arm's moments and the ``effect`` on the mean.
 
     The moments are ``<arm>_n``, ``_sum``, ``_mean`` and the sample ``_variance``, for the arms
-    ``control`` and ``treatment``. Nulls are skipped per metric. Without subgroups every metric has
-    its row even if there are no units.
+    ``control`` and ``treatment``. Nulls are skipped per metric. ``other_n`` counts the rows in
+    neither arm. Without subgroups every metric has its row even if there are no units.
     """
     value = F.col("value")
     values = one_row_each({m: F.col(m).cast("double") for m in metrics}, "metric", "value")
-    observed = units.select(*by, arms.column, values)
+    observed = units.select(*by, arms.column, values, F.lit(True).alias("is_row"))
     if not by:
         every_metric = small_frame(units.sparkSession, list(zip(metrics)), "metric string")
         observed = union_all([observed, every_metric])
 
-    moments = []
+    in_arm = holds(F.col(arms.column).isin(arms.control, arms.treatment))
+    moments = [F.count_if(F.col("is_row") & ~in_arm).alias("other_n")]
     for role, label in (("control", arms.control), ("treatment", arms.treatment)):
         own = F.when(F.col(arms.column) == label, value)
-        # Merging partial variances of equal values can leave rounding dust instead of zero.
-        is_constant = (F.min(own) == F.max(own)) & (F.count(own) > 1)
         moments += [
             F.count(own).alias(f"{role}_n"),
             total(own).alias(f"{role}_sum"),
             F.avg(own).alias(f"{role}_mean"),
-            F.when(is_constant, 0.0).otherwise(F.var_samp(own)).alias(f"{role}_variance"),
+            sample_variance(own).alias(f"{role}_variance"),
         ]
     effect = F.col("treatment_mean") - F.col("control_mean")
     return observed.groupBy(*by, "metric").agg(*moments).withColumn("effect", effect)

@@ -8,10 +8,12 @@ from ridedesk.plans.experiment.hypotheses import (
     experiment_subgroup_holm,
     experiment_welch_tests,
 )
+from ridedesk.plans.experiment.planning import plan_expansion_trials
 from ridedesk.plans.experiment.scorecard import (
     experiment_per_protocol,
     experiment_scorecard,
     experiment_secondary_outcomes,
+    score_published_experiments,
 )
 from ridedesk.plans.experiment.summaries import (
     experiment_arm_summary,
@@ -38,4 +40,6 @@ __all__ = [
     "experiment_treatment_effects",
     "experiment_weekly_guardrails",
     "experiment_welch_tests",
+    "plan_expansion_trials",
+    "score_published_experiments",
 ]

@@ -11,18 +11,22 @@ from ridedesk.operators.frames import named, one_row_each
 from ridedesk.plans import facts
 from ridedesk.plans.experiment import units
 from ridedesk.plans.experiment.units import ARMS, GROUP
+from ridedesk.plans.marts.layouts import assigned_tickets
+from ridedesk.plans.scope import in_experiment
 from ridedesk.sources.tables import Source, open_tables
 
 BALANCE_DIMENSIONS = ("city", "issue_type", "channel", "priority")
 
 
-def experiment_arm_balance(spark: SparkSession, source: Source) -> DataFrame:
+def experiment_arm_balance(
+    spark: SparkSession, source: Source, experiment: str | None = None, eligible_only: bool = False
+) -> DataFrame:
     """Check the 50/50 split, overall and within each city, issue type, channel and priority."""
-    tables = open_tables(spark, source)
+    tables = in_experiment(open_tables(spark, source), experiment, eligible_only)
     strata = {"all": F.lit("all")} | {name: F.col(name) for name in BALANCE_DIMENSIONS}
     both = F.col("control_n") + F.col("treatment_n")
     return (
-        units.arm_units(tables, facts.with_trip(tables.support_tickets, tables, "city"))
+        units.arm_units(tables, facts.with_trip(assigned_tickets(tables), tables, "city"))
         .select(GROUP, one_row_each(strata, "dimension", "value"))
         .groupBy("dimension", "value")
         .agg(
@@ -36,9 +40,11 @@ def experiment_arm_balance(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def experiment_proportion_tests(spark: SparkSession, source: Source) -> DataFrame:
+def experiment_proportion_tests(
+    spark: SparkSession, source: Source, experiment: str | None = None, eligible_only: bool = False
+) -> DataFrame:
     """Test the change in the satisfaction, escalation and repeat rates, with 95% intervals."""
-    tables = open_tables(spark, source)
+    tables = in_experiment(open_tables(spark, source), experiment, eligible_only)
     assigned = units.arm_units(tables, units.tickets_with_rates(tables))
     moments = inference.arm_moments(assigned, ARMS, units.RATE_OUTCOMES)
     return moments.withColumns(inference.proportion_test()).select(
@@ -56,9 +62,11 @@ def experiment_proportion_tests(spark: SparkSession, source: Source) -> DataFram
     )
 
 
-def experiment_welch_tests(spark: SparkSession, source: Source) -> DataFrame:
+def experiment_welch_tests(
+    spark: SparkSession, source: Source, experiment: str | None = None, eligible_only: bool = False
+) -> DataFrame:
     """Test the change in mean resolution time, handling time and cost, with unequal variances."""
-    tables = open_tables(spark, source)
+    tables = in_experiment(open_tables(spark, source), experiment, eligible_only)
     assigned = units.arm_units(tables, units.tickets_with_amounts(tables))
     return inference.arm_moments(assigned, ARMS, units.AMOUNT_OUTCOMES).select(
         "metric",
@@ -76,17 +84,22 @@ def experiment_bootstrap_cost_ci(
     source: Source,
     resamples: int = units.BOOTSTRAP_RESAMPLES,
     seed: int = domain.SEED,
+    experiment: str | None = None,
+    eligible_only: bool = False,
 ) -> DataFrame:
     """Give a bootstrap 95% interval for the effect on cost per ticket, which is far from normal."""
-    tables = open_tables(spark, source)
+    tables = in_experiment(open_tables(spark, source), experiment, eligible_only)
     assigned = units.arm_units(tables, units.tickets_with_amounts(tables))
     return bootstrap_mean_difference(assigned, ARMS, "total_support_cost", resamples, seed)
 
 
-def experiment_subgroup_holm(spark: SparkSession, source: Source) -> DataFrame:
+def experiment_subgroup_holm(
+    spark: SparkSession, source: Source, experiment: str | None = None, eligible_only: bool = False
+) -> DataFrame:
     """Find the cities and issue types in which escalations changed, corrected for their number."""
-    tables = open_tables(spark, source)
-    tickets = facts.with_escalation(facts.with_trip(tables.support_tickets, tables, "city"), tables)
+    tables = in_experiment(open_tables(spark, source), experiment, eligible_only)
+    tickets = facts.with_escalation(assigned_tickets(tables), tables)
+    tickets = facts.with_trip(tickets, tables, "city")
     subgroup = ["city", "issue_type"]
     tests = (
         inference.arm_moments(units.arm_units(tables, tickets), ARMS, ["was_escalated"], subgroup)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridedesk import domain
-from ridedesk.functions.arithmetic import flag
+from ridedesk.functions.arithmetic import flag, holds
 from ridedesk.functions.scoring import translate
 from ridedesk.functions.times import midnight
 from ridedesk.operators import inference, profiling
@@ -17,9 +17,9 @@ from ridedesk.plans.experiment import units
 from ridedesk.plans.experiment.assignment import eligible_tickets
 from ridedesk.plans.experiment.summaries import response_rates
 from ridedesk.plans.experiment.units import ARMS, GROUP
-from ridedesk.plans.marts.layouts import with_outcomes
-from ridedesk.plans.marts.publishing import mart_experiment_performance
-from ridedesk.sources.catalog import ANALYTICS_SCHEMA
+from ridedesk.plans.marts.layouts import EXPERIMENT_MART, experiment_mart_alone, with_outcomes
+from ridedesk.plans.marts.publishing import stored_mart
+from ridedesk.plans.scope import in_experiment
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Source, open_tables
 
@@ -28,25 +28,78 @@ SCORECARD_TABLE = "experiment_scorecard"
 FIRST_CONTACT = "first_contact_resolution"
 COST_PARTS = ("agent_labor_cost", "refund_cost", "appeasement_cost")
 
+_FINDINGS = (
+    "control",
+    "treatment",
+    "effect",
+    "ci_lower",
+    "ci_upper",
+    "raw_p_value",
+    "holm_p_value",
+)
+
 
 def experiment_scorecard(
-    spark: SparkSession, source: Source, output: Output = None, schema: str = ANALYTICS_SCHEMA
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    marts: Output = None,
+    experiment: str | None = None,
+    eligible_only: bool = False,
 ) -> DataFrame:
-    """Publish the experiment mart and score six outcomes on it: effect, interval and Holm verdict.
+    """Score six outcomes on the experiment mart: effect, interval and Holm verdict.
 
-    Group sizes, null counts, response rates and a bootstrap interval for cost are stored beside it.
+    ``marts`` is the folder of an earlier publication; without it the mart is built afresh. Group
+    sizes, null counts, response rates and a bootstrap interval for cost are stored with the result.
     """
-    store = TableStore.open(spark, output)
-    mart = mart_experiment_performance(spark, source, store, schema)
-    return store_scorecard(mart, store)
+    tables = open_tables(spark, source)
+    mart = stored_mart(spark, marts, EXPERIMENT_MART, lambda: experiment_mart_alone(tables))
+    if experiment is not None:
+        mart = mart.where(F.col("experiment_name") == experiment)
+    if eligible_only:
+        eligible = tables.experiment_assignments.where("eligibility_flag")
+        mart = mart.join(eligible, "assignment_id", "left_semi")
+    return store_scorecard(mart, TableStore.open(spark, output))
+
+
+def score_published_experiments(
+    spark: SparkSession, source: Source, marts: Output = None
+) -> DataFrame:
+    """Give each experiment in the mart its own verdicts, on its assignments flagged as eligible.
 
+    Trials are never pooled, and Holm's correction stays within each. Given ``marts``, the folder of
+    an earlier publication, only the assignments are read of the raw tables.
+    """
+    tables = open_tables(spark, source)
+    mart = stored_mart(spark, marts, EXPERIMENT_MART, lambda: experiment_mart_alone(tables))
+    flags = tables.experiment_assignments.select("assignment_id", "eligibility_flag")
+    is_unit = holds(F.col("eligibility_flag") & F.col(GROUP).isin(*domain.ARMS))
+    rows = mart.join(flags, "assignment_id", "left").withColumn(GROUP, F.when(is_unit, F.col(GROUP)))
+
+    trial = ["experiment_name"]
+    moments = inference.arm_moments(rows, ARMS, units.OUTCOMES, trial)
+    improved = (F.col("effect") > 0) == (F.col("metric") == "csat_satisfied")
+    verdict = F.when(~F.col("significant"), "unclear").when(improved, "better").otherwise("worse")
+    return _tested(moments, units.RATE_OUTCOMES, units.AMOUNT_UNITS, trial).select(
+        *trial,
+        "metric",
+        "unit",
+        "control_n",
+        "treatment_n",
+        F.col("other_n").alias("excluded_assignments"),
+        *_FINDINGS,
+        verdict.alias("verdict"),
+    )
 
-def experiment_per_protocol(spark: SparkSession, source: Source) -> DataFrame:
+
+def experiment_per_protocol(
+    spark: SparkSession, source: Source, experiment: str | None = None, eligible_only: bool = False
+) -> DataFrame:
     """Score the trial again on its flawless cases only, to see whether the verdict depends on dirt.
 
     These are the tickets that meet the entry rules and were assigned just once, after the launch.
     """
-    tables = open_tables(spark, source)
+    tables = in_experiment(open_tables(spark, source), experiment, eligible_only)
     assigned_once = (
         tables.experiment_assignments.groupBy("ticket_id")
         .agg(F.count("*").alias("entries"), *(F.max(c).alias(c) for c in (GROUP, "assigned_at")))
@@ -56,12 +109,14 @@ def experiment_per_protocol(spark: SparkSession, source: Source) -> DataFrame:
     return scorecard(with_outcomes(flawless, tables))
 
 
-def experiment_secondary_outcomes(spark: SparkSession, source: Source) -> DataFrame:
+def experiment_secondary_outcomes(
+    spark: SparkSession, source: Source, experiment: str | None = None, eligible_only: bool = False
+) -> DataFrame:
     """Score first-contact resolution and the parts of the cost, as a family of tests of their own.
 
     First-contact resolution is taken over the resolved primary tickets among the units.
     """
-    tables = open_tables(spark, source)
+    tables = in_experiment(open_tables(spark, source), experiment, eligible_only)
     assigned = units.arm_units(tables, units.tickets_with_outcomes(tables)).withColumn(
         FIRST_CONTACT, F.when(terms.is_resolved_case(), flag(terms.needed_one_contact()))
     )
@@ -91,6 +146,16 @@ def scorecard(
 
     An outcome isn't tested if an arm has fewer than two values or there is no variation to go by.
     """
+    moments = inference.arm_moments(mart, ARMS, [*rates, *amount_units])
+    return _tested(moments, rates, amount_units).select("metric", "unit", *_FINDINGS, "significant")
+
+
+def _tested(
+    moments: DataFrame,
+    rates: Sequence[str],
+    amount_units: Mapping[str, str],
+    family: Sequence[str] = (),
+) -> DataFrame:
     is_rate = F.col("metric").isin(*rates)
     scale = F.when(is_rate, 100).otherwise(1)
     z_test, t_test = inference.proportion_test(), inference.welch_test()
@@ -103,8 +168,12 @@ def scorecard(
     def tested(name: str) -> Column:
         return F.when(testable, either(name, name))
 
-    tests = inference.arm_moments(mart, ARMS, [*rates, *amount_units]).select(
+    tests = moments.select(
+        *family,
         "metric",
+        "control_n",
+        "treatment_n",
+        "other_n",
         *named(
             unit=translate("metric", amount_units, units.RATE_UNIT),
             control=F.col("control_mean") * scale,
@@ -115,4 +184,4 @@ def scorecard(
             raw_p_value=tested("p_value"),
         ),
     )
-    return inference.with_holm_correction(tests, "raw_p_value")
+    return inference.with_holm_correction(tests, "raw_p_value", family)

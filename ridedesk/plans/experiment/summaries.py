@@ -13,6 +13,7 @@ from ridedesk.plans import definitions as terms
 from ridedesk.plans import facts, rollups
 from ridedesk.plans.experiment import units
 from ridedesk.plans.experiment.units import GROUP
+from ridedesk.plans.scope import in_experiment
 from ridedesk.sources.tables import Source, open_tables
 
 # The metrics that a rollout must not worsen, each with the outcome that it is the mean of.
@@ -28,9 +29,11 @@ GUARDRAILS = {
 HISTOGRAM_BINS = 40
 
 
-def experiment_arm_summary(spark: SparkSession, source: Source) -> DataFrame:
+def experiment_arm_summary(
+    spark: SparkSession, source: Source, experiment: str | None = None, eligible_only: bool = False
+) -> DataFrame:
     """Summarize every experiment group for display: its size and seven means, halves to even."""
-    tables = open_tables(spark, source)
+    tables = in_experiment(open_tables(spark, source), experiment, eligible_only)
 
     def mean(outcome: str, scale: int = 1) -> Column:
         return rounded_ratio(F.sum(outcome), F.count(outcome), scale, half_even=True)
@@ -55,9 +58,11 @@ def experiment_arm_summary(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def experiment_treatment_effects(spark: SparkSession, source: Source) -> DataFrame:
+def experiment_treatment_effects(
+    spark: SparkSession, source: Source, experiment: str | None = None, eligible_only: bool = False
+) -> DataFrame:
     """Set control and treatment side by side for each metric, with both kinds of difference."""
-    tables = open_tables(spark, source)
+    tables = in_experiment(open_tables(spark, source), experiment, eligible_only)
     means = GUARDRAILS | {"avg_csat_score": "csat_score"}
     observed = units.arm_units(tables, units.tickets_with_outcomes(tables)).select(
         GROUP, F.lit(1).alias("tickets"), *(F.col(c).alias(metric) for metric, c in means.items())
@@ -79,9 +84,11 @@ def experiment_treatment_effects(spark: SparkSession, source: Source) -> DataFra
     )
 
 
-def experiment_survey_response(spark: SparkSession, source: Source) -> DataFrame:
+def experiment_survey_response(
+    spark: SparkSession, source: Source, experiment: str | None = None, eligible_only: bool = False
+) -> DataFrame:
     """Check for non-response imbalance: each group's response rate and its respondents' CSAT."""
-    tables = open_tables(spark, source)
+    tables = in_experiment(open_tables(spark, source), experiment, eligible_only)
     tickets = facts.with_csat(tables.support_tickets, tables)
     return response_rates(units.group_units(tables, tickets))
 
@@ -100,9 +107,11 @@ def response_rates(assigned: DataFrame) -> DataFrame:
     )
 
 
-def experiment_metric_distribution(spark: SparkSession, source: Source) -> DataFrame:
+def experiment_metric_distribution(
+    spark: SparkSession, source: Source, experiment: str | None = None, eligible_only: bool = False
+) -> DataFrame:
     """Describe resolution time, handling time and cost in each arm, with exact quartiles."""
-    tables = open_tables(spark, source)
+    tables = in_experiment(open_tables(spark, source), experiment, eligible_only)
     amounts = {metric: F.col(metric).cast("double") for metric in units.AMOUNT_OUTCOMES}
     values = units.arm_units(tables, units.tickets_with_amounts(tables)).select(
         GROUP, one_row_each(amounts, "metric", "value")
@@ -114,18 +123,24 @@ def experiment_metric_distribution(spark: SparkSession, source: Source) -> DataF
 
 
 def experiment_resolution_histogram(
-    spark: SparkSession, source: Source, bins: int = HISTOGRAM_BINS
+    spark: SparkSession,
+    source: Source,
+    bins: int = HISTOGRAM_BINS,
+    experiment: str | None = None,
+    eligible_only: bool = False,
 ) -> DataFrame:
     """Bin the resolution times of each arm into equal-width bins over that arm's own range."""
-    tables = open_tables(spark, source)
+    tables = in_experiment(open_tables(spark, source), experiment, eligible_only)
     timed = tables.support_tickets.select("ticket_id", terms.resolution_micros().alias("micros"))
     binned = histogram(units.arm_units(tables, timed), GROUP, "micros", bins, MICROS_PER_MINUTE)
     return binned.withColumnRenamed("row_count", "tickets")
 
 
-def experiment_weekly_guardrails(spark: SparkSession, source: Source) -> DataFrame:
+def experiment_weekly_guardrails(
+    spark: SparkSession, source: Source, experiment: str | None = None, eligible_only: bool = False
+) -> DataFrame:
     """Monitor the six guardrail metrics in each arm, by the week of assignment."""
-    tables = open_tables(spark, source)
+    tables = in_experiment(open_tables(spark, source), experiment, eligible_only)
     so_far = Window.partitionBy(GROUP).orderBy("week_start")
     return (
         units.arm_units(tables, units.tickets_with_outcomes(tables))

@@ -11,7 +11,7 @@ from ridedesk.operators.inference import Arms
 from ridedesk.operators.joins import lookup
 from ridedesk.plans import definitions as terms
 from ridedesk.plans import facts
-from ridedesk.plans.marts.layouts import with_outcomes
+from ridedesk.plans.marts.layouts import assigned_tickets, with_outcomes
 from ridedesk.sources.tables import Tables
 
 GROUP = "experiment_group"
@@ -27,6 +27,7 @@ AMOUNT_UNITS = {
     "total_support_cost": COST_UNIT,
 }
 AMOUNT_OUTCOMES = tuple(AMOUNT_UNITS)
+OUTCOMES = (*RATE_OUTCOMES, *AMOUNT_OUTCOMES)
 
 BOOTSTRAP_RESAMPLES = 10_000
 
@@ -42,21 +43,21 @@ def group_units(tables: Tables, tickets: DataFrame) -> DataFrame:
 
 
 def tickets_with_rates(tables: Tables) -> DataFrame:
-    """Tickets with the ``RATE_OUTCOMES``."""
-    tickets = facts.with_escalation(tables.support_tickets, tables)
+    """Assigned tickets with the ``RATE_OUTCOMES``."""
+    tickets = facts.with_escalation(assigned_tickets(tables), tables)
     return facts.with_csat(facts.with_repeats(tickets, tables), tables)
 
 
 def tickets_with_amounts(tables: Tables) -> DataFrame:
-    """Tickets with the ``AMOUNT_OUTCOMES``."""
-    return facts.with_costs(tables.support_tickets, tables).withColumns(
+    """Assigned tickets with the ``AMOUNT_OUTCOMES``."""
+    return facts.with_costs(assigned_tickets(tables), tables).withColumns(
         {"resolution_minutes": terms.resolution_minutes(), **facts.itemized_costs()}
     )
 
 
 def tickets_with_outcomes(tables: Tables) -> DataFrame:
-    """Tickets with all outcomes of the ticket mart."""
-    return with_outcomes(tables.support_tickets, tables)
+    """Assigned tickets with all outcomes of the ticket mart."""
+    return with_outcomes(assigned_tickets(tables), tables)
 
 
 def _units(assignments: DataFrame, tickets: DataFrame) -> DataFrame:

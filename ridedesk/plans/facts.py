@@ -6,6 +6,8 @@ with millions of events shrinks to a row per task before the shuffle. All of the
 partitioned by ticket, so any number of them costs the tickets a single shuffle; add the trip first.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from ridedesk.operators.dedup import first_per_key
 from ridedesk.operators.frames import named
 from ridedesk.operators.joins import lookup
 from ridedesk.plans import definitions as terms
+from ridedesk.runtime.session import concurrently
 from ridedesk.sources.store import TableStore
 from ridedesk.sources.tables import Tables
 
@@ -47,11 +50,22 @@ def effort_per_ticket(tables: Tables) -> DataFrame:
     return _per_ticket(rated_events, **_handling(), labor_60ths=F.sum(terms.labor_60ths()))
 
 
+COSTLY_ROLLUPS = (effort_per_ticket, adjustments_per_ticket)
+
+
+def repeat_tickets(tables: Tables) -> DataFrame:
+    """The tickets that name a parent."""
+    return tables.support_tickets.where(~terms.is_primary())
+
+
 def sharing_rollups(tables: Tables, store: TableStore) -> Tables:
     """Store the two costly roll-ups once, for all the jobs that are given the returned tables."""
-    builds = (effort_per_ticket, adjustments_per_ticket)
-    stored = store.write_all({build.__name__: build(tables) for build in builds})
-    return tables.reusing({build: stored[build.__name__] for build in builds})
+
+    def stored(build: Callable[[Tables], DataFrame]) -> DataFrame:
+        name = build.__name__
+        return store.read(name) if store.has_committed(name) else store.write(name, build(tables))
+
+    return tables.reusing(concurrently(store.spark, stored, COSTLY_ROLLUPS))
 
 
 def with_agent(events: DataFrame, tables: Tables, *columns: str, how: str = "left") -> DataFrame:
@@ -62,7 +76,7 @@ def with_agent(events: DataFrame, tables: Tables, *columns: str, how: str = "lef
 def with_trip(tickets: DataFrame, tables: Tables, *columns: str, how: str = "left") -> DataFrame:
     """Add columns of each ticket's trip; ``how="inner"`` drops tickets without a known trip."""
     trips = tables.trips.select("trip_id", *columns)
-    return lookup(tickets, trips, "trip_id", how, keys_like=tables.support_tickets)
+    return lookup(tickets, trips, "trip_id", how, tables.support_tickets, row_id="ticket_id")
 
 
 def with_escalation(tickets: DataFrame, tables: Tables) -> DataFrame:
@@ -110,7 +124,7 @@ def itemized_costs() -> dict[str, Column]:
 
 def with_loose_repeat(tickets: DataFrame, tables: Tables) -> DataFrame:
     """Add ``loose_repeat``: 1 if any ticket at all names this one as its parent."""
-    parents = tables.support_tickets.where(~terms.is_primary()).select(
+    parents = tables.derive(repeat_tickets).select(
         F.col("parent_ticket_id").alias("ticket_id")
     )
     return _with_totals(tickets, parents.distinct().withColumn("loose_repeat", F.lit(1)))
@@ -127,7 +141,7 @@ def with_repeats(
     A strict child has its parent's rider and issue type and opened within the window that starts
     at the parent's ``anchor`` time.
     """
-    children = tables.support_tickets.where(~terms.is_primary()).select(
+    children = tables.derive(repeat_tickets).select(
         F.col("parent_ticket_id").alias("ticket_id"),
         F.struct("rider_id", "issue_type", "opened_at").alias("child"),
     )

@@ -1,6 +1,7 @@
 """What support costs: per ticket, per refund and per 1,000 trips."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,17 +12,25 @@ from ridedesk.operators.distribution import top_down_tiers
 from ridedesk.operators.frames import named, union_labelled
 from ridedesk.plans import definitions as terms
 from ridedesk.plans import facts, rollups
+from ridedesk.plans.scope import in_period
 from ridedesk.runtime.scratch import materialize
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Source, Tables, open_tables
 
 
-def support_cost_report(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def support_cost_report(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    trip_statuses: Sequence[str] = (),
+) -> DataFrame:
     """Store the financial report and return each ride type's support cost per 1,000 trips.
 
     The report also holds the cost of every ticket and the refund cost per ticket.
     """
-    tables = open_tables(spark, source)
+    tables = in_period(open_tables(spark, source), first_day, last_day, trip_statuses)
     costed = materialize(_costed_tickets(tables).drop("was_escalated", "total_handling_minutes"))
     sums = {"cost_60ths": F.sum("cost_60ths"), "refund": F.sum("refund_cost")}
     ride_types = materialize(rollups.totals_by_trip(tables.trips, costed, ["ride_type"], **sums))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ridedesk.operators.frames import union_all
 from ridedesk.operators.joins import narrowed_to
+from ridedesk.plans import facts
 from ridedesk.plans.maintenance.tickets import merge_updates
 from ridedesk.plans.marts.layouts import ticket_mart
 from ridedesk.plans.marts.publishing import publish_marts
@@ -24,10 +25,12 @@ def refresh_ticket_mart(
 
     Only the changed tickets and their former and present parents are rebuilt, and only rows that
     differ are written. The mart ends up equal to a full rebuild, also after an interrupted refresh.
+    Events and adjustments are rolled up once, with the first mart, and never read again.
     Given a ``schema``, all three marts are then published there from the refreshed rows.
     """
-    tables = open_tables(spark, source)
     store = TableStore.open(spark, output)
+    rollups = store.within(f"{CURRENT_TICKET_MART}/rollups").at(0)
+    tables = facts.sharing_rollups(open_tables(spark, source), rollups)
     mart = stored_ticket_mart(tables, store)
     old = mart.read()
 
@@ -35,10 +38,11 @@ def refresh_ticket_mart(
     tickets = merge_updates(tables, store.within(CURRENT_TICKET_MART)).select(TICKET_COLUMNS)
     affected = materialize(_affected_ids(tables.ticket_updates, old, tickets))
     whole_row = F.struct(*old.columns)
-    before = narrowed_to(old, affected).select("ticket_id", whole_row.alias("before"))
+    before = old.select("ticket_id", whole_row.alias("before"))
+    before = before.join(affected, "ticket_id", "left_semi")
     change_type = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
     changes = materialize(
-        _rebuild(tables.replacing(support_tickets=tickets), affected)
+        _rebuild(tables, tickets, affected)
         .join(before, "ticket_id", "left")
         .where(~whole_row.eqNullSafe(F.col("before")))
         .withColumn("change_type", change_type)
@@ -62,7 +66,7 @@ def refresh_ticket_mart(
 
 def stored_ticket_mart(tables: Tables, store: TableStore) -> KeyedTable:
     """The store's ticket mart, which is built in full the first time that it is asked for."""
-    return KeyedTable.open(store, CURRENT_TICKET_MART, ["ticket_id"], initial=ticket_mart(tables))
+    return KeyedTable.open(store, CURRENT_TICKET_MART, ["ticket_id"], lambda: ticket_mart(tables))
 
 
 def _affected_ids(updates: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -73,14 +77,16 @@ def _affected_ids(updates: DataFrame, old: DataFrame, new: DataFrame) -> DataFra
     return touched.select(F.explode(F.array(*link)).alias("ticket_id")).dropna().distinct()
 
 
-def _rebuild(tables: Tables, ids: DataFrame) -> DataFrame:
-    """The mart rows of some tickets.
-
-    Adjustments are not narrowed, since the version of one that counts may name another ticket.
-    """
+def _rebuild(tables: Tables, tickets: DataFrame, ids: DataFrame) -> DataFrame:
+    """The mart rows of some of the tickets, from only the rows that concern them."""
+    derived = {
+        build: tables.derive(build).join(ids, "ticket_id", "left_semi")
+        for build in facts.COSTLY_ROLLUPS
+    }
+    repeats = tickets.dropna(subset="parent_ticket_id")
+    derived[facts.repeat_tickets] = narrowed_to(repeats, ids.toDF("parent_ticket_id"))
     narrowed = tables.replacing(
-        support_events=narrowed_to(tables.support_events, ids),
+        support_tickets=materialize(tickets.join(ids, "ticket_id", "left_semi")),
         customer_feedback=narrowed_to(tables.customer_feedback, ids),
     )
-    tickets = materialize(tables.support_tickets.join(ids, "ticket_id", "left_semi"))
-    return ticket_mart(narrowed, tickets)
+    return ticket_mart(narrowed.reusing(derived))

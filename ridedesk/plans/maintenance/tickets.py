@@ -81,7 +81,10 @@ def append_ticket_versions(spark: SparkSession, source: Source, output: Output =
 
 def stored_tickets(tables: Tables, store: TableStore) -> KeyedTable:
     """The store's ticket table, which starts out as a copy of the loaded tickets."""
-    loaded = tables.support_tickets.withColumn("last_update_id", F.lit(None).cast("long"))
+
+    def loaded() -> DataFrame:
+        return tables.support_tickets.withColumn("last_update_id", F.lit(None).cast("long"))
+
     return KeyedTable.open(store, CURRENT_TICKETS, ["ticket_id"], initial=loaded)
 
 

@@ -1,6 +1,7 @@
-"""The ticket, trip and experiment marts, and the metrics cube on top of them."""
+"""The ticket, trip and experiment marts, and the reports on top of them."""
 
 from ridedesk.plans.marts.cube import support_metrics_cube
+from ridedesk.plans.marts.periods import reporting_period_kpis
 from ridedesk.plans.marts.publishing import (
     mart_experiment_performance,
     mart_ticket_performance,
@@ -13,5 +14,6 @@ __all__ = [
     "mart_ticket_performance",
     "mart_trip_support_performance",
     "publish_analytics_marts",
+    "reporting_period_kpis",
     "support_metrics_cube",
 ]

@@ -8,21 +8,30 @@ from pyspark.sql import functions as F
 from ridedesk.functions.arithmetic import ratio, two_places
 from ridedesk.operators.frames import named
 from ridedesk.plans import definitions as terms
-from ridedesk.plans.marts.layouts import ticket_mart
+from ridedesk.plans.marts.layouts import TICKET_MART, ticket_mart
+from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Source, open_tables
 
 DIMENSIONS = ("city", "ride_type", "issue_type", "channel", "priority", "was_escalated")
 
 
 def support_metrics_cube(
-    spark: SparkSession, source: Source, dimensions: Sequence[str] = DIMENSIONS
+    spark: SparkSession,
+    source: Source,
+    dimensions: Sequence[str] = DIMENSIONS,
+    marts: Output = None,
 ) -> DataFrame:
     """Give the ticket metrics for every combination of the dimensions, with all subtotals.
 
     ``rolled_up`` has a bit for each dimension that a row leaves out, the first being the highest.
     Tickets are aggregated once at the finest grain, and only those cells are copied per subtotal.
+    Given ``marts``, the folder of an earlier publication, no raw table is read.
     """
-    cells = _cells(ticket_mart(open_tables(spark, source)), dimensions)
+    if marts is None:
+        tickets = ticket_mart(open_tables(spark, source))
+    else:
+        tickets = TableStore.open(spark, marts).read(TICKET_MART)
+    cells = _cells(tickets, dimensions)
     metrics = _metrics()
     return (
         cells.cube(*dimensions)

@@ -69,10 +69,16 @@ def ticket_mart(tables: Tables, tickets: DataFrame | None = None) -> DataFrame:
 
 
 def assigned_tickets(tables: Tables) -> DataFrame:
-    """What the experiment mart needs of the ticket mart, for when that isn't built anyway."""
+    """The tickets that have an assignment; experiment jobs join nothing to the others."""
     assigned = tables.experiment_assignments.select("ticket_id").distinct()
-    tickets = with_outcomes(tables.support_tickets.join(assigned, "ticket_id"), tables)
-    return facts.with_trip(tickets, tables, "city", "ride_type")
+    return tables.support_tickets.join(assigned, "ticket_id")
+
+
+def experiment_mart_alone(tables: Tables) -> DataFrame:
+    """The experiment mart from the raw tables, for when the ticket mart isn't built anyway."""
+    tickets = with_outcomes(assigned_tickets(tables), tables)
+    in_context = facts.with_trip(tickets, tables, "city", "ride_type")
+    return experiment_mart(tables.experiment_assignments, in_context)
 
 
 def trip_mart(trips: DataFrame, tickets: DataFrame) -> DataFrame:

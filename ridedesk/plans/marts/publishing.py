@@ -1,6 +1,6 @@
 """Publishing the marts in the catalog. A new version replaces the earlier one in a single step."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from ridedesk.functions.arithmetic import total, two_places
 from ridedesk.operators.frames import named, union_labelled
 from ridedesk.plans.marts import layouts
 from ridedesk.runtime.session import concurrently
-from ridedesk.sources.catalog import ANALYTICS_SCHEMA, publish
+from ridedesk.sources.catalog import ANALYTICS_SCHEMA, attach, publish
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Source, Tables, open_tables
 
@@ -37,8 +37,7 @@ def mart_experiment_performance(
     spark: SparkSession, source: Source, output: Output = None, schema: str = ANALYTICS_SCHEMA
 ) -> DataFrame:
     """Publish the experiment mart: each assignment with the context and outcomes of its ticket."""
-    tables = open_tables(spark, source)
-    rows = layouts.experiment_mart(tables.experiment_assignments, layouts.assigned_tickets(tables))
+    rows = layouts.experiment_mart_alone(open_tables(spark, source))
     return publish(TableStore.open(spark, output), layouts.EXPERIMENT_MART, rows, schema)
 
 
@@ -70,6 +69,29 @@ def publish_marts(
     return {layouts.TICKET_MART: tickets, **published}
 
 
+def attach_marts(
+    spark: SparkSession, marts: Output, schema: str = ANALYTICS_SCHEMA
+) -> dict[str, DataFrame]:
+    """Give the marts that an earlier session stored in a folder their names in this one."""
+    store = TableStore.open(spark, marts)
+    names = (layouts.TICKET_MART, layouts.TRIP_MART, layouts.EXPERIMENT_MART)
+    attached = {name: attach(store, name, schema) for name in names if store.versions(name)}
+    if not attached:
+        raise FileNotFoundError(f"{store.root} holds no mart")
+    return attached
+
+
+def stored_mart(
+    spark: SparkSession, marts: Output, name: str, build: Callable[[], DataFrame]
+) -> DataFrame:
+    """A mart as published earlier in the folder ``marts``, or else built into a fresh folder.
+
+    Either way, no published mart and no name in the catalog changes.
+    """
+    store = TableStore.open(spark, marts)
+    return store.write(name, build()) if marts is None else store.read(name)
+
+
 def control_totals(marts: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, columns and total cost of each mart, to reconcile them with each other."""
     totals = {

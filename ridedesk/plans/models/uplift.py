@@ -13,6 +13,7 @@ from ridedesk.operators.frames import named
 from ridedesk.operators.inference import Z_95, arm_moments
 from ridedesk.operators.shrinkage import shrink_effects
 from ridedesk.plans.experiment import units
+from ridedesk.plans.scope import in_experiment
 from ridedesk.sources.tables import Source, open_tables
 
 SEGMENT_COLUMNS = ("issue_type", "priority")
@@ -29,7 +30,11 @@ _HARM = {"csat_satisfied": -1, "was_escalated": 1, "had_repeat_contact": 1}
 
 
 def learn_workflow_uplift(
-    spark: SparkSession, source: Source, segment: Sequence[str] = SEGMENT_COLUMNS
+    spark: SparkSession,
+    source: Source,
+    segment: Sequence[str] = SEGMENT_COLUMNS,
+    experiment: str | None = None,
+    eligible_only: bool = False,
 ) -> DataFrame:
     """Rank kinds of tickets by what the guided workflow saves on each, to order its expansion.
 
@@ -43,7 +48,7 @@ def learn_workflow_uplift(
     saving is clearly above 0, and otherwise to keep testing. ``rollout_rank`` goes by advice and
     then by saving; ``cumulative_ticket_share`` is the volume that an expansion has covered by then.
     """
-    tables = open_tables(spark, source)
+    tables = in_experiment(open_tables(spark, source), experiment, eligible_only)
     assigned = units.arm_units(tables, units.tickets_with_outcomes(tables))
     effects = shrink_effects(arm_moments(assigned, units.ARMS, [_COST, *_HARM], segment))
 
@@ -86,6 +91,8 @@ def workflow_uplift_holdout(
     source: Source,
     segment: Sequence[str] = SEGMENT_COLUMNS,
     seed: int = domain.SEED,
+    experiment: str | None = None,
+    eligible_only: bool = False,
 ) -> DataFrame:
     """Check on held-out tickets whether the segments expected to save most really do.
 
@@ -94,7 +101,7 @@ def workflow_uplift_holdout(
     best first. The order of :func:`learn_workflow_uplift` is worth following only if
     ``held_out_saving`` falls from tier to tier by more than its ``standard_error`` explains.
     """
-    tables = open_tables(spark, source)
+    tables = in_experiment(open_tables(spark, source), experiment, eligible_only)
     assigned = units.arm_units(tables, units.tickets_with_amounts(tables)).withColumn(
         "half", uniform("ticket_id", "uplift holdout", seed) < 0.5
     )

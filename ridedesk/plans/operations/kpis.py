@@ -1,38 +1,54 @@
 """The headline measures of support: contacts, repeats, escalations, speed and satisfaction."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridedesk.functions.arithmetic import ratio, rounded_percent, rounded_ratio, total
+from ridedesk.functions.arithmetic import flag, ratio, rounded_percent, rounded_ratio, total
 from ridedesk.operators.frames import named, union_all
 from ridedesk.operators.joins import lookup
 from ridedesk.plans import definitions as terms
 from ridedesk.plans import facts, rollups
+from ridedesk.plans.scope import in_period
+from ridedesk.runtime.scratch import materialize
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Source, open_tables
 
 
-def support_kpi_report(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def support_kpi_report(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    trip_statuses: Sequence[str] = (),
+) -> DataFrame:
     """Store the operations report and return its headline: contacts, repeats, escalations, CSAT.
 
     The report also holds performance by ride type, and resolution time and satisfaction by issue.
     The headline's repeat rate is the strict one, over primary tickets with a valid resolution.
     """
-    tables = open_tables(spark, source)
+    tables = in_period(open_tables(spark, source), first_day, last_day, trip_statuses)
     store = TableStore.open(spark, output)
+    tickets = tables.support_tickets.drop("rider_id", "channel", "priority", "initial_agent_id")
+    tickets = facts.with_repeats(facts.with_escalation(tickets, tables), tables)
+    tickets = materialize(
+        facts.with_response_counts(tickets, tables)
+        .withColumn("loose_repeat", flag(F.col("child_tickets") > 0))
+        .drop("ticket_id")
+    )
     breakdowns = store.write_all(
         {
-            "support_performance_by_ride_type": support_performance_by_ride_type(spark, tables),
-            "resolution_and_csat_by_issue": resolution_and_csat_by_issue(spark, tables),
+            "support_performance_by_ride_type": _by_ride_type(tables.trips, tickets),
+            "resolution_and_csat_by_issue": _by_issue(tickets),
         }
     )
 
     demand = breakdowns["support_performance_by_ride_type"].select(
         "trips", F.col("support_tickets").alias("support_contacts")
     )
-    tickets = facts.with_repeats(facts.with_escalation(tables.support_tickets, tables), tables)
     eligible = terms.is_primary() & terms.has_valid_resolution()
     outcomes = tickets.agg(
         *named(
@@ -68,30 +84,13 @@ def support_performance_by_ride_type(spark: SparkSession, source: Source) -> Dat
     """Compare ride types on contact rate, escalations, loose repeats and resolution time."""
     tables = open_tables(spark, source)
     tickets = facts.with_loose_repeat(facts.with_escalation(tables.support_tickets, tables), tables)
-    totals = rollups.totals_by_trip(
-        tables.trips, tickets, ["ride_type"], **rollups.difficulty_totals()
-    )
-    return totals.select(
-        "ride_type", "trips", "support_tickets", rollups.contact_rate(), *rollups.difficulty_rates()
-    )
+    return _by_ride_type(tables.trips, tickets)
 
 
 def resolution_and_csat_by_issue(spark: SparkSession, source: Source) -> DataFrame:
     """Show which issue types take longest to resolve and leave riders least satisfied."""
     tables = open_tables(spark, source)
-    micros = F.when(F.col("status") == "resolved", terms.resolution_micros())
-    return (
-        facts.with_response_counts(tables.support_tickets, tables)
-        .groupBy("issue_type")
-        .agg(
-            *named(
-                resolved_tickets=F.count(micros),
-                avg_resolution_minutes=rollups.rounded_mean_minutes(micros),
-                survey_responses=F.sum("valid_responses"),
-                csat_pct=rounded_percent(F.sum("satisfied_responses"), F.sum("valid_responses")),
-            )
-        )
-    )
+    return _by_issue(facts.with_response_counts(tables.support_tickets, tables))
 
 
 def first_contact_resolution(
@@ -142,3 +141,22 @@ def satisfaction_by_topic(spark: SparkSession, source: Source) -> DataFrame:
             }
         )
     )
+
+
+def _by_ride_type(trips: DataFrame, tickets: DataFrame) -> DataFrame:
+    totals = rollups.totals_by_trip(trips, tickets, ["ride_type"], **rollups.difficulty_totals())
+    return totals.select(
+        "ride_type", "trips", "support_tickets", rollups.contact_rate(), *rollups.difficulty_rates()
+    )
+
+
+def _by_issue(tickets: DataFrame) -> DataFrame:
+    micros = F.when(F.col("status") == "resolved", terms.resolution_micros())
+    return tickets.groupBy("issue_type").agg(
+        *named(
+            resolved_tickets=F.count(micros),
+            avg_resolution_minutes=rollups.rounded_mean_minutes(micros),
+            survey_responses=F.sum("valid_responses"),
+            csat_pct=rounded_percent(F.sum("satisfied_responses"), F.sum("valid_responses")),
+        )
+    )

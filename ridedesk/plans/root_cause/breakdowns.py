@@ -1,25 +1,37 @@
 """Where support demand, difficulty and cost come from: issues, cities, trips and riders."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridedesk import domain
 from ridedesk.functions.arithmetic import ratio, rounded_percent, rounded_ratio, total, two_places
-from ridedesk.operators.frames import named
+from ridedesk.operators.frames import named, union_all
 from ridedesk.plans import definitions as terms
 from ridedesk.plans import facts, rollups
+from ridedesk.plans.scope import in_period
+from ridedesk.runtime.scratch import materialize
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import Source, Tables, open_tables
 
 DISTANCE_BAND_KM = 5
 
 
-def issue_driver_report(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def issue_driver_report(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    trip_statuses: Sequence[str] = (),
+) -> DataFrame:
     """Store and return each issue type's demand, difficulty and cost within each ride type.
 
     The AV rows are also stored as a list of their own, costliest issue first.
     """
-    tables = open_tables(spark, source)
+    tables = in_period(open_tables(spark, source), first_day, last_day, trip_statuses)
     on_trips = facts.with_trip(tables.support_tickets, tables, "ride_type", how="inner")
     took_time = F.nullif(terms.resolution_micros(), F.lit(0))
     totals = (
@@ -57,24 +69,37 @@ def issue_driver_report(spark: SparkSession, source: Source, output: Output = No
     return stored
 
 
-def city_driver_report(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def city_driver_report(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    trip_statuses: Sequence[str] = (),
+) -> DataFrame:
     """Store and return the demand, difficulty and cost of each city and ride type.
 
     The AV ticket counts by city and issue type are stored with it.
     """
-    tables = open_tables(spark, source)
-    totals = rollups.totals_by_trip(
-        tables.trips,
-        _with_difficulty_and_cost(tables.support_tickets, tables),
-        ["city", "ride_type"],
-        **rollups.difficulty_totals(),
-        cost_60ths=F.sum("cost_60ths"),
+    tables = in_period(open_tables(spark, source), first_day, last_day, trip_statuses)
+    place = ["city", "ride_type"]
+    on_trips = facts.with_trip(tables.support_tickets, tables, *place, how="inner")
+    sums = {"support_tickets": F.count("*"), "cost_60ths": F.sum("cost_60ths")}
+    sums |= rollups.difficulty_totals()
+    issues = materialize(
+        _with_difficulty_and_cost(on_trips, tables).groupBy(*place, "issue_type").agg(*named(**sums))
+    )
+    trips = tables.trips.groupBy(*place).agg(F.count("*").alias("trips"))
+    totals = (
+        union_all([trips, issues])
+        .groupBy(*place)
+        .agg(*(total(name).alias(name) for name in ("trips", *sums)))
     )
     rates = rollups.contact_rate(), *rollups.difficulty_rates(), *rollups.cost_rates()
     stored = TableStore.open(spark, output).write_all(
         {
             "city_drivers": totals.select("city", "ride_type", "trips", "support_tickets", *rates),
-            "av_issue_demand_by_city": av_issue_demand_by_city(spark, tables),
+            "av_issue_demand_by_city": _av_demand(issues),
         }
     )
     return stored["city_drivers"]
@@ -83,14 +108,8 @@ def city_driver_report(spark: SparkSession, source: Source, output: Output = Non
 def av_issue_demand_by_city(spark: SparkSession, source: Source) -> DataFrame:
     """Rank, within each city, the issue types that create the most AV tickets."""
     tables = open_tables(spark, source)
-    busiest_first = Window.partitionBy("city").orderBy(F.desc("av_support_tickets"))
-    return (
-        facts.with_trip(tables.support_tickets, tables, "city", "ride_type", how="inner")
-        .where(terms.is_av())
-        .groupBy("city", "issue_type")
-        .agg(F.count("*").alias("av_support_tickets"))
-        .withColumn("demand_rank", F.rank().over(busiest_first))
-    )
+    tickets = facts.with_trip(tables.support_tickets, tables, "city", "ride_type", how="inner")
+    return _av_demand(tickets.withColumn("support_tickets", F.lit(1)))
 
 
 def av_excess_cost_hotspots(spark: SparkSession, source: Source) -> DataFrame:
@@ -213,3 +232,13 @@ def segment_support_burden(spark: SparkSession, source: Source) -> DataFrame:
 
 def _with_difficulty_and_cost(tickets: DataFrame, tables: Tables) -> DataFrame:
     return facts.with_loose_repeat(facts.with_costs(tickets, tables), tables)
+
+
+def _av_demand(counts: DataFrame) -> DataFrame:
+    busiest_first = Window.partitionBy("city").orderBy(F.desc("av_support_tickets"))
+    return (
+        counts.where(terms.is_av())
+        .groupBy("city", "issue_type")
+        .agg(total("support_tickets").alias("av_support_tickets"))
+        .withColumn("demand_rank", F.rank().over(busiest_first))
+    )

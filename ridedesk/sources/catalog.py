@@ -1,12 +1,16 @@
 """Publishing stored tables under names that SQL users can query."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridedesk.runtime.filesystem import absolute
-from ridedesk.sources.store import TableStore
+from ridedesk.sources.store import SCRATCH_OUTPUT_PREFIX, TableStore
 
 ANALYTICS_SCHEMA = "analytics"
 
+_log = logging.getLogger(__name__)
+
 
 def publish(
     store: TableStore, name: str, rows: DataFrame, schema: str = ANALYTICS_SCHEMA
@@ -15,16 +19,30 @@ def publish(
 
     The view is switched only after the write has finished, so readers never see half a table.
     """
+    store.commit(name, rows.write.parquet)
+    return attach(store, name, schema)
+
+
+def attach(store: TableStore, name: str, schema: str = ANALYTICS_SCHEMA) -> DataFrame:
+    """Point the view ``<schema>.<name>`` at a table that is stored already, and return its rows.
+
+    A view of a folder that someone chose is never moved to the folder of a run without ``output``.
+    """
     spark = store.spark
-    path = absolute(spark, store.commit(name, rows.write.parquet))
+    path = absolute(spark, store.location(name))
     spark.sql(
         f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION :folder",
         args={"folder": absolute(spark, f"{store.root}/{schema}.db")},
     )
     view, query = f"{_quoted(schema)}.{_quoted(name)}", f"SELECT * FROM parquet.{_quoted(path)}"
-    # CREATE OR REPLACE drops the view first, which would leave a moment without one.
-    verb = "ALTER VIEW" if spark.catalog.tableExists(view) else "CREATE VIEW IF NOT EXISTS"
-    spark.sql(f"{verb} {view} AS {query}")
+    if not spark.catalog.tableExists(view):
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {query}")
+    elif SCRATCH_OUTPUT_PREFIX not in path or SCRATCH_OUTPUT_PREFIX in _definition(spark, view):
+        # CREATE OR REPLACE drops the view first, which would leave a moment without one.
+        spark.sql(f"ALTER VIEW {view} AS {query}")
+    else:
+        _log.warning("%s.%s stays as it is; give an output folder to replace it", schema, name)
+        return spark.sql(query)
     return read_published(spark, name, schema)
 
 
@@ -33,5 +51,9 @@ def read_published(spark: SparkSession, name: str, schema: str = ANALYTICS_SCHEM
     return spark.table(f"{_quoted(schema)}.{_quoted(name)}")
 
 
+def _definition(spark: SparkSession, view: str) -> str:
+    return spark.sql(f"SHOW CREATE TABLE {view}").first()[0]
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

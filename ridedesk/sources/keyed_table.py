@@ -1,7 +1,9 @@
 """Upserts on plain Parquet that write only the changed rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain, count, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +18,10 @@ from ridedesk.sources.store import TableStore
 class KeyedTable:
     """A table with one row per key: a full snapshot overlaid by the change sets written after it.
 
-    Once ``max_change_sets`` have piled up, the next upsert folds them into a new snapshot, so
-    reading stays cheap. Null is a key value like any other.
+    When more than ``max_change_sets`` of one level have piled up, they are merged into one of the
+    next level, so reading stays cheap. The snapshot is rewritten only once the changes amount to
+    ``snapshot_share`` of it. A row is thus rewritten a few times at most, however long the history.
+    Null is a key value like any other. An instance must be its table's only writer.
     """
 
     store: TableStore
@@ -25,62 +29,85 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     max_change_sets: int = 16
+    snapshot_share: float = 0.5
 
     @classmethod
     def open(
-        cls, store: TableStore, name: str, keys: Sequence[str], initial: DataFrame
+        cls, store: TableStore, name: str, keys: Sequence[str], initial: Callable[[], DataFrame]
     ) -> "KeyedTable":
-        """The table of this name, which is filled with the ``initial`` rows if it is new."""
-        table = cls(store, name, initial.schema, keys)
-        if not store.versions(table._snapshots):
-            table.upsert(initial)
-        return table
+        """The table of this name, which is filled with the ``initial()`` rows if it is new."""
+        first, snapshots = store.at(0), f"{name}/snapshots"
+        if not first.has_committed(snapshots):
+            return cls(store, name, first.write(snapshots, initial()).schema, keys)
+        return cls(store, name, first.read(snapshots).schema, keys)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot, change_sets = self._live_versions()
+        snapshot, levels = self._live
         rows = self._scan(*snapshot.values())
-        if not change_sets:
-            return rows
-        if len(change_sets) == 1:
-            return self._overlay(rows, self._scan(*change_sets.values()))
-        changes = union_all(
-            self._scan(path).withColumn("_version", F.lit(version))
-            for version, path in change_sets.items()
-        )
-        return self._overlay(rows, last_per_key(changes, self.keys, ["_version"]).drop("_version"))
+        change_sets = {version: path for level in levels for version, path in level.items()}
+        return self._overlay(rows, self._newest(change_sets)) if change_sets else rows
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Insert or replace rows, which must be unique by key, and tell whether that was done.
 
         A stream passes its batch number as ``version``; a batch that is already in is skipped.
         """
-        snapshot, change_sets = self._live_versions()
-        newest = max([*snapshot, *change_sets], default=-1)
+        snapshot, levels = self._live
+        newest = max(chain(snapshot, *levels), default=-1)
         if version is not None and version <= newest:
             return False
         store = self.store.at(newest + 1 if version is None else version)
-        store.write(self._changes if snapshot else self._snapshots, rows.select(self.schema.names))
-        if len(change_sets) >= self.max_change_sets:
-            store.write(self._snapshots, self.read())
+
+        def written(name: str, content: DataFrame) -> dict[int, str]:
+            return {store.pinned_version: store.commit(name, content.write.parquet)}
+
+        if not snapshot:
+            snapshot |= written(self._snapshots, rows.select(self.schema.names))
+            return True
+        levels[0] |= written(self._changes(0), rows.select(self.schema.names))
+        for number, level in enumerate(levels):
+            if len(level) <= self.max_change_sets:
+                break
+            changes = self._scan(*(path for sets in levels for path in sets.values()))
+            if changes.count() >= self.snapshot_share * self._scan(*snapshot.values()).count():
+                self._live[:] = written(self._snapshots, self.read()), [{}]
+                break
+            if level is levels[-1]:
+                levels.append({})
+            levels[number + 1] |= written(self._changes(number + 1), self._newest(level))
+            level.clear()
         return True
 
     @property
     def _snapshots(self) -> str:
         return f"{self.name}/snapshots"
 
-    @property
-    def _changes(self) -> str:
-        return f"{self.name}/changes"
-
-    def _live_versions(self) -> tuple[dict[int, str], dict[int, str]]:
-        """The newest snapshot, if there is one, and the change sets that came after it."""
-        snapshots = self.store.versions(self._snapshots)
-        if not snapshots:
-            return {}, {}
-        newest = max(snapshots)
-        changes = self.store.versions(self._changes).items()
-        return {newest: snapshots[newest]}, {v: path for v, path in changes if v > newest}
+    def _changes(self, level: int) -> str:
+        return f"{self.name}/changes" + (f"-{level}" if level else "")
+
+    @cached_property
+    def _live(self) -> list:
+        """The newest snapshot, and by level the change sets that nothing newer has taken in.
+
+        The folders are listed only once; from then on, :meth:`upsert` keeps this current.
+        """
+        snapshot = dict(list(self.store.versions(self._snapshots).items())[-1:])
+        stored = (self.store.versions(self._changes(level)) for level in count())
+        covered, levels = max(snapshot, default=-1), []
+        for level in reversed(list(takewhile(bool, stored))):
+            levels.insert(0, {version: path for version, path in level.items() if version > covered})
+            covered = max(covered, *level)
+        return [snapshot, levels or [{}]]
+
+    def _newest(self, change_sets: Mapping[int, str]) -> DataFrame:
+        if len(change_sets) == 1:
+            return self._scan(*change_sets.values())
+        changes = union_all(
+            self._scan(path).withColumn("_version", F.lit(version))
+            for version, path in change_sets.items()
+        )
+        return last_per_key(changes, self.keys, ["_version"]).drop("_version")
 
     def _scan(self, *paths: str) -> DataFrame:
         return self.store.spark.read.schema(self.schema).parquet(*paths)

@@ -41,7 +41,7 @@ class Tables:
 
     def reusing(self, derived: Mapping[Callable, DataFrame]) -> "Tables":
         """The same tables with results that several jobs would otherwise each derive anew."""
-        return Tables(self._read, derived)
+        return Tables(self._read, {**self._derived, **derived})
 
 
 Source = str | os.PathLike | Mapping[str, DataFrame] | TableStore | Tables

@@ -1,20 +1,29 @@
 """Running totals for dashboards: team workload, money paid back, and the arms of the trial."""
 
-from pyspark.sql import DataFrame, SparkSession
+import sys
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridedesk import domain
-from ridedesk.functions.arithmetic import flag, ratio, total, two_places
-from ridedesk.functions.times import day_of, start_of_hour
-from ridedesk.operators.frames import named, union_all
+from ridedesk.functions.arithmetic import flag, or_zero, ratio, total, two_places
+from ridedesk.functions.times import day_of, epoch_micros, start_of_hour
+from ridedesk.operators.frames import named
 from ridedesk.plans import definitions as terms
-from ridedesk.plans.facts import counted_adjustments
 from ridedesk.sources.keyed_table import KeyedTable
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import open_tables
-from ridedesk.streaming.revisable_totals import LARGE_BATCHES, RevisableTotals
+from ridedesk.streaming.revisable_totals import RevisableTotals, Summary, run_totals
 from ridedesk.streaming.running import Folder, Pace, read_feed, run_upserts
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The slot of a ticket's summary that holds its events. The others are named after a group.
+_EVENTS = ""
+# Added to microseconds since 1970, this gives every time 19 digits, so that they sort as text.
+_SORTABLE_TIME = 2 * 10**18
+
 
 def stream_hourly_team_workload(
     spark: SparkSession, source: Folder, output: Output = None, pace: Pace = Pace()
@@ -40,108 +49,83 @@ def stream_hourly_team_workload(
 
 
 def stream_daily_adjustment_totals(
-    spark: SparkSession, source: Folder, output: Output = None, pace: Pace = LARGE_BATCHES
+    spark: SparkSession, source: Folder, output: Output = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep daily refund and credit totals per currency current, counting each adjustment once.
 
     When an earlier version of an adjustment turns up late, the version counted so far is withdrawn
     from its day and the earlier one takes its place.
     """
+    group = F.struct(day_of("created_at").alias("created_date"), "adjustment_type", "currency")
+    created = epoch_micros("created_at") + _SORTABLE_TIME
+    versions = read_feed(spark, source, "financial_adjustments", pace).select(
+        *named(
+            key=F.col("adjustment_id"),
+            slot=F.lit(""),
+            first=F.concat_ws(" ", or_zero(created), _hundredths("amount"), F.to_json(group)),
+        )
+    )
     totals = RevisableTotals(
-        key="adjustment_id",
-        groups=["created_date", "adjustment_type", "currency"],
-        measures=["adjustments", "total_amount"],
-        summarize=_first_versions,
-        contribute=_adjustment_contributions,
+        values={"first": "min"},
+        group_schema="created_date date, adjustment_type string, currency string",
+        measures=["adjustments", "cents"],
+        contribute=_counted_version,
     )
-    feed = read_feed(spark, source, "financial_adjustments", pace)
-    daily = totals.run(feed, TableStore.open(spark, output).within("adjustment_totals"), pace)
-    return daily.withColumn("total_amount", two_places("total_amount"))
+    store = TableStore.open(spark, output).within("adjustment_totals")
+    daily = run_totals(totals, versions, store, pace)
+    return daily.withColumn("total_amount", _from_hundredths("cents")).drop("cents")
 
 
 def stream_experiment_escalations(
-    spark: SparkSession, source: Folder, output: Output = None, pace: Pace = LARGE_BATCHES
+    spark: SparkSession, source: Folder, output: Output = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Watch both arms' escalation rate and handling time by day of assignment, from two feeds.
 
     An assignment takes in all events of its ticket, whether they arrive before or after it.
     """
+    group = F.struct(day_of("assigned_at").alias("assigned_date"), "experiment_group")
     assignments = (
         read_feed(spark, source, "experiment_assignments", pace)
-        .where(F.col("experiment_group").isin(*domain.ARMS))
-        .select("ticket_id", day_of("assigned_at").alias("assigned_date"), "experiment_group")
-        .dropna()
-        .withColumn("assignments", F.lit(1))
+        .where(F.col("experiment_group").isin(*domain.ARMS) & F.col("assigned_at").isNotNull())
+        .select("ticket_id", F.to_json(group), F.lit(1).cast("long"), F.lit(0))
     )
-    events = (
-        read_feed(spark, source, "support_events", pace)
-        .where(F.col("ticket_id").isNotNull())
-        .select(
-            "ticket_id",
-            *named(was_escalated=flag("escalation_flag"), minutes=F.col("handling_minutes")),
-        )
+    events = read_feed(spark, source, "support_events", pace).select(
+        "ticket_id", F.lit(_EVENTS), flag("escalation_flag"), _hundredths("handling_minutes")
     )
+    # A slot counts its assignments, or that of the events its escalations.
+    activity = assignments.union(events).toDF("key", "slot", "count", "time").dropna(subset="key")
     totals = RevisableTotals(
-        key="ticket_id",
-        groups=["assigned_date", "experiment_group"],
-        measures=["assignments", "escalated", "handling_minutes"],
-        summarize=_ticket_activity,
-        contribute=_assignment_contributions,
+        values={"count": "sum", "time": "sum"},
+        group_schema="assigned_date date, experiment_group string",
+        measures=["assignments", "escalated", "minute_hundredths"],
+        contribute=_assigned_effort,
     )
     store = TableStore.open(spark, output).within("experiment_escalations")
-    return totals.run(union_all([assignments, events]), store, pace).select(
-        *totals.groups,
-        "assignments",
-        "escalated",
-        *named(
-            escalation_rate=ratio("escalated", "assignments"),
-            handling_minutes=two_places("handling_minutes"),
-        ),
-    )
+    rates = {
+        "escalation_rate": ratio("escalated", "assignments"),
+        "handling_minutes": _from_hundredths("minute_hundredths"),
+    }
+    return run_totals(totals, activity, store, pace).withColumns(rates).drop("minute_hundredths")
 
 
-def _first_versions(adjustments: DataFrame) -> DataFrame:
-    return counted_adjustments(adjustments, "adjustment_type", "amount", "currency")
+def _counted_version(summary: Summary) -> dict[str, tuple[int, ...]]:
+    versions = (slot["first"].split(" ", 2) for slot in summary.values())
+    return {group: (1, int(cents)) for _, cents, group in versions}
 
 
-def _adjustment_contributions(versions: DataFrame) -> DataFrame:
-    return _first_versions(versions).select(
-        day_of("created_at").alias("created_date"),
-        "adjustment_type",
-        "currency",
-        *named(adjustments=F.lit(1), total_amount=F.col("amount")),
-    )
+def _assigned_effort(summary: Summary) -> dict[str, tuple[int, ...]]:
+    events = summary.get(_EVENTS, {"count": 0, "time": 0})
+    each = (1, min(events["count"], 1), events["time"])
+    return {
+        group: tuple(slot["count"] * measure for measure in each)
+        for group, slot in summary.items()
+        if group != _EVENTS
+    }
 
 
-def _ticket_activity(rows: DataFrame) -> DataFrame:
-    """Per ticket, a row for each day and arm of assignment, and one without them for its events."""
-    return rows.groupBy("ticket_id", "assigned_date", "experiment_group").agg(
-        *named(
-            assignments=total("assignments"),
-            was_escalated=F.max("was_escalated"),
-            minutes=two_places(F.sum("minutes")),
-        )
-    )
+def _hundredths(amount: str) -> Column:
+    return or_zero((F.col(amount) * 100).cast("long"))
 
 
-def _assignment_contributions(activity: DataFrame) -> DataFrame:
-    assignments = F.col("assignments")
-    effort = (
-        activity.where(assignments == 0)
-        .groupBy("ticket_id")
-        .agg(*named(was_escalated=F.max("was_escalated"), minutes=F.sum("minutes")))
-    )
-    return (
-        activity.where(assignments > 0)
-        .drop("was_escalated", "minutes")
-        .join(effort, "ticket_id", "left")
-        .select(
-            "assigned_date",
-            "experiment_group",
-            assignments,
-            *named(
-                escalated=assignments * F.col("was_escalated"),
-                handling_minutes=assignments * F.col("minutes"),
-            ),
-        )
-    )
+def _from_hundredths(count: str) -> Column:
+    return two_places(F.col(count).cast("decimal(20,0)") / 100)

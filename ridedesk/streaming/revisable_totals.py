@@ -1,80 +1,114 @@
 """Totals over a feed in which a new row can change what earlier rows of its key contributed.
 
-Spark can't chain two streaming aggregations without a watermark. Here each micro-batch appends its
-own summary per key, and moves the stored totals by the difference between what the keys it touches
-contribute now and what they contributed before.
+Spark can't chain two streaming aggregations without a watermark. Here each key has a small summary
+in the state store. When new rows change it, the key emits the difference between what it contributes
+now and what it did before, and these differences move the stored totals. A micro-batch thus touches
+only its own keys, however long the stream has run.
 """
 
-from collections.abc import Callable, Sequence
+import json
+import operator
+import sys
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ridedesk.functions.arithmetic import total
-from ridedesk.operators.frames import union_all
-from ridedesk.runtime.scratch import cached
+from ridedesk.operators.frames import small_frame
 from ridedesk.sources.store import TableStore
 from ridedesk.streaming.running import Pace, run_batches
 
-SUMMARIES = "batch_summaries"
-HISTORY = "merged_summaries"
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TOTALS = "totals"
 
-# This many batches' summaries are merged into one table, so that few files have to be read.
-BATCHES_PER_MERGE = 64
+# A key's values by slot and name.
+Summary = dict[str, dict[str, object]]
 
-# Every batch scans the summaries, so a backlog is best worked off in few, large batches.
-LARGE_BATCHES = Pace(max_batch_bytes=8 * 1024**4)
+_COMBINE = {"sum": operator.add, "min": min, "max": max}
 
 
 @dataclass(frozen=True)
 class RevisableTotals:
-    """How a feed turns into totals.
+    """How a feed of ``key``, ``slot`` and values, none of them null, turns into totals.
 
-    ``summarize`` reduces rows to a few per ``key``, and must accept its own results. ``contribute``
-    turns summaries into rows of ``groups`` and additive ``measures``, treating each key on its own.
-    The first measure counts what a group holds; a group whose count drops to 0 goes.
+    Rows of the same key and slot are combined: ``values`` says for each whether by ``sum``, ``min``
+    or ``max``. ``contribute`` turns a key's summary into whole-number ``measures`` by group. The
+    first measure counts what a group holds; a group whose count drops to 0 goes.
     """
 
-    key: str
-    groups: Sequence[str]
+    values: Mapping[str, str]
+    group_schema: str
     measures: Sequence[str]
-    summarize: Callable[[DataFrame], DataFrame]
-    contribute: Callable[[DataFrame], DataFrame]
-
-    def run(self, feed: DataFrame, store: TableStore, pace: Pace) -> DataFrame:
-        """Keep the table ``totals`` in the store current, and return it when the stream ends."""
-        run_batches(feed, self._apply, store, pace)
-        if store.versions(TOTALS):
-            return store.read(TOTALS)
-        nothing = store.spark.createDataFrame([], feed.schema)
-        return self._add_up([self.contribute(self.summarize(nothing))])
-
-    def _apply(self, batch: DataFrame, store: TableStore) -> None:
-        if store.has_committed(TOTALS):
-            return
-        new = store.write(SUMMARIES, self.summarize(batch))
-        if store.pinned_version == 0:
-            store.write(TOTALS, self._add_up([self.contribute(new)]))
-            return
-        touched = new.select(self.key).distinct()
-        with cached(self._history(store, new.schema).join(touched, self.key, "left_semi")) as old:
-            withdrawn = self.contribute(old).withColumns({m: -F.col(m) for m in self.measures})
-            renewed = self.contribute(old.unionByName(new))
-            store.write(TOTALS, self._add_up([store.read(TOTALS), withdrawn, renewed]))
-
-    def _history(self, store: TableStore, schema: StructType) -> DataFrame:
-        """The summaries of all batches before this one."""
-        number = store.pinned_version
-        merged_at = max(store.versions(HISTORY), default=0)
-        recent = store.read_appended(SUMMARIES, schema, only=range(merged_at, number))
-        history = store.read_appended(HISTORY, schema, only=[merged_at]).unionByName(recent)
-        if number - merged_at >= BATCHES_PER_MERGE:
-            return store.write(HISTORY, self.summarize(history))
-        return history
-
-    def _add_up(self, parts: Sequence[DataFrame]) -> DataFrame:
-        sums = (total(measure).alias(measure) for measure in self.measures)
-        return union_all(parts).groupBy(*self.groups).agg(*sums).where(F.col(self.measures[0]) > 0)
+    contribute: Callable[[Summary], Mapping[str, Sequence[int]]]
+
+    def reduce(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Combine rows before the shuffle, so that a hot key arrives as a row per batch."""
+        for batch in batches:
+            groups = pa.table(batch).group_by(["key", "slot"], use_threads=False)
+            names = {f"{name}_{how}": name for name, how in self.values.items()}
+            reduced = groups.aggregate(list(self.values.items())).rename_columns(names)
+            yield from reduced.select(batch.column_names).to_batches()
+
+    def revise(self, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Take a key's new rows into its summary, and emit how its contribution changes."""
+        summary: Summary = json.loads(state.get[0]) if state.exists else {}
+        before = self.contribute(summary)
+        for rows in arrivals:
+            for row in rows.to_numpy(object):
+                new = dict(zip(rows.columns, row))
+                slot = summary.setdefault(new["slot"], {})
+                for name, how in self.values.items():
+                    slot[name] = _COMBINE[how](slot[name], new[name]) if name in slot else new[name]
+        state.update((json.dumps(summary),))
+        if (now := self.contribute(summary)) != before:
+            yield pd.DataFrame(
+                [
+                    (group, *(sign * amount for amount in amounts))
+                    for sign, contributions in ((-1, before), (1, now))
+                    for group, amounts in contributions.items()
+                ],
+                columns=["group", *self.measures],
+            )
+
+
+def run_totals(totals: RevisableTotals, feed: DataFrame, store: TableStore, pace: Pace) -> DataFrame:
+    """Keep the table ``totals`` in the store current, and return it when the stream ends.
+
+    Groups are JSON objects of ``group_schema``; their fields become the table's first columns.
+    """
+    measures = ", ".join(f"{name} long" for name in totals.measures)
+    differences = (
+        feed.mapInArrow(totals.reduce, feed.schema.toNullable())
+        .groupBy("key")
+        .applyInPandasWithState(
+            lambda _, rows, state: totals.revise(rows, state),
+            f"group string, {measures}",
+            "summary string",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+        .withColumn("group", F.from_json("group", totals.group_schema))
+        .select("group.*", *totals.measures)
+    )
+    run_batches(differences, lambda rows, at: _add(rows, at, totals.measures), store, pace)
+    if store.at(0).has_committed(TOTALS):
+        return store.read(TOTALS)
+    return small_frame(store.spark, [], differences.schema)
+
+
+def _add(differences: DataFrame, store: TableStore, measures: Sequence[str]) -> None:
+    if store.has_committed(TOTALS):
+        # A replayed batch must still be computed, since that is what commits its state.
+        differences.write.format("noop").mode("append").save()
+        return
+    if store.pinned_version:
+        differences = differences.unionByName(store.at(store.pinned_version - 1).read(TOTALS))
+    groups = differences.groupBy(*differences.drop(*measures).columns)
+    totals = groups.agg(*(F.sum(name).alias(name) for name in measures))
+    store.write(TOTALS, totals.where(F.col(measures[0]) > 0))

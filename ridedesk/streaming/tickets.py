@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridedesk import domain
 from ridedesk.functions.arithmetic import holds, total, two_places
-from ridedesk.functions.times import MICROS_PER_HOUR, epoch_micros, hours_between
+from ridedesk.functions.times import hours_between
 from ridedesk.operators.frames import named
 from ridedesk.plans import definitions as terms
 from ridedesk.sources.keyed_table import KeyedTable
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.streaming.running import Folder, Pace, read_feed, run, run_upserts
 
+# The tasks over which the repeats of one parent are spread, and so its copies in the state.
+REPEAT_SPREAD = 16
+
 
 def stream_ticket_state(
     spark: SparkSession, source: Folder, output: Output = None, pace: Pace = Pace()
@@ -49,35 +51,42 @@ def stream_ticket_state(
 
 
 def stream_repeat_contacts(
-    spark: SparkSession, source: Folder, output: Output = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Folder,
+    output: Output = None,
+    pace: Pace = Pace(),
+    spread: int = REPEAT_SPREAD,
 ) -> DataFrame:
     """Raise one alert for each ticket that repeats a resolved one within seven days.
 
-    The feed is joined to itself, so parent and repeat may arrive in either order. Time is cut into
-    stretches as long as the repeat window, and these are part of the join key, which spreads a
-    much-repeated parent over several tasks. A repeat looks for a parent that was resolved in its
-    own stretch or in the one before.
+    The feed is joined to itself, so parent and repeat may arrive in either order. The state is laid
+    out by ``spread``, so each value of it has a checkpoint and an alert table of its own.
     """
-    window_micros = domain.REPEAT_WINDOW_HOURS * MICROS_PER_HOUR
+    alerts = repeat_alerts(read_feed(spark, source, "support_tickets", pace), spread)
+    store = TableStore.open(spark, output).within(f"repeat_contacts_{spread}")
+    folder = f"{store.root}/alerts"
+    run(alerts.writeStream.format("parquet").option("path", folder), store, pace)
+    return spark.read.schema(alerts.schema).parquet(folder)
+
 
-    def stretch(moment: str) -> Column:
-        micros = epoch_micros(moment)
-        return micros - F.pmod(micros, F.lit(window_micros))
+def repeat_alerts(tickets: DataFrame, spread: int = REPEAT_SPREAD) -> DataFrame:
+    """The strict repeats among tickets, with their delay after the parent's resolution.
 
-    tickets = read_feed(spark, source, "support_tickets", pace)
+    A stream can't know in advance which parent will be repeated a million times. So every repeat
+    goes to one of ``spread`` buckets by its own id, and every parent's narrow row to all of them.
+    """
     same_case = ["parent_ticket_id", "rider_id", "issue_type"]
     repeats = tickets.select("ticket_id", *same_case, "opened_at").dropna()
-    parents = tickets.select("ticket_id", "rider_id", "issue_type", "resolved_at").dropna()
-    parents = parents.toDF(*same_case, "resolved_at").withColumn("stretch", stretch("resolved_at"))
-    searched = F.array(stretch("opened_at"), stretch("opened_at") - window_micros)
-    alerts = (
-        repeats.withColumn("stretch", F.explode(searched))
-        .join(parents, [*same_case, "stretch"])
+    parents = (
+        tickets.select("ticket_id", "rider_id", "issue_type", "resolved_at")
+        .dropna()
+        .toDF(*same_case, "resolved_at")
+        .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    )
+    return (
+        repeats.withColumn("bucket", F.pmod(F.hash("ticket_id"), spread))
+        .join(parents, [*same_case, "bucket"])
         .where(terms.in_repeat_window("opened_at", "resolved_at"))
         .withColumn("hours_after_resolution", hours_between("resolved_at", "opened_at"))
         .select(*repeats.columns, "hours_after_resolution")
     )
-    store = TableStore.open(spark, output).within("repeat_contacts")
-    folder = f"{store.root}/alerts"
-    run(alerts.writeStream.format("parquet").option("path", folder), store, pace)
-    return spark.read.schema(alerts.schema).parquet(folder)

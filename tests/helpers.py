@@ -27,6 +27,11 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def rows_with(columns: str, *rows: tuple) -> Rows:
+    """Rows from their column names, separated by spaces, and a tuple each."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def add_file(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Add one Parquet file to a table. Columns left out are null; times and money may be text."""
     schema = to_arrow_schema(SCHEMAS[table])
@@ -59,10 +64,9 @@ def write_tables(folder: Path, files: int = 1, **tables: Rows) -> Path:
 def run_sql(folder: Path, query: str) -> Rows:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = folder / f"{table}.parquet"
+        for path in folder.glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).to_view(table)
+            connection.read_parquet(str(files)).to_view(path.stem)
         result = connection.sql(query)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

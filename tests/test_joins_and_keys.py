@@ -5,12 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridedesk.operators import joins
-from ridedesk.operators.checks import check_links
+from ridedesk.operators.checks import check_keys
 from ridedesk.operators.dedup import first_per_key, last_per_key
 from ridedesk.operators.frames import small_frame
 from ridedesk.operators.hierarchy import trace_roots
 from ridedesk.operators.profiling import compare_copy
 from ridedesk.runtime.session import overridden
+from ridedesk.streaming.tickets import repeat_alerts
 from tests.helpers import assert_same_rows, keyed
 
 
@@ -27,7 +28,11 @@ def table(spark):
 
 
 def test_hot_keys_include_null(skewed, as_if_large):
-    assert set(joins.hot_keys(skewed, "key")) == {1, None}
+    assert keyed(joins.hot_keys(skewed, "key").table, "key").keys() == {1, None}
+
+
+def test_hot_keys_are_sought_once_per_frame_and_column(skewed, as_if_large):
+    assert joins.hot_keys(skewed, "key") is joins.hot_keys(skewed, "key")
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -42,11 +47,50 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(spark, skewed, table, as_if
     assert max(load.values()) < 500
 
 
-def test_nothing_is_broadcast_beyond_the_size_limit(spark, skewed, table):
+def rows_by_task(spark, rows, *columns):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        return Counter(map(tuple, rows.select(*columns, F.spark_partition_id()).collect()))
+
+
+@pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_HOT_KEYS, 10])
+def test_any_number_of_hot_keys_is_spread(spark, as_if_large, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HOT_KEYS", broadcast_limit)
+    rows = spark.range(0, 60_000, numPartitions=1).withColumn("key", F.col("id") % 600)
+    load = rows_by_task(spark, joins.lookup(rows, spark.range(600).toDF("key"), "key"), "key")
+    tasks = Counter(key for key, _ in load)
+    assert load.total() == 60_000 and len(tasks) == 600 and min(tasks.values()) >= 4
+
+
+def test_a_hot_key_is_still_spread_after_another_lookup(spark, as_if_large):
+    events = spark.range(0, 8_000, numPartitions=1).withColumns({"a": F.col("id") % 2, "b": F.signum("id")})
+    first = joins.lookup(events, spark.range(9).toDF("a"), "a")
+    second = joins.lookup(first, spark.range(9).toDF("b"), "b", keys_like=events, row_id="id")
+    assert max(rows_by_task(spark, second).values()) < 2_500
+
+
+def test_the_repeats_of_one_parent_are_spread(spark, as_if_large):
+    tickets = spark.range(0, 20_000, numPartitions=1).selectExpr(
+        "string(id) AS ticket_id",
+        "string(id div 20000) AS parent_ticket_id",
+        "'R' AS rider_id",
+        "'other' AS issue_type",
+        *(f"TIMESTAMP_NTZ '2026-01-01 00:00:00' AS {time}" for time in ("opened_at", "resolved_at")),
+    )
+    load = rows_by_task(spark, repeat_alerts(tickets))
+    assert load.total() == 20_000 and len(load) >= 6
+
+
+def test_rows_are_narrowed_at_every_size_and_broadcast_only_within_the_limit(
+    spark, skewed, table, capsys
+):
     keys = table.select("key")
-    assert joins.narrowed_to(skewed, keys).count() < 3000
+    expected = skewed.where("key < 500")
+    assert_same_rows(joins.narrowed_to(skewed, keys), expected)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
-        assert joins.narrowed_to(skewed, keys) is skewed
+        narrowed = joins.narrowed_to(skewed, keys)
+        narrowed.explain()
+        assert_same_rows(narrowed, expected)
+    assert "Broadcast" not in capsys.readouterr().out
 
 
 def test_membership_is_never_null_and_never_fans_out(spark):
@@ -66,8 +110,15 @@ def test_one_whole_row_is_kept_per_key(spark):
 def test_links_are_counted_once_even_if_the_parent_repeats_ids(spark):
     child = small_frame(spark, list(zip(["a", "x", "x", "y", None])), "id string")
     parent = small_frame(spark, list(zip(["a", "a", "b", None])), "id string")
-    found = check_links({"full": child, "empty": child.limit(0)}, parent)
-    assert set(found.collect()) == {("full", 5, 1, 3, 2), ("empty", 0, 0, 0, 0)}
+    tables = {"parent": parent, "full": child, "empty": child.limit(0)}
+    found = check_keys(tables, [[(name, "id") for name in tables]]).select(
+        "table_name", "row_count", "null_rows", "orphan_rows", "orphan_keys", "distinct_keys"
+    )
+    assert set(found.collect()) == {
+        ("parent", 4, 1, 0, 0, 2),
+        ("full", 5, 1, 3, 2, 3),
+        ("empty", 0, 0, 0, 0, 0),
+    }
 
 
 @pytest.mark.parametrize(

@@ -38,6 +38,15 @@ def test_an_interrupted_and_a_repeated_refresh_end_equal_to_a_rebuild(
     assert_same_rows(stored_ticket_mart(tables, store).read(), rebuilt)
 
 
+def test_a_later_refresh_reads_no_events_or_adjustments(spark, awkward, tmp_path, as_if_large):
+    tables = open_tables(spark, awkward)
+    unchanged = tables.replacing(ticket_updates=tables.ticket_updates.limit(0))
+    assert maintenance.refresh_ticket_mart(spark, unchanged, tmp_path).count() == 0
+    needed = ("support_tickets", "ticket_updates", "trips", "customer_feedback")
+    changes = maintenance.refresh_ticket_mart(spark, {t: tables[t] for t in needed}, tmp_path)
+    assert_same_rows(changes, stated_rows(awkward, "refresh_ticket_mart"))
+
+
 def test_a_child_that_changes_parents_flips_both_of_their_flags(spark, tmp_path):
     case = {"rider_id": "R", "issue_type": "other"}
     parent = case | {"opened_at": "2026-06-01", "resolved_at": "2026-06-02"}

@@ -55,6 +55,28 @@ def test_upserts_match_a_dictionary_across_compactions(spark, store):
     assert keyed(table.read(), "key", value="value") == expected
 
 
+def test_small_upserts_neither_rewrite_nor_list_a_large_table(spark, store, monkeypatch):
+    rows = spark.range(0, 1_000, numPartitions=1).selectExpr("id", "0L AS value")
+    table = KeyedTable(store, "table", rows.schema, ["id"], max_change_sets=1)
+    table.upsert(rows)
+    with monkeypatch.context() as patched:
+        patched.delattr(TableStore, "versions")
+        for batch in range(1, 8):
+            table.upsert(small_frame(spark, [(0, batch), (batch, batch)], rows.schema))
+    assert list(store.versions("table/snapshots")) == [0]
+    expected = {0: 7} | {batch: batch for batch in range(1, 8)}
+    for view in (table, KeyedTable(store, "table", rows.schema, ["id"])):
+        assert keyed(view.read().where("value > 0"), "id", value="value") == expected
+        assert len({Path(path).parent for path in view.read().inputFiles()}) == 4
+
+
+def test_a_run_without_an_output_folder_does_not_take_over_a_published_name(spark, store):
+    publish(TableStore.open(spark, None), "kept", spark.range(1), schema="publishing_test")
+    publish(store, "kept", spark.range(3), schema="publishing_test")
+    trial = publish(TableStore.open(spark, None), "kept", spark.range(5), schema="publishing_test")
+    assert (trial.count(), read_published(spark, "kept", "publishing_test").count()) == (5, 3)
+
+
 def test_publishing_again_switches_the_name_and_spares_earlier_readers(spark, store):
     first = publish(store, "numbers", spark.range(3), schema="publishing_test")
     publish(store, "numbers", spark.range(5).toDF("renamed"), schema="publishing_test")
@@ -88,22 +110,24 @@ def test_any_short_text_survives_csv(spark, tmp_path):
     rows = small_frame(spark, [(t, n, t) for n, t in enumerate(texts)], "a string, n int, b string")
     path = str(tmp_path / "out")
     csv_files.write_csv(rows, path)
-    assert_same_rows(csv_files.read_csv(spark, path, rows.schema, line_end="\n"), rows)
+    assert_same_rows(csv_files.read_written_csv(spark, path, rows.schema), rows)
 
 
-def test_csv_files_are_read_with_mixed_times_and_line_ends(spark, tmp_path):
+def test_csv_files_are_read_with_mixed_times_and_line_ends(spark, tmp_path, caplog):
     path = tmp_path / "events.csv"
-    # Made-up events; the last one has deliberately unreadable values.
+    # Made-up events; all but the first have deliberately unreadable values.
     path.write_bytes(
         b"event_id,ticket_id,event_time,event_type,agent_id,escalation_flag,handling_minutes\r\n"
         b'E1,K1,05/10/2026 08:19,"two\nlines",,True,1.5\r\n'
-        b"E2,K1,pending,assigned,A1,maybe,n/a\r\n"
+        b"E2,K1,pending,assigned,A1,,\r\n"
+        b"E3,K1,,,,y,\r\nE4,K1,,,,,$7.25\r\nE5,K1,,,,,1.005\r\nE6,K1,,,,,1e3\r\nE7,K1\r\n"
     )
     tables = csv_files.open_csv_tables(spark, {"support_events": path})
     assert [tuple(row.values()) for row in rows_of(tables.support_events)] == [
         ("E1", "K1", at("2026-05-10 08:19"), "two\nlines", None, True, 1.5),
         ("E2", "K1", None, "assigned", "A1", None, None),
     ]
+    assert "rejected 5 records" in caplog.text
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_parts(spark, tmp_path):

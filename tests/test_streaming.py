@@ -9,10 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ridedesk import TableStore, open_tables, streaming
+from ridedesk.sources import store as store_module
 from ridedesk.sources.csv_lines import route_lines, split_into_tables
 from ridedesk.sources.keyed_table import KeyedTable
 from ridedesk.sources.schemas import SCHEMAS
-from ridedesk.streaming import revisable_totals
 from ridedesk.streaming.running import Pace
 from tests.awkward_tables import awkward_tables
 from tests.helpers import add_file, assert_same_rows, at, stated_rows, write_tables
@@ -88,12 +88,22 @@ def test_batching_and_restarts_lose_and_double_nothing(spark, tmp_path, fail_onc
 
 
 @pytest.mark.parametrize("name", [name for name in STREAMS if STREAMS[name][1] == "totals"])
-def test_totals_stay_right_when_summaries_are_merged(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(revisable_totals, "BATCHES_PER_MERGE", 2)
+def test_a_batch_touches_no_more_than_its_own_totals_and_those_before(
+    spark, tmp_path, monkeypatch, name
+):
+    listed, paths_below = [], store_module.paths_below
+
+    def recording(spark, parent, pattern):
+        listed.append((parent.rpartition("/")[2], pattern.partition("/")[0]))
+        return paths_below(spark, parent, pattern)
+
+    monkeypatch.setattr(store_module, "paths_below", recording)
     folder = write_tables(tmp_path / "in", files=6, **awkward_tables())
     totals = getattr(streaming, name)(spark, folder, tmp_path / "out", FILE_BY_FILE)
     assert_same_rows(totals, stated_rows(folder, name))
-    assert len(list(tmp_path.glob("out/*/merged_summaries/*"))) == 2
+    *while_running, _ = listed
+    assert set(while_running) == {("totals", f"{batch:08d}") for batch in range(6)}
+    assert max(Counter(while_running).values()) <= 4
 
 
 def test_ticket_states_stay_right_when_their_table_is_compacted(spark, tmp_path):
