@@ -54,13 +54,20 @@ def fail_once(monkeypatch):
 
 
 @pytest.fixture(scope="session")
-def sample() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+def data_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_sample() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+def sample(data_folder) -> Path:
+    return data_folder / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_sample(data_folder) -> Path:
+    return data_folder / "sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -9,10 +9,7 @@ from ridedesk.plans import facts, finance, operations
 from ridedesk.plans.marts.cube import metrics_by
 from ridedesk.plans.marts.layouts import ticket_mart
 from tests.helpers import keyed, write_tables
-
-
-def table(columns, *rows):
-    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+from tests.helpers import rows_with as table
 
 
 @pytest.fixture(scope="module")
