@@ -27,6 +27,28 @@ ODD_DOCUMENTS: list[Document] = [
     (None, None),
 ]
 
+# Common words of a few languages.
+WORDS = {
+    "en": "the and of to in is was with that it for on they this have from which would there their "
+    "people water through should little because thought house world night",
+    "de": "der die das und ist nicht mit ein auf für sich auch werden zwischen über schon wasser "
+    "leute vielleicht zeit haus welt nacht können",
+    "nl": "de het een en van niet met zijn voor ook maar worden tussen over altijd water mensen "
+    "misschien tijd huis wereld nacht kunnen",
+    "es": "el la los y de que en un por con para también entre sobre siempre agua gente quizás "
+    "tiempo casa mundo noche pueden",
+    "pt": "o a os e de que em um por com não também entre sobre sempre água pessoas talvez tempo "
+    "casa mundo noite podem são",
+    "el": "και το να της είναι με για δεν από νερό άνθρωποι ίσως χρόνος σπίτι κόσμος νύχτα",
+}
+
+
+def prose(draw: random.Random, lang: str, words: int) -> str:
+    """Sentences of random words of a language."""
+    chosen = draw.choices(WORDS[lang].split(), k=words)
+    sentences = (" ".join(chosen[start : start + 9]) for start in range(0, words, 9))
+    return "\n".join(f"{sentence.capitalize()}." for sentence in sentences)
+
 
 def documents(spark: SparkSession, rows: Sequence[Document], partitions: int = 3) -> DataFrame:
     """The rows as documents, with further columns whose names invite a clash."""
