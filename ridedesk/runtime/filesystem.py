@@ -42,13 +42,19 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(target, False).close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with an unused name, which goes away when the application ends."""
-    path = f"{parent}/scratch-{uuid4().hex}"
-    filesystem, folder = _resolve(spark, path)
-    filesystem.mkdirs(folder)
-    filesystem.deleteOnExit(folder)
-    return path
+class TemporaryFolder:
+    """A new folder with an unused name, which goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid4().hex}"
+        self._filesystem, self._folder = _resolve(spark, self.path)
+        self._filesystem.mkdirs(self._folder)
+        self._filesystem.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        """Remove it sooner."""
+        self._filesystem.delete(self._folder, True)
+        self._filesystem.cancelDeleteOnExit(self._folder)
 
 
 def _resolve(spark: SparkSession, path: str):

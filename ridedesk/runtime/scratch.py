@@ -3,10 +3,13 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from ridedesk.runtime.filesystem import make_temporary_folder
+from ridedesk.runtime.filesystem import TemporaryFolder
+
+_folder_of: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,9 +30,17 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     and joins see their true size.
     """
     spark = rows.sparkSession
-    path = f"{make_temporary_folder(spark, shared_folder(spark))}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    rows.write.parquet(f"{folder.path}/rows", partitionBy=partition_by)
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*results: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing is going to read again."""
+    for rows in results:
+        _folder_of.pop(rows).remove()
 
 
 def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:

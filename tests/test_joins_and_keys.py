@@ -69,7 +69,7 @@ def test_a_hot_key_is_still_spread_after_another_lookup(spark, as_if_large):
 
 
 def test_the_repeats_of_one_parent_are_spread(spark, as_if_large):
-    tickets = spark.range(0, 20_000, numPartitions=1).selectExpr(
+    tickets = spark.range(0, 20_000, numPartitions=2).selectExpr(
         "string(id) AS ticket_id",
         "string(id div 20000) AS parent_ticket_id",
         "'R' AS rider_id",

@@ -1,12 +1,13 @@
 import itertools
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from ridedesk import TableStore, open_tables
 from ridedesk.operators.frames import small_frame
-from ridedesk.runtime.scratch import materialize, shared_folder
+from ridedesk.runtime.scratch import materialize, release, shared_folder
 from ridedesk.runtime.session import overridden
 from ridedesk.sources import csv_files
 from ridedesk.sources.catalog import publish, read_published
@@ -89,6 +90,16 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_only_intermediate_results_can_be_released(spark, store):
+    intermediate, output = materialize(spark.range(3)), store.write("numbers", spark.range(3))
+    file = Path(urlparse(intermediate.inputFiles()[0]).path)
+    assert file.exists()
+    release(intermediate)
+    with pytest.raises(KeyError):
+        release(output)
+    assert not file.exists() and output.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -123,7 +134,7 @@ def test_csv_files_are_read_with_mixed_times_and_line_ends(spark, tmp_path, capl
         b"E3,K1,,,,y,\r\nE4,K1,,,,,$7.25\r\nE5,K1,,,,,1.005\r\nE6,K1,,,,,1e3\r\nE7,K1\r\n"
     )
     tables = csv_files.open_csv_tables(spark, {"support_events": path})
-    assert [tuple(row.values()) for row in rows_of(tables.support_events)] == [
+    assert [tuple(row.values()) for row in rows_of(tables.support_events.sort("event_id"))] == [
         ("E1", "K1", at("2026-05-10 08:19"), "two\nlines", None, True, 1.5),
         ("E2", "K1", None, "assigned", "A1", None, None),
     ]
