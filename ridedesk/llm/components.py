@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ridedesk.llm.frames import stored, stored_measuring
 from ridedesk.operators.joins import lookup
+from ridedesk.runtime.scratch import release
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,7 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
-    links = links.where("node != other")
+    links, spent = links.where("node != other"), []
     while True:
         hooks = stored(links.groupBy("node").agg(F.min("other").alias("hook")))
         both = lookup(links, hooks, "node")
@@ -32,5 +33,7 @@ def components(links: DataFrame) -> DataFrame:
         links, changes = stored_measuring(
             distinct.agg(F.min("moved").alias("moved")), F.count_if("moved")
         )
+        release(*spent)
         if not changes:
             return hooks.toDF("node", "component_id")
+        spent = [hooks, links]

@@ -55,14 +55,14 @@ def fingerprint(docs: DataFrame, lexicon: DataFrame, seed: int = 0) -> DataFrame
     # The seeded hash is the term's stand-in from here on, and its bits choose the subset.
     in_order = F.sort_array(F.collect_set(F.hash("term", F.lit(seed)))).alias("terms")
     signed = known.groupBy(*DOCUMENT_KEY).agg(in_order)
-    signed = stored(signed.select(*DOCUMENT_KEY, _signatures(F.col("terms")).alias("signatures")))
+    signed = stored(signed.select(*DOCUMENT_KEY, _signatures(F.col("terms")).alias("all")))
 
     whole_text = _digest(F.coalesce("text", F.lit("")))
     unsigned = F.concat(whole_text, F.lit(_SEPARATOR * SUBSET_SIZES * SUBSETS_PER_SIZE))
     return with_findings(
         docs.withColumn("fingerprint", unsigned),
         signed,
-        lambda found: F.struct(F.coalesce(found["signatures"], "fingerprint").alias("fingerprint")),
+        lambda rows, found: rows.withColumn("fingerprint", F.coalesce(found["all"], "fingerprint")),
     )
 
 

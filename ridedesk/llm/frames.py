@@ -65,19 +65,32 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def with_findings(
-    docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Column]
+    docs: DataFrame,
+    findings: DataFrame,
+    add: Callable[[DataFrame, Column], DataFrame],
+    number_copies: bool = False,
 ) -> DataFrame:
-    """Add to each document the fields made from its row in ``findings``, a struct that may be null.
+    """Have ``add`` make result columns from each document's row in ``findings``, a struct or null.
 
     ``findings`` is a stored table with a row per document key at most. Copies of a text have keys
-    of their own. Texts are shuffled only if they are read afterwards, and never sorted.
+    of their own, and texts are shuffled only if they are read afterwards. ``number_copies`` gives
+    the struct a field ``copy`` that counts the rows of one key, in the order of their other columns.
     """
     found = unused_name(docs)
     key = {found + name: value for name, value in document_key().items()}
     packed = findings.select(*DOCUMENT_KEY, F.struct(*findings.drop(*DOCUMENT_KEY).columns))
     packed = packed.toDF(*key, found).hint("shuffle_hash")
-    joined = docs.withColumns(key).join(packed, list(key), "left")
-    return with_fields(joined, fields(F.col(found))).drop(*key, found)
+    joined, struct = docs.withColumns(key).join(packed, list(key), "left"), F.col(found)
+    if number_copies:
+        copies = Window.partitionBy(*key).orderBy(F.to_json(other_columns(docs)))
+        joined = joined.withColumn(f"{found}copy", F.row_number().over(copies))
+        struct = struct.withField("copy", F.col(f"{found}copy"))
+    return add(joined, struct).drop(*key, found, f"{found}copy")
+
+
+def other_columns(docs: DataFrame) -> Column:
+    """A struct of all columns but the text, whatever their names."""
+    return F.struct(*(f"`{name.replace('`', '``')}`" for name in docs.drop("text").columns))
 
 
 def with_group_total(rows: DataFrame, key: str, row_id: str, amount: Column, name: str) -> DataFrame:

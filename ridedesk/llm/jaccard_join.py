@@ -22,6 +22,7 @@ from ridedesk.llm.components import components
 from ridedesk.llm.frames import DOCUMENT_KEY, stored, with_findings, with_group_total
 from ridedesk.llm.shingle_sets import shingle_sets
 from ridedesk.operators.joins import lookup
+from ridedesk.runtime.scratch import release
 from ridedesk.runtime.session import parallelism
 
 _CELL_SHINGLES = 250_000
@@ -32,13 +33,13 @@ _MEETING = "cell long, hub long, absorbed boolean, nodes array<long>, roots arra
 def similar_documents(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, cell_sets: int = 256
 ) -> DataFrame:
-    """Add ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links.
+    """Add ``n_shingles``, ``component_id``, the smallest id reachable by links, and ``kept``.
 
     Two documents link if the Jaccard similarity of their shingle sets is at least ``threshold``.
     Words are runs of anything but ASCII white space, with A to Z lower-cased; a text with too few
     is one shingle. Shingles are compared by 64-bit hashes. A null text or one without words has no
-    shingles and links with nothing, nor does a row without an id, whose component is null. Repeated
-    rows are copies like any others.
+    shingles and links with nothing, nor does a row without an id, whose component is null. A row is
+    kept if its id is that of its component, but of rows with the same id and text only one is.
 
     A task compares two cells of about ``cell_sets`` sets at a time; that doesn't change the result.
     """
@@ -53,13 +54,18 @@ def similar_documents(
     of_set = firsts.join(reached, "node", "left")
     of_set = stored(of_set.select("digest", F.coalesce("component_id", "node").alias("component_id")))
     labelled = lookup(sets.select(*DOCUMENT_KEY, "n_shingles", "digest"), of_set, "digest")
+    labelled = stored(labelled.drop("digest").distinct())
+    release(sets, cells, of_set)
 
-    def fields(found: Column) -> Column:
+    def add(rows: DataFrame, found: Column) -> DataFrame:
         own_id = F.col("doc_id").cast("long")
         component = F.when(own_id.isNotNull(), F.coalesce(found["component_id"], own_id))
-        return F.struct(found["n_shingles"].alias("n_shingles"), component.alias("component_id"))
+        kept = component.eqNullSafe(own_id) & (found["copy"] == 1)
+        return rows.withColumns(
+            {"n_shingles": found["n_shingles"], "component_id": component, "kept": kept}
+        )
 
-    return with_findings(docs, stored(labelled.drop("digest").distinct()), fields)
+    return with_findings(docs, labelled, add, number_copies=True)
 
 
 def _cells(sets: DataFrame, cell_sets: int) -> DataFrame:
@@ -76,7 +82,9 @@ def _cells(sets: DataFrame, cell_sets: int) -> DataFrame:
     cell = F.xxhash64("home", F.pmod(F.hash("digest"), F.ceil(F.col("room") / 2**16)))
     member = F.struct("node", "digest", "n_shingles", "prefix", "shared")
     members = F.sort_array(F.collect_list(member)).alias("members")
-    return stored(needs.groupBy(cell.alias("cell")).agg(members))
+    cells = stored(needs.groupBy(cell.alias("cell")).agg(members))
+    release(distinct)
+    return cells
 
 
 def _links(cells: DataFrame, threshold: Fraction) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ridedesk.llm.arrays import as_lists, changes, mix, owners, ranges, run_offsets, window_hashes
 from ridedesk.llm.frames import DOCUMENT_KEY, keyed_texts, stored, stored_measuring
 from ridedesk.llm.texts import Texts, Words, portions
+from ridedesk.runtime.scratch import release
 from ridedesk.runtime.session import parallelism
 
 SPANS_TYPE = "array<struct<start: int, end: int>>"
@@ -137,7 +138,9 @@ def candidate_passages(docs: DataFrame, windows: Windows) -> tuple[DataFrame, in
         lambda batches: (_passages(rows, windows) for rows in in_portions(batches)),
         "rank long, row_hash long, start long, windows long, text binary",
     )
-    return stored_measuring(passages, F.sum("windows"))
+    passages, window_count = stored_measuring(passages, F.sum("windows"))
+    release(suspects)
+    return passages, window_count
 
 
 def exchanged_spans(

@@ -31,6 +31,7 @@ from ridedesk.llm.arrays import (
 )
 from ridedesk.llm.frames import LAST_RANK, keyed_texts, part_count, stored, stored_measuring
 from ridedesk.llm.texts import Texts, portions
+from ridedesk.runtime.scratch import release
 from ridedesk.runtime.session import overridden
 
 _BLOCK_BYTES = 2**22
@@ -108,7 +109,9 @@ def shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> Da
             .applyInArrow(_count, "counter long, block long, totals array<int>")
         )
         paired = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        return stored(paired.applyInArrow(describe, from_arrow_schema(_SETS)))
+        sets = stored(paired.applyInArrow(describe, from_arrow_schema(_SETS)))
+    release(blocks, answers)
+    return sets
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from ridedesk.llm import repeats
 from ridedesk.llm.arrays import among, mix, offsets_of, owners, ranges, runs, stable_order
-from ridedesk.llm.frames import part_count, text_function, with_findings
+from ridedesk.llm.frames import part_count, text_function, with_fields, with_findings
 from ridedesk.llm.repeats import PLACE, SETTLED, SPAN, SPANS_TYPE, Block, Windows
 from ridedesk.llm.suffix_tree import Subtree
 from ridedesk.llm.texts import Texts, Words
+from ridedesk.runtime.scratch import release
 
 # A leaf: the bytes in its suffix, and the hash of the word before it.
 _LEAF = np.dtype([*PLACE, ("size", "<i4"), ("before", "<u8")])
@@ -52,11 +53,14 @@ def remove_repeated_passages(
         _LEAF,
         partial(_repeats_in_group, min_words),
     )
+    release(passages)
     cut = text_function(
         lambda: _cut,
         f"struct<n_words: long, n_removed: long, removed: {SPANS_TYPE}, kept_text: string>",
     )
-    return with_findings(docs, spans, lambda found: cut("text", found["spans"]))
+    return with_findings(
+        docs, spans, lambda rows, found: with_fields(rows, cut("text", found["spans"]))
+    )
 
 
 def _words(column: pa.Array) -> Words:

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from ridedesk.llm import repeats
 from ridedesk.llm.arrays import among, changes, offsets_of, stable_order, window_hashes
-from ridedesk.llm.frames import part_count, text_function, with_findings
+from ridedesk.llm.frames import part_count, text_function, with_fields, with_findings
 from ridedesk.llm.repeats import PLACE, SETTLED, SPANS_TYPE, Block, Windows
 from ridedesk.llm.sorted_runs import common_prefixes, merge_runs
 from ridedesk.llm.texts import Texts
+from ridedesk.runtime.scratch import release
 
 # A suffix in a run: its bytes after and before the anchor, and how many of the former are left out.
 _SUFFIX = np.dtype([*PLACE, ("ahead", "<i4"), ("behind", "<i4"), ("shared", "<i4")])
@@ -54,11 +55,14 @@ def remove_repeated_bytes(
         _SUFFIX,
         partial(_merge_range, windows),
     )
+    release(passages)
     cut = text_function(
         lambda: _cut,
         f"struct<n_bytes: long, n_removed: long, removed: {SPANS_TYPE}, kept_bytes: binary>",
     )
-    return with_findings(docs, spans, lambda found: cut("text", found["spans"]))
+    return with_findings(
+        docs, spans, lambda rows, found: with_fields(rows, cut("text", found["spans"]))
+    )
 
 
 def _plan_ranges(
