@@ -4,17 +4,18 @@ Each stage is a function of a session, the documents that the stage before it ke
 folder. All but the last return the columns that they were given.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridedesk.llm import jobs
-from ridedesk.llm.frames import document_key, stored
+from ridedesk.llm.frames import other_columns, stored
 from ridedesk.llm.jaccard_join import similar_documents
 from ridedesk.llm.language import UNDETERMINED, identify_language, train_language_model
 from ridedesk.llm.packing import pack
 from ridedesk.llm.secret_examples import starter_findings
 from ridedesk.llm.secrets import scan_secrets, train_secret_forest
 from ridedesk.llm.substring_dedup import remove_repeated_passages
+from ridedesk.runtime.scratch import release
 
 MIN_LANGUAGE_SCORE = 0.4
 
@@ -36,9 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Of rows with the same id and text, one stays. Otherwise a row without an id or words stays too.
     """
     linked = similar_documents(_enclosed(docs), shingle_words=5, threshold=0.8)
-    firsts = linked.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    copy = F.row_number().over(Window.partitionBy(*document_key().values()).orderBy(F.to_json("row")))
-    return _restored(docs, firsts.withColumn("copy", copy).where("copy = 1"))
+    return _restored(docs, linked.where("kept"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,16 +69,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents; each result is stored as Parquet and read again."""
-    docs = jobs.read_table(spark, sf_dir)
+    docs, spent = jobs.read_table(spark, sf_dir), []
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
+        release(*spent)
+        spent = [docs]
     return docs
 
 
 def _enclosed(docs: DataFrame) -> DataFrame:
     """Move the further columns into the struct ``row``, where no result column can replace them."""
-    others = (f"`{name.replace('`', '``')}`" for name in docs.drop("text").columns)
-    return docs.select("doc_id", "text", F.struct(*others).alias("row"))
+    return docs.select("doc_id", "text", other_columns(docs).alias("row"))
 
 
 def _restored(docs: DataFrame, enclosed: DataFrame, **changed: Column) -> DataFrame:
