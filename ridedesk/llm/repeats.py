@@ -15,7 +15,16 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridedesk.llm.arrays import as_lists, changes, mix, owners, ranges, run_offsets, window_hashes
+from ridedesk.llm.arrays import (
+    as_lists,
+    changes,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    window_hashes,
+)
 from ridedesk.llm.frames import DOCUMENT_KEY, keyed_texts, stored, stored_measuring
 from ridedesk.llm.texts import Texts, Words, portions
 from ridedesk.runtime.scratch import release
@@ -120,7 +129,8 @@ def span_column(rows: int, row: np.ndarray, start: np.ndarray, end: np.ndarray)
 def candidate_passages(docs: DataFrame, windows: Windows) -> tuple[DataFrame, int]:
     """Passages that hold every window that may occur twice, and the number of their windows.
 
-    A passage has the document key, its ``start`` in symbols, its ``windows`` and its ``text``.
+    A passage has the document key, its ``start`` in symbols, its ``windows``, its ``text`` and the
+    ``least_hash`` of its windows, which overlapping passages tend to share.
     """
     texts = keyed_texts(docs)
     picks = texts.withColumn("start", F.lit(0)).mapInArrow(
@@ -136,7 +146,7 @@ def candidate_passages(docs: DataFrame, windows: Windows) -> tuple[DataFrame, in
     )
     passages = texts.join(suspects.hint("shuffle_hash"), list(DOCUMENT_KEY)).mapInArrow(
         lambda batches: (_passages(rows, windows) for rows in in_portions(batches)),
-        "rank long, row_hash long, start long, windows long, text binary",
+        "rank long, row_hash long, start long, windows long, text binary, least_hash long",
     )
     passages, window_count = stored_measuring(passages, F.sum("windows"))
     release(suspects)
@@ -163,7 +173,7 @@ def exchanged_spans(
                 {
                     # Settled spans only pass through, so any task may take them.
                     "part": part if part != SETTLED else ~(int(records["row_hash"][0]) % tasks),
-                    "records": compress(records.tobytes()),
+                    "records": compress((records if part != SETTLED else _united(records)).tobytes()),
                     "text": compress(text),
                 }
                 for part, records, text in deal(rows)
@@ -177,14 +187,16 @@ def exchanged_spans(
             spans = np.frombuffer(b"".join(records), SPAN)
         else:
             spans = resolve([(np.frombuffer(r, kind), text) for r, text in zip(records, texts)])
-        spans = spans[np.argsort(spans["row_hash"])]
-        new_document = changes(*(spans[name] for name in DOCUMENT_KEY))
-        united = merged(np.cumsum(new_document) - 1, spans["start"], spans["end"])
-        keys = {name: spans[name][new_document] for name in DOCUMENT_KEY}
-        return pa.table(keys | {"spans": span_column(new_document.sum(), *united)})
+        spans = _united(spans)
+        first = changes(*(spans[name] for name in DOCUMENT_KEY))
+        column = span_column(first.sum(), np.cumsum(first) - 1, spans["start"], spans["end"])
+        return pa.table({name: spans[name][first] for name in DOCUMENT_KEY} | {"spans": column})
 
+    # Copies of a passage are brought side by side first, so that their sender can settle them.
     return stored(
-        passages.mapInArrow(send, "part long, records binary, text binary")
+        passages.repartitionByRange(tasks, "least_hash", "row_hash")
+        .sortWithinPartitions("least_hash")
+        .mapInArrow(send, "part long, records binary, text binary")
         .repartition(tasks, "part")
         .groupBy("part")
         .applyInArrow(receive, f"rank long, row_hash long, spans {SPANS_TYPE}")
@@ -193,6 +205,16 @@ def exchanged_spans(
     )
 
 
+def _united(spans: np.ndarray) -> np.ndarray:
+    """The same symbols as few spans as possible, document by document."""
+    spans = spans[np.argsort(spans["row_hash"])]
+    first = changes(*(spans[name] for name in DOCUMENT_KEY))
+    document, start, end = merged(np.cumsum(first) - 1, spans["start"], spans["end"])
+    united = spans[first][document]
+    united["start"], united["end"] = start, end
+    return united
+
+
 def _picked_seeds(rows: pa.RecordBatch, windows: Windows) -> pa.RecordBatch:
     symbols = windows.read(rows["text"])
     seeds = window_hashes(symbols.hashes(), windows.seed)
@@ -220,5 +242,9 @@ def _passages(rows: pa.RecordBatch, windows: Windows) -> pa.RecordBatch:
     start = np.repeat(start, pieces) + _PASSAGE_WINDOWS * ranges(0, pieces)
     counts, first = np.minimum(end - start, _PASSAGE_WINDOWS), symbols.offsets[row] + start
     text = pa.array(symbols.slices(first, first + counts + windows.length - 1), pa.binary())
-    keys = {name: rows[name].take(row) for name in DOCUMENT_KEY}
-    return pa.record_batch(keys | {"start": start, "windows": counts, "text": text})
+
+    own = windows.read(text)
+    hashes = window_hashes(own.hashes(), windows.length)[ranges(own.offsets[:-1], counts)]
+    least = np.minimum.reduceat(hashes, offsets_of(counts)[:-1]).view(np.int64)
+    columns = {"start": start, "windows": counts, "text": text, "least_hash": least}
+    return pa.record_batch({name: rows[name].take(row) for name in DOCUMENT_KEY} | columns)

@@ -108,16 +108,18 @@ def _grouped_suffixes(
     leaves = repeats.places(rows, words.offsets, at, _LEAF)
     leaves["size"], leaves["before"] = end - start, before[at]
 
-    # Hot suffixes get a tree right here. Only those of each window's earliest document travel on.
-    sent = np.ones(len(at), bool)
-    if len(hot):
-        tree = Subtree.build(pa.array(texts.slices(start[hot], end[hot])))
-        hot, offsets = hot[tree.leaves], tree.ranges_below(min_words)
-        yield SETTLED, _later_occurrences(tree, leaves[hot], min_words), b""
-        sent[hot] = ~_has_earlier(leaves["rank"][hot], offsets)
+    # Of equal suffixes, those of later documents are settled right here and need not travel. For
+    # hot ones, an equal window is enough.
+    tree = Subtree.build(pa.array(texts.slices(start, end)))
+    enough = np.full(len(at), min_words + _EXTRA_DEPTH)
+    enough[hot] = min_words
+    equals = tree.ranges_below(enough[tree.leaves])
+    later = _has_earlier(leaves["rank"][tree.leaves], equals)
+    settled, sent = tree.leaves[later], tree.leaves[~later]
+    yield SETTLED, repeats.spans_at(leaves[settled], 0, enough[settled]), b""
 
     group = (prefix % groups).astype(np.int64)
-    order = np.flatnonzero(sent)[stable_order(group[sent])]
+    order = sent[stable_order(group[sent])]
     for number, part in runs(group[order]):
         own = order[part]
         yield number, leaves[own], texts.joined(start[own], end[own])

@@ -35,7 +35,7 @@ class Subtree:
         depths[1:][differs] = [a.count(b" ", 0, common_prefix(a, b)) for a, b in zip(paths, paths[1:])]
         return cls(order.to_numpy().astype(np.int64), depths)
 
-    def ranges_below(self, depth: int) -> np.ndarray:
+    def ranges_below(self, depth: np.ndarray | int) -> np.ndarray:
         """The offsets of the leaf ranges that the tree falls into when it is cut at this depth."""
         return run_offsets(self.branch_depths < depth)
 
