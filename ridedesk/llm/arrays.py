@@ -5,7 +5,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -76,8 +75,10 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """Whether each value is one of the members, by hashing."""
-    return pc.is_in(values, pa.array(members)).to_numpy(zero_copy_only=False)
+    """Whether each value is one of the members, which must be sorted."""
+    if not len(members):
+        return np.zeros(len(values), bool)
+    return members[np.searchsorted(members[:-1], values)] == values
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:

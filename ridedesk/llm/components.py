@@ -11,7 +11,7 @@ from ridedesk.runtime.scratch import release
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component_id``, the smallest id it can reach, for two columns of linked ids.
 
-    A node that is the smallest of its component gets no row. In each round, every node hooks onto
+    A node that is the smallest of its component gets no row. In each pass, every node hooks onto
     its smallest neighbour, that link jumps to the neighbour's own choice, and all other links move
     to the choices of their ends. Paths thus halve, and it ends when only stars are left.
     """

@@ -15,10 +15,9 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ridedesk.llm import proximity_graph
 from ridedesk.llm.arrays import (
     as_lists,
     from_lists,
@@ -30,10 +29,18 @@ from ridedesk.llm.arrays import (
 )
 from ridedesk.llm.components import components
 from ridedesk.llm.frames import stored, stored_measuring, unused_name, with_group_total
-from ridedesk.llm.proximity_graph import NO_NODE, paired_dots, unit_vectors
+from ridedesk.llm.proximity_graph import (
+    NO_NODE,
+    build_graph,
+    cluster_centres,
+    paired_dots,
+    range_search,
+    unit_vectors,
+)
 from ridedesk.operators.joins import lookup
 from ridedesk.runtime.session import parallelism
 
+_CENTRES = "shard long, size long, centres array<double>"
 _MAX_ATTEMPTS = 3
 _AUDIT_BLOCK_ROWS = 2_048
 
@@ -75,7 +82,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     ``kept`` (the row has that id) and ``audited_recall``, the same for all rows. No link is false;
     some may be missed. Only vectors of equal label and length link. A row links with nothing if its
     id, label or vector is null, or its vector is zero or holds a null or non-finite value; without
-    an id it has no component and is kept. Repeated rows are copies, and link with each other.
+    an id it has no component and is kept. Repeated rows are copies, and link with each other. No
+    rows give no rows, and other columns stay unless a result has their name.
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
@@ -95,7 +103,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     )
 
     for _ in range(_MAX_ATTEMPTS):
-        found = _search_shards(_united_graph(_shards(points.drop("digest"), search), search), search)
+        graph = _united_graph(_shards(points.drop("digest"), search), search)
+        found = _search_shards(graph, search)
         others = found.groupBy("point").agg(F.sum("others").alias("others"))
         counted = stored(points.join(others, "point", "left").fillna({"others": 0}))
         recall = _audit(counted, search)
@@ -123,7 +132,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
 
 
 def _shards(members: DataFrame, search: Search) -> DataFrame:
-    """Each point once for every ``shard`` that it is in, with its ``part`` of the shard's ``parts``."""
+    """Each point once for every ``shard`` it is in, with its ``part`` of the shard's ``parts``."""
 
     def sized(rows: DataFrame) -> DataFrame:
         return with_group_total(rows, "shard", "point", F.lit(1), "size")
@@ -137,7 +146,7 @@ def _shards(members: DataFrame, search: Search) -> DataFrame:
         centres = stored(
             blocked.where((F.col("block") == 0) & (F.col("size") > search.shard_rows))
             .groupBy("shard")
-            .applyInArrow(_with(search, _fit_centres), "shard long, size long, centres array<double>")
+            .applyInArrow(lambda sample: _fit_centres(search, sample), _CENTRES)
         ).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         paired = blocked.groupBy("shard", "block").cogroup(centres.groupBy("shard", "block"))
         split = paired.applyInArrow(lambda rows, own: _assign(search, rows, own), schema)
@@ -151,7 +160,8 @@ def _shards(members: DataFrame, search: Search) -> DataFrame:
 def _united_graph(members: DataFrame, search: Search) -> DataFrame:
     """Each point once, with all its ``places`` and the union of its ``neighbours`` in them."""
     schema = members.withColumn("neighbours", F.array("point")).schema.toNullable()
-    built = _in_groups(members, "shard", "part").applyInArrow(_with(search, _build), schema)
+    parts = _in_groups(members, "shard", "part")
+    built = parts.applyInArrow(lambda rows: _build(search, rows), schema)
     return built.groupBy("point").agg(
         *(F.first(name).alias(name) for name in ("node", "copies", "vector")),
         F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
@@ -160,7 +170,7 @@ def _united_graph(members: DataFrame, search: Search) -> DataFrame:
 
 
 def _search_shards(graph: DataFrame, search: Search) -> DataFrame:
-    """Per point and pair of parts: the ``others`` it links with, and the ``root`` of its tree there."""
+    """Per point and pair of parts: the ``others`` it links with, and its tree's ``root`` there."""
     visits = (
         graph.select("*", F.col("places.shard").alias("shards"), F.inline("places"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -169,7 +179,7 @@ def _search_shards(graph: DataFrame, search: Search) -> DataFrame:
     )
     return stored(
         _in_groups(visits, "shard", "low", "high").applyInArrow(
-            _with(search, _search), "point long, node long, others long, root long"
+            lambda rows: _search(search, rows), "point long, node long, others long, root long"
         )
     )
 
@@ -186,7 +196,8 @@ def _audit(counted: DataFrame, search: Search) -> float:
             for start in range(0, len(batch), _AUDIT_BLOCK_ROWS):
                 block = batch[start : start + _AUDIT_BLOCK_ROWS]
                 for shard in np.intersect1d(block["shard"], sampled_shards):
-                    asking, rows = sampled_shards == shard, block.filter(shard == np.array(block["shard"]))
+                    asking = sampled_shards == shard
+                    rows = block.filter(block["shard"].to_numpy() == shard)
                     queries = sample.filter(asking)
                     close = _units(queries) @ _units(rows).T >= search.threshold
                     close &= np.not_equal.outer(queries["point"], rows["point"])
@@ -202,7 +213,7 @@ def _audit(counted: DataFrame, search: Search) -> float:
 def _fit_centres(search: Search, sample: pa.Table) -> pa.Table:
     # Aim at half-full shards, since clusters differ in size.
     wanted = math.ceil(2 * search.overlap * sample["size"][0].as_py() / search.shard_rows)
-    centres = proximity_graph.cluster_centres(
+    centres = cluster_centres(
         _units(sample.sort_by("point")), min(wanted, search.fan_out), search.wide_cosine
     )
     flat = as_lists(centres.ravel(), [0, centres.size])
@@ -228,7 +239,7 @@ def _assign(search: Search, rows: pa.Table, own_centres: pa.Table) -> pa.Table:
 
 def _build(search: Search, rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("point")
-    graph = proximity_graph.build_graph(_units(rows), search.degree)
+    graph = build_graph(_units(rows), search.degree)
     real = graph != NO_NODE
     neighbours = as_lists(rows["point"].to_numpy()[graph[real]], offsets_of(real.sum(axis=1)))
     return rows.append_column("neighbours", neighbours)
@@ -241,8 +252,9 @@ def _search(search: Search, rows: pa.Table) -> pa.Table:
     found = np.zeros((len(rows), len(rows)), bool)
     for asking, asked in [(low, high), (high, low)][: 1 + (rows["low"][0] != rows["high"][0])]:
         if len(asking) and len(asked):
-            found[np.ix_(asking, asked)] = proximity_graph.range_search(
-                units[asked], _edges_within(rows.take(asked)), units[asking], search.wide_cosine, search.beam
+            edges = _edges_within(rows.take(asked))
+            found[np.ix_(asking, asked)] = range_search(
+                units[asked], edges, units[asking], search.wide_cosine, search.beam
             )
     a, b = np.nonzero(np.triu(found | found.T, 1) & ~_met_in_earlier_shard(rows))
 
@@ -257,8 +269,8 @@ def _search(search: Search, rows: pa.Table) -> pa.Table:
     others = np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))
     tree, least = smallest_reachable(len(rows), a, b), ids.copy()
     np.minimum.at(least, tree, ids)
-    result = {"point": rows["point"], "node": ids, "others": others.astype(np.int64), "root": least[tree]}
-    return pa.table(result).filter(others > 0)
+    columns = [rows["point"], ids, others.astype(np.int64), least[tree]]
+    return pa.table(columns, ["point", "node", "others", "root"]).filter(others > 0)
 
 
 def _edges_within(rows: pa.Table) -> np.ndarray:
@@ -291,10 +303,6 @@ def _units(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return unit_vectors(_vectors(rows))
 
 
-def _with(search: Search, step):
-    return lambda rows: step(search, rows)
-
-
-def _in_groups(rows: DataFrame, *keys: str):
-    """Group for work that takes long for its few bytes, which Spark would coalesce into few tasks."""
+def _in_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group for work that is slow for its few bytes, which Spark would give to too few tasks."""
     return rows.repartition(parallelism(rows.sparkSession), *keys).groupBy(*keys)

@@ -2,7 +2,7 @@
 
 Very common terms say nothing about a document, and very rare ones are typos, names and dates. What
 lies between is the lexicon, and a hash of a document's sorted lexicon terms survives edits outside
-it. Further signatures use random subsets of the lexicon, so that an edit inside it spoils only some.
+it. Further signatures use random subsets of the lexicon, so an edit inside it spoils only some.
 """
 
 import math
@@ -45,7 +45,8 @@ def fingerprint(docs: DataFrame, lexicon: DataFrame, seed: int = 0) -> DataFrame
 
     They are joined by dots, and a subset without a term of the document leaves its place empty. A
     text without any lexicon term is signed as a whole, so it matches only its exact copies; null
-    counts as empty. Equal texts have equal fingerprints, whatever their ids.
+    counts as empty. Equal texts have equal fingerprints, whatever their ids. Texts of any length
+    are read whole, no rows give no rows, and other columns stay unless a result has their name.
     """
     terms = keyed_texts(docs).select(*DOCUMENT_KEY, F.explode(_terms()).alias("term"))
     if lexicon.count() <= MAX_BROADCAST_TERMS:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridedesk.llm.texts import portions
-from ridedesk.operators.frames import computed_once
+from ridedesk.operators.frames import computed_once, named
 from ridedesk.runtime.scratch import materialize, materialize_measuring
 from ridedesk.runtime.session import overridden, parallelism
 
@@ -74,7 +74,7 @@ def with_findings(
 
     ``findings`` is a stored table with a row per document key at most. Copies of a text have keys
     of their own, and texts are shuffled only if they are read afterwards. ``number_copies`` gives
-    the struct a field ``copy`` that counts the rows of one key, in the order of their other columns.
+    the struct a field ``copy`` that numbers the rows of one key in order of their other columns.
     """
     found = unused_name(docs)
     key = {found + name: value for name, value in document_key().items()}
@@ -93,7 +93,9 @@ def other_columns(docs: DataFrame) -> Column:
     return F.struct(*(f"`{name.replace('`', '``')}`" for name in docs.drop("text").columns))
 
 
-def with_group_total(rows: DataFrame, key: str, row_id: str, amount: Column, name: str) -> DataFrame:
+def with_group_total(
+    rows: DataFrame, key: str, row_id: str, amount: Column, name: str
+) -> DataFrame:
     """Add the sum of ``amount`` over the rows of the same key, without bringing them together."""
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), parallelism(rows.sparkSession)))
     totals = (
@@ -136,5 +138,5 @@ def text_sample(labelled: DataFrame, max_rows: int, features: Column) -> pa.Tabl
     # The place that a row would have among those of its label, were they shuffled.
     place = draw * (rows_of_label[F.col("label")] if counts else F.lit(0))
     chosen = labelled.where(place * len(counts) < max_rows).select("label", "text").distinct()
-    described = chosen.select("label", place.alias("place"), computed_once(features).alias("features"))
+    described = chosen.select("label", *named(place=place, features=computed_once(features)))
     return described.orderBy("place", "label").limit(max_rows).toArrow().combine_chunks()

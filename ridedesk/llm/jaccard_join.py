@@ -21,11 +21,13 @@ from ridedesk.llm.arrays import as_lists, changes, from_lists, owners, runs, sma
 from ridedesk.llm.components import components
 from ridedesk.llm.frames import DOCUMENT_KEY, stored, with_findings, with_group_total
 from ridedesk.llm.shingle_sets import shingle_sets
-from ridedesk.operators.joins import lookup
+from ridedesk.operators.joins import HOT_KEY_ROWS_SETTING, lookup
 from ridedesk.runtime.scratch import release
-from ridedesk.runtime.session import parallelism
+from ridedesk.runtime.session import overridden, parallelism
 
 _CELL_SHINGLES = 250_000
+# A cell is large, so copying it for this many meetings is already too much for one task.
+_MEETINGS_OF_HOT_CELL = 256
 _MATRIX_COLUMNS = 4_096
 _MEETING = "cell long, hub long, absorbed boolean, nodes array<long>, roots array<long>"
 
@@ -40,6 +42,8 @@ def similar_documents(
     is one shingle. Shingles are compared by 64-bit hashes. A null text or one without words has no
     shingles and links with nothing, nor does a row without an id, whose component is null. A row is
     kept if its id is that of its component, but of rows with the same id and text only one is.
+    Texts of any length are read whole, no rows give no rows, and other columns stay unless a result
+    has their name.
 
     A task compares two cells of about ``cell_sets`` sets at a time; that doesn't change the result.
     """
@@ -51,8 +55,8 @@ def similar_documents(
     reached = components(_links(cells, exact_threshold))
 
     firsts = cells.select(F.inline(F.arrays_zip("members.digest", "members.node")))
-    of_set = firsts.join(reached, "node", "left")
-    of_set = stored(of_set.select("digest", F.coalesce("component_id", "node").alias("component_id")))
+    smallest = F.coalesce("component_id", "node").alias("component_id")
+    of_set = stored(firsts.join(reached, "node", "left").select("digest", smallest))
     labelled = lookup(sets.select(*DOCUMENT_KEY, "n_shingles", "digest"), of_set, "digest")
     labelled = stored(labelled.drop("digest").distinct())
     release(sets, cells, of_set)
@@ -118,7 +122,7 @@ def _links(cells: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _meet(cells: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """Join each pair of ``cell`` and ``hub``; a cell that is paired with itself is joined within."""
+    """Join each pair of ``cell`` and ``hub``; a cell paired with itself is joined within."""
 
     def meet(sides: pa.Table) -> pa.Table:
         sides = sides.sort_by("is_hub")
@@ -143,9 +147,10 @@ def _meet(cells: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
         )
 
     sides = stored(pairs).withColumn("side", F.explode(F.array_distinct(F.array("cell", "hub"))))
+    with overridden(cells.sparkSession, {HOT_KEY_ROWS_SETTING: str(_MEETINGS_OF_HOT_CELL)}):
+        sides = lookup(sides, cells.toDF("side", "members"), "side", "inner", row_id="cell")
     return stored(
-        lookup(sides, cells.toDF("side", "members"), "side", "inner")
-        .withColumn("is_hub", F.col("side") == F.col("hub"))
+        sides.withColumn("is_hub", F.col("side") == F.col("hub"))
         .repartition(parallelism(cells.sparkSession), "cell", "hub")
         .groupBy("cell", "hub")
         .applyInArrow(meet, _MEETING)
@@ -165,7 +170,8 @@ def _linked(members: pa.StructArray, threshold: Fraction) -> np.ndarray:
 
     # Size and prefix fix how many shingles a group shares at all, which bounds any overlap.
     shared = members.field("shared").value_lengths().to_numpy()[leaders]
-    enough = (low + high) * np.minimum.outer(shared, shared) >= low * np.add.outer(*[size[leaders]] * 2)
+    sizes = np.add.outer(size[leaders], size[leaders])
+    enough = (low + high) * np.minimum.outer(shared, shared).astype(np.int64) >= low * sizes
     groups_pass = enough & (_overlaps(prefixes.take(leaders)) > 0)
 
     linked = np.triu(groups_pass[np.ix_(group, group)], 1)

@@ -37,7 +37,7 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vector's links at a cosine of 0.98 within its label, and whether it is the one to keep."""
+    """Each vector's links at a cosine of 0.98 within its label, and whether it is kept."""
     linked = near_duplicate_vectors(read_table(spark, folder, "embeddings"), Search(threshold=0.98))
     return linked.select("vec_id", "n_links", "component_id", "kept", "audited_recall")
 

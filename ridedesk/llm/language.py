@@ -73,7 +73,7 @@ def train_language_model(
     Rows without a language or without a letter teach nothing. If no row is left, the model is
     empty and calls every text undetermined.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
+    usable = labelled.where(F.col("lang").isNotNull() & text_has_letter())
     trigrams = text_function(lambda: lambda text: _trigrams(text).to_arrow(), FEATURES_TYPE)
     sample = text_sample(
         usable.select(F.col("lang").alias("label"), "text"), max_training_rows, trigrams("text")
@@ -106,16 +106,18 @@ def identify_language(docs: DataFrame, model: list[Family]) -> DataFrame:
 
     The score, from 0 to 1, multiplies the confidences in the family and in the language. A text
     that is null or has no letter gets no family, ``und`` and 0. Exact ties go to the first language
-    in alphabetical order. Each row is judged on its own, so repeated rows and ids don't matter.
+    in alphabetical order. Each row is judged on its own, so repeated rows and ids don't matter. No
+    rows give no rows, and other columns stay unless a result has their name.
     """
     predict = text_function(
         lambda: lambda text, has_letter: _predict(model, text, has_letter),
         "struct<lang_family: string, lang_pred: string, score: double>",
     )
-    return with_fields(docs, predict("text", _has_letter()))
+    return with_fields(docs, predict("text", text_has_letter()))
 
 
-def _has_letter() -> Column:
+def text_has_letter() -> Column:
+    """Whether the column ``text`` holds a letter of any script."""
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
@@ -145,7 +147,7 @@ def _predict(model: list[Family], column: pa.Array, has_letter: pa.Array) -> pa.
             own = best == number
             family_names[own] = family.name
             languages[own], margin = family.vote(features.take(own))
-            scores[own] = sigmoid(_CONFIDENCE_SLOPE * lead[own]) * sigmoid(_CONFIDENCE_SLOPE * margin)
+            scores[own] = sigmoid(_CONFIDENCE_SLOPE * np.array([lead[own], margin])).prod(axis=0)
     return pa.StructArray.from_arrays(
         [pa.array(family_names, pa.string()), pa.array(languages, pa.string()), pa.array(scores)],
         ["lang_family", "lang_pred", "score"],

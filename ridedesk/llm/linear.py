@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from ridedesk.llm.arrays import as_lists, from_lists, owners, ranges, offsets_of, tally
+from ridedesk.llm.arrays import as_lists, from_lists, offsets_of, owners, ranges, tally
 
 FEATURE_BITS = 17
 FEATURES = 2**FEATURE_BITS

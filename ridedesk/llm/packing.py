@@ -28,7 +28,7 @@ _PORTION_BYTES = 2**24
 
 @dataclass(frozen=True, order=True)
 class Pattern:
-    """``packs`` sequences that each hold the same ``(length, copies)`` items, ``used`` ids in all."""
+    """``packs`` sequences that each hold the same ``(length, copies)`` items, ``used`` ids long."""
 
     used: int
     items: tuple[tuple[int, int], ...]
@@ -40,9 +40,10 @@ def token_pieces(
 ) -> DataFrame:
     """Tokenize, append ``end_id``, and cut each document into full pieces and one remainder.
 
-    Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, the latter as little-
-    endian 32-bit numbers. A null or empty text is its end id alone. Every row counts as a document,
-    also a repeated one or one without an id. Other columns are ignored.
+    Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, the latter as
+    little-endian 32-bit numbers. A null or empty text is its end id alone. Every row counts as a
+    document, also a repeated one or one without an id. Other columns are ignored. Texts of any
+    length are read whole.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +80,9 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     rows = stored(
         pieces.select(
-            F.col("length").cast("long"), F.xxhash64("*").alias("draw"), F.struct("*").alias("piece")
+            F.col("length").cast("long"),
+            F.xxhash64("*").alias("draw"),
+            F.struct("*").alias("piece"),
         ).where(F.col("length") > 0)
     )
     # One length more than can fit is enough to notice a piece that is too long.
@@ -88,7 +91,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     ranked = in_order(rows, ["length"], ["draw"], rank=position())
     # There are at most three patterns per length, so the capacity alone bounds the slots.
-    placed = ranked.join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < end_rank")
+    placed = ranked.join(F.broadcast(slots), "length")
+    placed = placed.where("rank >= first_rank AND rank < end_rank")
     place = {
         "sequence_id": F.expr("first_pack + (rank - first_rank) div copies"),
         "offset": F.expr("offset + (rank - first_rank) % copies * length"),

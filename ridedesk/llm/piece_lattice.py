@@ -120,7 +120,7 @@ class _Neighbours:
         return entries & 1 == 1
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        """Replay the merges inside both pieces, and see if one across the border ever comes first."""
+        """Replay the merges inside both pieces, and see if one across the border comes first."""
         ours, theirs = self._history(self._pieces[left]), self._history(self._pieces[right])
         if theirs[-1][0] != self._pieces[right]:
             return False

@@ -1,4 +1,4 @@
-"""A flat proximity graph over the unit vectors of one shard: building it, and range search in it."""
+"""A flat proximity graph over the unit vectors of one shard, and range search in it."""
 
 import numpy as np
 
@@ -8,7 +8,7 @@ NO_NODE = -1
 _PRUNING_SLACK = 1.2
 _LONG_EDGES = 4
 _ENTRY_POINTS = 8
-_KMEANS_ROUNDS = 6
+_KMEANS_STEPS = 6
 _GATHERED_VALUES = 2**20
 
 
@@ -28,9 +28,9 @@ def paired_dots(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray
 
 
 def cluster_centres(vectors: np.ndarray, count: int, too_close: float) -> np.ndarray:
-    """Spherical k-means. Centres at a cosine of ``too_close`` merge, so tight clusters stay whole."""
+    """Spherical k-means. Centres at a cosine of ``too_close`` merge, so crowds stay whole."""
     centres = vectors[np.random.default_rng(0).permutation(len(vectors))[: 4 * count]]
-    for _ in range(_KMEANS_ROUNDS):
+    for _ in range(_KMEANS_STEPS):
         centres = centres[~np.tril(centres @ centres.T >= too_close, -1).any(axis=1)][:count]
         sums = centres * 1e-3
         np.add.at(sums, np.argmax(vectors @ centres.T, axis=1), vectors)
@@ -47,8 +47,8 @@ def build_graph(vectors: np.ndarray, degree: int) -> np.ndarray:
 
     # Offer every edge in reverse too, so that no node is left without a way in.
     node, slot = np.nonzero(near != NO_NODE)
-    offered = np.full_like(distances, np.inf)
-    offered[node, near[node, slot]] = offered[near[node, slot], node] = distances[node, near[node, slot]]
+    other, offered = near[node, slot], np.full_like(distances, np.inf)
+    offered[node, other] = offered[other, node] = distances[node, other]
     near = _robust_prune(distances, _nearest(offered, 2 * degree), degree + degree // 2)
 
     far = np.random.default_rng(0).integers(count, size=(count, 4 * _LONG_EDGES))

@@ -55,7 +55,7 @@ LABELLERS = {
 _MAX_ON_BAD = 0.5
 
 _PLACES = 3 ** np.arange(len(LABELLERS))
-_EM_ROUNDS = 200
+_EM_STEPS = 200
 _SHAPE_BYTES = 4
 # A byte's shape: ``a`` or ``A`` for a letter, ``0`` for a digit, otherwise the byte itself.
 _SHAPES = np.array(
@@ -84,7 +84,7 @@ class LabelModel:
         says_good, says_bad = votes == GOOD, votes == BAD
         voted = says_good | says_bad
         posterior = 0.3 ** says_bad.sum(axis=1)
-        for _ in range(_EM_ROUNDS):
+        for _ in range(_EM_STEPS):
             good, bad = counts * posterior, counts * (1 - posterior)
             # A few imagined votes keep the estimates sane where a corpus has little to show.
             model = cls(
@@ -136,7 +136,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
 
     The weak label is what the rules imply and the score what the scorer says; a document is kept if
     its score reaches the threshold. A text that is null or has no word gets 0 for both. Each row is
-    judged on its own whole text, so repeated rows and ids don't matter.
+    judged on its own whole text, so repeated rows and ids don't matter. No rows give no rows, and
+    other columns stay unless a result has their name.
     """
 
     def judge(column: pa.Array) -> pa.Array:
@@ -148,8 +149,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
             [weak_label, score, score >= threshold], ["weak_label", "score", "kept"]
         )
 
-    judged = text_function(lambda: judge, "struct<weak_label: double, score: double, kept: boolean>")
-    return with_fields(docs, judged("text"))
+    returns = "struct<weak_label: double, score: double, kept: boolean>"
+    return with_fields(docs, text_function(lambda: judge, returns)("text"))
 
 
 def _votes(patterns: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -34,19 +34,18 @@ SPANS_TYPE = "array<struct<start: int, end: int>>"
 PLACE = [("rank", "<i8"), ("row_hash", "<i8"), ("start", "<i4")]
 SPAN = np.dtype([*PLACE, ("end", "<i4")])
 
-# The part for spans that a sender has found by itself, as an array of SPAN.
-SETTLED = -1
-
+_SETTLED = -1
 _PORTION_BYTES = 2**21
 _PASSAGE_WINDOWS = 2**15
 _LOW_HALF = 2**32 - 1
+_BLOCKS = pa.schema({"part": pa.int64(), "records": pa.binary(), "text": pa.binary()})
 
 Block = tuple[np.ndarray, bytes]
 
 
 @dataclass(frozen=True)
 class Windows:
-    """Windows of ``length`` symbols, bytes or words, each standing on a seed of ``seed`` symbols."""
+    """Windows of ``length`` symbols, bytes or words, that each pick a seed of ``seed`` symbols."""
 
     read: Callable[[pa.Array], Texts | Words]
     length: int
@@ -105,6 +104,16 @@ def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in portions(batch["text"], _PORTION_BYTES))
 
 
+def by_portion(step: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable:
+    """A function for ``mapInArrow`` that applies the step to one portion of rows after another."""
+    return lambda batches: map(step, in_portions(batches))
+
+
+def settled(spans: np.ndarray) -> tuple[int, np.ndarray, bytes]:
+    """What to deal for spans that the sender has found by itself."""
+    return _SETTLED, _united(spans), b""
+
+
 def merged(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
     """Unite the spans of one owner that overlap or touch; the result is sorted."""
     start, end = np.sort(owner << 32 | start), np.sort(owner << 32 | end)
@@ -134,7 +143,7 @@ def candidate_passages(docs: DataFrame, windows: Windows) -> tuple[DataFrame, in
     """
     texts = keyed_texts(docs)
     picks = texts.withColumn("start", F.lit(0)).mapInArrow(
-        lambda batches: (_picked_seeds(rows, windows) for rows in in_portions(batches)),
+        by_portion(lambda rows: _picked_seeds(rows, windows)),
         "seed long, rank long, row_hash long, start int, end int, repeats boolean",
     )
     uses = F.count("*").over(Window.partitionBy("seed"))
@@ -145,7 +154,7 @@ def candidate_passages(docs: DataFrame, windows: Windows) -> tuple[DataFrame, in
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
     passages = texts.join(suspects.hint("shuffle_hash"), list(DOCUMENT_KEY)).mapInArrow(
-        lambda batches: (_passages(rows, windows) for rows in in_portions(batches)),
+        by_portion(lambda rows: _passages(rows, windows)),
         "rank long, row_hash long, start long, windows long, text binary, least_hash long",
     )
     passages, window_count = stored_measuring(passages, F.sum("windows"))
@@ -161,8 +170,8 @@ def exchanged_spans(
 ) -> DataFrame:
     """Deal passages out to parts, resolve each part, and gather the ``spans`` of each document.
 
-    ``deal`` yields a part's number, records of ``kind`` and their text. ``resolve`` turns all blocks
-    of one part into an array of SPAN.
+    ``deal`` yields a part's number, records of ``kind`` and their text. ``resolve`` turns all
+    blocks of one part into an array of SPAN.
     """
     tasks = parallelism(passages.sparkSession)
 
@@ -172,17 +181,18 @@ def exchanged_spans(
             blocks = [
                 {
                     # Settled spans only pass through, so any task may take them.
-                    "part": part if part != SETTLED else ~(int(records["row_hash"][0]) % tasks),
-                    "records": compress((records if part != SETTLED else _united(records)).tobytes()),
+                    "part": part if part != _SETTLED else ~(int(records["row_hash"][0]) % tasks),
+                    "records": compress(records.tobytes()),
                     "text": compress(text),
                 }
                 for part, records, text in deal(rows)
                 if len(records)
             ]
-            yield pa.RecordBatch.from_pylist(blocks)
+            yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
 
     def receive(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        records, texts = (map(zstandard.decompress, table[c].to_pylist()) for c in ("records", "text"))
+        records = map(zstandard.decompress, table["records"].to_pylist())
+        texts = map(zstandard.decompress, table["text"].to_pylist())
         if key[0].as_py() < 0:
             spans = np.frombuffer(b"".join(records), SPAN)
         else:

@@ -15,7 +15,7 @@ _CREDENTIAL = (
     "Authorization: Bearer ", "?access_token=", "the key is ",
 )
 _PASSWORD = ('password = "', "DB_PASSWORD=", "passwd: ", "pwd='", "postgres://app:")
-_REFERENCE = (
+_IDENTIFIER = (
     "commit ", 'sha256 = "', "checksum: ", '"id": "', "request_id=", 'etag: "', "md5 ",
     "uuid: ", 'integrity="', "version = '",
 )
@@ -52,10 +52,10 @@ _KINDS = (
     (True, _CREDENTIAL + _PASSWORD, _RANDOM),
     (True, _PASSWORD, _TYPED),
     (True, _CREDENTIAL + _SETTING + _PROSE, _ISSUED),
-    (False, _REFERENCE, _RANDOM),
+    (False, _IDENTIFIER, _RANDOM),
     (False, _SETTING + _PROSE, _RANDOM),
     (False, _CREDENTIAL + _PASSWORD + _PROSE, _PLACEHOLDER),
-    (False, _REFERENCE + _SETTING + _PROSE, _NAME),
+    (False, _IDENTIFIER + _SETTING + _PROSE, _NAME),
 )
 
 
@@ -63,9 +63,9 @@ def starter_findings(spark: SparkSession, rows: int = 4_000) -> DataFrame:
     """Credentials and their usual look-alikes, in the form that the forest is trained on."""
     kind = (F.col("id") % len(_KINDS)).cast("int")
     labels, contexts, forms = (F.array(*map(_constant, part))[kind] for part in zip(*_KINDS))
-    parts = F.create_map(*(c for name, part in _random_parts().items() for c in (F.lit(name), part)))
+    names, parts = zip(*_random_parts().items())
     filled = F.aggregate(
-        F.map_entries(parts),
+        F.map_entries(F.map_from_arrays(_constant(names), F.array(*parts))),
         _pick(forms, "form"),
         lambda form, part: F.replace(form, F.format_string("{%s}", part["key"]), part["value"]),
     )
@@ -89,6 +89,7 @@ def _random_parts() -> dict[str, Column]:
     letters = F.left(F.regexp_replace(mixed, r"\d", ""), 20 + _draw("letters", 12))
     length = _pick(_constant((20, 24, 32, 36, 40, 48, 64)), "length")
     word = _pick(_constant(tuple(DICTIONARY)), "word")
+    uuid_groups = "^(.{8})(.{4})(.{4})(.{4})(.{12}).*"
     return {
         "hex": F.left(hexadecimal, length),
         "HEX": F.upper(F.left(hexadecimal, length)),
@@ -96,7 +97,7 @@ def _random_parts() -> dict[str, Column]:
         "mixed": F.left(mixed, length),
         "short": F.left(mixed, 8 + _draw("short", 9)),
         "CAPS": F.upper(F.left(mixed, F.lit(16))),
-        "uuid": F.regexp_replace(hexadecimal, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),
+        "uuid": F.regexp_replace(hexadecimal, uuid_groups, "$1-$2-$3-$4-$5"),
         "digits": F.left(F.regexp_replace(hexadecimal, r"\D", ""), 10 + _draw("digits", 14)),
         "year": (1990 + _draw("year", 40)).cast("string"),
         "letters": F.lower(letters),

@@ -40,11 +40,11 @@ _CANDIDATE = rf"(?<![A-Za-z0-9])(?=\S{{8}})(?!\Q{REDACTED}\E)(?:{'|'.join(_CANDI
 DICTIONARY = """
     access account admin api application auth backup base build cache change client code config
     connection content controller data default demo dev document dummy email env error event example
-    factory fake file handler here home host http image index insert internal item key lib list local
-    log main manager message module name node none null object page pass password path placeholder
-    private process prod project public redacted release replace report request response sample
-    secret server service session settings source src string system test todo token type update user
-    util value version xxx your
+    factory fake file handler here home host http image index insert internal item key lib list
+    local log main manager message module name node none null object page pass password path
+    placeholder private process prod project public redacted release replace report request response
+    sample secret server service session settings source src string system test todo token type
+    update user util value version xxx your
 """.split()
 # Neighbouring words that announce a credential, and those that announce something harmless.
 ALARMING_WORDS = "api_?key|auth|bearer|credential|key|passw(or)?d|pwd|secret|token"
@@ -101,7 +101,8 @@ def scan_secrets(
     A secret is a candidate for which at least ``threshold`` of the trees vote. It is reported as
     ``start`` (characters before it), ``length`` and ``score``, never by its value, and replaced by
     ``[SECRET]``. Everything else stays as it is; a null text has no secrets and stays null. Each
-    row is scanned on its own, so repeated rows and ids don't matter.
+    row is scanned on its own, so repeated rows and ids don't matter. Texts of any length are read
+    whole, no rows give no rows, and other columns stay unless a result has their name.
     """
     found, gaps, features, scores = (unused_name(docs) + suffix for suffix in "abcd")
     text = F.coalesce("text", F.lit(""))
@@ -130,7 +131,8 @@ def scan_secrets(
     secrets = F.aggregate(
         F.transform(found, lambda _, i: i), F.struct(*named(end=F.lit(0), secrets=nothing)), note
     )["secrets"]
-    rewritten = F.zip_with(gaps, F.zip_with(found, scores, shown), lambda a, b: F.concat_ws("", a, b))
+    replacements = F.zip_with(found, scores, shown)
+    rewritten = F.zip_with(gaps, replacements, lambda gap, then: F.concat_ws("", gap, then))
     redacted = F.when(F.array_max(scores) >= threshold, F.array_join(rewritten, ""))
     return scored.withColumns(
         {

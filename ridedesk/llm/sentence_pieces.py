@@ -35,8 +35,8 @@ _UNIGRAM, _BPE = 1, 2
 class PieceModel:
     """A unigram or BPE model with byte fallback. It travels with the tasks.
 
-    ``pieces``, ``scores`` and ``ids`` describe the pieces that can match text, and ``surfaces`` what
-    every id decodes to. ``normalizer`` holds the model file if it rewrites text before cutting it.
+    ``pieces``, ``scores`` and ``ids`` describe the pieces that can match text, and ``surfaces``
+    what every id decodes to. ``normalizer`` holds the model file if it rewrites text first.
     """
 
     pieces: list[str]
@@ -63,7 +63,7 @@ class PieceModel:
             or trainer.get(_MODEL_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE)
             or trainer.get(_MARK_AS_SUFFIX)
         ):
-            raise ValueError("expected a unigram or BPE model with byte fallback and no own symbols")
+            raise ValueError("expected unigram or BPE with byte fallback and no user-defined piece")
         ids = [i for i, kind in enumerate(types) if kind == _NORMAL]
         rewrites = normalizer.get(_CHARACTER_MAP) or normalizer.get(_SQUEEZES_SPACES, True)
         return cls(
@@ -83,7 +83,9 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     The latter tells whether decoding the ids returns the text; it doesn't if the model normalizes
     it or the text holds the word mark U+2581. An empty text has no ids, and a null text gives null
-    in both columns. Each row is encoded on its own, so repeated rows and ids don't matter.
+    in both columns. Each row is encoded on its own, so repeated rows and ids don't matter. Texts of
+    any length are read whole, no rows give no rows, and other columns stay unless a result has
+    their name.
     """
 
     def make():
@@ -92,7 +94,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
         def encode_and_check(column: pa.Array) -> pa.Array:
             ids = encode(column.fill_null(""))
             same = pc.equal(decode(ids), column.cast(pa.binary()))
-            return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"], mask=column.is_null())
+            fields = ["ids", "round_trip"]
+            return pa.StructArray.from_arrays([ids, same], fields, mask=column.is_null())
 
         return encode_and_check
 
@@ -139,7 +142,8 @@ class _Encoder:
 
     def _encode(self, words: pa.Array) -> pa.ListArray:
         words = pc.replace_substring(words, " ", _WORD_MARK)
-        return pa.concat_arrays([self._cut(words[part]) for part in portions(words, _LATTICE_BYTES)])
+        parts = portions(words, _LATTICE_BYTES)
+        return pa.concat_arrays([self._cut(words[part]) for part in parts])
 
     def _cut(self, words: pa.Array) -> pa.ListArray:
         codes = np.frombuffer("\0".join([*words.to_pylist(), ""]).encode("utf-32-le"), "<u4")

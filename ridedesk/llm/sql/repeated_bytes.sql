@@ -1,17 +1,17 @@
--- Texts are handled as hexadecimal digits, two for each byte.
-WITH texts AS (
-    SELECT doc_id, regexp_extract_all(hex(encode(coalesce(text, ''))), '..') AS bytes FROM documents
-), places AS (
+WITH places AS (
     SELECT
         doc_id,
-        unnest(range(len(bytes))) AS place,
-        unnest(bytes) AS byte,
-        unnest(list_transform(
-            range(1, len(bytes) - 198), lambda i: md5(array_to_string(bytes[i:i + 199], ''))
-        )) AS following
-    FROM texts
+        place,
+        hex(bytes[place:place]) AS byte,
+        bytes[place:place + 199] AS following
+    FROM (
+        SELECT doc_id, encode(text) AS bytes, unnest(range(1, strlen(text) + 1)) AS place
+        FROM documents
+    )
 ), starts AS (
-    SELECT *, count(following) OVER (PARTITION BY following) > 1 AS repeats FROM places
+    SELECT
+        *, octet_length(following) = 200 AND count(*) OVER (PARTITION BY following) > 1 AS repeats
+    FROM places
 ), covered AS (
     SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 199 PRECEDING) AS goes
     FROM starts
@@ -24,6 +24,7 @@ SELECT
     count(byte) AS n_bytes,
     count(*) FILTER (goes) AS n_removed,
     count(*) FILTER (begins) AS n_spans,
-    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT goes), ''))) AS kept_sha256
+    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT goes), '')))
+        AS kept_sha256
 FROM documents LEFT JOIN spans USING (doc_id)
 GROUP BY doc_id

@@ -15,10 +15,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridedesk.llm import repeats
 from ridedesk.llm.arrays import among, mix, offsets_of, owners, ranges, runs, stable_order
 from ridedesk.llm.frames import part_count, text_function, with_fields, with_findings
-from ridedesk.llm.repeats import PLACE, SETTLED, SPAN, SPANS_TYPE, Block, Windows
+from ridedesk.llm.repeats import (
+    PLACE,
+    SPAN,
+    SPANS_TYPE,
+    Block,
+    Windows,
+    by_portion,
+    candidate_passages,
+    exchanged_spans,
+    places,
+    read_spans,
+    sampled_windows,
+    settled,
+    span_column,
+    spans_at,
+)
 from ridedesk.llm.suffix_tree import Subtree
 from ridedesk.llm.texts import Texts, Words
 from ridedesk.runtime.scratch import release
@@ -39,15 +53,18 @@ def remove_repeated_passages(
     Words are runs of anything but ASCII white space, and are compared exactly. Adds ``n_words``,
     ``n_removed``, ``removed`` (maximal word spans, end excluded) and ``kept_text``, which keeps the
     layout of what remains. A null text has no words and stays null. Rows with the same id, repeated
-    ones included, take nothing from each other, and a null id counts as the largest.
+    ones included, take nothing from each other, and a null id counts as the largest. Texts of any
+    length are read whole, no rows give no rows, and other columns stay unless a result has their
+    name.
 
     A task builds trees of about ``group_suffixes`` leaves; that doesn't change the result.
     """
     windows = Windows(_words, min_words, seed=max(1, min_words // 2))
-    passages, suffix_count = repeats.candidate_passages(docs, windows)
+    passages, suffix_count = candidate_passages(docs, windows)
     groups = part_count(passages, suffix_count, group_suffixes)
-    common = _common_prefixes(passages, min_words, _SAMPLES_PER_GROUP * groups / max(suffix_count, 1))
-    spans = repeats.exchanged_spans(
+    rate = _SAMPLES_PER_GROUP * groups / max(suffix_count, 1)
+    common = _common_prefixes(passages, min_words, rate)
+    spans = exchanged_spans(
         passages,
         partial(_grouped_suffixes, min_words, common, groups),
         _LEAF,
@@ -75,15 +92,15 @@ def _common_prefixes(passages: DataFrame, min_words: int, rate: float) -> np.nda
 
     def sample(rows: pa.RecordBatch) -> pa.RecordBatch:
         words = _words(rows["text"])
-        at, hashes = repeats.sampled_windows(rows, words.offsets, rate), words.hashes()
+        at, hashes = sampled_windows(rows, words.offsets, rate), words.hashes()
         prefixes = [np.zeros(len(at), np.uint64)]
         for depth in range(min_words):
             prefixes.append(mix(prefixes[-1] + hashes[at + depth]))
         return pa.record_batch({"prefix": np.concatenate(prefixes[1:]).view(np.int64)})
 
-    sampled = passages.mapInArrow(lambda rows: map(sample, repeats.in_portions(rows)), "prefix long")
+    sampled = passages.mapInArrow(by_portion(sample), "prefix long")
     common = sampled.groupBy("prefix").count().where(F.col("count") >= _SAMPLES_OF_COMMON_PREFIX)
-    return common.toArrow()["prefix"].to_numpy().view(np.uint64)
+    return np.sort(common.toArrow()["prefix"].to_numpy().view(np.uint64))
 
 
 def _grouped_suffixes(
@@ -102,10 +119,10 @@ def _grouped_suffixes(
 
     last_word = np.minimum(at + min_words + _EXTRA_DEPTH, np.repeat(words.offsets[1:], counts)) - 1
     start, end = words.starts[at], words.ends[last_word] + 1
-    # A repeat is left to the suffix before only if that one meets all its equals, as hot ones don't.
+    # A repeat is left to the suffix before only if that meets all its equals, which hot ones don't.
     before = np.insert(hashes, 0, _NO_WORD)
     before[words.offsets] = before[at[hot] + 1] = _NO_WORD
-    leaves = repeats.places(rows, words.offsets, at, _LEAF)
+    leaves = places(rows, words.offsets, at, _LEAF)
     leaves["size"], leaves["before"] = end - start, before[at]
 
     # Of equal suffixes, those of later documents are settled right here and need not travel. For
@@ -115,8 +132,8 @@ def _grouped_suffixes(
     enough[hot] = min_words
     equals = tree.ranges_below(enough[tree.leaves])
     later = _has_earlier(leaves["rank"][tree.leaves], equals)
-    settled, sent = tree.leaves[later], tree.leaves[~later]
-    yield SETTLED, repeats.spans_at(leaves[settled], 0, enough[settled]), b""
+    copies, sent = tree.leaves[later], tree.leaves[~later]
+    yield settled(spans_at(leaves[copies], 0, enough[copies]))
 
     group = (prefix % groups).astype(np.int64)
     order = sent[stable_order(group[sent])]
@@ -140,7 +157,7 @@ def _later_occurrences(tree: Subtree, leaves: np.ndarray, min_words: int) -> np.
         least, most = (f.reduceat(below["before"], offsets[:-1]) for f in (np.minimum, np.maximum))
         maximal = (least != most) | (least == _NO_WORD) | (depth == min_words + _EXTRA_DEPTH)
         later = _has_earlier(below["rank"], offsets) & maximal[owners(count)]
-        found.append(repeats.spans_at(below[later], 0, depth))
+        found.append(spans_at(below[later], 0, depth))
     return np.concatenate(found)
 
 
@@ -152,7 +169,7 @@ def _cut(column: pa.Array, spans: pa.ListArray) -> pa.Array:
     """Cut out the words of each span together with the white space that follows them."""
     texts = Texts.of(column)
     words = texts.words()
-    row, start, end = repeats.read_spans(spans)
+    row, start, end = read_spans(spans)
     next_start = np.append(words.starts, len(texts.data))[words.offsets[row] + end]
     kept = texts.without(
         words.starts[words.offsets[row] + start], np.minimum(next_start, texts.offsets[row + 1])
@@ -161,7 +178,7 @@ def _cut(column: pa.Array, spans: pa.ListArray) -> pa.Array:
     fields = {
         "n_words": words.counts,
         "n_removed": np.bincount(row, end - start, len(texts)).astype(np.int64),
-        "removed": repeats.span_column(len(texts), row, start, end),
+        "removed": span_column(len(texts), row, start, end),
         "kept_text": kept.to_arrow().cast(pa.binary()).view(pa.string()).take(rows),
     }
     return pa.StructArray.from_arrays(fields.values(), list(fields))

@@ -9,7 +9,7 @@ merges the runs of each range and yields the common prefixes as a by-product. A
 another suffix agrees with its anchor's far enough both forwards and backwards.
 """
 
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, pairwise
@@ -19,10 +19,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridedesk.llm import repeats
-from ridedesk.llm.arrays import among, changes, offsets_of, stable_order, window_hashes
+from ridedesk.llm.arrays import among, changes, offsets_of, runs, stable_order, window_hashes
 from ridedesk.llm.frames import part_count, text_function, with_fields, with_findings
-from ridedesk.llm.repeats import PLACE, SETTLED, SPANS_TYPE, Block, Windows
+from ridedesk.llm.repeats import (
+    PLACE,
+    SPANS_TYPE,
+    Block,
+    Windows,
+    by_portion,
+    candidate_passages,
+    exchanged_spans,
+    places,
+    read_spans,
+    sampled_windows,
+    settled,
+    span_column,
+    spans_at,
+)
 from ridedesk.llm.sorted_runs import common_prefixes, merge_runs
 from ridedesk.llm.texts import Texts
 from ridedesk.runtime.scratch import release
@@ -42,14 +55,15 @@ def remove_repeated_bytes(
     All occurrences go, also overlapping ones in one document; no match crosses documents. Adds
     ``n_bytes``, ``n_removed``, ``removed`` (maximal byte spans, end excluded) and ``kept_bytes``,
     which is binary because a cut may fall inside a character. A null text is empty. Every row is a
-    document whatever its id, so a repeated row repeats its text.
+    document whatever its id, so a repeated row repeats its text. Texts of any length are read
+    whole, no rows give no rows, and other columns stay unless a result has their name.
 
     A task merges about ``range_suffixes`` suffixes at a time; that doesn't change the result.
     """
     windows = Windows(Texts.of, min_bytes, seed=-(-min_bytes // 3))
-    passages, window_count = repeats.candidate_passages(docs, windows)
+    passages, window_count = candidate_passages(docs, windows)
     hot_seeds, splitters = _plan_ranges(passages, window_count, windows, range_suffixes)
-    spans = repeats.exchanged_spans(
+    spans = exchanged_spans(
         passages,
         partial(_sorted_runs, windows, hot_seeds, splitters),
         _SUFFIX,
@@ -70,7 +84,7 @@ def _plan_ranges(
 ) -> tuple[np.ndarray, list[bytes]]:
     """From a sample: the seeds that could fill half a range alone, and the splitters.
 
-    Both are bounded by a constant per range. Splitters are seeds, so a seed's suffixes stay together.
+    Both are bounded by a constant per range. Splitters are seeds, so no seed's suffixes are parted.
     """
     windows_per_anchor = (windows.length - windows.seed) // 2 + 1
     count = part_count(passages, window_count / windows_per_anchor, range_suffixes)
@@ -78,11 +92,11 @@ def _plan_ranges(
 
     def sample(rows: pa.RecordBatch) -> pa.RecordBatch:
         texts = Texts.of(rows["text"])
-        at = repeats.sampled_windows(rows, texts.offsets, rate)
+        at = sampled_windows(rows, texts.offsets, rate)
         return pa.record_batch({"seed": pa.array(texts.slices(at, at + windows.seed), pa.binary())})
 
     seeds = (
-        passages.mapInArrow(lambda batches: map(sample, repeats.in_portions(batches)), "seed binary")
+        passages.mapInArrow(by_portion(sample), "seed binary")
         .groupBy("seed")
         .agg((F.count("*") >= _SAMPLES_OF_HOT_SEED).alias("hot"))
         .where(F.col("hot") | (F.xxhash64("seed") % windows_per_anchor == 0))
@@ -91,7 +105,7 @@ def _plan_ranges(
     hot = np.frombuffer(b"".join(row.seed for row in seeds if row.hot), np.uint8)
     others = sorted(bytes(row.seed) for row in seeds if not row.hot)
     step = len(others) // count + 1
-    return window_hashes(hot, windows.seed)[:: windows.seed], others[step::step]
+    return np.sort(window_hashes(hot, windows.seed)[:: windows.seed]), others[step::step]
 
 
 def _sorted_runs(
@@ -106,34 +120,34 @@ def _sorted_runs(
     for run in range(0, anchors.shape[1], _RUN_SUFFIXES):
         anchor, first, end = anchors[:, run : run + _RUN_SUFFIXES]
         end = end - 1 + windows.length
-        records = repeats.places(rows, texts.offsets, anchor, _SUFFIX)
+        records = places(rows, texts.offsets, anchor, _SUFFIX)
         records["ahead"], records["behind"] = end - anchor, anchor - first
-        entries = sorted(zip(texts.slices(anchor, end), texts.slices(first, anchor), range(len(end))))
+        ahead, behind = texts.slices(anchor, end), texts.slices(first, anchor)
+        entries = sorted(zip(ahead, behind, range(len(records))))
         ahead, behind, order = (np.array(column, object) for column in zip(*entries))
         records = records[order.astype(np.int64)]
 
         # Equal entries prove each other repeated, and one of them is enough for the other runs.
         new = changes(ahead, behind)
         copies = records[_has_company(new)]
-        yield SETTLED, repeats.spans_at(copies, -copies["behind"], copies["ahead"]), b""
+        yield settled(spans_at(copies, -copies["behind"], copies["ahead"]))
         records, ahead, behind = records[new], ahead[new].tolist(), behind[new].tolist()
 
-        bounds = [0, *(bisect_left(ahead, splitter) for splitter in splitters), len(ahead)]
-        for part, (low, high) in enumerate(pairwise(bounds)):
-            records["shared"][low:high] = shared = common_prefixes(ahead[low:high])
-            rests = (suffix[skip:] for suffix, skip in zip(ahead[low:high], shared))
-            yield part, records[low:high], b"".join(chain(rests, behind[low:high]))
+        for number, own in runs(np.array([bisect_right(splitters, suffix) for suffix in ahead])):
+            records["shared"][own] = shared = common_prefixes(ahead[own])
+            rests = (suffix[skip:] for suffix, skip in zip(ahead[own], shared))
+            yield number, records[own], b"".join(chain(rests, behind[own]))
 
 
 def _merge_range(windows: Windows, blocks: list[Block]) -> np.ndarray:
     """Merge the runs of one range of the suffix array, and return its repeated windows as spans."""
-    runs, behind = [], []
+    coded_runs, behind = [], []
     for records, text in blocks:
         sizes = np.concatenate([records["ahead"] - records["shared"], records["behind"]])
         strings = [text[start:end] for start, end in pairwise(offsets_of(sizes).tolist())]
-        runs.append(zip(records["shared"].tolist(), strings))
+        coded_runs.append(zip(records["shared"].tolist(), strings))
         behind += strings[len(records) :]
-    run, shared = np.fromiter(merge_runs(runs), np.dtype((np.int64, 2))).T
+    run, shared = np.fromiter(merge_runs(coded_runs), np.dtype((np.int64, 2))).T
     order = np.empty(len(run), np.int64)
     order[stable_order(run)] = np.arange(len(run))
 
@@ -143,7 +157,7 @@ def _merge_range(windows: Windows, blocks: list[Block]) -> np.ndarray:
     backwards = [behind[i][::-1] for i in order.tolist()]
     suffix, nearest, farthest = _repeated_windows(windows, shared, backwards)
     records = np.concatenate([records for records, _ in blocks])[order[suffix]]
-    return repeats.spans_at(records, -farthest, windows.length - nearest)
+    return spans_at(records, -farthest, windows.length - nearest)
 
 
 def _repeated_windows(
@@ -174,12 +188,12 @@ def _has_company(first_of_run: np.ndarray) -> np.ndarray:
 
 def _cut(column: pa.Array, spans: pa.ListArray) -> pa.Array:
     texts = Texts.of(column)
-    row, start, end = repeats.read_spans(spans)
+    row, start, end = read_spans(spans)
     kept = texts.without(texts.offsets[row] + start, texts.offsets[row] + end)
     fields = {
         "n_bytes": texts.lengths,
         "n_removed": texts.lengths - kept.lengths,
-        "removed": repeats.span_column(len(texts), row, start, end),
+        "removed": span_column(len(texts), row, start, end),
         "kept_bytes": kept.to_arrow().cast(pa.binary()),
     }
     return pa.StructArray.from_arrays(fields.values(), list(fields))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ class Subtree:
         depths[:1] = 0
         differs = pc.not_equal(ordered[:-1], ordered[1:]).to_numpy(zero_copy_only=False)
         paths = ordered[:1].to_pylist() + ordered[1:].filter(differs).to_pylist()
-        depths[1:][differs] = [a.count(b" ", 0, common_prefix(a, b)) for a, b in zip(paths, paths[1:])]
+        depths[1:][differs] = [a.count(b" ", 0, common_prefix(a, b)) for a, b in pairwise(paths)]
         return cls(order.to_numpy().astype(np.int64), depths)
 
     def ranges_below(self, depth: np.ndarray | int) -> np.ndarray:

@@ -71,7 +71,7 @@ class Texts:
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``j`` is ``data[starts[j]:ends[j]]``; the words of text ``i`` begin at ``offsets[i]``."""
+    """Word ``j`` is ``data[starts[j]:ends[j]]``; those of text ``i`` begin at ``offsets[i]``."""
 
     data: np.ndarray
     starts: np.ndarray

@@ -33,7 +33,7 @@ _GENERAL_PORTION_BYTES = 2**18
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """A tokenizer's definition. It travels with the tasks, so executors need no copy of the file."""
+    """A tokenizer's definition. It travels with the tasks, so executors don't need the file."""
 
     definition: str
     ranks: dict[bytes, int] | None
@@ -81,7 +81,8 @@ class Encoder:
     def _encode_generally(self, column: pa.Array) -> pa.ListArray:
         encoded = []
         for part in portions(column, _GENERAL_PORTION_BYTES):
-            found = self._general.encode_batch_fast(column[part].to_pylist(), add_special_tokens=False)
+            texts = column[part].to_pylist()
+            found = self._general.encode_batch_fast(texts, add_special_tokens=False)
             encoded.append(pa.array([encoding.ids for encoding in found], pa.list_(pa.int32())))
         return pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
 

@@ -68,10 +68,12 @@ def patchwork(seed: int, count: int, vocabulary: int, words: int) -> list[Docume
     while len(texts) < count:
         source = draw.choice(texts)
         start = draw.randrange(len(source) + 1)
-        parts = [fresh(draw.randrange(words)), source[start : start + draw.randrange(words)], common]
+        borrowed = source[start : start + draw.randrange(words)]
+        parts = [fresh(draw.randrange(words)), borrowed, common]
         texts.append([word for part in draw.choices(parts, k=draw.randint(1, 3)) for word in part])
     ids = draw.sample(range(-5, 5 * count), count)
-    return [(i, "".join(w + draw.choice("      \n\t") for w in text)) for i, text in zip(ids, texts)]
+    spaced = ("".join(word + draw.choice("      \n\t") for word in text) for text in texts)
+    return list(zip(ids, spaced))
 
 
 def smallest_linked(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:

@@ -84,7 +84,8 @@ def test_the_accuracies_of_labellers_are_recovered_without_labels():
 
 
 def test_quality_agrees_with_labels_that_it_never_saw(spark, sample):
-    labelled = jobs.quality_scores(spark, sample).join(jobs.read_table(spark, sample, "labels"), "doc_id")
+    labels = jobs.read_table(spark, sample, "labels")
+    labelled = jobs.quality_scores(spark, sample).join(labels, "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] >= 0.98 and kept[0] <= 0.1
 

@@ -34,7 +34,8 @@ def drifting_copies(seed, count):
 @pytest.mark.parametrize(("words", "percent", "cell_sets"), [(3, 90, 256), (5, 80, 4), (1, 60, 16)])
 def test_similar_documents_equal_brute_force(spark, words, percent, cell_sets):
     long_text = " ".join(map(str, range(60_000)))
-    rows = drifting_copies(words, 300) + ODD_DOCUMENTS + [(8001, long_text), (8000, long_text + " x")]
+    rows = drifting_copies(words, 300) + ODD_DOCUMENTS
+    rows += [(8001, long_text), (8000, long_text + " x")]
 
     def shingles(text):
         own = (text or "").encode().lower().split()
@@ -105,7 +106,8 @@ def clustered_vectors(count):
 def test_vector_links_against_brute_force(spark, search):
     ids, vectors, labels = clustered_vectors(800)
     units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.98) & np.equal.outer(labels, labels) & ~np.eye(len(ids), dtype=bool)
+    linked = (units @ units.T >= 0.98) & np.equal.outer(labels, labels)
+    np.fill_diagonal(linked, False)
     true_links = dict(zip(ids.tolist(), linked.sum(axis=1)))
     component = smallest_linked(ids.tolist(), ids[np.argwhere(linked)].tolist())
 
@@ -114,7 +116,7 @@ def test_vector_links_against_brute_force(spark, search):
     assert sorted(row.vec_id for row in found) == sorted(ids)
     assert all(row.n_links <= true_links[row.vec_id] for row in found)
     assert all(component[row.component_id] == component[row.vec_id] for row in found)
-    recall = np.mean([row.n_links / true_links[row.vec_id] for row in found if true_links[row.vec_id]])
+    recall = np.mean([r.n_links / true_links[r.vec_id] for r in found if true_links[r.vec_id]])
     assert recall >= 0.95
     assert found[0].audited_recall == pytest.approx(recall, abs=0.02)
     assert np.mean([row.component_id == component[row.vec_id] for row in found]) >= 0.97

@@ -35,7 +35,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     extras = (F.lit("extra").alias(name) for name in (*CLASHING_NAMES, "row", "kept_text"))
     docs = small_frame(spark, [*rows, rows[5]], DOCUMENTS).select("*", *extras)
 
-    gone = {"language_id": [100, 101], "ngram_jaccard_join": [5, 102, 103], "substring_dedup": [105]}
+    gone = dict(language_id=[100, 101], ngram_jaccard_join=[5, 102, 103], substring_dedup=[105])
     *filters, (_, packing) = corpus_pipeline.STAGES
     ids = [*texts, 5]
     for name, stage in filters:

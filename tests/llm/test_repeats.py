@@ -33,6 +33,10 @@ def outside(symbols, spans):
     return [symbol for a, b in zip(bounds[::2], bounds[1::2]) for symbol in symbols[a:b]]
 
 
+def words_of(text):
+    return (text or "").encode().split()
+
+
 def windows(symbols, length):
     return [symbols[i : i + length] for i in range(len(symbols) - length + 1)]
 
@@ -46,7 +50,8 @@ def test_repeated_bytes_equal_brute_force(spark, min_bytes, vocabulary, range_su
     uses = Counter(window for _, text in texts for window in windows(text, min_bytes))
     expected = []
     for i, text in texts:
-        spans = covered((n for n, w in enumerate(windows(text, min_bytes)) if uses[w] > 1), min_bytes)
+        starts = (n for n, window in enumerate(windows(text, min_bytes)) if uses[window] > 1)
+        spans = covered(starts, min_bytes)
         kept = bytes(outside(text, spans))
         expected.append((i, len(text), len(text) - len(kept), spans, kept))
 
@@ -65,7 +70,7 @@ def test_repeated_bytes_equal_brute_force(spark, min_bytes, vocabulary, range_su
 def test_repeated_passages_equal_brute_force(spark, min_words, vocabulary, group_suffixes):
     rows = patchwork(min_words, 150, vocabulary, 60) + ODD_DOCUMENTS + LOOPS
     rows.append((None, rows[0][1]))
-    texts = [(i, 2**63 if i is None else i, tuple((t or "").encode().split())) for i, t in rows]
+    texts = [(i, 2**63 if i is None else i, tuple(words_of(t))) for i, t in rows]
     earliest = {}
     for _, rank, words in sorted(texts, key=lambda text: -text[1]):
         earliest.update(dict.fromkeys(windows(words, min_words), rank))
@@ -78,7 +83,7 @@ def test_repeated_passages_equal_brute_force(spark, min_words, vocabulary, group
 
     result = remove_repeated_passages(documents(spark, rows), min_words, group_suffixes).collect()
     found = [
-        (r.doc_id, r.n_words, r.n_removed, [*map(tuple, r.removed)], (r.kept_text or "").encode().split())
+        (r.doc_id, r.n_words, r.n_removed, list(map(tuple, r.removed)), words_of(r.kept_text))
         for r in result
     ]
     assert tuples(found) == tuples(expected)

@@ -53,7 +53,8 @@ def test_planted_secrets_are_redacted_and_look_alikes_stay(spark, forest, capsys
     mistakes = []
     for row in scanned.collect():
         before, secret, after = lines[row.doc_id]
-        expected = [(len(before), len(secret))] * bool(secret), before + "[SECRET]" * bool(secret) + after
+        redacted = before + "[SECRET]" * bool(secret) + after
+        expected = [(len(before), len(secret))] * bool(secret), redacted
         if ([(found.start, found.length) for found in row.secrets], row.redacted_text) != expected:
             mistakes.append(row.text)
     assert len(mistakes) <= 0.01 * len(lines), mistakes
@@ -64,7 +65,8 @@ def test_planted_secrets_are_redacted_and_look_alikes_stay(spark, forest, capsys
 def test_scanning_odd_texts(spark, forest):
     # A made-up token, at the end of a long text and twice in a row.
     token = 'secret="9f86d081884c7d659a2feaa0c55ad015"'
-    rows = [*ODD_DOCUMENTS, (1, "x" * 300_000 + " -" * 100_000 + f" {token} {token}"), (2, '="[SECRET]"')]
+    long_text = "x" * 300_000 + " -" * 100_000 + f" {token} {token}"
+    rows = [*ODD_DOCUMENTS, (1, long_text), (2, '="[SECRET]"')]
     docs = documents(spark, rows).withColumn("path", F.lit(None))
     found = scan_secrets(docs, forest, path="path").collect()
     assert tuples((row.doc_id, row.text) for row in found) == tuples(rows)
@@ -85,7 +87,8 @@ def test_a_forest_learns_from_paths_and_without_findings_removes_nothing(spark):
     docs = findings.select("path", F.col("candidate").alias("text")).distinct()
     for labelled, other in ((findings, value), (findings.limit(0), "[SECRET]")):
         scanned = scan_secrets(docs, train_secret_forest(labelled, trees=1), path="path")
-        assert tuples(scanned, "path", "redacted_text") == [(".env", "[SECRET]"), ("tests/a.py", other)]
+        shown = dict(tuples(scanned, "path", "redacted_text"))
+        assert shown == {".env": "[SECRET]", "tests/a.py": other}
 
 
 @pytest.fixture(scope="module")
@@ -104,7 +107,7 @@ def test_fingerprints_are_equal_just_where_the_lexicon_terms_are(
     spark, corpus, monkeypatch, broadcast_limit
 ):
     monkeypatch.setattr(fingerprints, "MAX_BROADCAST_TERMS", broadcast_limit)
-    reworded = [(n + 500, f"W0, typo{n} " + " ".join(text.split()[::-1])) for n, text in corpus[:20]]
+    reworded = [(n + 500, f"W0, typo{n} " + " ".join(t.split()[::-1])) for n, t in corpus[:20]]
     rows = [*corpus, *reworded, *ODD_DOCUMENTS, (8000, f"{corpus[0][1]} " * 500)]
     counts = Counter(term for _, text in rows for term in terms(text))
     in_band = {term for term, n in counts.items() if n > 1 and 1 <= math.log(len(rows) / n) <= 4}
@@ -122,7 +125,8 @@ def test_fingerprints_are_equal_just_where_the_lexicon_terms_are(
 def test_subsets_survive_edits_inside_the_lexicon(spark, corpus):
     edited = [(n + 500, " ".join(text.split()[:170])) for n, text in corpus]
     lexicon = build_lexicon(documents(spark, corpus))
-    of = dict(tuples(fingerprint(documents(spark, corpus + edited), lexicon), "doc_id", "fingerprint"))
+    signed = fingerprint(documents(spark, corpus + edited), lexicon)
+    of = dict(tuples(signed, "doc_id", "fingerprint"))
     triples = [(of[n], of[n + 500], of[n - 1]) for n, _ in corpus[1:]]
     own, *others = map(F.col, "abc")
     compared = small_frame(spark, triples, "a string, b string, c string").select(

@@ -33,12 +33,14 @@ def mixed_texts(count):
     return ["".join(draw.choices(FRAGMENTS, k=draw.randrange(60))) for _ in range(count)]
 
 
-ROWS = [*enumerate(mixed_texts(400)), *ODD_DOCUMENTS, (8000, "a" * 20_000), (8001, "so on " * 30_000)]
+LONG_TEXTS = [(8000, "a" * 20_000), (8001, "so on " * 30_000)]
+ROWS = [*enumerate(mixed_texts(400)), *ODD_DOCUMENTS, *LONG_TEXTS]
 
 
 @pytest.mark.parametrize("name", [BYTE_BPE_FILE, "word_bpe_49k.json"])
 def test_ids_equal_those_of_the_tokenizers_library(name):
-    file, library = TokenizerFile.read(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
+    path = tokenizer_path(name)
+    file, library = TokenizerFile.read(path), Tokenizer.from_file(path)
     every_character = [f"a b{chr(code)}c {chr(code)}1 x{chr(code)} d" for code in range(0x600)]
     texts = [*mixed_texts(2_000), *every_character, "", None]
     expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
@@ -59,9 +61,8 @@ def test_packed_sequences_hold_every_id_once(spark):
         starts = range(0, len(ids), capacity)
         expected += [(doc_id, start, len(ids), ids[start : start + capacity]) for start in starts]
     ids_of = [np.frombuffer(row.ids, "<u4").tolist() for row in found]
-    assert tuples((r.doc_id, r.start, r.doc_tokens, ids) for r, ids in zip(found, ids_of)) == tuples(
-        expected
-    )
+    placed = [(row.doc_id, row.start, row.doc_tokens, ids) for row, ids in zip(found, ids_of)]
+    assert tuples(placed) == tuples(expected)
 
     sequences = defaultdict(list)
     for row, ids in zip(found, ids_of):
@@ -141,7 +142,7 @@ def test_a_unigram_lattice_finds_the_best_of_all_segmentations(text):
     scores = {"a": -3.0, "b": -2.5, "ab": -4.0, "ba": -3.5, "aba": -6.25, "bb": -6.0}
 
     def best(rest):
-        options = (score + best(rest[len(p) :]) for p, score in scores.items() if rest.startswith(p))
+        options = (scores[p] + best(rest[len(p) :]) for p in scores if rest.startswith(p))
         return max(options, default=0)
 
     codes = np.frombuffer(f"{text}\0".encode("utf-32-le"), "<u4")
