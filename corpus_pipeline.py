@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the input
-folder. All but the last return the columns that they were given.
+folder. All but the last return the columns that they were given, further ones unchanged whatever
+their names. Texts of any length are read whole, and a stage that gets no rows returns none.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from ridedesk.llm import jobs
 from ridedesk.llm.frames import other_columns, stored
 from ridedesk.llm.jaccard_join import similar_documents
-from ridedesk.llm.language import UNDETERMINED, identify_language, train_language_model
+from ridedesk.llm.language import identify_language, text_has_letter, train_language_model
 from ridedesk.llm.packing import pack
 from ridedesk.llm.secret_examples import starter_findings
 from ridedesk.llm.secrets import scan_secrets, train_secret_forest
@@ -21,13 +22,14 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those that are clearly in none of the corpus's languages.
+    """Drop documents without a letter, and those that are in none of the corpus's languages.
 
-    The languages are learned from the rows that state one, so without any such row nothing stays.
+    The languages are learned from the rows that state one; without any, no language is foreign.
     A missing ``lang`` is filled in with the prediction.
     """
-    judged = identify_language(_enclosed(docs), train_language_model(docs))
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    model = train_language_model(docs)
+    judged = identify_language(_enclosed(docs), model)
+    known = F.col("score") >= MIN_LANGUAGE_SCORE if model else text_has_letter()
     return _restored(docs, judged.where(known), lang=F.coalesce("row.lang", "lang_pred"))
 
 
@@ -41,20 +43,30 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of 13 words that an earlier document has, and drop documents that lose every word."""
+    """Cut runs of 13 words that an earlier document has; drop documents that lose every word.
+
+    Null and empty texts stay as they are. Rows of one id take nothing from each other, and a row
+    without an id counts as the latest.
+    """
     cut = remove_repeated_passages(_enclosed(docs), min_words=13)
     return _rewritten(docs, cut.where("n_removed = 0 OR n_removed < n_words"), "kept_text")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker. Every document stays."""
+    """Replace credentials by a marker. Every document stays.
+
+    Each row is scanned on its own; a null text stays null and a null source is an unknown path.
+    """
     forest = train_secret_forest(starter_findings(spark))
     scanned = scan_secrets(_enclosed(docs), forest, path="row.source")
     return _rewritten(docs, scanned, "redacted_text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and give each piece with its ids a place in a sequence of 2,048 tokens."""
+    """Tokenize, and give each piece with its ids a place in a sequence of 2,048 tokens.
+
+    Every row counts, repeated or without an id; a null or empty text is its end id alone.
+    """
     return pack(jobs.checksummed_pieces(docs), jobs.SEQUENCE_TOKENS)
 
 
@@ -68,7 +80,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents; each result is stored as Parquet and read again."""
+    """Apply all stages to the folder's documents; each result is stored as Parquet and reread."""
     docs, spent = jobs.read_table(spark, sf_dir), []
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
