@@ -51,7 +51,7 @@ def check_keys(tables: Mapping[str, DataFrame], keys: Sequence[Sequence[KeyColum
     )
     names = small_frame(
         per_key.sparkSession,
-        [(n, side, *column) for n, columns in enumerate(keys) for side, column in enumerate(columns)],
+        [(n, side, *column) for n, family in enumerate(keys) for side, column in enumerate(family)],
         "family int, side int, table_name string, column_name string",
     )
     return (

@@ -33,7 +33,7 @@ class Arms(NamedTuple):
 
 
 def sample_variance(value: Column) -> Column:
-    """Aggregate: exactly 0 for equal values, where merging partial variances leaves rounding dust."""
+    """Aggregate: exactly 0 for equal values, where merging partial variances would leave dust."""
     is_constant = (F.min(value) == F.max(value)) & (F.count(value) > 1)
     return F.when(is_constant, 0.0).otherwise(F.var_samp(value))
 

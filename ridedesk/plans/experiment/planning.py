@@ -41,10 +41,11 @@ def plan_expansion_trials(
     segment = ["ride_type", "issue_type"]
     tried = terms.is_av() & F.col("issue_type").isin(*domain.TRIAL_ISSUES)
     outcomes = {name: F.col(name).cast("double") for name in units.OUTCOMES}
+    assigned = tables.experiment_assignments.select("ticket_id").distinct()
     baselines = (
         tickets.dropna(subset=segment)
         .where(terms.is_primary() & day_of("opened_at").between(first_day, last_day) & ~tried)
-        .join(tables.experiment_assignments.select("ticket_id").distinct(), "ticket_id", "left_anti")
+        .join(assigned, "ticket_id", "left_anti")
         .select(*segment, one_row_each(outcomes, "metric", "value"))
         .groupBy(*segment, "metric")
         .agg(

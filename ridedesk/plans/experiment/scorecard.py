@@ -74,7 +74,8 @@ def score_published_experiments(
     mart = stored_mart(spark, marts, EXPERIMENT_MART, lambda: experiment_mart_alone(tables))
     flags = tables.experiment_assignments.select("assignment_id", "eligibility_flag")
     is_unit = holds(F.col("eligibility_flag") & F.col(GROUP).isin(*domain.ARMS))
-    rows = mart.join(flags, "assignment_id", "left").withColumn(GROUP, F.when(is_unit, F.col(GROUP)))
+    arm = F.when(is_unit, F.col(GROUP))
+    rows = mart.join(flags, "assignment_id", "left").withColumn(GROUP, arm)
 
     trial = ["experiment_name"]
     moments = inference.arm_moments(rows, ARMS, units.OUTCOMES, trial)

@@ -10,7 +10,7 @@ WITH cases AS (
 ), paid AS (
     SELECT
         *,
-        (SELECT avg(p.csat_satisfied) FROM cases p WHERE p.kind = c.kind AND p.amount <= 0) AS peers,
+        (SELECT avg(csat_satisfied) FROM cases WHERE kind = c.kind AND amount <= 0) AS peers,
         csat_satisfied IS NOT NULL AS answered
     FROM cases c
     WHERE amount > 0

@@ -39,7 +39,8 @@ def reporting_period_kpis(
     trips = stored_mart(
         spark, marts, layouts.TRIP_MART, lambda: layouts.trip_mart(tables.trips, tickets)
     )
-    eligible = trips.where(is_eligible_trip(first_day, last_day, trip_statuses)).select(
+    dated = trips.dropna(subset="requested_at")
+    eligible = dated.where(is_eligible_trip(first_day, last_day, trip_statuses)).select(
         "trip_id", "ride_type", day_of("requested_at").alias("day")
     )
 
@@ -55,7 +56,7 @@ def reporting_period_kpis(
     sums = {"cost": F.sum("total_support_cost")}
     for name, value in averaged.items():
         sums |= {f"{name}_sum": F.sum(value), f"{name}_n": F.count(value)}
-    days = rollups.totals_by_trip(eligible.dropna(subset="day"), tickets, ["day", "ride_type"], **sums)
+    days = rollups.totals_by_trip(eligible, tickets, ["day", "ride_type"], **sums)
 
     starts = {period: F.trunc("day", period) for period in PERIOD_TYPES}
     return (

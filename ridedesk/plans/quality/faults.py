@@ -113,7 +113,8 @@ def _unused_id(table: DataFrame, key: str) -> Column:
 def _issue_counts(tables: Tables) -> dict[str, DataFrame]:
     """For each fault, a single value: how often the quality checks find it."""
     tickets = tables.support_tickets
-    links = check_keys(tables, [[("support_tickets", "ticket_id"), ("support_events", "ticket_id")]])
+    ticket_ids = [(table, "ticket_id") for table in ("support_tickets", "support_events")]
+    links = check_keys(tables, [ticket_ids])
     keys = key_profile(tables.financial_adjustments, "adjustment_id")
     return {
         "duplicate_adjustment": keys.select("duplicate_keys"),

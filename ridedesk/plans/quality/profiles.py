@@ -25,7 +25,7 @@ def profile_tables(spark: SparkSession, source: Source) -> DataFrame:
     Rows can only repeat where keys do, so only such tables are shuffled at their full width.
     """
     tables = open_tables(spark, source)
-    profiles = {name: profiling.key_profile(tables[name], key) for name, key in PRIMARY_KEYS.items()}
+    profiles = {t: profiling.key_profile(tables[t], key) for t, key in PRIMARY_KEYS.items()}
     keys = union_labelled(profiles, "table_name").toArrow()
     suspects = [row["table_name"] for row in keys.to_pylist() if row["duplicate_keys"]]
     duplicate_rows = (

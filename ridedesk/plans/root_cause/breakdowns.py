@@ -86,9 +86,8 @@ def city_driver_report(
     on_trips = facts.with_trip(tables.support_tickets, tables, *place, how="inner")
     sums = {"support_tickets": F.count("*"), "cost_60ths": F.sum("cost_60ths")}
     sums |= rollups.difficulty_totals()
-    issues = materialize(
-        _with_difficulty_and_cost(on_trips, tables).groupBy(*place, "issue_type").agg(*named(**sums))
-    )
+    tickets = _with_difficulty_and_cost(on_trips, tables)
+    issues = materialize(tickets.groupBy(*place, "issue_type").agg(*named(**sums)))
     trips = tables.trips.groupBy(*place).agg(F.count("*").alias("trips"))
     totals = (
         union_all([trips, issues])

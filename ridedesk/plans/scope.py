@@ -16,7 +16,7 @@ from ridedesk.sources.tables import Tables
 def is_eligible_trip(
     first_day: date | None, last_day: date | None, trip_statuses: Sequence[str]
 ) -> Column:
-    """A trip requested from the first to the last day, with one of the statuses if any are given."""
+    """A trip requested from the first to the last day, with one of the statuses if given."""
     eligible = F.col("trip_status").isin(*trip_statuses) if trip_statuses else F.lit(True)
     if first_day:
         eligible &= F.col("requested_at") >= midnight(first_day)

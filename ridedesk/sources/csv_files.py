@@ -14,7 +14,6 @@ from ridedesk.operators.ordering import in_order, position, running_sum
 from ridedesk.runtime.scratch import materialize, materialize_measuring
 from ridedesk.sources.csv_lines import LOADED, REJECTED, judge_lines, typed_columns
 from ridedesk.sources.csv_records import FILE, assemble_records, has_odd_quotes, without_line_end
-from ridedesk.sources.schemas import SCHEMAS
 from ridedesk.sources.tables import Tables
 
 # RFC 4180 quoting, with white space and backslashes as ordinary text.

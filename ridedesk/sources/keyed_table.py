@@ -96,7 +96,7 @@ class KeyedTable:
         stored = (self.store.versions(self._changes(level)) for level in count())
         covered, levels = max(snapshot, default=-1), []
         for level in reversed(list(takewhile(bool, stored))):
-            levels.insert(0, {version: path for version, path in level.items() if version > covered})
+            levels.insert(0, {v: path for v, path in level.items() if v > covered})
             covered = max(covered, *level)
         return [snapshot, levels or [{}]]
 

@@ -102,7 +102,7 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _visible(self, name: str) -> dict[int, str]:
-        """A pinned store looks at one folder only, so a stream's history costs its batches nothing."""
+        """A pinned store looks at one folder only, so a stream's batches never list its history."""
         if self.pinned_version is None:
             return self.versions(name)
         return self._committed(name, f"{self.pinned_version:08d}")

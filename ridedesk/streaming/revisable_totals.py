@@ -1,9 +1,9 @@
 """Totals over a feed in which a new row can change what earlier rows of its key contributed.
 
 Spark can't chain two streaming aggregations without a watermark. Here each key has a small summary
-in the state store. When new rows change it, the key emits the difference between what it contributes
-now and what it did before, and these differences move the stored totals. A micro-batch thus touches
-only its own keys, however long the stream has run.
+in the state store. When new rows change it, the key emits the difference between what it
+contributes now and what it did before, and these differences move the stored totals. A micro-batch
+thus touches only its own keys, however long the stream has run.
 """
 
 import json
@@ -77,7 +77,9 @@ class RevisableTotals:
             )
 
 
-def run_totals(totals: RevisableTotals, feed: DataFrame, store: TableStore, pace: Pace) -> DataFrame:
+def run_totals(
+    totals: RevisableTotals, feed: DataFrame, store: TableStore, pace: Pace
+) -> DataFrame:
     """Keep the table ``totals`` in the store current, and return it when the stream ends.
 
     Groups are JSON objects of ``group_schema``; their fields become the table's first columns.

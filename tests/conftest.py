@@ -11,19 +11,22 @@ from tests.helpers import AS_IF_LARGE, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone with daylight saving, on which no result may depend."""
+    """A session in a time zone with daylight saving, on which no result may depend.
+
+    It starts in another folder, so that its workers can't import the package, as on a cluster.
+    """
     folder = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.checkpoint.dir": str(folder / "shared"),
-            "spark.sql.warehouse.dir": str(folder / "warehouse"),
-            "spark.driver.memory": "4g",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(folder)
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -56,7 +59,7 @@ def fail_once(monkeypatch):
 @pytest.fixture(scope="session")
 def data_folder() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -62,7 +62,7 @@ def test_any_number_of_hot_keys_is_spread(spark, as_if_large, monkeypatch, broad
 
 
 def test_a_hot_key_is_still_spread_after_another_lookup(spark, as_if_large):
-    events = spark.range(0, 8_000, numPartitions=1).withColumns({"a": F.col("id") % 2, "b": F.signum("id")})
+    events = spark.range(0, 8_000, numPartitions=2).selectExpr("id", "id % 2 a", "least(id, 1) b")
     first = joins.lookup(events, spark.range(9).toDF("a"), "a")
     second = joins.lookup(first, spark.range(9).toDF("b"), "b", keys_like=events, row_id="id")
     assert max(rows_by_task(spark, second).values()) < 2_500
@@ -74,7 +74,7 @@ def test_the_repeats_of_one_parent_are_spread(spark, as_if_large):
         "string(id div 20000) AS parent_ticket_id",
         "'R' AS rider_id",
         "'other' AS issue_type",
-        *(f"TIMESTAMP_NTZ '2026-01-01 00:00:00' AS {time}" for time in ("opened_at", "resolved_at")),
+        *(f"TIMESTAMP_NTZ '2026-01-01' AS {time}" for time in ("opened_at", "resolved_at")),
     )
     load = rows_by_task(spark, repeat_alerts(tickets))
     assert load.total() == 20_000 and len(load) >= 6

@@ -63,7 +63,10 @@ def test_cost_model_with_constant_factors(spark, tmp_path, amounts, spread):
 def test_ridge_gives_each_of_150_000_levels_its_effect(spark):
     count = 150_000
     cells = spark.range(count).selectExpr(
-        "id AS issue", "id % 2 AS channel", "1 + id % 3 AS row_count", "id % 7 + id % 2 AS outcome_sum"
+        "id AS issue",
+        "id % 2 AS channel",
+        "1 + id % 3 AS row_count",
+        "id % 7 + id % 2 AS outcome_sum",
     )
     effects = dict(ridge.fit_ridge(cells, ["issue", "channel"], penalty=1.0).collect())
     assert len(effects) == count + 3

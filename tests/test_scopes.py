@@ -17,7 +17,8 @@ def two_trials(tmp_path_factory):
     trials = [(name, arm, n) for name in ("helps", "hurts") for arm in (0, 1) for n in range(20)]
     ids = [f"{name} {arm} {n}" for name, arm, n in trials]
     assignments = [
-        (i, i, name, ("Control", "Treatment")[arm], n < 18) for i, (name, arm, n) in zip(ids, trials)
+        (i, i, name, ("Control", "Treatment")[arm], n < 18)
+        for i, (name, arm, n) in zip(ids, trials)
     ]
     return write_tables(
         tmp_path_factory.mktemp("trials"),
@@ -87,11 +88,13 @@ def test_a_period_takes_its_trips_their_tickets_and_all_repeats_of_those(spark,
             case | {"ticket_id": "in", "trip_id": "last", "resolved_at": "2026-04-02"},
             case | {"ticket_id": "out", "trip_id": "later", "parent_ticket_id": "in"},
         ],
-        customer_feedback=rows_with("feedback_id ticket_id csat_score", ("1", "in", 5), ("2", "out", 1)),
+        customer_feedback=rows_with("ticket_id csat_score", ("in", 5), ("out", 1)),
     )
     command = ["run", "support_kpi_report", "--input", str(folder), "--output", str(tmp_path)]
-    main([*command, "--set", "first_day=2026-03-01", "last_day=2026-03-31", "trip_statuses=completed"])
+    march = ["first_day=2026-03-01", "last_day=2026-03-31"]
+    main([*command, "--set", *march, "trip_statuses=completed"])
     headline = TableStore.open(spark, tmp_path).read("support_kpis").first()
     assert headline == (2, 1, 500, 1, 1, 100, 1, 0, 0, 1, 1, 100)
     cities = root_cause.city_driver_report(spark, folder, last_day=date(2026, 3, 31))
-    assert cities.select("trips", "support_tickets", "repeat_contact_rate_pct").first() == (3, 1, 100)
+    city = cities.first()
+    assert (city.trips, city.support_tickets, city.repeat_contact_rate_pct) == (3, 1, 100)
