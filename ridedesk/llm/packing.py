@@ -23,7 +23,7 @@ from ridedesk.operators.ordering import in_order, position
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLOTS = "length long, first_rank long, end_rank long, copies long, first_pack long, offset long"
 _ID_BYTES = 4
-_PORTION_BYTES = 2**24
+_PORTION_BYTES = 2**23
 
 
 @dataclass(frozen=True, order=True)
