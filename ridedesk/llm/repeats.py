@@ -255,6 +255,7 @@ def _passages(rows: pa.RecordBatch, windows: Windows) -> pa.RecordBatch:
 
     own = windows.read(text)
     hashes = window_hashes(own.hashes(), windows.length)[ranges(own.offsets[:-1], counts)]
-    least = np.minimum.reduceat(hashes, offsets_of(counts)[:-1]).view(np.int64)
+    # Scrambled again, since long passages have the smallest hashes and would all sort together.
+    least = mix(np.minimum.reduceat(hashes, offsets_of(counts)[:-1])).view(np.int64)
     columns = {"start": start, "windows": counts, "text": text, "least_hash": least}
     return pa.record_batch({name: rows[name].take(row) for name in DOCUMENT_KEY} | columns)
