@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridedesk.functions.arithmetic import holds
-from ridedesk.runtime.scratch import materialize_measuring
+from ridedesk.runtime.scratch import materialize_measuring, release
 from ridedesk.runtime.session import parallelism
 
 # A key with about this many rows is spread over several tasks. The session setting overrides it.
@@ -66,6 +66,11 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     return found[key, threshold]
 
 
+def forget_hot_keys(rows: DataFrame) -> None:
+    """Free the hot keys of a frame whose lookups are finished, such as a stream's micro-batch."""
+    release(*(found.table for found in _found_in.pop(rows, {}).values()))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

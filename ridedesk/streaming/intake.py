@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridedesk.operators.frames import named
-from ridedesk.operators.joins import lookup
+from ridedesk.operators.joins import forget_hot_keys, lookup
 from ridedesk.plans.quality.rules import known
 from ridedesk.runtime.scratch import cached
 from ridedesk.sources import csv_lines
@@ -62,6 +62,7 @@ def stream_event_validation(
                     "verdict_counts": judged.groupBy(*group).agg(F.count("*").alias("event_count")),
                 }
             )
+        forget_hot_keys(events)
 
     run_batches(read_feed(spark, source, "support_events", pace), check, store, pace)
     counts = store.read_appended("verdict_counts", _VERDICT_COUNTS_SCHEMA)
