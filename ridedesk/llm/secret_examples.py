@@ -3,6 +3,8 @@
 All values are made up: their random parts are hashes of a row number.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ _PLACEHOLDER = (
     "your_{word}_key_here", "<{WORD}_TOKEN>", "${{WORD}_SECRET}", "xxxxxxxxxxxxxxxxxxxxxxxx",
     "change_me_{word}", "{word}-{other}", "00000000000000000000000000000000", "************",
     "sk-your-{word}-key-here", "ghp_xxxxxxxxxxxxxxxxxxxxxxxxxxxxxx", "{WORD}_PASSWORD",
+    "${{NAME}_{WORD}}", "<{NAME}>", "{{{NAME}_KEY}}",
 )
 _NAME = (
     "{word}_{other}_{word}_v2", "{other}{Word}Factory{year}", "com/{word}/{other}/{year}",
@@ -103,6 +106,7 @@ def _random_parts() -> dict[str, Column]:
         "letters": F.lower(letters),
         "Letters": F.initcap(letters),
         "LETTERS": F.upper(letters),
+        "NAME": F.upper(F.left(letters, 4 + _draw("name", 6))),
         "word": word,
         "Word": F.initcap(word),
         "WORD": F.upper(word),
@@ -111,7 +115,9 @@ def _random_parts() -> dict[str, Column]:
 
 
 def _constant(value: bool | tuple[str, ...]) -> Column:
-    return F.lit(list(value) if isinstance(value, tuple) else value)
+    if isinstance(value, bool):
+        return F.lit(value)
+    return F.from_json(F.lit(json.dumps(value)), "array<string>")
 
 
 def _draw(purpose: str, below: Column | int) -> Column:

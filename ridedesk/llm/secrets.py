@@ -1,23 +1,20 @@
 """Finding and redacting credentials, in DataFrame functions alone.
 
 A generous pattern proposes candidates, most of which are checksums, ids and placeholders. A random
-forest, trained on labelled findings, removes those false positives. Its trees become one SQL
-expression, so a scan is a single pass over the texts without a shuffle.
+forest, trained on labelled findings, removes those false positives. Its trees are walked by a
+column expression, so a scan is a single pass over the texts without a shuffle.
 """
 
-import re
 import string
-from collections.abc import Iterator
-from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridedesk.llm.frames import unused_name
+from ridedesk.llm.forest import Forest, fit_forest
+from ridedesk.llm.frames import stored, unused_name
 from ridedesk.operators.frames import computed_once, named
-from ridedesk.runtime.scratch import cached
+from ridedesk.runtime.scratch import release
 
 REDACTED = "[SECRET]"
 
@@ -58,16 +55,9 @@ CALMING_PATHS = r"\.lock|\.md|\.sum|docs?/|example|fixture|test"
 _CONTEXT_CHARS = 32
 
 
-@dataclass(frozen=True)
-class SecretForest:
-    """Decision trees as SQL over a struct ``x`` of features; each yields 1 for a secret, else 0."""
-
-    trees: tuple[str, ...]
-
-
 def train_secret_forest(
     findings: DataFrame, max_training_rows: int = 50_000, trees: int = 31, depth: int = 9
-) -> SecretForest:
+) -> Forest:
     """Fit a forest on at most ``max_training_rows`` labelled findings.
 
     A finding has ``path``, ``before``, ``candidate``, ``after`` and the boolean ``is_secret``. Rows
@@ -75,30 +65,24 @@ def train_secret_forest(
     from, the forest removes nothing: every candidate is a secret.
     """
     parts = [F.col(name) for name in ("candidate", "before", "after", "path")]
-    sample = (
+    sample = stored(
         findings.dropna(subset=["candidate", "is_secret"])
+        .select(*parts, "is_secret")
         .orderBy(F.xxhash64(*parts, "is_secret"))
         .limit(max_training_rows)
-        .select(_features(*parts).alias("x"), F.col("is_secret").cast("double").alias("label"))
-        .select("x.*", "label")
     )
-    if sample.isEmpty():
-        return SecretForest(("1",))
-    names = sample.columns[:-1]
-    examples = VectorAssembler(inputCols=names, outputCol="features").transform(sample)
-    learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=0)
-    with cached(examples):
-        forest = learner.fit(examples)
-    described = (iter(tree.toDebugString.splitlines()[1:]) for tree in forest.trees)
-    return SecretForest(tuple(_tree_sql(lines, names) for lines in described))
+    examples = sorted(sample.select(_features(*parts), "is_secret").collect())
+    release(sample)
+    features, is_secret = (np.array([row[column] for row in examples]) for column in (0, 1))
+    return fit_forest(features, is_secret, trees, depth)
 
 
 def scan_secrets(
-    docs: DataFrame, forest: SecretForest, path: str | None = None, threshold: float = 0.5
+    docs: DataFrame, forest: Forest, path: str | None = None, threshold: float = 0.5
 ) -> DataFrame:
     """Add ``n_candidates``, ``secrets`` and ``redacted_text``; ``path`` names a column of paths.
 
-    A secret is a candidate for which at least ``threshold`` of the trees vote. It is reported as
+    A secret is a candidate whose mean vote in the forest reaches ``threshold``. It is reported as
     ``start`` (characters before it), ``length`` and ``score``, never by its value, and replaced by
     ``[SECRET]``. Everything else stays as it is; a null text has no secrets and stays null. Each
     row is scanned on its own, so repeated rows and ids don't matter. Texts of any length are read
@@ -120,12 +104,11 @@ def scan_secrets(
     def shown(candidate: Column, score: Column) -> Column:
         return F.when(score >= threshold, REDACTED).otherwise(candidate)
 
-    vote = f"aggregate(array({', '.join(forest.trees)}), 0, (a, b) -> a + b) / {len(forest.trees)}"
     scored = (
         docs.withColumn(found, computed_once(F.regexp_extract_all(text, F.lit(_CANDIDATE), 0)))
         .withColumn(gaps, computed_once(F.when(F.size(found) > 0, F.split(text, _CANDIDATE))))
         .withColumn(features, F.transform(found, describe))
-        .withColumn(scores, computed_once(F.expr(f"transform({features}, x -> {vote})")))
+        .withColumn(scores, computed_once(F.transform(features, forest.score)))
     )
     nothing = F.array().cast("array<struct<start: int, length: int, score: double>>")
     secrets = F.aggregate(
@@ -165,6 +148,7 @@ def _features(candidate: Column, before: Column, after: Column, path: Column) ->
         "symbols": share(candidate, r"[^A-Za-z0-9]"),
         "dictionary": share(F.lower(candidate), "|".join(sorted(DICTIONARY, key=len)[::-1])),
         "issuer": candidate.rlike(f"^(?:{ISSUER_PREFIXES})"),
+        "template": candidate.rlike(r"^\$?[{<].*[>}]$"),
         "alarming_path": path.rlike(ALARMING_PATHS),
         "calming_path": path.rlike(CALMING_PATHS),
         "assigned": before.rlike(r"[=:>] {0,2}[\"']?\z"),
@@ -172,14 +156,4 @@ def _features(candidate: Column, before: Column, after: Column, path: Column) ->
         "calming_before": before.rlike(rf"(?<![a-z])(?:{CALMING_WORDS})(?: is)?\W*\z"),
         "calming_after": after.rlike(rf"^[^\w\n]*(?:{CALMING_WORDS})\b"),
     }
-    return F.struct(*(value.cast("double").alias(name) for name, value in features.items()))
-
-
-def _tree_sql(lines: Iterator[str], names: list[str]) -> str:
-    """Turn Spark ML's description of a tree, "If", "Else" and "Predict" lines, into SQL."""
-    line = next(lines).strip()
-    if line.startswith("Predict:"):
-        return str(int(float(line.split()[1])))
-    feature, bound = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
-    below, _, above = _tree_sql(lines, names), next(lines), _tree_sql(lines, names)
-    return f"if(x.{names[int(feature)]} <= {bound}D, {below}, {above})"
+    return F.array(*(value.cast("double") for value in features.values()))
