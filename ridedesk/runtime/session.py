@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
@@ -53,6 +54,24 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def return_free_memory(spark: SparkSession) -> None:
+    """Have the session's JVM hand freed native memory back to the system, if it is able to.
+
+    Compiling many different plans leaves a few hundred MB of it, which counts against the limit of
+    the container that the application runs in.
+    """
+    jvm, gateway = spark._jvm, spark.sparkContext._gateway
+    arguments = gateway.new_array(jvm.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    # The class of the management beans' registry is private, so it is called by its interface.
+    methods = jvm.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    beans = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    with suppress(Py4JJavaError):
+        invoke.invoke(beans, arguments)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
