@@ -1,15 +1,16 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridedesk.llm.texts import portions
 from ridedesk.operators.frames import computed_once, named
 from ridedesk.runtime.scratch import materialize, materialize_measuring
-from ridedesk.runtime.session import overridden, parallelism
+from ridedesk.runtime.session import overridden, parallelism, return_free_memory
 
 # A document without an id counts as later than all others.
 LAST_RANK = 2**63 - 1
@@ -24,13 +25,13 @@ _DRAWS = 2**53
 
 def stored(rows: DataFrame) -> DataFrame:
     """End a phase: write its result to the shared folder and let Spark drop its shuffle files."""
-    with overridden(rows.sparkSession, _PHASE_SETTINGS):
+    with _phase(rows.sparkSession):
         return materialize(rows)
 
 
 def stored_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
     """Like :func:`stored`, also taking a count or sum in the same pass; that of no rows is 0."""
-    with overridden(rows.sparkSession, _PHASE_SETTINGS):
+    with _phase(rows.sparkSession):
         result, value = materialize_measuring(rows, aggregate)
     return result, value or 0
 
@@ -140,3 +141,10 @@ def text_sample(labelled: DataFrame, max_rows: int, features: Column) -> pa.Tabl
     chosen = labelled.where(place * len(counts) < max_rows).select("label", "text").distinct()
     described = chosen.select("label", *named(place=place, features=computed_once(features)))
     return described.orderBy("place", "label").limit(max_rows).toArrow().combine_chunks()
+
+
+@contextmanager
+def _phase(spark: SparkSession) -> Iterator[None]:
+    with overridden(spark, _PHASE_SETTINGS):
+        yield
+    return_free_memory(spark)
