@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridedesk.llm.arrays import among, mix, offsets_of, owners, ranges, runs, stable_order
+from ridedesk.llm.arrays import among, mix, offsets_of, owners, ranges, runs, stable_order, tally
 from ridedesk.llm.frames import part_count, text_function, with_fields, with_findings
 from ridedesk.llm.repeats import (
     PLACE,
@@ -41,8 +41,8 @@ from ridedesk.runtime.scratch import release
 _LEAF = np.dtype([*PLACE, ("size", "<i4"), ("before", "<u8")])
 _NO_WORD = 0
 _EXTRA_DEPTH = 3
-_SAMPLES_PER_GROUP = 128
-_SAMPLES_OF_COMMON_PREFIX = 32
+_SAMPLES_PER_GROUP = 64
+_SAMPLES_OF_COMMON_PREFIX = 16
 
 
 def remove_repeated_passages(
@@ -96,10 +96,12 @@ def _common_prefixes(passages: DataFrame, min_words: int, rate: float) -> np.nda
         prefixes = [np.zeros(len(at), np.uint64)]
         for depth in range(min_words):
             prefixes.append(mix(prefixes[-1] + hashes[at + depth]))
-        return pa.record_batch({"prefix": np.concatenate(prefixes[1:]).view(np.int64)})
+        prefix, uses = tally(np.concatenate(prefixes[1:]))
+        return pa.record_batch({"prefix": prefix.view(np.int64), "uses": uses})
 
-    sampled = passages.mapInArrow(by_portion(sample), "prefix long")
-    common = sampled.groupBy("prefix").count().where(F.col("count") >= _SAMPLES_OF_COMMON_PREFIX)
+    sampled = passages.mapInArrow(by_portion(sample), "prefix long, uses long")
+    counted = sampled.groupBy("prefix").agg(F.sum("uses").alias("uses"))
+    common = counted.where(F.col("uses") >= _SAMPLES_OF_COMMON_PREFIX)
     return np.sort(common.toArrow()["prefix"].to_numpy().view(np.uint64))
 
 
