@@ -10,6 +10,7 @@ another suffix agrees with its anchor's far enough both forwards and backwards.
 """
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, pairwise
@@ -43,8 +44,8 @@ from ridedesk.runtime.scratch import release
 # A suffix in a run: its bytes after and before the anchor, and how many of the former are left out.
 _SUFFIX = np.dtype([*PLACE, ("ahead", "<i4"), ("behind", "<i4"), ("shared", "<i4")])
 _RUN_SUFFIXES = 2**16
-_SAMPLES_PER_RANGE = 32
-_SAMPLES_OF_HOT_SEED = 16
+_SAMPLES_PER_SPLITTER = 32
+_SAMPLES_OF_HOT_SEED = 4
 
 
 def remove_repeated_bytes(
@@ -88,18 +89,22 @@ def _plan_ranges(
     """
     windows_per_anchor = (windows.length - windows.seed) // 2 + 1
     count = part_count(passages, window_count / windows_per_anchor, range_suffixes)
-    rate = _SAMPLES_PER_RANGE * count * windows_per_anchor / max(window_count, 1)
+    samples_per_range = 2 * _SAMPLES_OF_HOT_SEED * windows_per_anchor
+    rate = samples_per_range * count / max(window_count, 1)
+    thinning = max(1, samples_per_range // _SAMPLES_PER_SPLITTER)
 
     def sample(rows: pa.RecordBatch) -> pa.RecordBatch:
         texts = Texts.of(rows["text"])
         at = sampled_windows(rows, texts.offsets, rate)
-        return pa.record_batch({"seed": pa.array(texts.slices(at, at + windows.seed), pa.binary())})
+        uses = Counter(texts.slices(at, at + windows.seed))
+        columns = [pa.array(list(uses), pa.binary()), pa.array(list(uses.values()), pa.int64())]
+        return pa.record_batch(columns, ["seed", "uses"])
 
     seeds = (
-        passages.mapInArrow(by_portion(sample), "seed binary")
+        passages.mapInArrow(by_portion(sample), "seed binary, uses long")
         .groupBy("seed")
-        .agg((F.count("*") >= _SAMPLES_OF_HOT_SEED).alias("hot"))
-        .where(F.col("hot") | (F.xxhash64("seed") % windows_per_anchor == 0))
+        .agg((F.sum("uses") >= _SAMPLES_OF_HOT_SEED).alias("hot"))
+        .where(F.col("hot") | (F.xxhash64("seed") % thinning == 0))
         .collect()
     )
     hot = np.frombuffer(b"".join(row.seed for row in seeds if row.hot), np.uint8)
