@@ -126,10 +126,11 @@ def text_function(
     return lambda *columns: udf(F.struct(*columns))
 
 
-def text_sample(labelled: DataFrame, max_rows: int, features: Column) -> pa.Table:
+def text_sample(labelled: DataFrame, max_rows: int, features: Column) -> DataFrame:
     """``label`` and ``features`` of at most ``max_rows`` distinct texts, as many for each label.
 
-    A hash of the text decides, so the sample depends neither on ids nor on the order of rows.
+    A hash of the text decides, so the sample depends neither on ids nor on the order of rows. It
+    is sorted by ``place`` and label.
     """
     counts = dict(labelled.groupBy("label").count().take(max_rows + 1))
     if len(counts) > max_rows:
@@ -140,7 +141,7 @@ def text_sample(labelled: DataFrame, max_rows: int, features: Column) -> pa.Tabl
     place = draw * (rows_of_label[F.col("label")] if counts else F.lit(0))
     chosen = labelled.where(place * len(counts) < max_rows).select("label", "text").distinct()
     described = chosen.select("label", *named(place=place, features=computed_once(features)))
-    return described.orderBy("place", "label").limit(max_rows).toArrow().combine_chunks()
+    return described.orderBy("place", "label").limit(max_rows)
 
 
 @contextmanager

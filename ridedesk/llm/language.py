@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ridedesk.llm.arrays import mix, owners
 from ridedesk.llm.frames import text_function, text_sample, with_fields
@@ -39,6 +40,14 @@ _FOLDED = np.array(
     [b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else _SPACE for b in range(256)],
     np.uint32,
 )
+_FITTED = pa.schema(
+    {
+        "name": pa.string(),
+        "languages": pa.list_(pa.string()),
+        "against_others": pa.list_(pa.float32()),
+        "duels": pa.list_(pa.list_(pa.float32())),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -50,6 +59,14 @@ class Family:
     against_others: np.ndarray
     duels: dict[tuple[int, int], np.ndarray]
 
+    @classmethod
+    def from_arrow(cls, row: pa.StructScalar) -> "Family":
+        """Read a row of fitted weights."""
+        languages = row["languages"].as_py()
+        pairs = combinations(range(len(languages)), 2)
+        duels = {pair: weights.values.to_numpy() for pair, weights in zip(pairs, row["duels"])}
+        return cls(row["name"].as_py(), languages, row["against_others"].values.to_numpy(), duels)
+
     def vote(self, features: Features) -> tuple[np.ndarray, np.ndarray]:
         """The language that wins most duels, and its narrowest margin, which also breaks ties."""
         wins = np.zeros((len(features), len(self.languages)))
@@ -71,34 +88,18 @@ def train_language_model(
     """Fit all machines on at most ``max_training_rows`` distinct texts, shared equally by ``lang``.
 
     Rows without a language or without a letter teach nothing. If no row is left, the model is
-    empty and calls every text undetermined.
+    empty and calls every text undetermined. An executor does the fitting and returns only weights.
     """
     usable = labelled.where(F.col("lang").isNotNull() & text_has_letter())
     trigrams = text_function(lambda: lambda text: _trigrams(text).to_arrow(), FEATURES_TYPE)
     sample = text_sample(
         usable.select(F.col("lang").alias("label"), "text"), max_training_rows, trigrams("text")
     )
-    features = Features.from_arrow(sample["features"])
-    labels = np.array(sample["label"].to_pylist(), object)
-
-    family_of = {language: name for name, members in families.items() for language in members}
-    members: dict[str, list[str]] = {}
-    for language in sorted(set(labels)):
-        members.setdefault(family_of.get(language, language), []).append(language)
-
-    def duel(first: str, second: str) -> np.ndarray:
-        either = (labels == first) | (labels == second)
-        return fit_svm(features.take(either), labels[either] == first)
-
-    return [
-        Family(
-            name,
-            languages,
-            fit_svm(features, np.isin(labels, languages)),
-            {(i, j): duel(a, b) for (i, a), (j, b) in combinations(enumerate(languages), 2)},
-        )
-        for name, languages in members.items()
-    ]
+    fitted = sample.groupBy().applyInArrow(
+        lambda rows: _fit(rows, families), from_arrow_schema(_FITTED)
+    )
+    rows = (row for batch in fitted.toArrow().to_batches() for row in batch.to_struct_array())
+    return sorted(map(Family.from_arrow, rows), key=lambda family: family.languages)
 
 
 def identify_language(docs: DataFrame, model: list[Family]) -> DataFrame:
@@ -133,6 +134,33 @@ def _trigrams(column: pa.Array) -> Features:
     return Features.counted(len(texts), (owners(texts.lengths)[letter], mix(trigrams)))
 
 
+def _fit(sample: pa.Table, families: Mapping[str, tuple[str, ...]]) -> pa.Table:
+    """A row per family, with the weights of its duels in the order of their pairs."""
+    sample = sample.sort_by([("place", "ascending"), ("label", "ascending")]).combine_chunks()
+    features = Features.from_arrow(sample["features"])
+    labels = np.array(sample["label"].to_pylist(), object)
+
+    family_of = {language: name for name, members in families.items() for language in members}
+    members: dict[str, list[str]] = {}
+    for language in sorted(set(labels)):
+        members.setdefault(family_of.get(language, language), []).append(language)
+
+    def duel(first: str, second: str) -> np.ndarray:
+        either = (labels == first) | (labels == second)
+        return fit_svm(features.take(either), labels[either] == first)
+
+    rows = [
+        {
+            "name": name,
+            "languages": languages,
+            "against_others": fit_svm(features, np.isin(labels, languages)),
+            "duels": [duel(*pair) for pair in combinations(languages, 2)],
+        }
+        for name, languages in members.items()
+    ]
+    return pa.Table.from_pylist(rows, _FITTED)
+
+
 def _predict(model: list[Family], column: pa.Array, has_letter: pa.Array) -> pa.Array:
     family_names = np.full(len(column), None, object)
     languages = np.full(len(column), UNDETERMINED, object)

@@ -126,7 +126,8 @@ def train_quality_model(docs: DataFrame, max_training_rows: int = 10_000) -> Qua
         f"struct<pattern: long, vector: {FEATURES_TYPE}>",
     )
     texts = docs.select(F.lit("any").alias("label"), "text")
-    patterns, vectors = text_sample(texts, max_training_rows, example("text"))["features"].flatten()
+    sample = text_sample(texts, max_training_rows, example("text")).toArrow().combine_chunks()
+    patterns, vectors = sample["features"].flatten()
     weights = fit_logistic(Features.from_arrow(vectors), labels.posterior(_votes(patterns)))
     return QualityModel(labels, weights)
 

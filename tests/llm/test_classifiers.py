@@ -67,7 +67,7 @@ def test_a_training_sample_is_bounded_and_even(spark):
     rows = spark.range(9_000).selectExpr(
         "if(id < 1000, 'rare', 'common') AS label", "string(least(id, 6000)) AS text"
     )
-    labels = text_sample(rows, 200, F.length("text"))["label"].to_pylist()
+    labels = text_sample(rows, 200, F.length("text")).toArrow()["label"].to_pylist()
     assert len(labels) <= 200 and labels.count("rare") >= 70 and labels.count("common") >= 40
 
 
