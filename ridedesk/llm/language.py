@@ -35,10 +35,11 @@ FAMILIES = {
 
 # A text on the margin of a machine gets a confidence of 0.98, one on its boundary 0.5.
 _CONFIDENCE_SLOPE = 4.0
+_PART_BYTES = 2**18
 _SPACE = 0x20
 _FOLDED = np.array(
     [b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else _SPACE for b in range(256)],
-    np.uint32,
+    np.uint8,
 )
 _FITTED = pa.schema(
     {
@@ -129,9 +130,16 @@ def _trigrams(column: pa.Array) -> Features:
     before, after = np.roll(middle, 1), np.roll(middle, -1)
     filled = texts.lengths > 0
     before[texts.offsets[:-1][filled]] = after[texts.offsets[1:][filled] - 1] = _SPACE
-    letter = middle != _SPACE
-    trigrams = (before << 16 | middle << 8 | after)[letter]
-    return Features.counted(len(texts), (owners(texts.lengths)[letter], mix(trigrams)))
+
+    def tokens(start: int) -> tuple[np.ndarray, np.ndarray]:
+        part = slice(start, start + _PART_BYTES)
+        first, second, third = (side[part].astype(np.uint32) for side in (before, middle, after))
+        text = owners(np.diff(texts.offsets.clip(part.start, part.stop)))
+        letter = second != _SPACE
+        return text[letter], mix((first << 16 | second << 8 | third)[letter])
+
+    starts = range(0, len(middle) + 1, _PART_BYTES)
+    return Features.counted_in_parts(len(texts), map(tokens, starts))
 
 
 def _fit(sample: pa.Table, families: Mapping[str, tuple[str, ...]]) -> pa.Table:

@@ -1,6 +1,6 @@
 """Hashed text features, and linear models fitted on a bounded sample of them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,14 +31,25 @@ class Features:
         long texts weigh no more than short ones, and every kind has its own range of columns.
         """
         width = FEATURES // len(kinds)
-        keys = [
-            text << FEATURE_BITS | ((hashes >> 32) * width >> 32).astype(np.int64) + kind * width
-            for kind, (text, hashes) in enumerate(kinds)
-        ]
-        keys, occurrences = tally(np.concatenate(keys))
+        keys = [_keys(*tokens, width) + kind * width for kind, tokens in enumerate(kinds)]
+        return cls._tallied(count, len(kinds), *tally(np.concatenate(keys)))
+
+    @classmethod
+    def counted_in_parts(
+        cls, count: int, parts: Iterable[tuple[np.ndarray, np.ndarray]]
+    ) -> "Features":
+        """Like :meth:`counted` for one kind of tokens, of which only a part is held at a time."""
+        keys, occurrences = zip(*(tally(_keys(*tokens, FEATURES)) for tokens in parts))
+        keys, place = np.unique(np.concatenate(keys), return_inverse=True)
+        return cls._tallied(count, 1, keys, np.bincount(place, np.concatenate(occurrences)))
+
+    @classmethod
+    def _tallied(
+        cls, count: int, kinds: int, keys: np.ndarray, occurrences: np.ndarray
+    ) -> "Features":
         text, columns = keys >> FEATURE_BITS, (keys & FEATURES - 1).astype(np.int32)
-        group = text * len(kinds) + columns // width
-        shares = occurrences / np.bincount(group, occurrences)[group] / len(kinds)
+        group = text * kinds + columns // (FEATURES // kinds)
+        shares = occurrences / np.bincount(group, occurrences)[group] / kinds
         offsets = np.searchsorted(text, np.arange(count + 1))
         return cls(offsets, columns, np.sqrt(shares).astype(np.float32))
 
@@ -102,3 +113,8 @@ def fit_logistic(features: Features, targets: np.ndarray, rate: float = 0.3) ->
         squares[columns] += gradient**2
         weights[columns] -= rate * gradient / np.sqrt(squares[columns])
     return weights
+
+
+def _keys(text: np.ndarray, hashes: np.ndarray, width: int) -> np.ndarray:
+    """Each token's text and its column among ``width``, in one number."""
+    return text << FEATURE_BITS | ((hashes >> 32) * width >> 32).astype(np.int64)
