@@ -51,6 +51,18 @@ def test_languages_of_odd_texts(spark, language_model):
     assert by_id[2].lang_pred == "nl" and by_id[3].score < 0.4
 
 
+def test_language_scores_do_not_depend_on_the_order_of_training_rows(spark):
+    draw = random.Random(4)
+    rows = [(lang, prose(draw, lang, 20)) for lang in [*WORDS] * 10]
+    docs = documents(spark, [(n, prose(draw, lang, 15)) for n, lang in enumerate(WORDS)])
+
+    def scores(labelled):
+        frame = small_frame(spark, labelled, "lang string, text string")
+        return tuples(identify_language(docs, train_language_model(frame)), "doc_id", "score")
+
+    assert scores(rows) == scores(rows[::-1])
+
+
 def test_without_labels_every_language_is_undetermined(spark):
     model = train_language_model(small_frame(spark, [], "lang string, text string"))
     assert identify_language(documents(spark, [(1, "words")]), model).first().lang_pred == "und"

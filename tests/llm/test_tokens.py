@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -123,6 +124,22 @@ def test_pieces_equal_those_of_sentencepiece_and_decode_again(spark, model):
             assert row.round_trip == (row.text == row.original)
 
 
+def test_a_model_that_squeezes_spaces_agrees_with_sentencepiece(spark, tmp_path):
+    # One more normalizer section, which turns on the removal of extra white space.
+    squeezing = Path(tokenizer_path(PIECE_MODEL_FILE)).read_bytes() + b"\x1a\x02\x20\x01"
+    path = tmp_path / "squeezing.model"
+    path.write_bytes(squeezing)
+    model, library = PieceModel.read(path), SentencePieceProcessor(model_proto=squeezing)
+    rows = [*ROWS, (8002, "  two   words "), (8003, "   ")]
+    encoded = encode_pieces(documents(spark, rows), model).withColumnRenamed("text", "original")
+    found = decode_pieces(encoded, model).dropna(subset="original").collect()
+    assert [row.text for row in found if row.doc_id == 8002] == ["two words"]
+    for row in found:
+        assert row.ids == library.encode(row.original)
+        assert row.text == library.decode(row.ids)
+        assert row.round_trip == (row.text == row.original)
+
+
 def test_decoding_odd_ids(spark, model):
     word, start, stray_byte = model.ids[model.pieces.index("▁the")], 1, model.byte_ids[0xC3]
     cases = {
