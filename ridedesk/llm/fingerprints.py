@@ -3,6 +3,9 @@
 Very common terms say nothing about a document, and very rare ones are typos, names and dates. What
 lies between is the lexicon, and a hash of a document's sorted lexicon terms survives edits outside
 it. Further signatures use random subsets of the lexicon, so an edit inside it spoils only some.
+
+A large group of near copies makes its own terms common. So the common terms are kept as a secondary
+lexicon, for the texts that consist mostly of them.
 """
 
 import math
@@ -11,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridedesk.llm.frames import DOCUMENT_KEY, keyed_texts, stored, with_findings
+from ridedesk.operators.frames import computed_once
 from ridedesk.operators.joins import lookup
 
 # A lexicon up to this size, 64 MB as a hash table, is broadcast. A larger one is joined by shuffle.
@@ -26,36 +30,50 @@ _SIGNATURE_DIGITS = 8
 
 
 def build_lexicon(
-    docs: DataFrame, min_idf: float = math.log(5), max_idf: float = math.log(5_000)
+    docs: DataFrame, min_idf: float = 0.0, max_idf: float = math.log(5_000)
 ) -> DataFrame:
-    """The terms whose inverse document frequency, ln(documents / those with it), is in the band.
+    """Each ``term`` whose ``idf``, ln(distinct texts / those with it), lies within the bounds.
 
     A term is a lower-cased run of letters and digits, given as its 64-bit hash, and must occur in
-    two documents at least. The defaults keep what is in 0.02% to 20% of all rows.
+    two distinct texts at least. The defaults keep what is in 0.02% of them or more, and leave it to
+    :func:`fingerprint` to set the common terms apart.
     """
-    total = docs.count()
-    frequencies = docs.select(F.explode(_terms()).alias("term")).groupBy("term").count()
+    total = docs.select(F.xxhash64("text")).distinct().count()
+    texts = docs.select("text").distinct()
+    frequencies = texts.select(F.explode(_terms()).alias("term")).groupBy("term").count()
     idf = F.log(F.lit(total) / F.col("count"))
     in_band = frequencies.where((F.col("count") >= 2) & idf.between(min_idf, max_idf))
     return stored(in_band.select("term", idf.alias("idf")))
 
 
-def fingerprint(docs: DataFrame, lexicon: DataFrame, seed: int = 0) -> DataFrame:
+def fingerprint(
+    docs: DataFrame, lexicon: DataFrame, seed: int = 0, common_idf: float = math.log(2)
+) -> DataFrame:
     """Add ``fingerprint``: the signature for the whole lexicon, then one for each subset.
 
-    They are joined by dots, and a subset without a term of the document leaves its place empty. A
+    Terms below ``common_idf``, by default those in over half of the texts, are signed only in a
+    text where they outnumber the other lexicon terms.
+
+    Signatures are joined by dots, and a subset without a term of the text leaves its place empty. A
     text without any lexicon term is signed as a whole, so it matches only its exact copies; null
     counts as empty. Equal texts have equal fingerprints, whatever their ids. Texts of any length
     are read whole, no rows give no rows, and other columns stay unless a result has their name.
     """
     terms = keyed_texts(docs).select(*DOCUMENT_KEY, F.explode(_terms()).alias("term"))
+    entries = lexicon.select("term", (F.col("idf") < common_idf).alias("is_common"))
     if lexicon.count() <= MAX_BROADCAST_TERMS:
-        known = terms.join(F.broadcast(lexicon.select("term")), "term", "left_semi")
+        known = terms.join(F.broadcast(entries), "term")
     else:
-        known = lookup(terms, lexicon.select("term"), "term", "left_semi")
+        known = lookup(terms, entries, "term", "inner")
     # The seeded hash is the term's stand-in from here on, and its bits choose the subset.
-    in_order = F.sort_array(F.collect_set(F.hash("term", F.lit(seed)))).alias("terms")
-    signed = known.groupBy(*DOCUMENT_KEY).agg(in_order)
+    stand_in, is_common = F.hash("term", F.lit(seed)), F.col("is_common")
+    gathered = known.groupBy(*DOCUMENT_KEY).agg(
+        F.collect_set(F.when(~is_common, stand_in)).alias("band"),
+        F.collect_set(F.when(is_common, stand_in)).alias("common"),
+    )
+    widened = F.when(F.size("common") > F.size("band"), F.concat("band", "common"))
+    in_order = F.sort_array(widened.otherwise(F.col("band")))
+    signed = gathered.select(*DOCUMENT_KEY, computed_once(in_order).alias("terms"))
     signed = stored(signed.select(*DOCUMENT_KEY, _signatures(F.col("terms")).alias("all")))
 
     whole_text = _digest(F.coalesce("text", F.lit("")))

@@ -135,6 +135,25 @@ def test_subsets_survive_edits_inside_the_lexicon(spark, corpus):
     assert all(1 == same >= near > 0.2 > far >= 0 for same, near, far in compared.collect())
 
 
+@pytest.mark.parametrize(("copies", "ending"), [(75, ""), (75, " own{}"), (1_350, " own{}")])
+def test_near_copies_stay_alike_in_a_group_of_a_third_or_more(spark, corpus, copies, ending):
+    original = corpus[0][1]
+    rows = corpus + [(1_000 + n, original + ending.format(n // 2)) for n in range(copies)]
+    edited = " ".join(original.split()[:170] + corpus[1][1].split()[:10])
+    lexicon = build_lexicon(documents(spark, rows))
+    texts = [original, rows[-1][1], edited, corpus[2][1]]
+    signed = fingerprint(documents(spark, list(enumerate(texts))), lexicon)
+    own, *others = (F.lit(value) for _, value in tuples(signed, "doc_id", "fingerprint"))
+    member, near, far = spark.range(1).select([likeness(own, other) for other in others]).first()
+    assert member > 0.9 and near > 0.2 > far
+
+
+def test_exact_copies_do_not_change_the_lexicon(spark, corpus):
+    copies = [(1_000 + n, corpus[0][1]) for n in range(75)]
+    plain, copied = (build_lexicon(documents(spark, rows)) for rows in (corpus, corpus + copies))
+    assert tuples(plain, "term", "idf") == tuples(copied, "term", "idf")
+
+
 def test_fingerprints_of_no_documents(spark):
     docs = documents(spark, [])
     assert fingerprint(docs, build_lexicon(docs)).collect() == []
