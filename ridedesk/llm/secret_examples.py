@@ -22,15 +22,20 @@ _IDENTIFIER = (
     "uuid: ", 'integrity="', "version = '",
 )
 _SETTING = ('name = "', "path: ", 'class="', "?page=", 'file = "', "updated: ", 'data="')
+_SENTENCE = ("the key is ", "the secret is ", "a password is ", "the bearer ")
 _PROSE = ("", "see ", "as shown in ", "\n", "and then ", "(")
 
 # Forms of candidates; a name in braces is a random part.
 _RANDOM = ("{hex}", "{HEX}", "{mixed}", "{base64}", "{uuid}")
 _TYPED = ("{short}", "{short}!", "{word}{year}!{short}", "{Word}{year}#")
+_PHRASE = ("{letters}", "{name}{word}{noun}", "{name} {noun} {name}", "{name}-{noun}-{name}")
+_WEAK = ("{name}{digit}", "{name}{year}", "{name}{noun}", "{noun}")
 _ISSUED = (
     "AKIA{CAPS}", "ghp_{mixed}", "sk_live_{mixed}", "sk-{mixed}", "xoxb-{digits}-{mixed}",
     "AIza{mixed}", "eyJ{mixed}.eyJ{mixed}.{mixed}",
     "-----BEGIN PRIVATE KEY-----\n{base64}\n{mixed}\n-----END PRIVATE KEY-----",
+    "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{HEX}\n\n"
+    "{base64}\n-----END RSA PRIVATE KEY-----",
 )
 _PLACEHOLDER = (
     "your_{word}_key_here", "<{WORD}_TOKEN>", "${{WORD}_SECRET}", "xxxxxxxxxxxxxxxxxxxxxxxx",
@@ -38,6 +43,11 @@ _PLACEHOLDER = (
     "sk-your-{word}-key-here", "ghp_xxxxxxxxxxxxxxxxxxxxxxxxxxxxxx", "{WORD}_PASSWORD",
     "${{NAME}_{WORD}}", "<{NAME}>", "{{{NAME}_KEY}}",
 )
+_CODE = (
+    "true", "False", "None", "null", "str", "{digit}", "{word}", "self.{word}", "get_{word}()",
+    "os.environ[", "${WORD}", "***", "{", "the",
+)
+_PLAIN = ("{name}", "{noun}", "{noun}.", "{word}", "{name}{noun}", "a", "of", "not")
 _NAME = (
     "{word}_{other}_{word}_v2", "{other}{Word}Factory{year}", "com/{word}/{other}/{year}",
     "{year}-03-14T09:26:53", "{letters}", "{LETTERS}", "{Letters}", "{digits}",
@@ -55,6 +65,10 @@ _KINDS = (
     (True, _CREDENTIAL + _PASSWORD, _RANDOM),
     (True, _PASSWORD, _TYPED),
     (True, _CREDENTIAL + _SETTING + _PROSE, _ISSUED),
+    (True, _PASSWORD, _PHRASE + _WEAK),
+    (True, (*_CREDENTIAL, "my password is "), ("{letters}", *_TYPED)),
+    (False, _CREDENTIAL + _PASSWORD, _CODE),
+    (False, _CREDENTIAL + _SENTENCE * 2, _PLAIN),
     (False, _IDENTIFIER, _RANDOM),
     (False, _SETTING + _PROSE, _RANDOM),
     (False, _CREDENTIAL + _PASSWORD + _PROSE, _PLACEHOLDER),
@@ -107,6 +121,9 @@ def _random_parts() -> dict[str, Column]:
         "Letters": F.initcap(letters),
         "LETTERS": F.upper(letters),
         "NAME": F.upper(F.left(letters, 4 + _draw("name", 6))),
+        "name": F.lower(F.left(letters, 4 + _draw("name", 6))),
+        "noun": F.lower(F.right(letters, 4 + _draw("noun", 7))),
+        "digit": _draw("digit", 10).cast("string"),
         "word": word,
         "Word": F.initcap(word),
         "WORD": F.upper(word),

@@ -18,21 +18,6 @@ from ridedesk.runtime.scratch import release
 
 REDACTED = "[SECRET]"
 
-_CANDIDATE_FORMS = (
-    # A private key with its armour.
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s\\]++(?:-----END [A-Z ]{0,32}-----)?",
-    # A signed web token.
-    r"(?<![\w-])eyJ[\w-]++\.[\w-]++\.[\w-]++",
-    # The password in a URL.
-    r"(?<=:)(?<=://[\w.-]{1,40}:)[^\s\"'@/]{8,}+(?=@)",
-    # A value after = or :, in quotes or not.
-    r"(?<=[=:>] {0,2}[\"'])[^\s\"']{8,}+(?=[\"'])",
-    r"(?<==|[=:] )(?=[^\s\"',;&]{0,40}\d)[^\s\"',;&]{8,}+",
-    # A long token anywhere, if it has a digit or a capital inside.
-    r"(?<![\w+/-])(?=[\w+/-]+?[\dA-Z])[\w+/-]{20,}+={0,2}",
-)
-_CANDIDATE = rf"(?<![A-Za-z0-9])(?=\S{{8}})(?!\Q{REDACTED}\E)(?:{'|'.join(_CANDIDATE_FORMS)})"
-
 # Words of which names and placeholders are made.
 DICTIONARY = """
     access account admin api application auth backup base build cache change client code config
@@ -52,7 +37,40 @@ ISSUER_PREFIXES = "-----BEGIN|AIza|AKIA|ASIA|eyJ|gh[opsur]_|github_pat_|glpat-|[
 ALARMING_PATHS = r"\.env|\.pem|config|credential|deploy|secret|settings"
 CALMING_PATHS = r"\.lock|\.md|\.sum|docs?/|example|fixture|test"
 
-_CONTEXT_CHARS = 32
+_CONTEXT_CHARS = 64
+
+# A private key up to its END line, whatever lies between; without that line, its headers and body.
+_KEY_BLOCK = (
+    r"-----BEGIN [A-Z\d ]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:"
+    r"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z\d ]*+-----|"
+    r"(?:(?:\s|\\[rn])*+[\w-]++: [^\r\n\\]*+)*+[\w+/=\s\\]*+)"
+)
+# A credential keyword and what ties a value to it. A look-behind needs a bound on the padding.
+_ANNOUNCEMENT = (
+    rf"(?i:(?:{ALARMING_WORDS})(?:[\"']?\]?[ \t]{{0,24}}(?:=>|:=|[=:])| is )|bearer )[ \t]{{0,24}}"
+)
+# Any value after that. The first look-behind is cheap, and spares most words the others.
+_ANNOUNCED_VALUE = (
+    r"(?<=[=:>\"' \t])(?=\S)(?<=[=:>\"'\t]|[=:> \t] |(?i: is |rer ))(?:"
+    rf"(?<=\")(?<={_ANNOUNCEMENT}\")(?:[^\"\\\r\n]|\\.)++|"
+    rf"(?<=')(?<={_ANNOUNCEMENT}')(?:[^'\\\r\n]|\\.)++|"
+    rf"(?![=>\"'])(?<={_ANNOUNCEMENT})(?!(?i:bearer) )[^\s\"',;&]++)"
+)
+_LONG_FORMS = (
+    # A signed web token.
+    r"(?<![\w-])eyJ[\w-]++\.[\w-]++\.[\w-]++",
+    # The password in a URL.
+    r"(?<=:)(?<=://[\w.-]{1,40}:)[^\s\"'@/]{8,}+(?=@)",
+    # A value after = or :, in quotes or not.
+    r"(?<=[=:>] {0,2}[\"'])[^\s\"']{8,}+(?=[\"'])",
+    r"(?<==|[=:] )(?=[^\s\"',;&]{0,40}\d)[^\s\"',;&]{8,}+",
+    # A long token anywhere, if it has a digit or a capital inside.
+    r"(?<![\w+/-])(?=[\w+/-]+?[\dA-Z])[\w+/-]{20,}+={0,2}",
+)
+_CANDIDATE = (
+    rf"{_KEY_BLOCK}|(?<![A-Za-z0-9])(?!\Q{REDACTED}\E)"
+    rf"(?:{_ANNOUNCED_VALUE}|(?=\S{{8}})(?:{'|'.join(_LONG_FORMS)}))"
+)
 
 
 def train_secret_forest(
@@ -151,7 +169,8 @@ def _features(candidate: Column, before: Column, after: Column, path: Column) ->
         "template": candidate.rlike(r"^\$?[{<].*[>}]$"),
         "alarming_path": path.rlike(ALARMING_PATHS),
         "calming_path": path.rlike(CALMING_PATHS),
-        "assigned": before.rlike(r"[=:>] {0,2}[\"']?\z"),
+        "assigned": before.rlike(r"[=:>][ \t]*[\"']?\z"),
+        "password_before": before.rlike(r"(?:passw(or)?d|pwd)(?: is)?\W*\z|://[\w.-]+:\z"),
         "alarming_before": before.rlike(rf"(?:{ALARMING_WORDS})(?: is)?\W*\z|://[\w.-]+:\z"),
         "calming_before": before.rlike(rf"(?<![a-z])(?:{CALMING_WORDS})(?: is)?\W*\z"),
         "calming_after": after.rlike(rf"^[^\w\n]*(?:{CALMING_WORDS})\b"),

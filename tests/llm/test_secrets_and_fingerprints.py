@@ -62,6 +62,28 @@ def test_planted_secrets_are_redacted_and_look_alikes_stay(spark, forest, capsys
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
 
 
+def test_any_announced_value_and_whole_key_blocks_reach_the_forest(spark, forest):
+    # All passwords and keys are made up for this test.
+    body = "bWFkZSB1cCBmb3IgdGhlIHRlc3Q+/0aZ\n" * 2_000 + "bm90IGEga2V5"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: DES-EDE3-CBC,0123456789ABCDEF\n"
+    unfinished = f"-----BEGIN RSA PRIVATE KEY-----\n{headers}\n{body}"
+    armour = "PGP PRIVATE KEY BLOCK-----"
+    leaks = [
+        ("DB_PASSWORD=", "correcthorsebatterystaple", "\nPORT=1"),
+        ("password: ", "hunter2", ""),
+        ("API_TOKEN      = ", "qzvhxkwmrplbnjdfgtcsyaeu", ""),
+        ('{"password": "', "correct horse battery staple", '"}'),
+        ("first\n", f"{unfinished}\n-----END RSA PRIVATE KEY-----", "\nlast"),
+        ("", f"-----BEGIN {armour}\nVersion: 1.0\n\n{body}\n-----END {armour}", " last"),
+        ("", unfinished, "."),
+    ]
+    harmless = ["password = None", "auth: true", "the key is under the mat", "token = self.token"]
+    cases = [("".join(leak), f"{leak[0]}[SECRET]{leak[2]}", 1) for leak in leaks]
+    cases += [(text, text, 1) for text in harmless]
+    scanned = scan_secrets(documents(spark, [(0, case[0]) for case in cases]), forest)
+    assert tuples(scanned, "redacted_text", "n_candidates") == tuples(case[1:] for case in cases)
+
+
 def test_scanning_odd_texts(spark, forest):
     # A made-up token, at the end of a long text and twice in a row.
     token = 'secret="9f86d081884c7d659a2feaa0c55ad015"'
