@@ -2,6 +2,7 @@
 
 Related languages share most of their letter sequences. A machine that only has to part two of them
 spends its weights on the few that differ, and a text meets only the machines of one family.
+Machines only rank what they know, so the score also asks how familiar a text's trigrams are.
 """
 
 from collections.abc import Mapping
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ridedesk.llm.arrays import mix, owners
 from ridedesk.llm.frames import text_function, text_sample, with_fields
-from ridedesk.llm.linear import FEATURES_TYPE, Features, fit_svm, sigmoid
+from ridedesk.llm.linear import FEATURES, FEATURES_TYPE, Features, fit_svm, sigmoid
 from ridedesk.llm.texts import Texts
 
 UNDETERMINED = "und"
@@ -35,6 +36,13 @@ FAMILIES = {
 
 # A text on the margin of a machine gets a confidence of 0.98, one on its boundary 0.5.
 _CONFIDENCE_SLOPE = 4.0
+# A language's usual trigrams are the most frequent ones that make up this share of its texts.
+_USUAL_SHARE = 0.8
+# A text may have fewer usual trigrams than expected by its topic, and a short one also by chance.
+_TOPIC_SLACK = 0.1
+_CHANCE_SLACK = 2.0
+_LEAST_USUAL_SHARE = 0.2
+_UNFAMILIARITY_SLOPE = 8.0
 _PART_BYTES = 2**18
 _SPACE = 0x20
 _FOLDED = np.array(
@@ -47,18 +55,26 @@ _FITTED = pa.schema(
         "languages": pa.list_(pa.string()),
         "against_others": pa.list_(pa.float32()),
         "duels": pa.list_(pa.list_(pa.float32())),
+        "usual": pa.list_(pa.int32()),
+        "usual_share": pa.float64(),
     }
 )
 
 
 @dataclass(frozen=True)
 class Family:
-    """A machine for the family against all others, and one for each pair of its languages."""
+    """A machine for the family against all others, and one for each pair of its languages.
+
+    ``usual`` lists the feature columns of its usual trigrams, which are expected to make up
+    ``usual_share`` of a new text.
+    """
 
     name: str
     languages: list[str]
     against_others: np.ndarray
     duels: dict[tuple[int, int], np.ndarray]
+    usual: np.ndarray
+    usual_share: float
 
     @classmethod
     def from_arrow(cls, row: pa.StructScalar) -> "Family":
@@ -66,7 +82,16 @@ class Family:
         languages = row["languages"].as_py()
         pairs = combinations(range(len(languages)), 2)
         duels = {pair: weights.values.to_numpy() for pair, weights in zip(pairs, row["duels"])}
-        return cls(row["name"].as_py(), languages, row["against_others"].values.to_numpy(), duels)
+        weights, usual = (row[name].values.to_numpy() for name in ("against_others", "usual"))
+        share = row["usual_share"].as_py()
+        return cls(row["name"].as_py(), languages, weights, duels, usual, share)
+
+    def familiarity(self, features: Features, usual: np.ndarray) -> np.ndarray:
+        """1 for a text with enough ``usual`` trigrams, falling steeply towards 0 with fewer."""
+        slack = _TOPIC_SLACK + _CHANCE_SLACK / np.sqrt(np.maximum(np.diff(features.offsets), 1))
+        enough = np.maximum(self.usual_share - slack, _LEAST_USUAL_SHARE)
+        shortfall = np.maximum(1 - _share_in(features, usual) / enough, 0)
+        return np.exp(-_UNFAMILIARITY_SLOPE * shortfall)
 
     def vote(self, features: Features) -> tuple[np.ndarray, np.ndarray]:
         """The language that wins most duels, and its narrowest margin, which also breaks ties."""
@@ -106,10 +131,11 @@ def train_language_model(
 def identify_language(docs: DataFrame, model: list[Family]) -> DataFrame:
     """Add ``lang_family``, ``lang_pred`` and ``score``, from the whole text and nothing else.
 
-    The score, from 0 to 1, multiplies the confidences in the family and in the language. A text
-    that is null or has no letter gets no family, ``und`` and 0. Exact ties go to the first language
-    in alphabetical order. Each row is judged on its own, so repeated rows and ids don't matter. No
-    rows give no rows, and other columns stay unless a result has their name.
+    The score, from 0 to 1, multiplies the confidences in the family and in the language with the
+    text's familiarity, so it is low for a language that was not learned. A text that is null or has
+    no letter gets no family, ``und`` and 0. Exact ties go to the first language in alphabetical
+    order. Each row is judged on its own, so repeated rows and ids don't matter. No rows give no
+    rows, and other columns stay unless a result has their name.
     """
     predict = text_function(
         lambda: lambda text, has_letter: _predict(model, text, has_letter),
@@ -142,6 +168,23 @@ def _trigrams(column: pa.Array) -> Features:
     return Features.counted_in_parts(len(texts), map(tokens, starts))
 
 
+def _share_in(features: Features, columns: np.ndarray) -> np.ndarray:
+    """The share of each text's trigrams that falls into these columns."""
+    shares = Features(features.offsets, features.columns, features.values**2)
+    return shares.dot(np.bincount(columns, minlength=FEATURES) > 0)
+
+
+def _usual_trigrams(features: Features) -> tuple[np.ndarray, float]:
+    """The columns of one language's usual trigrams, and their expected share in a new text."""
+    mass = np.bincount(features.columns, features.values**2, FEATURES)
+    ranked = np.sort(mass)[::-1]
+    least = ranked[np.searchsorted(ranked.cumsum(), _USUAL_SHARE * ranked.sum())]
+    usual = np.flatnonzero(mass >= least)
+    # A trigram of just one text would be unknown, had that text been new.
+    repeated = usual[np.bincount(features.columns, minlength=FEATURES)[usual] > 1]
+    return usual, mass[repeated].sum() / len(features)
+
+
 def _fit(sample: pa.Table, families: Mapping[str, tuple[str, ...]]) -> pa.Table:
     """A row per family, with the weights of its duels in the order of their pairs."""
     sample = sample.sort_by([("place", "ascending"), ("label", "ascending")]).combine_chunks()
@@ -157,12 +200,17 @@ def _fit(sample: pa.Table, families: Mapping[str, tuple[str, ...]]) -> pa.Table:
         either = (labels == first) | (labels == second)
         return fit_svm(features.take(either), labels[either] == first)
 
+    def profile(languages: list[str]) -> dict:
+        usual, shares = zip(*(_usual_trigrams(features.take(labels == own)) for own in languages))
+        return {"usual": np.unique(np.concatenate(usual)).tolist(), "usual_share": min(shares)}
+
     rows = [
         {
             "name": name,
             "languages": languages,
             "against_others": fit_svm(features, np.isin(labels, languages)),
             "duels": [duel(*pair) for pair in combinations(languages, 2)],
+            **profile(languages),
         }
         for name, languages in members.items()
     ]
@@ -179,11 +227,15 @@ def _predict(model: list[Family], column: pa.Array, has_letter: pa.Array) -> pa.
         runner_up = np.sort(margins, axis=0)[-2] if len(model) > 1 else -np.inf
         lead = (margins.max(axis=0) - runner_up) / 2
         best = np.where(has_letter.to_numpy(zero_copy_only=False), margins.argmax(axis=0), -1)
+        # A text that mixes learned languages is not foreign, so those of all families count.
+        usual = np.concatenate([family.usual for family in model])
         for number, family in enumerate(model):
             own = best == number
             family_names[own] = family.name
-            languages[own], margin = family.vote(features.take(own))
+            own_features = features.take(own)
+            languages[own], margin = family.vote(own_features)
             scores[own] = sigmoid(_CONFIDENCE_SLOPE * np.array([lead[own], margin])).prod(axis=0)
+            scores[own] *= family.familiarity(own_features, usual)
     return pa.StructArray.from_arrays(
         [pa.array(family_names, pa.string()), pa.array(languages, pa.string()), pa.array(scores)],
         ["lang_family", "lang_pred", "score"],

@@ -54,6 +54,18 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     assert {doc_id for doc_id, expected, placed in tokens if expected == placed} == set(ids)
 
 
+@pytest.mark.parametrize("stated", [["en"], ["en", "es"]])
+def test_foreign_documents_go_where_a_language_has_no_relative(spark, stated):
+    draw = random.Random(1)
+    own = [(prose(draw, lang, 80), lang) for lang in stated * 20]
+    foreign = [prose(draw, lang, 80) for lang in ("de", "nl", "el")] + ["日本語だけ"]
+    texts = [*own, *((text, None) for text in (prose(draw, "en", 80), *foreign))]
+    rows = [(n, text, lang, None, len(text)) for n, (text, lang) in enumerate(texts)]
+    docs = small_frame(spark, rows, DOCUMENTS)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "unused")
+    assert tuples(kept, "doc_id", "lang") == tuples(enumerate(stated * 20 + ["en"]))
+
+
 def test_the_pipeline_runs_on_no_documents(spark, tmp_path):
     small_frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
