@@ -42,7 +42,8 @@ from ridedesk.runtime.session import parallelism
 
 _CENTRES = "shard long, size long, centres array<double>"
 _MAX_ATTEMPTS = 3
-_AUDIT_BLOCK_ROWS = 2_048
+_AUDIT_BLOCK_PAIRS = 2**21
+_AUDIT_DRAW_BYTES = 2**23
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,8 @@ class Search:
 
     A shard holds about ``shard_rows`` vectors at most. A split makes up to ``fan_out`` shards, with
     centres fitted on about ``sample_rows`` vectors, and puts a vector in up to ``overlap`` of them.
-    The audit compares ``audit_rows`` vectors with all others.
+    The audit compares ``audit_rows`` vectors with all others, and draws more until
+    ``audit_linked_rows`` of them have a true link or none is left.
     """
 
     threshold: float = 0.98
@@ -63,6 +65,7 @@ class Search:
     beam: int = 16
     audit_rows: int = 1_000
     min_recall: float = 0.95
+    audit_linked_rows: int = 100
 
     @property
     def radius(self) -> float:
@@ -83,7 +86,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     some may be missed. Only vectors of equal label and length link. A row links with nothing if its
     id, label or vector is null, or its vector is zero or holds a null or non-finite value; without
     an id it has no component and is kept. Repeated rows are copies, and link with each other. No
-    rows give no rows, and other columns stay unless a result has their name.
+    rows give no rows, and other columns stay unless a result has their name. The recall is null if
+    no two different vectors link, so that there was nothing to find.
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
@@ -108,7 +112,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
         others = found.groupBy("point").agg(F.sum("others").alias("others"))
         counted = stored(points.join(others, "point", "left").fillna({"others": 0}))
         recall = _audit(counted, search)
-        if recall >= search.min_recall:
+        if recall is None or recall >= search.min_recall:
             break
         search = replace(search, overlap=search.overlap + 1, beam=2 * search.beam)
 
@@ -126,7 +130,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
             "n_links": F.coalesce(F.col(result)["n_links"], F.lit(0)),
             "component_id": component,
             "kept": component.eqNullSafe(F.col("vec_id")),
-            "audited_recall": F.lit(recall),
+            "audited_recall": F.lit(recall).cast("double"),
         }
     ).drop(key, result)
 
@@ -184,30 +188,45 @@ def _search_shards(graph: DataFrame, search: Search) -> DataFrame:
     )
 
 
-def _audit(counted: DataFrame, search: Search) -> float:
-    """The share of its true links that a sampled point has found, on average; 1 if none has any."""
-    sample = counted.orderBy("point").limit(search.audit_rows).toArrow()
-    if not len(sample):
-        return 1.0
+def _audit(counted: DataFrame, search: Search) -> float | None:
+    """The share of its true links that a drawn point has found, on average; None if none has any.
+
+    The rarer links are, the more points are drawn, a bounded number at a time.
+    """
+    shares, undrawn, rows = [], counted, search.audit_rows
+    while len(sample := undrawn.orderBy("point").limit(rows).toArrow()):
+        shares += _shares_found(sample, counted, search)
+        if len(shares) >= search.audit_linked_rows or len(sample) < rows:
+            break
+        undrawn = counted.where(F.col("point") > sample["point"][-1].as_py())
+        if 2 * sample.nbytes <= _AUDIT_DRAW_BYTES:
+            rows *= 2
+    return math.fsum(shares) / len(shares) if shares else None
+
+
+def _shares_found(sample: pa.Table, counted: DataFrame, search: Search) -> list[float]:
+    """For each sampled point that has true links, the share of them that the search found."""
+    block_rows = max(_AUDIT_BLOCK_PAIRS // len(sample), 1)
 
     def true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, sampled_shards = np.zeros(len(sample), np.int64), sample["shard"].to_numpy()
+        units_of, points = {}, sample["point"].to_numpy()
         for batch in batches:
-            for start in range(0, len(batch), _AUDIT_BLOCK_ROWS):
-                block = batch[start : start + _AUDIT_BLOCK_ROWS]
+            for start in range(0, len(batch), block_rows):
+                block = batch[start : start + block_rows]
                 for shard in np.intersect1d(block["shard"], sampled_shards):
                     asking = sampled_shards == shard
                     rows = block.filter(block["shard"].to_numpy() == shard)
-                    queries = sample.filter(asking)
-                    close = _units(queries) @ _units(rows).T >= search.threshold
-                    close &= np.not_equal.outer(queries["point"], rows["point"])
+                    if shard not in units_of:
+                        units_of[shard] = _units(sample.filter(asking))
+                    close = units_of[shard] @ _units(rows).T >= search.threshold
+                    close &= np.not_equal.outer(points[asking], rows["point"])
                     links[asking] += close @ rows["copies"].to_numpy()
         yield pa.record_batch({"query": np.flatnonzero(links), "links": links[links > 0]})
 
     exact = counted.mapInArrow(true_links, "query long, links long").groupBy("query").sum("links")
     found = sample["others"].to_pylist()
-    shares = [min(found[query] / links, 1) for query, links in exact.collect()]
-    return math.fsum(shares) / len(shares) if shares else 1.0
+    return [min(found[query] / links, 1) for query, links in exact.collect()]
 
 
 def _fit_centres(search: Search, sample: pa.Table) -> pa.Table:
@@ -249,14 +268,18 @@ def _search(search: Search, rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("point")
     part, units = rows["part"].to_numpy(), _units(rows).astype(np.float32)
     low, high = (np.flatnonzero(part == rows[side][0].as_py()) for side in ("low", "high"))
-    found = np.zeros((len(rows), len(rows)), bool)
+    found, paired = np.zeros((2, len(rows), len(rows)), bool)
+    paired[np.ix_(low, high)] = True
     for asking, asked in [(low, high), (high, low)][: 1 + (rows["low"][0] != rows["high"][0])]:
         if len(asking) and len(asked):
             edges = _edges_within(rows.take(asked))
             found[np.ix_(asking, asked)] = range_search(
                 units[asked], edges, units[asking], search.wide_cosine, search.beam
             )
-    a, b = np.nonzero(np.triu(found | found.T, 1) & ~_met_in_earlier_shard(rows))
+    # A link counts only in the first shard that its ends share. So that shard compares them
+    # directly if they meet again, and nothing that a later one could find is lost.
+    found |= _meet_elsewhere(rows, np.greater) & paired & (units @ units.T >= search.wide_cosine)
+    a, b = np.nonzero(np.triu(found | found.T, 1) & ~_meet_elsewhere(rows, np.less))
 
     # Scaling by a power of two is exact, and keeps the squares from overflowing.
     vectors = _vectors(rows)
@@ -285,13 +308,13 @@ def _edges_within(rows: pa.Table) -> np.ndarray:
     return np.sort(graph, axis=1)
 
 
-def _met_in_earlier_shard(rows: pa.Table) -> np.ndarray:
-    """Two points may share several shards. Their link counts only in the first."""
+def _meet_elsewhere(rows: pa.Table, side: np.ufunc) -> np.ndarray:
+    """Which points also share a shard whose number is on that ``side`` of this shard's."""
     shards, offsets = from_lists(rows["shards"])
-    earlier = shards < rows["shard"][0].as_py()
-    distinct, column = np.unique(shards[earlier], return_inverse=True)
+    chosen = side(shards, rows["shard"][0].as_py())
+    distinct, column = np.unique(shards[chosen], return_inverse=True)
     incidence = np.zeros((len(rows), len(distinct)), np.float32)
-    incidence[owners(np.diff(offsets))[earlier], column] = 1
+    incidence[owners(np.diff(offsets))[chosen], column] = 1
     return incidence @ incidence.T > 0
 
 

@@ -5,10 +5,11 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ridedesk.llm import jaccard_join
+from ridedesk.llm import embedding_dedup, jaccard_join
 from ridedesk.llm.components import components
 from ridedesk.llm.embedding_dedup import Search, near_duplicate_vectors
 from ridedesk.llm.jaccard_join import similar_documents
@@ -122,6 +123,35 @@ def test_vector_links_against_brute_force(spark, search):
     assert np.mean([row.component_id == component[row.vec_id] for row in found]) >= 0.97
 
 
+def test_the_audit_draws_until_it_meets_a_rare_missed_link(spark):
+    vectors = np.random.default_rng(0).normal(size=(3_500, 32))
+    vectors[-1] = vectors[-2] + 0.01
+    rows = [(point, 0, 1, 0, vector) for point, vector in enumerate(vectors.tolist())]
+    schema = "point long, shard long, copies long, others long, vector array<double>"
+    assert embedding_dedup._audit(small_frame(spark, rows, schema), Search()) == 0
+
+
+def test_without_true_links_there_is_no_recall(spark):
+    table = small_frame(spark, [(1, [1.0, 0.0], 1), (2, [0.0, 1.0], 1)], VECTORS)
+    found = near_duplicate_vectors(table)
+    assert tuples(found, "audited_recall") == [(None,), (None,)]
+    assert dict(found.dtypes)["audited_recall"] == "double"
+
+
+def test_a_link_that_only_a_later_shard_reaches_counts_once(monkeypatch):
+    def search_shard(shard, reached):
+        monkeypatch.setattr(embedding_dedup, "range_search", lambda *_: reached)
+        shared = dict(shard=shard, shards=[1, 2], part=0, low=0, high=0, copies=1)
+        rows = [
+            dict(point=n, node=n, vector=[1.0, n / 100], neighbours=[1 - n], **shared)
+            for n in (0, 1)
+        ]
+        return embedding_dedup._search(Search(), pa.Table.from_pylist(rows)).to_pylist()
+
+    found = search_shard(1, False) + search_shard(2, True)
+    assert [(row["node"], row["others"], row["root"]) for row in found] == [(0, 1, 0), (1, 1, 0)]
+
+
 def test_odd_vectors(spark):
     rows = [
         (1, [1.0, 0.0], 1),
