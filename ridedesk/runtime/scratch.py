@@ -23,7 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute rows once and cut their lineage; the result lasts until the application ends.
 
     They are kept as Parquet, so later passes read only the columns and partitions that they need,
@@ -31,7 +33,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
-    rows.write.parquet(f"{folder.path}/rows", partitionBy=partition_by)
+    rows.write.parquet(f"{folder.path}/rows", partitionBy=partition_by, compression=compression)
     stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _folder_of[stored] = folder
     return stored

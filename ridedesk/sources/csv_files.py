@@ -1,16 +1,17 @@
 """Whole CSV files: writing them losslessly and reading them under a declared schema."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ridedesk.functions.arithmetic import flag, or_zero
 from ridedesk.functions.csv_text import typed_value
 from ridedesk.operators.frames import named, union_labelled
-from ridedesk.operators.joins import combined_key, lookup
-from ridedesk.operators.ordering import in_order, position, running_sum
+from ridedesk.operators.ordering import in_order, position
 from ridedesk.runtime.scratch import materialize, materialize_measuring
 from ridedesk.sources.csv_lines import LOADED, REJECTED, judge_lines, typed_columns
 from ridedesk.sources.csv_records import FILE, assemble_records, has_odd_quotes, without_line_end
@@ -29,6 +30,9 @@ _DIALECT = {
 # Most readers take a file whose records may span lines in one task, so files have to stay small.
 MAX_RECORDS_PER_FILE = 1_000_000
 
+# The piece of a file that one task reads.
+_PART = [*FILE, "part_start"]
+
 _log = logging.getLogger(__name__)
 
 
@@ -79,8 +83,8 @@ def open_csv_tables(spark: SparkSession, paths: Mapping[str, str]) -> Tables:
 def read_csv_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Turn CSV files, a file or folder per table, into the ``csv_lines`` feed: a row per record.
 
-    Lines end in LF or CRLF. Large files are read by many tasks. Each notes where its part starts
-    and the order of its lines, and from these two the line numbers are worked out.
+    Lines end in LF or CRLF. Large files are read by many tasks, each of which counts its own lines.
+    They are stored once and numbered without a shuffle, from a table with a row per part of a file.
     """
     place = named(
         file_name=F.col("_metadata.file_path"),
@@ -89,28 +93,58 @@ def read_csv_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         line=F.col("value"),
     )
     texts = {t: spark.read.text(str(path), lineSep="\n").select(place) for t, path in paths.items()}
-    lines = materialize(union_labelled(texts, "source_table"))
-    files = in_order(materialize(lines.select(*FILE).distinct()), [], FILE, file_no=position())
-    file_key = combined_key(*FILE).alias("file")
-    ordered = in_order(
-        lines,
-        FILE,
-        ["part_start", "place_in_task"],
-        line_no=position(),
-        span=running_sum(has_odd_quotes().cast("int")),
+    counted = (
+        union_labelled(texts, "source_table")
+        .withColumn("odd", has_odd_quotes())
+        .withColumn("span_in_task", _count_in_task("odd"))
     )
-    numbered = lookup(
-        ordered.select("*", file_key),
-        files.select(file_key, "file_no"),
-        "file",
-        keys_like=lines.select(file_key),
-        row_id="line_no",
-    ).select(
-        (F.shiftleft("file_no", 32) + F.col("line_no")).alias("line_id"),
+    # The counts must be stored with the lines, since another scan may split the files differently.
+    lines = materialize(counted, compression="zstd")
+    line_no = F.col("place_in_task") + F.col("line_shift")
+    # One row per input split, as in Spark's own plan of the scan, so it is safe to broadcast.
+    numbered = lines.join(F.broadcast(_place_parts(lines)), _PART).select(
+        (F.shiftleft("file_no", 32) + line_no).alias("line_id"),
         *FILE,
-        F.col("line_no").cast("int"),
+        line_no.cast("int").alias("line_no"),
         "line",
         "file_no",
-        "span",
+        "odd",
+        (F.col("span_in_task") + F.col("span_shift")).alias("span"),
+    )
+    return assemble_records(numbered).withColumn("line", without_line_end())
+
+
+def _count_in_task(condition: str) -> Column:
+    """How many rows of the task have met a condition so far, the row itself included."""
+
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        before = 0
+        for batch in batches:
+            met = batch.to_numpy(zero_copy_only=False)
+            yield pa.array(before + met.cumsum(dtype="int64"))
+            before += int(met.sum())
+
+    return count.asNondeterministic()(condition)
+
+
+def _place_parts(lines: DataFrame) -> DataFrame:
+    """Each part's ``file_no``, and the shifts that turn its task's counts into its file's."""
+    parts = materialize(
+        lines.groupBy(_PART).agg(
+            *named(
+                lines=F.count("*"),
+                odd_lines=F.count_if("odd"),
+                place_before=F.min("place_in_task") - 1,
+                span_before=F.min(F.col("span_in_task") - flag("odd")),
+            )
+        )
+    )
+    files = in_order(parts.select(*FILE).distinct(), [], FILE, file_no=position())
+    in_file = Window.partitionBy(*FILE).orderBy("part_start")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    shifts = named(
+        line_shift=or_zero(F.sum("lines").over(earlier)) - F.col("place_before"),
+        span_shift=or_zero(F.sum("odd_lines").over(earlier)) - F.col("span_before"),
     )
-    return assemble_records(materialize(numbered)).withColumn("line", without_line_end())
+    return materialize(parts.join(files, list(FILE)).select(*_PART, "file_no", *shifts))

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from ridedesk.functions.csv_text import split_record
 from ridedesk.functions.scoring import translate
 from ridedesk.operators.frames import computed_once, named
-from ridedesk.operators.joins import combined_key, lookup
+from ridedesk.operators.joins import lookup
 from ridedesk.operators.ordering import in_order, position
 from ridedesk.runtime.scratch import materialize, materialize_measuring
 from ridedesk.sources.schemas import SCHEMAS
 
 FILE = ("source_table", "file_name")
 
+# Spans are marked by one bit each, in blocks of 64. More blocks than this are joined by a shuffle.
+MAX_BROADCAST_BLOCKS = 1_000_000
+
 
 def has_odd_quotes() -> Column:
     """Whether the column ``line`` opens or closes a field that spans lines."""
@@ -35,8 +38,8 @@ def without_line_end() -> Column:
 def assemble_records(lines: DataFrame) -> DataFrame:
     """Replace the lines of each multi-line record by one row, numbered like the first of them.
 
-    ``lines`` is a stored ``csv_lines`` table with a ``file_no`` and ``span``, the number of lines
-    with odd quotes in the file so far, the line itself included.
+    ``lines`` is a ``csv_lines`` table that is cheap to read again. It has a ``file_no``, ``odd`` as
+    by :func:`has_odd_quotes`, and ``span``, the file's odd lines up to and including this one.
     """
     columns = SCHEMAS["csv_lines"].names
     spans, count = materialize_measuring(_well_formed_spans(lines), F.count("*"))
@@ -48,31 +51,45 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     chained = materialize(numbered.withColumn("chain", F.col("span") - F.col("number")))
     records = in_order(chained, ["file_no", "chain"], ["span"], place=position())
 
-    # A record's lines are the odd one and the others of its span, and the odd one of the next.
-    key = combined_key("file_no", "span", "odd").alias("key")
-    own_lines = (
-        F.struct(*named(span=F.col("span") + step, odd=F.lit(odd)))
-        for step, odd in ((0, True), (0, False), (1, True))
-    )
-    members = (
-        records.where("place % 2 = 1")
-        .select("file_no", F.col("span").alias("record"), F.inline(F.array(*own_lines)))
-        .select(key, "record")
-    )
-    keyed = lines.withColumn("odd", has_odd_quotes()).select(*columns, key)
-    marked = lookup(keyed, materialize(members), "key", row_id="line_id")
+    marked = _with_record(lines, records.where("place % 2 = 1"))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
     joined = (
         marked.where(F.col("record").isNotNull())
         .groupBy(*FILE, "record")
         .agg(*named(line_id=F.min("line_id"), line_no=F.min("line_no"), line=text))
     )
-    return marked.where(F.col("record").isNull()).select(columns).unionByName(joined.drop("record"))
+    single = marked.where(F.col("record").isNull()).select(columns)
+    return single.unionByName(materialize(joined.drop("record"), compression="zstd"))
+
+
+def _with_record(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Add ``record``, the one of these spans that a line is part of, or else null.
+
+    A record's lines are the odd one and the others of its span, and the odd one of the next.
+    """
+    span, step = F.col("span"), F.col("step")
+    block = (F.shiftleft("file_no", 32) + F.shiftright(span, 6)).alias("block")
+    place = (span % 64).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    marks = named(opens=F.bit_or(F.when(step == 0, bit)), closes=F.bit_or(F.when(step == 1, bit)))
+    blocks, count = materialize_measuring(
+        records.select("file_no", F.posexplode(F.array(span, span + 1)).alias("step", "span"))
+        .groupBy(block)
+        .agg(*marks),
+        F.count("*"),
+    )
+    keyed = lines.select("*", block)
+    if count <= MAX_BROADCAST_BLOCKS:
+        marked = keyed.join(F.broadcast(blocks), "block", "left")
+    else:
+        marked = lookup(keyed, blocks, "block", row_id="line_id")
+    opens, closes = (F.getbit(name, place) == 1 for name in ("opens", "closes"))
+    return marked.withColumn("record", F.when(opens, span).when(closes & F.col("odd"), span - 1))
 
 
 def _well_formed_spans(lines: DataFrame) -> DataFrame:
     """The spans with sound quoting and the right number of fields; a header begins none."""
-    odd, closes = has_odd_quotes(), F.col("closes")
+    odd, closes = F.col("odd"), F.col("closes")
     opens = odd & ~closes
     # With the quotes that its neighbours supply, each line must be a record in itself.
     completed = F.concat_ws("", F.when(~opens, '"'), without_line_end(), F.when(~closes, '"'))

@@ -5,11 +5,15 @@ import re
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from ridedesk import TableStore, open_tables
 from ridedesk.operators import ordering
 from ridedesk.operators.profiling import compare_copy
 from ridedesk.plans.loading.csv_import import load_csv_files
+from ridedesk.runtime import scratch
 from ridedesk.runtime.session import overridden
+from ridedesk.sources import csv_records
 from ridedesk.sources.csv_files import read_csv_lines, write_csv
 from tests.helpers import keyed
 
@@ -49,6 +53,39 @@ def test_records_are_found_among_damaged_lines(spark, tmp_path, as_if_large, mon
     assert sum("\n" in text for _, _, text in expected) > 100
 
 
+@pytest.mark.parametrize("most_blocks", [0, 1_000])
+def test_records_cross_parts_and_batches(spark, tmp_path, as_if_large, monkeypatch, most_blocks):
+    monkeypatch.setattr(csv_records, "MAX_BROADCAST_BLOCKS", most_blocks)
+    # Made-up riders: short records, a deliberately unclosed quote, and a field of many parts.
+    short = ['a,b,"open', 'shut",d', "a,b,c,d"] * 70
+    lines = ["header", *short, 'a,"b', *short, 'a,b,"open', *["a,b,c,d"] * 400, 'shut",d', *short]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "1000",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with overridden(spark, settings):
+        found = read_csv_lines(spark, {"riders": tmp_path})
+    assert found.orderBy("line_id").select("line_no", "line").collect() == list(records(lines))
+
+
+def test_a_load_needs_less_scratch_space_than_its_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path / "shared"))
+    # Made-up riders; the last line is deliberately short of fields.
+    dice = random.Random(1)
+    lines = [f"{dice.randbytes(20).hex()},,{dice.randbytes(20).hex()}," for _ in range(20_000)]
+    path = tmp_path / "riders.csv"
+    path.write_text("\n".join(["header", 'R,,"two', 'lines",', *lines, "R,"]))
+    store = TableStore.open(spark, tmp_path / "out")
+    totals = keyed(load_csv_files(spark, {"riders": path}, store), "table_name")
+
+    assert list(totals["riders"].values())[1:4] == [20_001, 1, 1]
+    rejected = keyed(store.read("rejected_lines"), "line_no", value="reason")
+    assert rejected == {20_004: "bad_structure"}
+    used = sum(file.stat().st_size for file in (tmp_path / "shared").rglob("*.parquet"))
+    assert 0 < used < path.stat().st_size
+
+
 def test_an_export_loads_without_loss(spark, awkward, tmp_path):
     name = "financial_adjustments"
     original = open_tables(spark, awkward)[name]
