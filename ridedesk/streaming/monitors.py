@@ -1,8 +1,5 @@
 """Running totals for dashboards: team workload, money paid back, and the arms of the trial."""
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +11,9 @@ from ridedesk.plans import definitions as terms
 from ridedesk.sources.keyed_table import KeyedTable
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.sources.tables import open_tables
-from ridedesk.streaming.revisable_totals import RevisableTotals, Summary, run_totals
+from ridedesk.streaming.revisable_totals import RevisableTotals, kept_rows, kept_sum, run_totals
 from ridedesk.streaming.running import Folder, Pace, read_feed, run_upserts
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The slot of a ticket's summary that holds its events. The others are named after a group.
 _EVENTS = ""
 # Added to microseconds since 1970, this gives every time 19 digits, so that they sort as text.
@@ -67,6 +62,7 @@ def stream_daily_adjustment_totals(
     )
     totals = RevisableTotals(
         values={"first": "min"},
+        summary={"versions": kept_rows("first")},
         group_schema="created_date date, adjustment_type string, currency string",
         measures=["adjustments", "cents"],
         contribute=_counted_version,
@@ -96,6 +92,11 @@ def stream_experiment_escalations(
     activity = assignments.union(events).toDF("key", "slot", "count", "time").dropna(subset="key")
     totals = RevisableTotals(
         values={"count": "sum", "time": "sum"},
+        summary={
+            "assignments": kept_rows("slot", "count", where=F.col("slot") != _EVENTS),
+            "escalations": kept_sum("count", _EVENTS),
+            "time": kept_sum("time", _EVENTS),
+        },
         group_schema="assigned_date date, experiment_group string",
         measures=["assignments", "escalated", "minute_hundredths"],
         contribute=_assigned_effort,
@@ -108,19 +109,26 @@ def stream_experiment_escalations(
     return run_totals(totals, activity, store, pace).withColumns(rates).drop("minute_hundredths")
 
 
-def _counted_version(summary: Summary) -> dict[str, tuple[int, ...]]:
-    versions = (slot["first"].split(" ", 2) for slot in summary.values())
-    return {group: (1, int(cents)) for _, cents, group in versions}
+def _counted_version(versions: Column) -> Column:
+    def counted(version: Column) -> Column:
+        parts = F.split(version, " ", 3)
+        return F.struct(*named(group=parts[2], adjustments=F.lit(1), cents=parts[1].cast("long")))
 
+    return F.transform(F.slice(F.sort_array(versions["first"]), 1, 1), counted)
 
-def _assigned_effort(summary: Summary) -> dict[str, tuple[int, ...]]:
-    events = summary.get(_EVENTS, {"count": 0, "time": 0})
-    each = (1, min(events["count"], 1), events["time"])
-    return {
-        group: tuple(slot["count"] * measure for measure in each)
-        for group, slot in summary.items()
-        if group != _EVENTS
-    }
+
+def _assigned_effort(assignments: Column, escalations: Column, time: Column) -> Column:
+    def effort(assigned: Column) -> Column:
+        return F.struct(
+            *named(
+                group=assigned["slot"],
+                assignments=assigned["count"],
+                escalated=assigned["count"] * flag(escalations > 0),
+                minute_hundredths=assigned["count"] * time,
+            )
+        )
+
+    return F.transform(assignments, effort)
 
 
 def _hundredths(amount: str) -> Column:

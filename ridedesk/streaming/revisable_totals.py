@@ -1,80 +1,82 @@
 """Totals over a feed in which a new row can change what earlier rows of its key contributed.
 
-Spark can't chain two streaming aggregations without a watermark. Here each key has a small summary
-in the state store. When new rows change it, the key emits the difference between what it
-contributes now and what it did before, and these differences move the stored totals. A micro-batch
-thus touches only its own keys, however long the stream has run.
+Spark can't chain two streaming aggregations without a watermark. Here one aggregation keeps a small
+summary of each key, from which its summary before the newest micro-batch can be told as well. A key
+with new rows withdraws what it contributed before and adds what it contributes now, and these
+differences move the stored totals. A micro-batch thus touches only its own keys, however long the
+stream has run.
 """
 
-import json
-import operator
-import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ridedesk.operators.frames import small_frame
+from ridedesk.functions.arithmetic import or_zero, total
+from ridedesk.operators.frames import named, small_frame
+from ridedesk.runtime.session import parallelism
 from ridedesk.sources.store import TableStore
 from ridedesk.streaming.running import Pace, run_batches
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 TOTALS = "totals"
 
-# A key's values by slot and name.
-Summary = dict[str, dict[str, object]]
+# A task combines its share of a micro-batch in this many portions, one in memory at a time.
+PORTIONS_PER_TASK = 16
 
-_COMBINE = {"sum": operator.add, "min": min, "max": max}
+# The task property under which Spark passes on the number of the micro-batch.
+_BATCH_PROPERTY = "streaming.sql.batchId"
+
+
+@dataclass(frozen=True)
+class Kept:
+    """A part of a key's summary.
+
+    ``state`` aggregates the key's rows. ``as_of`` turns that into the part's value at the end of a
+    micro-batch, given its number: that of the key's newest one, or the one before.
+    """
+
+    state: Column
+    as_of: Callable[[Column, Column], Column]
+
+
+def kept_sum(value: str, slot: str) -> Kept:
+    """The sum of a value in one slot. Its state is that sum and the newest addition to it."""
+    in_slot = F.col("slot") == slot
+    batch = F.when(in_slot, F.col("batch"))
+    state = named(sum=total(value, in_slot), batch=F.max(batch), added=F.max_by(value, batch))
+    return Kept(
+        F.struct(*state),
+        lambda kept, end: kept["sum"] - or_zero(F.when(kept["batch"] > end, kept["added"])),
+    )
+
+
+def kept_rows(*columns: str, where: Column | None = None) -> Kept:
+    """These columns as an array of structs: one per slot and micro-batch that brought rows."""
+    row = F.struct(*columns, "batch")
+    return Kept(
+        F.collect_list(row if where is None else F.when(where, row)),
+        lambda kept, end: F.filter(kept, lambda row: row["batch"] <= end),
+    )
 
 
 @dataclass(frozen=True)
 class RevisableTotals:
     """How a feed of ``key``, ``slot`` and values, none of them null, turns into totals.
 
-    Rows of the same key and slot are combined: ``values`` says for each whether by ``sum``, ``min``
-    or ``max``. ``contribute`` turns a key's summary into whole-number ``measures`` by group. The
-    first measure counts what a group holds; a group whose count drops to 0 goes.
+    A micro-batch's rows of the same key and slot are combined: ``values`` says for each whether by
+    ``sum``, ``min`` or ``max``. ``contribute`` gets the parts of a key's ``summary`` by name and
+    gives an array of structs, each a ``group`` and whole-number ``measures``. The first measure
+    counts what a group holds; a group whose count drops to 0 goes.
     """
 
     values: Mapping[str, str]
+    summary: Mapping[str, Kept]
     group_schema: str
     measures: Sequence[str]
-    contribute: Callable[[Summary], Mapping[str, Sequence[int]]]
-
-    def reduce(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Combine rows before the shuffle, so that a hot key arrives as a row per batch."""
-        for batch in batches:
-            groups = pa.table(batch).group_by(["key", "slot"], use_threads=False)
-            names = {f"{name}_{how}": name for name, how in self.values.items()}
-            reduced = groups.aggregate(list(self.values.items())).rename_columns(names)
-            yield from reduced.select(batch.column_names).to_batches()
-
-    def revise(self, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Take a key's new rows into its summary, and emit how its contribution changes."""
-        summary: Summary = json.loads(state.get[0]) if state.exists else {}
-        before = self.contribute(summary)
-        for rows in arrivals:
-            for row in rows.to_numpy(object):
-                new = dict(zip(rows.columns, row))
-                slot = summary.setdefault(new["slot"], {})
-                for name, how in self.values.items():
-                    slot[name] = _COMBINE[how](slot[name], new[name]) if name in slot else new[name]
-        state.update((json.dumps(summary),))
-        if (now := self.contribute(summary)) != before:
-            yield pd.DataFrame(
-                [
-                    (group, *(sign * amount for amount in amounts))
-                    for sign, contributions in ((-1, before), (1, now))
-                    for group, amounts in contributions.items()
-                ],
-                columns=["group", *self.measures],
-            )
+    contribute: Callable[..., Column]
 
 
 def run_totals(
@@ -84,26 +86,58 @@ def run_totals(
 
     Groups are JSON objects of ``group_schema``; their fields become the table's first columns.
     """
-    measures = ", ".join(f"{name} long" for name in totals.measures)
+
+    def contributed(sign: int, batch: Column) -> Column:
+        summary = {name: part.as_of(F.col(name), batch) for name, part in totals.summary.items()}
+        return F.struct(*named(sign=F.lit(sign), amounts=totals.contribute(**summary)))
+
+    newest = F.col("batch")
+    states = {name: part.state for name, part in totals.summary.items()}
     differences = (
-        feed.mapInArrow(totals.reduce, feed.schema.toNullable())
+        _combined(feed, totals.values)
         .groupBy("key")
-        .applyInPandasWithState(
-            lambda _, rows, state: totals.revise(rows, state),
-            f"group string, {measures}",
-            "summary string",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+        .agg(*named(batch=F.max("batch"), **states))
+        .select(F.inline(F.array(contributed(-1, newest - 1), contributed(1, newest))))
+        .select("sign", F.inline("amounts"))
         .withColumn("group", F.from_json("group", totals.group_schema))
-        .select("group.*", *totals.measures)
+        .select("group.*", *((F.col("sign") * F.col(name)).alias(name) for name in totals.measures))
     )
-    run_batches(differences, lambda rows, at: _add(rows, at, totals.measures), store, pace)
+    measures = totals.measures
+    run_batches(differences, lambda rows, at: _add(rows, at, measures), store, pace, "update")
     if store.at(0).has_committed(TOTALS):
         return store.read(TOTALS)
     return small_frame(store.spark, [], differences.schema)
 
 
+def _combined(feed: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """Exactly one row per key, slot and micro-batch, with the number of that ``batch``."""
+
+    def combine(rows: pa.Table) -> pa.Table:
+        groups = rows.group_by(["key", "slot"], use_threads=False)
+        names = {f"{name}_{how}": name for name, how in values.items()}
+        combined = groups.aggregate(list(values.items())).rename_columns(names)
+        return combined.select(["key", "slot", *values])
+
+    def before_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A hot key then arrives as a row per Arrow batch."""
+        for batch in batches:
+            yield from combine(pa.table(batch)).to_batches()
+
+    def after_shuffle(portion: pa.Table) -> pa.Table:
+        rows = combine(portion)
+        number = int(TaskContext.get().getLocalProperty(_BATCH_PROPERTY))
+        return rows.append_column("batch", pa.repeat(number, len(rows)))
+
+    schema = feed.select("key", "slot", *values).schema
+    portions = PORTIONS_PER_TASK * parallelism(feed.sparkSession)
+    return (
+        feed.mapInArrow(before_shuffle, schema.toNullable())
+        .withColumn("portion", F.pmod(F.xxhash64("key"), F.lit(portions)))
+        .groupBy("portion")
+        .applyInArrow(after_shuffle, schema.toNullable().add("batch", "long"))
+    )
+
+
 def _add(differences: DataFrame, store: TableStore, measures: Sequence[str]) -> None:
     if store.has_committed(TOTALS):
         # A replayed batch must still be computed, since that is what commits its state.

@@ -66,7 +66,11 @@ def run(writer: DataStreamWriter, store: TableStore, pace: Pace) -> None:
 
 
 def run_batches(
-    rows: DataFrame, handle: Callable[[DataFrame, TableStore], None], store: TableStore, pace: Pace
+    rows: DataFrame,
+    handle: Callable[[DataFrame, TableStore], None],
+    store: TableStore,
+    pace: Pace,
+    output_mode: str = "append",
 ) -> None:
     """Hand each micro-batch to ``handle`` with the store pinned to the batch's number.
 
@@ -77,7 +81,7 @@ def run_batches(
     def handle_batch(batch: DataFrame, number: int) -> None:
         handle(batch, store.at(number))
 
-    run(rows.writeStream.foreachBatch(handle_batch), store, pace)
+    run(rows.writeStream.outputMode(output_mode).foreachBatch(handle_batch), store, pace)
 
 
 def run_upserts(aggregates: DataFrame, table: KeyedTable, pace: Pace) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ridedesk import TableStore, open_tables, streaming
+from ridedesk.runtime.session import overridden
 from ridedesk.sources import store as store_module
 from ridedesk.sources.csv_lines import route_lines, split_into_tables
 from ridedesk.sources.keyed_table import KeyedTable
@@ -106,6 +107,32 @@ def test_a_batch_touches_no_more_than_its_own_totals_and_those_before(
     assert max(Counter(while_running).values()) <= 4
 
 
+@pytest.mark.parametrize("name", [name for name in STREAMS if STREAMS[name][1] == "totals"])
+def test_totals_keep_their_state_without_a_python_call_per_key(spark, awkward, tmp_path, name):
+    assert_same_rows(getattr(streaming, name)(spark, awkward, tmp_path), stated_rows(awkward, name))
+    (checkpoint,) = tmp_path.glob("*/checkpoint")
+    operators = spark.read.format("state-metadata").load(str(checkpoint)).collect()
+    assert [operator.operatorName for operator in operators] == ["stateStoreSave"]
+
+
+def test_a_busy_ticket_counts_once_per_assignment_across_files_and_batches(spark, tmp_path):
+    assignment = {"ticket_id": "K", "experiment_group": "Control", "assigned_at": "2026-02-01"}
+    event = {"ticket_id": "K", "handling_minutes": "1.25"}
+    folder = write_tables(tmp_path / "in", files=3, support_events=[event] * 12)
+    arrivals = [
+        ("support_events", event, []),
+        ("experiment_assignments", assignment, [(10, 0, 0.0, 275)]),
+        ("support_events", event | {"escalation_flag": True}, [(10, 10, 1.0, 400)]),
+        ("experiment_assignments", assignment, [(20, 20, 1.0, 800)]),
+    ]
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        for feed, row, expected in arrivals:
+            for _ in range(2):
+                add_file(folder, feed, [row] * 5)
+            totals = streaming.stream_experiment_escalations(spark, folder, tmp_path / "out")
+            assert [found[2:] for found in totals.collect()] == expected
+
+
 def test_ticket_states_stay_right_when_their_table_is_compacted(spark, tmp_path):
     events = awkward_tables()["support_events"]
     folder = write_tables(tmp_path / "in", KeyedTable.max_change_sets + 3, support_events=events)
