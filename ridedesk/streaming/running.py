stream_repeat_contacts: copy a parent only to buckets that name it

Symptom: The stream shuffled about twelve times the size of its tickets and kept all of that in state.
Evidence: Every resolved ticket was copied to all 16 buckets, though few are ever repeated: 293,596 tickets became 4,526,016 shuffled rows, 106 of the 107 MB.
Fix: Parents are shuffled once, joined to the distinct buckets in which a repeat names them, and sent on only to those; a busy parent is still spread over 16 buckets and nothing is broadcast. Each join keeps one RocksDB instance per partition. Earlier checkpoints can't be continued, so an existing stream needs a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1083 -> 705 s, shuffle 1.44 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.17 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7535 -> 1180 s, shuffle 19.48 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.01 GB, longest task 43 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1221 -> 678 s, shuffle 1.45 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.17 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -23,6 +23,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join of two streams then opens one RocksDB instance per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # A stream copies the session's settings when it starts, so streams start one at a time.

@@ -11,7 +11,7 @@ from ridedesk.sources.keyed_table import KeyedTable
 from ridedesk.sources.store import Output, TableStore
 from ridedesk.streaming.running import Folder, Pace, read_feed, run, run_upserts
 
-# The tasks over which the repeats of one parent are spread, and so its copies in the state.
+# The tasks over which the repeats of one parent are spread, and so the most copies made of it.
 REPEAT_SPREAD = 16
 
 
@@ -73,19 +73,21 @@ def repeat_alerts(tickets: DataFrame, spread: int = REPEAT_SPREAD) -> DataFrame:
     """The strict repeats among tickets, with their delay after the parent's resolution.
 
     A stream can't know in advance which parent will be repeated a million times. So every repeat
-    goes to one of ``spread`` buckets by its own id, and every parent's narrow row to all of them.
+    goes to one of ``spread`` buckets by its own id. A parent's narrow row is kept once, and copied
+    only to the buckets in which a repeat names it; most parents are named in none.
     """
     same_case = ["parent_ticket_id", "rider_id", "issue_type"]
+    same_bucket = [*same_case, "bucket"]
     repeats = tickets.select("ticket_id", *same_case, "opened_at").dropna()
     parents = (
         tickets.select("ticket_id", "rider_id", "issue_type", "resolved_at")
         .dropna()
         .toDF(*same_case, "resolved_at")
-        .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     )
+    bucketed = repeats.withColumn("bucket", F.pmod(F.hash("ticket_id"), spread))
+    named_parents = bucketed.select(same_bucket).distinct().join(parents, same_case)
     return (
-        repeats.withColumn("bucket", F.pmod(F.hash("ticket_id"), spread))
-        .join(parents, [*same_case, "bucket"])
+        bucketed.join(named_parents, same_bucket)
         .where(terms.in_repeat_window("opened_at", "resolved_at"))
         .withColumn("hours_after_resolution", hours_between("resolved_at", "opened_at"))
         .select(*repeats.columns, "hours_after_resolution")

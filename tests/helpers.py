@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from ridedesk.operators.joins import HOT_KEY_ROWS_SETTING
 from ridedesk.plain_sql import statement
+from ridedesk.runtime.session import overridden
 from ridedesk.sources.schemas import SCHEMAS
 
 Rows = list[dict]
@@ -81,6 +82,17 @@ def rows_of(frame: DataFrame) -> Rows:
     return [row.asDict(recursive=True) for row in frame.collect()]
 
 
+def plan_total(frame: DataFrame, node: str, metric: str) -> int:
+    """Compute a frame and add up one of Spark's counters over its plan's nodes of one kind."""
+    with overridden(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        execution = frame.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+    steps = [execution.executedPlan()]
+    for step in steps:
+        steps += map(step.children().apply, range(step.children().size()))
+    return sum(s.metrics().apply(metric).value() for s in steps if s.nodeName().startswith(node))
+
+
 def keyed(rows: DataFrame | Rows, *keys: str, value: str | None = None) -> dict:
     """Rows, or one column of them, by a key that must be unique."""
     rows = rows_of(rows) if isinstance(rows, DataFrame) else rows

@@ -12,7 +12,7 @@ from ridedesk.operators.hierarchy import trace_roots
 from ridedesk.operators.profiling import compare_copy
 from ridedesk.runtime.session import overridden
 from ridedesk.streaming.tickets import repeat_alerts
-from tests.helpers import assert_same_rows, keyed
+from tests.helpers import assert_same_rows, keyed, plan_total
 
 
 @pytest.fixture
@@ -80,6 +80,19 @@ def test_the_repeats_of_one_parent_are_spread(spark, as_if_large):
     assert load.total() == 20_000 and len(load) >= 6
 
 
+def test_a_parent_is_copied_only_to_where_its_repeats_are(spark, as_if_large):
+    tickets = spark.range(0, 10_000, numPartitions=2).selectExpr(
+        "string(id) AS ticket_id",
+        "if(id % 10 = 9, string(id - 1), null) AS parent_ticket_id",
+        "'R' AS rider_id",
+        "'other' AS issue_type",
+        *(f"TIMESTAMP_NTZ '2026-01-01' AS {time}" for time in ("opened_at", "resolved_at")),
+    )
+    alerts = repeat_alerts(tickets)
+    assert alerts.count() == 1_000
+    assert 10_000 < plan_total(alerts, "Exchange", "shuffleRecordsWritten") < 15_000
+
+
 def test_rows_are_narrowed_at_every_size_and_broadcast_only_within_the_limit(
     spark, skewed, table, capsys
 ):

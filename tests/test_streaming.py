@@ -16,7 +16,7 @@ from ridedesk.sources.keyed_table import KeyedTable
 from ridedesk.sources.schemas import SCHEMAS
 from ridedesk.streaming.running import Pace
 from tests.awkward_tables import awkward_tables
-from tests.helpers import add_file, assert_same_rows, at, stated_rows, write_tables
+from tests.helpers import add_file, assert_same_rows, at, rows_with, stated_rows, write_tables
 
 FILE_BY_FILE = Pace(max_batch_bytes=1)
 
@@ -133,6 +133,35 @@ def test_a_busy_ticket_counts_once_per_assignment_across_files_and_batches(spark
             assert [found[2:] for found in totals.collect()] == expected
 
 
+def test_repeats_find_their_parent_in_any_batch_among_null_and_doubled_rows(spark, tmp_path):
+    def tickets(*rows):
+        columns = "ticket_id parent_ticket_id rider_id issue_type opened_at resolved_at"
+        return rows_with(columns, *rows)
+
+    def repeats(prefix):
+        return tickets(*((f"{prefix}{n}", "P", "R", "other", later, None) for n in range(40)))
+
+    day, later = "2026-01-01", "2026-01-08"
+    odd = tickets(
+        ("twice", "Q", "R", "other", later, None),
+        ("twice", "Q", "R", "other", later, None),
+        ("", "", "", "", day, day),
+        (None, "P", "R", "other", later, day),
+        ("no rider", "no rider", None, "other", day, day),
+        ("no issue", "no issue", "R", None, day, day),
+        ("unopened", "P", "R", "other", None, None),
+        ("unresolved", "unresolved", "R", "other", day, None),
+        ("too late", "P", "R", "other", f"{later} 00:00:01", None),
+    )
+    parents = tickets(*((name, None, "R", "other", day, day) for name in "PQQ"))
+    folder = tmp_path / "in"
+    for arrival in ([], repeats("early") + odd, parents, repeats("late")):
+        add_file(folder, "support_tickets", arrival)
+        alerts = streaming.stream_repeat_contacts(spark, folder, tmp_path / "out")
+    once = {row["ticket_id"]: 1 for row in repeats("early") + repeats("late")}
+    assert Counter(row.ticket_id for row in alerts.collect()) == once | {"": 1, "twice": 4}
+
+
 def test_ticket_states_stay_right_when_their_table_is_compacted(spark, tmp_path):
     events = awkward_tables()["support_events"]
     folder = write_tables(tmp_path / "in", KeyedTable.max_change_sets + 3, support_events=events)
