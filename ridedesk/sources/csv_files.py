@@ -100,9 +100,10 @@ def read_csv_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     )
     # The counts must be stored with the lines, since another scan may split the files differently.
     lines = materialize(counted, compression="zstd")
+    parts, odd_tables = _place_parts(lines)
     line_no = F.col("place_in_task") + F.col("line_shift")
     # One row per input split, as in Spark's own plan of the scan, so it is safe to broadcast.
-    numbered = lines.join(F.broadcast(_place_parts(lines)), _PART).select(
+    numbered = lines.join(F.broadcast(parts), _PART).select(
         (F.shiftleft("file_no", 32) + line_no).alias("line_id"),
         *FILE,
         line_no.cast("int").alias("line_no"),
@@ -111,7 +112,7 @@ def read_csv_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         "odd",
         (F.col("span_in_task") + F.col("span_shift")).alias("span"),
     )
-    return assemble_records(numbered).withColumn("line", without_line_end())
+    return assemble_records(numbered, odd_tables).withColumn("line", without_line_end())
 
 
 def _count_in_task(condition: str) -> Column:
@@ -128,9 +129,12 @@ def _count_in_task(condition: str) -> Column:
     return count.asNondeterministic()(condition)
 
 
-def _place_parts(lines: DataFrame) -> DataFrame:
-    """Each part's ``file_no``, and the shifts that turn its task's counts into its file's."""
-    parts = materialize(
+def _place_parts(lines: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Each part's ``file_no``, and the shifts that turn its task's counts into its file's.
+
+    The same pass finds the tables that have a line with an odd number of quotes.
+    """
+    parts, odd_tables = materialize_measuring(
         lines.groupBy(_PART).agg(
             *named(
                 lines=F.count("*"),
@@ -138,7 +142,8 @@ def _place_parts(lines: DataFrame) -> DataFrame:
                 place_before=F.min("place_in_task") - 1,
                 span_before=F.min(F.col("span_in_task") - flag("odd")),
             )
-        )
+        ),
+        F.collect_set(F.when(F.col("odd_lines") > 0, F.col("source_table"))),
     )
     files = in_order(parts.select(*FILE).distinct(), [], FILE, file_no=position())
     in_file = Window.partitionBy(*FILE).orderBy("part_start")
@@ -147,4 +152,4 @@ def _place_parts(lines: DataFrame) -> DataFrame:
         line_shift=or_zero(F.sum("lines").over(earlier)) - F.col("place_before"),
         span_shift=or_zero(F.sum("odd_lines").over(earlier)) - F.col("span_before"),
     )
-    return materialize(parts.join(files, list(FILE)).select(*_PART, "file_no", *shifts))
+    return materialize(parts.join(files, list(FILE)).select(*_PART, "file_no", *shifts)), odd_tables

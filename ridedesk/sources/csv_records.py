@@ -6,6 +6,8 @@ checked one by one, and it is assembled only if it is well formed. A damaged rec
 only its own first line, and an unclosed quote never gathers the rest of a file in one task.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from ridedesk.operators.frames import computed_once, named
 from ridedesk.operators.joins import lookup
 from ridedesk.operators.ordering import in_order, position
 from ridedesk.runtime.scratch import materialize, materialize_measuring
+from ridedesk.sources.csv_lines import of_tables
 from ridedesk.sources.schemas import SCHEMAS
 
 FILE = ("source_table", "file_name")
@@ -35,15 +38,19 @@ def without_line_end() -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
+def assemble_records(lines: DataFrame, odd_tables: Iterable[str]) -> DataFrame:
     """Replace the lines of each multi-line record by one row, numbered like the first of them.
 
     ``lines`` is a ``csv_lines`` table that is cheap to read again. It has a ``file_no``, ``odd`` as
     by :func:`has_odd_quotes`, and ``span``, the file's odd lines up to and including this one.
+    Only ``odd_tables``, those with an odd line, are searched for such records, and only the tables
+    that have some are read again to join them.
     """
     columns = SCHEMAS["csv_lines"].names
-    spans, count = materialize_measuring(_well_formed_spans(lines), F.count("*"))
-    if not count:
+    spans, tables = materialize_measuring(
+        _well_formed_spans(lines.where(of_tables(odd_tables))), F.collect_set("source_table")
+    )
+    if not tables:
         return lines.select(columns)
 
     # A line can't both end a record and begin one, so of adjoining spans every other one counts.
@@ -51,7 +58,8 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     chained = materialize(numbered.withColumn("chain", F.col("span") - F.col("number")))
     records = in_order(chained, ["file_no", "chain"], ["span"], place=position())
 
-    marked = _with_record(lines, records.where("place % 2 = 1"))
+    affected = of_tables(tables)
+    marked = _with_record(lines.where(affected), records.where("place % 2 = 1"))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
     joined = (
         marked.where(F.col("record").isNotNull())
@@ -59,7 +67,9 @@ def assemble_records(lines: DataFrame) -> DataFrame:
         .agg(*named(line_id=F.min("line_id"), line_no=F.min("line_no"), line=text))
     )
     single = marked.where(F.col("record").isNull()).select(columns)
-    return single.unionByName(materialize(joined.drop("record"), compression="zstd"))
+    assembled = single.unionByName(materialize(joined.drop("record"), compression="zstd"))
+    # With a filter on each side, a reader of one table scans just one of them.
+    return lines.where(~affected).select(columns).unionByName(assembled.where(affected))
 
 
 def _with_record(lines: DataFrame, records: DataFrame) -> DataFrame:
@@ -107,5 +117,5 @@ def _well_formed_spans(lines: DataFrame) -> DataFrame:
             )
         )
         .where((F.col("ends") == 2) & (F.col("broken") == 0) & (F.col("fields") == width))
-        .select("file_no", "span")
+        .select("source_table", "file_no", "span")
     )

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ridedesk import TableStore, open_tables
 from ridedesk.operators import ordering
@@ -15,7 +16,7 @@ from ridedesk.runtime import scratch
 from ridedesk.runtime.session import overridden
 from ridedesk.sources import csv_records
 from ridedesk.sources.csv_files import read_csv_lines, write_csv
-from tests.helpers import keyed
+from tests.helpers import keyed, plan_total
 
 FIELD = r'(?:"(?:[^"]|"")*"|[^",]*)'
 RIDER = re.compile(",".join([FIELD] * 4))
@@ -86,6 +87,53 @@ def test_a_load_needs_less_scratch_space_than_its_files(spark, tmp_path, monkeyp
     assert 0 < used < path.stat().st_size
 
 
+def write_files(folder, **lines):
+    for table, rows in lines.items():
+        (folder / f"{table}.csv").write_text("\n".join(rows))
+    return {table: folder / f"{table}.csv" for table in lines}
+
+
+# Made-up agents: a record of two lines, one that comes twice, one of nulls, an empty line, and
+# deliberately a misfit and an unclosed quote.
+AGENTS = ["header", 'A,"x', 'y",,,,', "B,,1,,,", "B,,1,,,", ",,,,,", "", "C,,many,,,", 'D,",,,,']
+
+
+def test_a_sound_table_is_not_read_again_for_the_faults_of_another(spark, tmp_path, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    riders = ["header", *(f'R{n},,"a, b",' for n in range(5_000))]
+    paths = write_files(tmp_path, riders=riders, agents=AGENTS)
+    totals = keyed(load_csv_files(spark, paths, tmp_path / "out"), "table_name")
+    assert list(totals["riders"].values())[1:4] == [5_000, 0, 0]
+    assert list(totals["agents"].values())[1:4] == [4, 2, 1]
+    # Once each to store the lines, to number them and to type them.
+    assert sum(plan_total(rows, "Scan", "numOutputRows") for rows in written) // len(riders) == 3
+
+
+def test_a_retried_load_keeps_the_rejects_of_tables_that_it_skips(spark, tmp_path, fail_once):
+    paths, store = write_files(tmp_path, agents=AGENTS), TableStore.open(spark, tmp_path).at(1)
+    fail_once("rejected_lines")
+    with pytest.raises(OSError, match="storage is down"):
+        load_csv_files(spark, paths, store)
+    load_csv_files(spark, paths, store)
+    rejected = keyed(store.read("rejected_lines"), "line_no", value="reason")
+    assert rejected == {8: "bad_value", 9: "bad_structure"}
+    assert sorted(row.agent_id or "" for row in store.read("agents").collect()) == ["", *"ABB"]
+
+
+@pytest.mark.parametrize("lines", [[], ["header", "", ""]])
+def test_files_without_records_give_empty_tables_and_no_rejects(spark, tmp_path, lines):
+    store = TableStore.open(spark, tmp_path / "out")
+    totals = load_csv_files(spark, write_files(tmp_path, riders=lines), store).collect()
+    assert [row[1:] for row in totals] == [(0, 0, 0, 0, 0)] * 8
+    assert store.read("rejected_lines").select("file_name", "line_no", "reason").collect() == []
+
+
 def test_an_export_loads_without_loss(spark, awkward, tmp_path):
     name = "financial_adjustments"
     original = open_tables(spark, awkward)[name]
