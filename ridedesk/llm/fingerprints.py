@@ -39,15 +39,22 @@ def build_lexicon(
     :func:`fingerprint` to set the common terms apart.
     """
     total = docs.select(F.xxhash64("text")).distinct().count()
-    texts = docs.select("text").distinct()
-    frequencies = texts.select(F.explode(_terms()).alias("term")).groupBy("term").count()
+    # To set copies aside, a text is shuffled as its hash and each of its words once.
+    vocabulary = F.concat_ws(" ", F.array_distinct(_words())).alias("vocabulary")
+    texts = docs.select(F.xxhash64("text"), vocabulary).distinct()
+    words = texts.select(F.explode(F.split("vocabulary", " ")).alias("word")).where("word != ''")
+    frequencies = words.groupBy(F.xxhash64("word").alias("term")).count()
     idf = F.log(F.lit(total) / F.col("count"))
     in_band = frequencies.where((F.col("count") >= 2) & idf.between(min_idf, max_idf))
     return stored(in_band.select("term", idf.alias("idf")))
 
 
 def fingerprint(
-    docs: DataFrame, lexicon: DataFrame, seed: int = 0, common_idf: float = math.log(2)
+    docs: DataFrame,
+    lexicon: DataFrame,
+    seed: int = 0,
+    common_idf: float = math.log(2),
+    keep_key: bool = False,
 ) -> DataFrame:
     """Add ``fingerprint``: the signature for the whole lexicon, then one for each subset.
 
@@ -58,6 +65,9 @@ def fingerprint(
     text without any lexicon term is signed as a whole, so it matches only its exact copies; null
     counts as empty. Equal texts have equal fingerprints, whatever their ids. Texts of any length
     are read whole, no rows give no rows, and other columns stay unless a result has their name.
+
+    The signatures are computed whenever the result is read, so store it to read it more than once.
+    ``keep_key`` adds the document key, by which the result is already partitioned.
     """
     terms = keyed_texts(docs).select(*DOCUMENT_KEY, F.explode(_terms()).alias("term"))
     entries = lexicon.select("term", (F.col("idf") < common_idf).alias("is_common"))
@@ -74,7 +84,8 @@ def fingerprint(
     widened = F.when(F.size("common") > F.size("band"), F.concat("band", "common"))
     in_order = F.sort_array(widened.otherwise(F.col("band")))
     signed = gathered.select(*DOCUMENT_KEY, computed_once(in_order).alias("terms"))
-    signed = stored(signed.select(*DOCUMENT_KEY, _signatures(F.col("terms")).alias("all")))
+    # Not stored: the join needs these rows partitioned by their key, as they are now.
+    signed = signed.select(*DOCUMENT_KEY, _signatures(F.col("terms")).alias("all"))
 
     whole_text = _digest(F.coalesce("text", F.lit("")))
     unsigned = F.concat(whole_text, F.lit(_SEPARATOR * SUBSET_SIZES * SUBSETS_PER_SIZE))
@@ -82,6 +93,7 @@ def fingerprint(
         docs.withColumn("fingerprint", unsigned),
         signed,
         lambda rows, found: rows.withColumn("fingerprint", F.coalesce(found["all"], "fingerprint")),
+        keep_key=keep_key,
     )
 
 
@@ -92,9 +104,12 @@ def likeness(first: Column, second: Column) -> Column:
     return F.try_divide(F.array_size(F.array_remove(equal, False)), F.array_size(equal))
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
 def _terms() -> Column:
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+    return F.array_distinct(F.transform(_words(), lambda word: F.xxhash64(word)))
 
 
 def _signatures(terms: Column) -> Column:

@@ -70,12 +70,14 @@ def with_findings(
     findings: DataFrame,
     add: Callable[[DataFrame, Column], DataFrame],
     number_copies: bool = False,
+    keep_key: bool = False,
 ) -> DataFrame:
     """Have ``add`` make result columns from each document's row in ``findings``, a struct or null.
 
-    ``findings`` is a stored table with a row per document key at most. Copies of a text have keys
-    of their own, and texts are shuffled only if they are read afterwards. ``number_copies`` gives
-    the struct a field ``copy`` that numbers the rows of one key in order of their other columns.
+    ``findings`` has a row per document key at most. Copies of a text have keys of their own, and
+    texts are shuffled only if they are read afterwards. ``number_copies`` gives the struct a field
+    ``copy`` that numbers the rows of one key in order of their other columns. ``keep_key`` adds the
+    key that the rows were joined by, so that grouping by it takes no further shuffle.
     """
     found = unused_name(docs)
     key = {found + name: value for name, value in document_key().items()}
@@ -86,6 +88,8 @@ def with_findings(
         copies = Window.partitionBy(*key).orderBy(F.to_json(other_columns(docs)))
         joined = joined.withColumn(f"{found}copy", F.row_number().over(copies))
         struct = struct.withField("copy", F.col(f"{found}copy"))
+    if keep_key:
+        joined = joined.withColumns({name: F.col(found + name) for name in DOCUMENT_KEY})
     return add(joined, struct).drop(*key, found, f"{found}copy")
 
 

@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ridedesk import TableStore, build_session
 from ridedesk.runtime.session import overridden
@@ -56,6 +57,19 @@ def fail_once(monkeypatch):
     return doomed.add
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that have been written as Parquet so far, intermediate results included."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def data_folder() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from ridedesk.llm import fingerprints
 from ridedesk.llm.fingerprints import build_lexicon, fingerprint, likeness
+from ridedesk.llm.frames import DOCUMENT_KEY, document_key
 from ridedesk.llm.secret_examples import starter_findings
 from ridedesk.llm.secrets import scan_secrets, train_secret_forest
 from ridedesk.operators.frames import small_frame
+from tests.helpers import plan_total
 from tests.llm.corpora import ODD_DOCUMENTS, documents, tuples
 
 
@@ -176,6 +178,43 @@ def test_exact_copies_do_not_change_the_lexicon(spark, corpus):
     assert tuples(plain, "term", "idf") == tuples(copied, "term", "idf")
 
 
+def test_the_lexicon_tells_texts_of_equal_words_apart_and_has_no_empty_term(spark):
+    alike = ["One text", "one text", "one, text!", "one text one", "one text", "...", "?"]
+    rows = [*ODD_DOCUMENTS, *enumerate(alike)]
+    texts = {text for _, text in rows}
+    counts = Counter(term for text in texts for term in terms(text))
+    expected = sorted(math.log(len(texts) / n) for n in counts.values() if n > 1)
+    lexicon = build_lexicon(documents(spark, rows))
+    assert sorted(row.idf for row in lexicon.collect()) == pytest.approx(expected)
+
+
+def test_the_lexicon_does_not_shuffle_whole_texts(spark, corpus, written):
+    rows = [(n, f"{text} " * 20) for n, text in corpus]
+    build_lexicon(documents(spark, rows).checkpoint())
+    shuffled = sum(plan_total(frame, "Exchange", "dataSize") for frame in written)
+    assert 0 < shuffled < sum(len(text) for _, text in rows) / 4
+
+
+def test_signatures_reach_their_documents_without_being_shuffled(spark, corpus, written):
+    docs = documents(spark, corpus).checkpoint()
+    lexicon = build_lexicon(docs)
+    written.clear()
+    frames = [fingerprint(docs, lexicon), *written]
+    # Each document's row is shuffled once, and so are its terms.
+    shuffled = sum(plan_total(frame, "Exchange", "shuffleRecordsWritten") for frame in frames)
+    assert shuffled == 2 * len(corpus)
+    unique = fingerprint(docs, lexicon, keep_key=True).select(*DOCUMENT_KEY, "fingerprint")
+    assert plan_total(unique.distinct(), "Exchange", "shuffleRecordsWritten") == 2 * len(corpus)
+
+
+def test_the_key_replaces_columns_of_its_names_only_if_asked_for(spark):
+    docs = documents(spark, ODD_DOCUMENTS)
+    lexicon = build_lexicon(docs)
+    plain, keyed = (fingerprint(docs, lexicon, keep_key=keep) for keep in (False, True))
+    assert Counter(plain.drop("fingerprint").collect()) == Counter(docs.collect())
+    assert Counter(keyed.collect()) == Counter(plain.withColumns(document_key()).collect())
+
+
 def test_fingerprints_of_no_documents(spark):
     docs = documents(spark, [])
     assert fingerprint(docs, build_lexicon(docs)).collect() == []

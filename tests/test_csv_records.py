@@ -6,7 +6,6 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from ridedesk import TableStore, open_tables
 from ridedesk.operators import ordering
@@ -98,14 +97,7 @@ def write_files(folder, **lines):
 AGENTS = ["header", 'A,"x', 'y",,,,', "B,,1,,,", "B,,1,,,", ",,,,,", "", "C,,many,,,", 'D,",,,,']
 
 
-def test_a_sound_table_is_not_read_again_for_the_faults_of_another(spark, tmp_path, monkeypatch):
-    written, write = [], DataFrameWriter.parquet
-
-    def recording(writer, *arguments, **options):
-        written.append(writer._df)
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+def test_a_sound_table_is_not_read_again_for_the_faults_of_another(spark, tmp_path, written):
     riders = ["header", *(f'R{n},,"a, b",' for n in range(5_000))]
     paths = write_files(tmp_path, riders=riders, agents=AGENTS)
     totals = keyed(load_csv_files(spark, paths, tmp_path / "out"), "table_name")
